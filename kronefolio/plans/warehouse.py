@@ -1,0 +1,46 @@
+"""The stored tables of one installation."""
+
+from pyspark.sql import SparkSession
+
+from kronefolio.ingest.assets import asset_table
+from kronefolio.ingest.ledger import ledger_table
+from kronefolio.ingest.rates import REJECTED_DOCUMENTS, rate_table
+from kronefolio.ingest.trade_sync import REFUSED_EXPORTS
+from kronefolio.models.portfolio import Portfolio
+from kronefolio.quality.report import QUALITY_REPORT
+from kronefolio.schemas import SOURCES, STRATEGIES
+from kronefolio.sinks.table import StoredTable
+from kronefolio.sources.tables import source_path
+
+
+class Warehouse:
+    """The tables under ``path``. Until a source table is first written, its rows are those in ``seed_dir``,
+    a folder of Parquet tables that is never changed. Without that folder it starts empty."""
+
+    def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None) -> None:
+        def place(name: str) -> dict[str, str | None]:
+            return {"path": f"{path}/{name}", "seed": seed_dir and source_path(seed_dir, name)}
+
+        self.spark = spark
+        self.path = path
+        self.ledger = ledger_table(spark, **place("trades"))
+        self.assets = asset_table(spark, **place("assets"))
+        self.strategies = StoredTable(spark, schema=STRATEGIES, **place("strategies"))
+        self.rates = rate_table(spark, **place("fx_rates"))
+        self.refused_sheets = StoredTable(spark, f"{path}/reports/refused_sheets", REFUSED_EXPORTS)
+        self.rejected_documents = StoredTable(spark, f"{path}/reports/rejected_documents", REJECTED_DOCUMENTS)
+        self.quality = StoredTable(spark, f"{path}/reports/quality", QUALITY_REPORT)
+        self._sources = {
+            "trades": self.ledger,
+            "assets": self.assets,
+            "strategies": self.strategies,
+            "fx_rates": self.rates,
+        }
+
+    def sources(self) -> dict[str, list[str]]:
+        """The Parquet paths that hold each source table now."""
+        return {name: table.folders() for name, table in self._sources.items()}
+
+    def portfolio(self) -> Portfolio:
+        """The models over the source tables as they are now."""
+        return Portfolio(lambda name: self._sources[name].read().selectExpr(*SOURCES[name].names))
