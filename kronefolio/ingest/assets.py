@@ -1,8 +1,8 @@
-"""Keeping the stored asset table: loading it from worksheets and refreshing its prices from the market."""
+"""Keeping the asset and strategy lists: loading them from worksheets and refreshing prices from the market."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from kronefolio.functions.text import parse_day, parse_decimal
 from kronefolio.ingest.outcome import LoadOutcome
@@ -10,12 +10,17 @@ from kronefolio.market.closes import last_closes
 from kronefolio.operators.columns import normalize_cells, parse_cells
 from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.sizing import use_all_cores
-from kronefolio.schemas import ASSETS, required_columns
+from kronefolio.operators.timeseries import latest_rows
+from kronefolio.schemas import ASSETS, STRATEGIES, required_columns
 from kronefolio.sinks.table import StoredTable
 from kronefolio.sources.sheets import read_sheet
 
 # ``file_id`` names the worksheet export that an entry came from.
-STORED_ASSETS = StructType([*ASSETS, StructField("file_id", LongType())])
+STORED_ASSETS = StructType([*ASSETS]).add("file_id", "long")
+
+INVALID_RECORDS = (
+    StructType().add("file_id", "long").add("row_no", "long").add("asset_name", "string").add("reason", "string")
+)
 
 
 def asset_table(spark: SparkSession, path: str, seed: str | None = None) -> StoredTable:
@@ -58,6 +63,12 @@ def load_asset_sheets(files: DataFrame, assets: StoredTable) -> LoadOutcome:
     return LoadOutcome(assets.overwrite(newest).count(), invalid_asset_records(typed))
 
 
+def load_strategy_sheets(files: DataFrame, strategies: StoredTable) -> int:
+    """Replace the strategy table with the filled names of the newest export, and count them."""
+    records = read_sheet(latest_rows(files, date="exported_at"), STRATEGIES.names).selectExpr(*STRATEGIES.names)
+    return strategies.overwrite(normalize_cells(records, STRATEGIES.names).dropna()).count()
+
+
 def with_market_prices(assets: DataFrame, bars: DataFrame) -> DataFrame:
     """Give each asset its symbol's last close if that is newer than its own price, and mark it ``refreshed``."""
     closes = last_closes(bars).selectExpr("symbol AS asset_id", "date AS close_date", "close")

@@ -15,6 +15,10 @@ from kronefolio.sources.records import parse_records
 
 STAGED_RECORDS = StructType([TRADE_RECORDS["record_id"], TRADE_RECORDS["load_id"], *TRADES])
 
+REFUSED_LOADS = (
+    StructType().add("load_id", "long").add("invalid_records", "long").add("record_id", "long").add("reason", "string")
+)
+
 
 def staging_table(spark: SparkSession, path: str) -> StoredTable:
     """The table of accepted records waiting to be merged."""

@@ -46,7 +46,9 @@ def skewed_join(
     hot_keys = [] if fits_broadcast(table) else _hot_key_hashes(rows, on)
     if not hot_keys:
         return _join(rows, table, on, how, null_safe)
-    salts = F.when(F.xxhash64(*on).isin(hot_keys), HOT_KEY_SALTS).otherwise(1)
+    # Equal keys hash alike only in the same type.
+    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
+    salts = F.when(key_hash.isin(hot_keys), HOT_KEY_SALTS).otherwise(1)
     return _salted_join(rows, table, on, how, null_safe, salts)
 
 

@@ -97,7 +97,7 @@ def build_models(
     for home in set(homes.values()):
         create_namespace(spark, home, f"{warehouse}/namespaces/{home}")
     for name in SOURCE_TABLES:
-        publish_table(spark, names[name], SOURCES[name], sources[name])
+        publish_table(spark, names[name], SOURCES[name], sources[name] or [f"{warehouse}/no_rows"])
     for name in MODEL_LAYERS:
         if name == FACT_TABLE:
             publish_table(spark, names[name], FCT_STATUS, facts.folders())

@@ -2,9 +2,10 @@
 
 from pyspark.sql import SparkSession
 
-from kronefolio.ingest.assets import asset_table
+from kronefolio.ingest.assets import INVALID_RECORDS, asset_table
 from kronefolio.ingest.ledger import ledger_table
 from kronefolio.ingest.rates import REJECTED_DOCUMENTS, rate_table
+from kronefolio.ingest.records import REFUSED_LOADS, staging_table
 from kronefolio.ingest.trade_sync import REFUSED_EXPORTS
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.quality.report import QUALITY_REPORT
@@ -27,6 +28,9 @@ class Warehouse:
         self.assets = asset_table(spark, **place("assets"))
         self.strategies = StoredTable(spark, schema=STRATEGIES, **place("strategies"))
         self.rates = rate_table(spark, **place("fx_rates"))
+        self.staged_records = staging_table(spark, f"{path}/staged_records")
+        self.refused_loads = StoredTable(spark, f"{path}/reports/refused_loads", REFUSED_LOADS)
+        self.invalid_assets = StoredTable(spark, f"{path}/reports/invalid_assets", INVALID_RECORDS)
         self.refused_sheets = StoredTable(spark, f"{path}/reports/refused_sheets", REFUSED_EXPORTS)
         self.rejected_documents = StoredTable(spark, f"{path}/reports/rejected_documents", REJECTED_DOCUMENTS)
         self.quality = StoredTable(spark, f"{path}/reports/quality", QUALITY_REPORT)

@@ -4,18 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.quality import asset_names, ledger_audits, links, position_audits, rate_audits, report
-from kronefolio.sinks.scratch import materialize
 from kronefolio.sources.tables import read_source
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of failures of each of the sixteen data tests."""
-    return report.quality_report(_with_stored_facts(Portfolio.read(spark, data_dir)))
+    return report.quality_report(report.with_stored_facts(Portfolio.read(spark, data_dir)))
 
 
 def reconcile_balances(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row if the asset, group and strategy reports disagree on the portfolio's value."""
-    return report.reconcile_reports(_with_stored_facts(Portfolio.read(spark, data_dir)))
+    return report.reconcile_reports(report.with_stored_facts(Portfolio.read(spark, data_dir)))
 
 
 def balance_mismatch_by_asset(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,8 +86,3 @@ def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and symbols that renames, new tickers and slips tie together."""
     portfolio = Portfolio.read(spark, data_dir)
     return asset_names.asset_identity_groups(portfolio.trades, portfolio.assets)
-
-
-def _with_stored_facts(portfolio: Portfolio) -> Portfolio:
-    portfolio.fct_status = materialize(portfolio.fct_status, "facts")
-    return portfolio

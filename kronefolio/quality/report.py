@@ -12,6 +12,7 @@ from kronefolio.operators.totals import sum_measures
 from kronefolio.quality import checks
 from kronefolio.quality.links import LINK_COLUMNS, links
 from kronefolio.schemas import FX_RATES, TRADE_KEY
+from kronefolio.sinks.scratch import materialize
 
 QUALITY_REPORT = (
     StructType()
@@ -32,6 +33,12 @@ class Check(NamedTuple):
     weight: str = "1"
 
 
+def with_stored_facts(portfolio: Portfolio) -> Portfolio:
+    """Compute the portfolio's ``fct_status`` now, once for all the tests that read it."""
+    portfolio.fct_status = materialize(portfolio.fct_status, "facts")
+    return portfolio
+
+
 def portfolio_checks(portfolio: Portfolio) -> list[Check]:
     """The tests of the sources, the rate calendar, the positions and the reports."""
     trade_links = portfolio.trades.groupBy(*LINK_COLUMNS).count()

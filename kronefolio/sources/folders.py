@@ -24,8 +24,8 @@ def trade_sheet_folder(reader: Reader, folder: str) -> DataFrame:
     return read_sheet(files, TRADES.names)
 
 
-def asset_sheet_folder(reader: Reader, folder: str) -> DataFrame:
-    """Read the asset exports anywhere under a folder. A file was exported when it was last written."""
+def worksheet_folder(reader: Reader, folder: str) -> DataFrame:
+    """Read the exported asset or strategy sheets under a folder. A file was exported when it was last written."""
     return _files(reader, folder, "csv").selectExpr("xxhash64(path) AS file_id", "written_at AS exported_at", "body")
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.functions.text import matches, parse_day, parse_decimal
+from kronefolio.functions.text import parse_day, parse_decimal
 from kronefolio.operators.columns import evaluate_once
 from kronefolio.operators.sizing import use_all_cores
 
@@ -19,6 +19,14 @@ _SCHEMA = """
 _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 _XML_DECIMAL = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *"
 
+# Spark's parser stops where the root element ends, so it would overlook text or a second document after that.
+_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_RUNS_PAST_ROOT = (
+    rf"(?s)\A(?:[^<]++|{_ASIDE}|<![^>]*+>)*+<(?<root>[^\s/>]++)"
+    rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!/?\k<root>[\s/>]))*+</\k<root>\s*+>"
+    rf"(?:\s++|{_ASIDE})*+."
+)
+
 
 def parse_feed(documents: DataFrame) -> DataFrame:
     """Parse each document into ``days``, or say in ``problem`` why it is bad. A bad document has no days.
@@ -31,7 +39,7 @@ def parse_feed(documents: DataFrame) -> DataFrame:
     quotes = F.flatten(F.array_compact("days.quotes"))
     problem = (
         F.when(F.col("body").isNull(), "no body")
-        .when(F.col("_xml._corrupt_record").isNotNull() | _runs_past_root(F.col("body")), "not well-formed")
+        .when(F.col("_xml._corrupt_record").isNotNull() | F.col("body").rlike(_RUNS_PAST_ROOT), "not well-formed")
         .when(F.exists("days", lambda day: day["date"].isNull()), "unreadable day")
         .when(F.exists(quotes, lambda quote: quote["currency"].isNull()), "quote without currency")
         .when(F.exists(quotes, lambda quote: quote["rate"].isNull()), "unreadable rate")
@@ -63,11 +71,3 @@ def _typed_quote(quote: Column) -> Column:
     return F.struct(
         F.when(currency != "", currency).alias("currency"), parse_decimal(quote["_rate"], _XML_DECIMAL).alias("rate")
     )
-
-
-def _runs_past_root(body: Column) -> Column:
-    """Find text or a second document after the root element, where Spark's parser stops reading."""
-    root = F.regexp_extract(body, r"(?s)\A(?:[^<]++|<!--.*?-->|<[?!][^>]*+>)*+<([^\s/>]++)", 1)
-    closing_tag = F.concat(F.lit("</"), root)
-    ends_cleanly = matches(F.split_part(body, closing_tag, F.lit(-1)), r"(?s)\s*+>(?:\s++|<!--.*?-->|<\?.*?\?>)*+")
-    return (body.contains(closing_tag) & ~ends_cleanly) | body.rlike(r">\s*+<\?xml\s")

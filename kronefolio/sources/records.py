@@ -1,6 +1,6 @@
 """JSON records under a declared schema."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DateType, StringType, StructField, StructType
 
@@ -11,6 +11,13 @@ from kronefolio.schemas import required_columns
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
+def read_records(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read files with one JSON record per line. Any job that reads an invalid record fails and says why."""
+    lines = spark.read.text(path).where("trim(value) <> ''").selectExpr("value AS body", "_metadata.file_path AS file")
+    checked = parse_records(lines, schema).where("IF(problem IS NULL, true, raise_error(concat(file, ': ', problem)))")
+    return checked.selectExpr(*schema.names)
+
+
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     """Replace each ``body`` with the columns of ``schema`` and a ``problem`` that is null for a valid record.
 
