@@ -10,6 +10,7 @@ from kronefolio.functions.money import LUMP, market_value
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.operators.columns import evaluate_once
 from kronefolio.operators.timeseries import MONTH, align_to_calendar, date_spine, so_far
+from kronefolio.sinks.scratch import materialize
 
 # The yearly rates between which a money-weighted return is sought, and how closely it is found.
 LOWEST_RATE = -0.99
@@ -22,6 +23,7 @@ def monthly_cash_flows(stg_transactions: DataFrame) -> DataFrame:
     monthly = stg_transactions.groupBy("strategy_name", F.trunc("date", "month").alias("month")).agg(
         *flow_totals(market_value("amounts", "price"), "paid_in", "paid_out")
     )
+    monthly = materialize(monthly, "monthly-flows")
     every_month = align_to_calendar(date_spine(monthly, ["strategy_name"], "month", MONTH), monthly).fillna(0)
     invested = F.sum(F.expr("paid_in - paid_out")).over(so_far(["strategy_name"], "month"))
     return every_month.withColumn("invested", invested)

@@ -34,6 +34,7 @@ def strategy_totals(holdings: DataFrame) -> DataFrame:
 
 def top_holdings(holdings: DataFrame, places: int = 10) -> DataFrame:
     """Each strategy's largest holdings, with their own and their accumulated share of the whole strategy."""
+    holdings = materialize(holdings.drop("asset_id"), "holdings")
     return (
         _with_weights(_largest(holdings, places), strategy_totals(holdings))
         .withColumn("cumulative_weight", F.sum("weight").over(so_far(_STRATEGY, "place")))
@@ -94,17 +95,19 @@ def strategy_overlap(holdings: DataFrame, block_size: int = 256) -> DataFrame:
     )
 
 
-def stale_holdings(trades: DataFrame, assets: DataFrame, current_assets: DataFrame, max_age_days: int = 30) -> DataFrame:
+def stale_holdings(
+    trades: DataFrame, assets: DataFrame, current_assets: DataFrame, max_age_days: int = 30
+) -> DataFrame:
     """Held assets whose price is much older than the newest in the asset list, with the value that rests on it."""
-    newest = assets.select(F.max("updated_at")).scalar()
-    stale = current_assets.withColumn("age_days", F.datediff(newest, "updated_at")).where(F.col("age_days") > max_age_days)
+    age = F.datediff(assets.select(F.max("updated_at")).scalar(), "updated_at")
+    stale = current_assets.withColumn("age_days", age).where(F.col("age_days") > max_age_days)
     held = trades.groupBy("asset_name").agg(net_quantity("amounts").alias("quantity")).where("quantity <> 0")
     balance = market_value("quantity", "price_nok").alias("balance")
     return held.join(stale, "asset_name").select("asset_name", "updated_at", "age_days", "quantity", balance)
 
 
 def _largest(holdings: DataFrame, places: int) -> DataFrame:
-    """Spark applies a limit on ``row_number`` in each task before the shuffle, so a large strategy is never gathered."""
+    """Spark applies a limit on ``row_number`` in each task before the shuffle, so no strategy is gathered whole."""
     by_size = Window.partitionBy(_STRATEGY).orderBy(F.desc("balance"), "asset_name")
     return holdings.withColumn("place", F.row_number().over(by_size)).where(F.col("place") <= places)
 

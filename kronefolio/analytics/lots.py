@@ -22,6 +22,9 @@ from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import HOLDING_KEY
 from kronefolio.sinks.scratch import materialize
 
+# Windows sort by holding, which is much faster when the more varied column leads.
+_SORT_KEY = ("asset_name", "strategy_name")
+
 _BLOCK = ("date", "is_sale", "band")
 
 # Bands are a tenth of a percent wide and ascend with the price, also through zero.
@@ -34,13 +37,13 @@ def fifo_realized_gains(stg_transactions: DataFrame) -> DataFrame:
     Units are ordered by date and then price. Those sold beyond all that were ever bought are ``unmatched_units``.
     """
     lots = _lots(stg_transactions)
-    queue = Window.partitionBy(*HOLDING_KEY).orderBy("is_sale", "date", "band")
+    queue = Window.partitionBy(*_SORT_KEY).orderBy("is_sale", "date", "band")
     ends_year = F.col("is_sale") & ~F.lead(F.year("date")).over(queue).eqNullSafe(F.year("date"))
     # Each sale year covers a range of unit numbers, and takes the part of every block that lies in the range.
     by_year = (
         _queued_blocks(lots)
         .withColumn("year_end", F.when(ends_year, F.expr("struct(year(date) AS year, unit_to)")))
-        .withColumn("year_ends", F.sort_array(F.collect_list("year_end").over(Window.partitionBy(*HOLDING_KEY))))
+        .withColumn("year_ends", F.sort_array(F.collect_list("year_end").over(Window.partitionBy(*_SORT_KEY))))
         .selectExpr("*", "posexplode(year_ends) AS (nth, sales)")
         .selectExpr("*", "sales.year AS sale_year", "coalesce(get(year_ends, nth - 1).unit_to, 0) AS year_from")
         .where("unit_from < sales.unit_to AND unit_to > year_from")
@@ -84,9 +87,9 @@ def moving_average_cost(stg_transactions: DataFrame) -> DataFrame:
     purchase, so what is left of a purchase's cost is the product of the shares kept by all later sales.
     """
     lots = _lots(stg_transactions)
-    forward = so_far(HOLDING_KEY, *_BLOCK)
+    forward = so_far(_SORT_KEY, *_BLOCK)
     earlier = forward.rowsBetween(Window.unboundedPreceding, -1)
-    backward = so_far(HOLDING_KEY, *map(F.desc, _BLOCK))
+    backward = so_far(_SORT_KEY, *map(F.desc, _BLOCK))
     slices = (
         _blocks(lots)
         .withColumn("change", F.expr("IF(is_sale, -units, units)"))
@@ -130,7 +133,7 @@ def _blocks(lots: DataFrame) -> DataFrame:
 def _queued_blocks(lots: DataFrame) -> DataFrame:
     """Number a holding's ``bought`` units, and apart from them its ``sold`` ones: a block has those above
     ``unit_from`` through ``unit_to``."""
-    queue = so_far(HOLDING_KEY, "is_sale", "date", "band")
+    queue = so_far(_SORT_KEY, "is_sale", "date", "band")
     whole = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bought, sold = F.expr("IF(is_sale, 0, units)"), F.expr("IF(is_sale, units, 0)")
     numbers = {

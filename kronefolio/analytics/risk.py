@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kronefolio.operators.totals import sum_measures
 from kronefolio.sinks.scratch import materialize
 
 
@@ -17,7 +18,7 @@ def strategy_value_at_risk(holdings: DataFrame, returns: DataFrame, one_day_in:
     series = materialize(returns.groupBy("symbol").agg(falls), "return-series")
     market_days = series.selectExpr("explode(falls.date) AS date").select(F.count_distinct("date")).scalar()
 
-    exposures = holdings.groupBy("strategy_name", F.col("asset_id").alias("symbol")).agg(F.expr("sum(balance) AS balance"))
+    exposures = sum_measures(holdings, ["strategy_name", F.col("asset_id").alias("symbol")], ["balance"])
     daily = (
         exposures.join(series, "symbol")
         .selectExpr("strategy_name", "balance", "posexplode(falls) AS (nth, day)")

@@ -1,6 +1,8 @@
 -- uses: stg_fx, current_assets, daily_closes
 WITH steps AS (
-    SELECT strategy_name, asset_name, date, sum(sum(amounts)) OVER (PARTITION BY strategy_name, asset_name ORDER BY date) AS units
+    SELECT
+        strategy_name, asset_name, date,
+        sum(sum(amounts)) OVER (PARTITION BY strategy_name, asset_name ORDER BY date) AS units
     FROM trades SEMI JOIN current_assets USING (asset_name)
     WHERE amounts <> 999999
     GROUP BY strategy_name, asset_name, date

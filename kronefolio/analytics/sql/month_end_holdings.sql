@@ -13,8 +13,8 @@ held AS (
 )
 SELECT
     held.*,
-    quantity * CASE currency WHEN 'NOK' THEN close WHEN 'USD' THEN close * usdnok WHEN 'KRW' THEN close / nullif(nokkrw, 0) END
-        AS balance
+    CASE currency WHEN 'NOK' THEN close WHEN 'USD' THEN close * usdnok WHEN 'KRW' THEN close / nullif(nokkrw, 0) END
+        * quantity AS balance
 FROM held
 LEFT JOIN current_assets USING (asset_name)
 ASOF LEFT JOIN daily_closes ON symbol = asset_id AND daily_closes.date <= month_end

@@ -1,9 +1,11 @@
 -- uses: daily_factors
 WITH levels AS (
-    SELECT strategy_name, date, product(factor) OVER (PARTITION BY strategy_name ORDER BY date) AS level FROM daily_factors
+    SELECT strategy_name, date, product(factor) OVER (PARTITION BY strategy_name ORDER BY date) AS level
+    FROM daily_factors
 ),
 falls AS (
-    SELECT *, max(level) OVER (PARTITION BY strategy_name ORDER BY date) AS peak, 1 - level / peak AS drawdown FROM levels
+    SELECT *, max(level) OVER (PARTITION BY strategy_name ORDER BY date) AS peak, 1 - level / peak AS drawdown
+    FROM levels
 ),
 worst AS (SELECT strategy_name, max(drawdown) AS deepest FROM falls GROUP BY ALL HAVING deepest > 1e-9),
 troughs AS (

@@ -3,16 +3,14 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kronefolio.functions.aggregates import sum_or_zero
 from kronefolio.functions.money import LUMP, to_base_currency
 from kronefolio.market.closes import daily_closes, last_closes
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import RATES, join_trade_date_rate
 from kronefolio.operators.joins import lookup
-from kronefolio.operators.merge import union_all
-from kronefolio.operators.timeseries import MONTH, carry_forward, date_bounds, join_days_in_span, so_far
+from kronefolio.operators.timeseries import MONTH, align_to_calendar, carry_forward, date_bounds, so_far
 
-_EXPOSURE = ("strategy_name", "symbol", "currency")
+_EXPOSURE = ("symbol", "strategy_name", "currency")
 
 
 def month_end_holdings(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
@@ -50,29 +48,21 @@ def daily_strategy_value(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
     """Each strategy's market ``balance`` on every day of the rate calendar since its first trade, and the ``gain``
     that prices and rates gave the previous day's holdings. Money moved in or out is never a gain.
 
-    Only listed assets count, and no lump sums. A holding is shuffled once per change of its quantity; its daily
-    values exist only inside the task that adds them up.
+    Only listed assets count, and no lump sums. A holding is shuffled once per day on which its quantity changes,
+    and a symbol's closes travel as one list. Holding-days, which far outnumber trades, exist only inside the task
+    that adds them up.
     """
     first_day, last_day = (F.lit(day).cast("date") for day in date_bounds(portfolio.fx_rates).first())
     counted = portfolio.trades.where((F.col("amounts") != LUMP) & (F.col("date") <= last_day))
-    moves = counted.select("strategy_name", "asset_name", F.greatest("date", first_day).alias("first_day"), "amounts")
+    moves = counted.select("strategy_name", "asset_name", F.greatest("date", first_day).alias("moved_on"), "amounts")
     listed = lookup(moves, _listings(portfolio), ["asset_name"], "inner")
 
-    days = join_days_in_span(_quantity_spans(listed, last_day), _price_steps(bars, last_day), ["symbol"])
-    in_own_currency = days.groupBy("strategy_name", "currency", "date").agg(
-        F.expr("sum(quantity * close) AS value"), F.expr("sum(quantity * next_step) AS next_step")
-    )
-    calendar = (
-        listed.groupBy("strategy_name")
-        .agg(F.min("first_day").alias("first_day"))
-        .select("strategy_name", F.explode(F.sequence("first_day", last_day)).alias("date"))
-    )
-    return (
-        union_all([calendar, _balances_and_gains(in_own_currency, portfolio.stg_fx)])
-        .where(F.col("date") <= last_day)
-        .groupBy("strategy_name", "date")
-        .agg(sum_or_zero("balance").alias("balance"), sum_or_zero("gain").alias("gain"))
+    spans = _quantity_spans(listed, last_day).join(_close_lists(bars, first_day, last_day).hint("merge"), "symbol")
+    values = _in_nok(_daily_totals(spans), portfolio.stg_fx)
+    every_day = date_bounds(listed, ["strategy_name"], "moved_on").select(
+        "strategy_name", F.explode(F.sequence("lo", last_day)).alias("date")
     )
+    return align_to_calendar(every_day, values).fillna(0.0)
 
 
 def _listings(portfolio: Portfolio) -> DataFrame:
@@ -80,32 +70,56 @@ def _listings(portfolio: Portfolio) -> DataFrame:
 
 
 def _quantity_spans(moves: DataFrame, last_day: Column) -> DataFrame:
-    """The spans of days over which a strategy held an unchanged quantity of a symbol."""
-    in_order = Window.partitionBy(*_EXPOSURE).orderBy("first_day")
-    span = {
-        "quantity": F.sum("change").over(so_far(_EXPOSURE, "first_day")),
-        "last_day": F.coalesce(F.date_sub(F.lead("first_day").over(in_order), 1), last_day),
-    }
-    changes = moves.groupBy(*_EXPOSURE, "first_day").agg(F.sum("amounts").alias("change"))
-    return changes.withColumns(span).where("quantity <> 0")
-
-
-def _price_steps(bars: DataFrame, last_day: Column) -> DataFrame:
-    """Each symbol's close on every day since its first, and by how much it changes on the next."""
-    following = F.lead(F.struct("date", "close")).over(Window.partitionBy("symbol").orderBy("date"))
-    filled = carry_forward(daily_closes(bars).withColumn("next", following), by=["symbol"], until=last_day)
-    return filled.selectExpr("symbol", "date", "close", "IF(next.date = date + 1, next.close - close, 0) AS next_step")
-
-
-def _balances_and_gains(in_own_currency: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Convert to NOK: a day's value is that day's balance, and its change overnight the next day's gain."""
-    tomorrow = calendar.selectExpr("date - 1 AS date", *(f"{rate} AS next_{rate}" for rate in RATES))
-    rated = join_trade_date_rate(join_trade_date_rate(in_own_currency, calendar), tomorrow).withColumns(
-        {
-            "rate": to_base_currency(F.lit(1.0)),
-            "next_rate": to_base_currency(F.lit(1.0), usdnok="next_usdnok", nokkrw="next_nokkrw"),
-        }
+    """The spans of days over which a strategy held an unchanged quantity of a symbol.
+
+    After the netting, the strategies and the calendar bound a symbol's rows however often it is traded. So they
+    can be gathered by symbol, for the window and the join to its closes alike.
+    """
+    changes = moves.groupBy(*_EXPOSURE, "moved_on").agg(F.sum("amounts").alias("change")).repartition("symbol")
+    before_next = F.date_sub(F.lead("moved_on").over(Window.partitionBy(*_EXPOSURE).orderBy("moved_on")), 1)
+    quantity = F.sum("change").over(so_far(_EXPOSURE, "moved_on"))
+    # Of a span without units, only the first day can have a gain.
+    held_through = F.when(quantity == 0, F.col("moved_on")).otherwise(F.coalesce(before_next, last_day))
+    return changes.withColumns({"quantity": quantity, "held_through": held_through})
+
+
+def _close_lists(bars: DataFrame, first_day: Column, last_day: Column) -> DataFrame:
+    """Each symbol's latest known close on every day ``since`` it has one."""
+    filled = carry_forward(daily_closes(bars), by=["symbol"], until=last_day).where(F.col("date") >= first_day)
+    return filled.groupBy("symbol").agg(
+        F.expr("min(date) AS since"), F.expr("sort_array(collect_list(struct(date, close))).close AS closes")
+    )
+
+
+def _daily_totals(spans: DataFrame) -> DataFrame:
+    """Per strategy, currency and day, still in that currency: the value held, the value held overnight, and how
+    much prices moved the latter."""
+    days = spans.selectExpr("*", "explode(sequence(datediff(moved_on, since), datediff(held_through, since))) AS nth")
+    priced = days.selectExpr(
+        "strategy_name",
+        "currency",
+        "since + nth AS date",
+        "quantity",
+        "IF(since + nth = moved_on, quantity - change, quantity) AS quantity_before",
+        "get(closes, nth) AS close",
+        "get(closes, nth - 1) AS close_before",
+    )
+    return priced.groupBy("strategy_name", "currency", "date").agg(
+        F.expr("sum(quantity * close) AS value"),
+        F.expr("sum(quantity_before * close_before) AS value_before"),
+        F.expr("sum(quantity_before * (close - close_before)) AS move"),
+    )
+
+
+def _in_nok(totals: DataFrame, calendar: DataFrame) -> DataFrame:
+    day_before = {f"{rate}_before": F.lag(rate).over(Window.orderBy("date")) for rate in RATES}
+    one = F.lit(1.0)
+    return (
+        join_trade_date_rate(totals, calendar.withColumns(day_before))
+        .withColumns({"rate": to_base_currency(one), "rate_before": to_base_currency(one, "currency", *day_before)})
+        .groupBy("strategy_name", "date")
+        .agg(
+            F.expr("sum(value * rate) AS balance"),
+            F.expr("sum(move * rate + value_before * (rate - rate_before)) AS gain"),
+        )
     )
-    today = "date, value * rate, NULL"
-    overnight = "date + 1, NULL, next_step * next_rate + value * (next_rate - rate)"
-    return rated.selectExpr("strategy_name", f"stack(2, {today}, {overnight}) AS (date, balance, gain)")

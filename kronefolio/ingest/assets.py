@@ -9,6 +9,7 @@ from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.market.closes import last_closes
 from kronefolio.operators.columns import normalize_cells, parse_cells
 from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.merge import newest_per_key
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import ASSETS, STRATEGIES, required_columns
@@ -53,14 +54,9 @@ def load_asset_sheets(files: DataFrame, assets: StoredTable) -> LoadOutcome:
     Invalid records are set aside one by one, so they hide neither their file nor an older valid record.
     """
     typed = type_assets(files)
-    details = [name for name in ASSETS.names if name != "asset_name"]
-    newest = (
-        typed.where("bad_column IS NULL")
-        .groupBy("asset_name")
-        .agg(F.max(F.struct("exported_at", "file_id", "row_no", *details)).alias("newest"))
-        .selectExpr("asset_name", *(f"newest.{name}" for name in [*details, "file_id"]))
-    )
-    return LoadOutcome(assets.overwrite(newest).count(), invalid_asset_records(typed))
+    newest = newest_per_key(typed.where("bad_column IS NULL"), ["asset_name"], ["exported_at", "file_id", "row_no"])
+    loaded = assets.overwrite(newest.selectExpr(*STORED_ASSETS.names))
+    return LoadOutcome(loaded.count(), invalid_asset_records(typed))
 
 
 def load_strategy_sheets(files: DataFrame, strategies: StoredTable) -> int:

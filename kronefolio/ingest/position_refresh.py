@@ -34,7 +34,7 @@ def refresh_changed_positions(
     They are netted afresh from their trades rather than adjusted by a difference. That leaves no rounding
     residue, can undo a lump-sum marker, and makes the update safe to repeat. Emptied positions are deleted.
     """
-    replaced = keys_among(trades, plan.staged.where("is_stored"), TRADE_KEY)
+    replaced = keys_among(trades, plan.updates, TRADE_KEY)
     keys = replaced.selectExpr(*POSITION_KEY).union(plan.staged.selectExpr(*POSITION_KEY)).distinct()
     touched = materialize(keys, "touched-positions")
 

@@ -19,7 +19,7 @@ from kronefolio.ingest import (
 )
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.schemas import FX_RATES
-from kronefolio.sinks.scratch import materialize, scratch_folder
+from kronefolio.sinks.scratch import scratch_folder
 from kronefolio.sinks.table import StoredTable
 from kronefolio.sources import rate_feed
 from kronefolio.sources.tables import read_source, source_path
@@ -32,8 +32,7 @@ def type_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of a sync: the sheet rows that are new to the ledger or carry another version."""
-    latest = trade_sheets.latest_exports(read_source(spark, data_dir, "trade_sheet"))
-    incoming = trade_sheets.valid_exports(materialize(trade_sheets.type_cells(latest), "typed-sheets"))
+    incoming = trade_sheets.valid_exports(trade_sync.typed_latest_exports(read_source(spark, data_dir, "trade_sheet")))
     return trade_sync.detect_changes(incoming, read_source(spark, data_dir, "trades")).drop("exported_on")
 
 
@@ -46,8 +45,8 @@ def sync_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that a sync would refuse, with the row to correct."""
-    latest = trade_sheets.latest_exports(read_source(spark, data_dir, "trade_sheet"))
-    return trade_sync.plan_sync(latest, read_source(spark, data_dir, "trades")).refused
+    sheets = read_source(spark, data_dir, "trade_sheet")
+    return trade_sync.plan_sync(sheets, read_source(spark, data_dir, "trades")).refused
 
 
 def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,8 +54,7 @@ def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.read(spark, data_dir)
     table = position_refresh.position_table(spark, scratch_folder(spark, "positions"))
     position_refresh.rebuild_positions(portfolio.trades, portfolio.stg_fx, table)
-    latest = trade_sheets.latest_exports(read_source(spark, data_dir, "trade_sheet"))
-    plan = trade_sync.plan_sync(latest, portfolio.trades)
+    plan = trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), portfolio.trades)
     return position_refresh.refresh_changed_positions(plan, portfolio.trades, portfolio.stg_fx, table)
 
 

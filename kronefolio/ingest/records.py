@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.operators.joins import lookup
-from kronefolio.operators.merge import upsert_versioned
+from kronefolio.operators.merge import newest_per_key, upsert_versioned
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.schemas import TRADE_KEY, TRADE_RECORDS, TRADES
 from kronefolio.sinks.scratch import materialize
@@ -48,13 +48,8 @@ def merge_records(staged: DataFrame, ledger: StoredTable) -> DataFrame:
 
     Returns the rows of the rewritten months with the ``action`` taken on each. Merging again changes no trade.
     """
-    values = [name for name in TRADES.names if name not in TRADE_KEY]
-    newest = (
-        staged.groupBy(*TRADE_KEY)
-        .agg(F.max_by(F.struct(*values), "record_id").alias("newest"))
-        .selectExpr(*TRADE_KEY, "newest.*")
-    )
-    months = ledger.parts_of(staged)
+    newest = materialize(newest_per_key(staged, TRADE_KEY, ["record_id"]).selectExpr(*TRADES.names), "newest-records")
+    months = ledger.parts_of(newest)
     return ledger.overwrite(upsert_versioned(ledger.read(months), newest, TRADE_KEY), months)
 
 

@@ -7,17 +7,19 @@ WITH exports AS (
 sightings AS (
     SELECT sheet_id, export_no, exported_on, date, asset_name, price, amounts, version
     FROM type_transactions JOIN exports USING (sheet_id, exported_on)
-    QUALIFY row_number() OVER (PARTITION BY sheet_id, export_no, date, asset_name, price, amounts ORDER BY row_no DESC) = 1
+    QUALIFY row_no = max(row_no) OVER (PARTITION BY sheet_id, export_no, date, asset_name, price, amounts)
 ),
 islands AS (
     SELECT
         *,
-        export_no - row_number() OVER (PARTITION BY sheet_id, date, asset_name, price, amounts, version ORDER BY export_no)
-            AS island
+        row_number() OVER (PARTITION BY sheet_id, date, asset_name, price, amounts, version ORDER BY export_no)
+            - export_no AS island
     FROM sightings
 ),
 runs AS (
-    SELECT sheet_id, date, asset_name, price, amounts, version, min(exported_on) AS valid_from, max(export_no) AS last_no
+    SELECT
+        sheet_id, date, asset_name, price, amounts, version,
+        min(exported_on) AS valid_from, max(export_no) AS last_no
     FROM islands
     GROUP BY sheet_id, date, asset_name, price, amounts, version, island
 )

@@ -1,16 +1,15 @@
 WITH cells AS (
     SELECT
         sheet_id, exported_on, row_no,
-        nullif(
-            regexp_replace(COLUMNS(* EXCLUDE (sheet_id, exported_on, row_no)), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g'),
-            ''
-        )
+        regexp_replace(COLUMNS(* EXCLUDE (sheet_id, exported_on, row_no)), '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')
+            .nullif('')
     FROM trade_sheet
 ),
 typed AS (
     SELECT
         * REPLACE (
-            if(date SIMILAR TO '\d{4}/\d\d?/\d\d?' AND date >= '0001', try_strptime(date, '%Y/%m/%d'), NULL)::DATE AS date,
+            if(date SIMILAR TO '\d{4}/\d\d?/\d\d?' AND date >= '0001', try_strptime(date, '%Y/%m/%d'), NULL)::DATE
+                AS date,
             try_cast(regexp_extract(price, '^[+-]?\d+(\.\d+)?$') AS DOUBLE) AS price,
             try_cast(regexp_extract(amounts, '^([+-]?\d+)(\.\d+)?$', 1) AS BIGINT) AS amounts,
             try_cast(regexp_extract(version, '^([+-]?\d+)(\.\d+)?$', 1) AS BIGINT) AS version

@@ -9,6 +9,7 @@ from kronefolio.operators.joins import lookup
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import EXPORT_KEY, TRADES, required_columns
+from kronefolio.sinks.scratch import materialize
 
 
 def latest_exports(sheets: DataFrame) -> DataFrame:
@@ -30,25 +31,21 @@ def type_cells(sheets: DataFrame) -> DataFrame:
 
 def invalid_exports(typed: DataFrame) -> DataFrame:
     """The exports that hold an invalid row, with a ``reason`` that points to the first bad cell."""
-    first = (
-        typed.where("bad_column IS NOT NULL")
-        .groupBy(*EXPORT_KEY)
-        .agg(F.min(F.struct("row_no", "bad_column")).alias("cell"))
-    )
+    first = _invalid_rows(typed).groupBy(*EXPORT_KEY).agg(F.expr("min(struct(row_no, bad_column)) AS cell"))
     return first.selectExpr(*EXPORT_KEY, "concat('row ', cell.row_no, ': invalid ', cell.bad_column) AS reason")
 
 
 def valid_exports(typed: DataFrame) -> DataFrame:
     """The rows of the exports that are valid throughout."""
-    return lookup(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
+    return lookup(typed, _invalid_rows(typed), EXPORT_KEY, "anti").drop("bad_column")
 
 
 def type_transactions(sheets: DataFrame) -> DataFrame:
     """Every row typed, with ``bad_column``, and with ``export_ok`` to say whether its export can be loaded."""
     typed = type_cells(sheets)
-    flagged = lookup(typed, _invalid_keys(typed).withColumn("export_ok", F.lit(False)), EXPORT_KEY)
-    return flagged.fillna({"export_ok": True})
+    invalid = _invalid_rows(typed).selectExpr(*EXPORT_KEY, "false AS export_ok").distinct()
+    return lookup(typed, materialize(invalid, "invalid-exports"), EXPORT_KEY).fillna({"export_ok": True})
 
 
-def _invalid_keys(typed: DataFrame) -> DataFrame:
-    return invalid_exports(typed).drop("reason")
+def _invalid_rows(typed: DataFrame) -> DataFrame:
+    return typed.where("bad_column IS NOT NULL")

@@ -2,6 +2,9 @@
 
 Two keys are at work. The *change key* decides whether a sheet row is news; it forgives padding in stored names
 and differences below a cent. The exact *trade key* decides which stored rows a staged row replaces.
+
+The ledger dwarfs the sheets, so a sync reads it only twice: once for the keys and versions that the sheets could
+match, on which all decisions are made, and once to rewrite the months that change.
 """
 
 from dataclasses import dataclass
@@ -14,7 +17,7 @@ from kronefolio.functions.text import strip
 from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.trade_sheets import invalid_exports, latest_exports, type_cells, valid_exports
 from kronefolio.operators.joins import keys_among, lookup, skewed_join
-from kronefolio.operators.merge import replace_matches
+from kronefolio.operators.merge import newest_per_key, replace_matches, union_all
 from kronefolio.schemas import EXPORT_KEY, TRADE_KEY, TRADE_SHEET, TRADES
 from kronefolio.sinks.scratch import materialize
 from kronefolio.sinks.table import Marks, StoredTable
@@ -26,17 +29,21 @@ REFUSED_EXPORTS = StructType([TRADE_SHEET[name] for name in EXPORT_KEY]).add("re
 
 @dataclass(frozen=True)
 class SyncPlan:
-    """What a sync would do: the ``staged`` rows, where ``is_stored`` marks those that replace stored ones, and
-    the ``refused`` exports with their reasons."""
+    """What a sync would do to the ledger: the trades it ``inserts``, the ``updates`` that replace all rows with
+    their key, and the exports it has ``refused``, with their reasons."""
 
-    staged: DataFrame
+    inserts: DataFrame
+    updates: DataFrame
     refused: DataFrame
 
+    @property
+    def staged(self) -> DataFrame:
+        """The inserts and updates together."""
+        return self.inserts.unionByName(self.updates)
+
     def applied_to(self, trades: DataFrame) -> DataFrame:
         """The given ledger rows after the sync."""
-        updates = self.staged.where("is_stored")
-        inserts = self.staged.where("NOT is_stored").selectExpr(*TRADES.names)
-        return replace_matches(trades, updates, TRADE_KEY).drop("action").unionByName(inserts)
+        return replace_matches(trades.unionByName(self.inserts), self.updates, TRADE_KEY).drop("action")
 
     def commit(self, ledger: StoredTable, marks: Marks | None = None) -> int:
         """Merge into the stored ledger in one step and count the staged rows. With none, nothing is written."""
@@ -48,29 +55,47 @@ class SyncPlan:
 
 def sync_transactions(sheets: DataFrame, ledger: StoredTable) -> LoadOutcome:
     """Merge the latest export of each sheet into the ledger. Running it again inserts nothing twice."""
-    plan = plan_sync(latest_exports(sheets), ledger.read())
+    plan = plan_sync(sheets, ledger.read())
     return LoadOutcome(plan.commit(ledger), plan.refused)
 
 
-def plan_sync(exports: DataFrame, trades: DataFrame) -> SyncPlan:
-    """Work out, without writing to the ledger, what merging these exports together would change.
+def plan_sync(sheets: DataFrame, trades: DataFrame) -> SyncPlan:
+    """Work out, without writing to the ledger, what merging the latest export of each sheet would change.
 
     An export is refused whole if it has an invalid row, or if one of its staged rows competes with another
-    staged row for the same stored trade.
+    staged row for the same stored trade. No earlier export stands in for it.
+    """
+    typed = typed_latest_exports(sheets)
+    return _plan_together(typed, _stored_versions(trades, typed))
+
+
+def plan_each_day(sheets: DataFrame, trades: DataFrame) -> SyncPlan:
+    """The combined effect of syncing all exports day by day, each day against what the earlier ones left.
+
+    Only keys and versions are carried from day to day, so catching up on many days costs one rewrite of the ledger.
     """
-    typed = materialize(type_cells(exports), "typed-sheets")
-    incoming = change_key(valid_exports(typed))
-    stored = _stored_versions(trades, change_key(typed))
-    stored_keys = stored.select(*TRADE_KEY).distinct().withColumn("is_stored", F.lit(True))
-    flagged = skewed_join(_news(incoming, stored), stored_keys, TRADE_KEY, null_safe=True)
-    changed = materialize(flagged.fillna({"is_stored": False}).drop("trimmed_name", "cents"), "changed-rows")
-    contested = _contested_exports(changed)
+    typed = materialize(type_cells(sheets), "typed-sheets")
+    days = [day for (day,) in sorted(typed.select("exported_on").distinct().collect())]
+    stored, plans = _stored_versions(trades, typed), []
+    if len(days) < 2:
+        return _plan_together(typed, stored)
+    for day in days:
+        if plans:
+            stored = _versions_after(plans[-1], stored)
+        plans.append(_plan_together(typed.where(F.col("exported_on") == day), stored))
+    updates = union_all(plan.updates.withColumn("day", F.lit(day)) for day, plan in zip(days, plans))
     return SyncPlan(
-        staged=materialize(lookup(changed, contested, EXPORT_KEY, "anti"), "staged-rows"),
-        refused=invalid_exports(typed).unionByName(contested),
+        inserts=union_all(plan.inserts for plan in plans),
+        updates=materialize(newest_per_key(updates, TRADE_KEY, ["day"]).drop("day"), "last-updates"),
+        refused=union_all(plan.refused for plan in plans),
     )
 
 
+def typed_latest_exports(sheets: DataFrame) -> DataFrame:
+    """Each sheet's latest export, parsed once for the several steps that read it."""
+    return materialize(type_cells(latest_exports(sheets)), "typed-sheets")
+
+
 def change_key(trades: DataFrame) -> DataFrame:
     """Add the parts of ``CHANGE_KEY`` that trades lack. They stay separate columns, so no two keys run together."""
     return trades.withColumns({"trimmed_name": strip(F.col("asset_name")), "cents": F.expr("rint(price * 100)")})
@@ -78,28 +103,42 @@ def change_key(trades: DataFrame) -> DataFrame:
 
 def detect_changes(incoming: DataFrame, trades: DataFrame) -> DataFrame:
     """Keep the typed rows that the ledger lacks (``change_kind`` ``new``) or holds under other versions only."""
-    keyed = change_key(incoming)
-    stored = _stored_versions(trades, keyed)
-    known = stored.select(*CHANGE_KEY).distinct().withColumn("change_kind", F.lit("version"))
-    changes = skewed_join(_news(keyed, stored), known, CHANGE_KEY, null_safe=True)
-    return changes.fillna({"change_kind": "new"}).drop("trimmed_name", "cents")
+    stored = _stored_versions(trades, incoming)
+    known = change_key(stored).selectExpr(*CHANGE_KEY, "'version' AS change_kind").distinct()
+    changes = skewed_join(_news(incoming, stored), known, CHANGE_KEY, null_safe=True)
+    return changes.selectExpr(*incoming.columns, "coalesce(change_kind, 'new') AS change_kind")
+
+
+def _plan_together(typed: DataFrame, stored: DataFrame) -> SyncPlan:
+    stored_keys = stored.selectExpr(*TRADE_KEY, "true AS is_stored").distinct()
+    flagged = skewed_join(_news(valid_exports(typed), stored), stored_keys, TRADE_KEY, null_safe=True)
+    changed = materialize(flagged.selectExpr(*TRADE_SHEET.names, "is_stored IS NOT NULL AS is_stored"), "changed-rows")
+    refused = materialize(invalid_exports(typed).unionByName(_contested_exports(changed)), "refused-exports")
+    staged = lookup(changed, refused, EXPORT_KEY, "anti")
+    inserts, updates = (staged.where(kind).selectExpr(*TRADES.names) for kind in ("NOT is_stored", "is_stored"))
+    return SyncPlan(inserts, updates, refused)
+
+
+def _stored_versions(trades: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The distinct trade keys and versions of the ledger rows that share a change key with an incoming row."""
+    matching = keys_among(change_key(trades), change_key(incoming), CHANGE_KEY)
+    return materialize(matching.selectExpr(*TRADE_KEY, "version").distinct(), "stored-versions")
 
 
-def _stored_versions(trades: DataFrame, keyed: DataFrame) -> DataFrame:
-    """Reduce the ledger, in one pass, to the distinct keys and versions that the incoming rows could match."""
-    stored = change_key(trades.selectExpr(*TRADE_KEY, "version"))
-    return materialize(keys_among(stored, keyed, CHANGE_KEY).distinct(), "stored-versions")
+def _versions_after(plan: SyncPlan, stored: DataFrame) -> DataFrame:
+    untouched = skewed_join(stored, plan.updates, TRADE_KEY, "anti", null_safe=True)
+    return materialize(untouched.unionByName(plan.staged.selectExpr(*stored.columns)), "stored-versions")
 
 
-def _news(keyed: DataFrame, stored: DataFrame) -> DataFrame:
-    return skewed_join(keyed, stored, [*CHANGE_KEY, "version"], "anti", null_safe=True)
+def _news(incoming: DataFrame, stored: DataFrame) -> DataFrame:
+    return skewed_join(change_key(incoming), change_key(stored), [*CHANGE_KEY, "version"], "anti", null_safe=True)
 
 
 def _contested_exports(changed: DataFrame) -> DataFrame:
     updates = changed.where("is_stored")
     contested_keys = updates.groupBy(*TRADE_KEY).count().where("count > 1")
     return (
-        skewed_join(updates, contested_keys, TRADE_KEY, "semi", null_safe=True)
+        keys_among(updates, contested_keys, TRADE_KEY)
         .groupBy(*EXPORT_KEY)
         .agg(F.expr("concat('row ', min(row_no), ': another row changes the same stored trade') AS reason"))
     )

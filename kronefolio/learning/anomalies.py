@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kronefolio.functions.money import LUMP, market_value, to_base_currency
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import join_trade_date_rate
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import lookup, skewed_join
 from kronefolio.schemas import TRADES
 from kronefolio.sinks.scratch import materialize
 
@@ -50,7 +50,8 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     suspects = materialize(score_trades(portfolio).where(F.col("score") >= threshold), "suspect-trades")
     # Scores are logarithms with two decimals, so there are few distinct ones to rank however many the trades.
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
-    ranks = suspects.groupBy("score").count().select("score", F.coalesce(F.sum("count").over(higher) + 1, F.lit(1)).alias("rank"))
+    rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
+    ranks = suspects.groupBy("score").count().select("score", rank.alias("rank"))
     return lookup(suspects, ranks, ["score"]).select("rank", *suspects.columns).orderBy("rank", *TRADES.names)
 
 
@@ -67,7 +68,8 @@ def score_trades(portfolio: Portfolio) -> DataFrame:
     )
     prices = materialize(_price_profiles(trades, portfolio.current_assets), "price-profiles")
     units = materialize(_unit_profiles(trades), "unit-profiles")
-    compared = lookup(lookup(join_trade_date_rate(trades, portfolio.stg_fx), prices, _PRICE_KEY), units, _UNITS_KEY)
+    profiled = skewed_join(skewed_join(trades, prices, _PRICE_KEY), units, _UNITS_KEY, keys_from=trades)
+    compared = join_trade_date_rate(profiled, portfolio.stg_fx)
     scores = {
         "price_score": F.expr("abs(log_price - usual_log_price) / price_room"),
         "amounts_score": F.expr("abs(log_units - usual_log_units) / units_room"),
@@ -75,7 +77,8 @@ def score_trades(portfolio: Portfolio) -> DataFrame:
     }
     fields = ", ".join(f"struct({name} AS score, '{name.removesuffix('_score')}' AS suspect)" for name in scores)
     return (
-        compared.withColumns({name: F.coalesce(F.rint(score * 100) / 100, F.lit(0.0)) for name, score in scores.items()})
+        compared.withColumns({name: F.rint(score * 100) / 100 for name, score in scores.items()})
+        .fillna(0.0, list(scores))
         .withColumns({"worst": F.expr(f"greatest({fields})"), "value_nok": market_value("amounts", to_base_currency())})
         .selectExpr(
             "worst.*",

@@ -49,7 +49,7 @@ def predict_asset_group(assets: DataFrame, trades: DataFrame, prior_weight: floa
         "asset_name",
         "known_group",
         "get(groups, 0).group AS predicted_group",
-        "try_divide(1, aggregate(groups.score, 0d, (odds, score) -> odds + exp(score - groups[0].score))) AS confidence",
+        "try_divide(1, aggregate(groups.score, 0d, (odds, each) -> odds + exp(each - groups[0].score))) AS confidence",
     )
 
 

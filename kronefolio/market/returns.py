@@ -46,20 +46,32 @@ def varies(column: str) -> Column:
 
 
 def rolling_volatility(returns: DataFrame, period_days: int = 90, min_returns: int = 20) -> DataFrame:
-    """Yearly volatility and total growth over the calendar days up to each return."""
-    period = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(1 - period_days, Window.currentRow)
+    """Yearly volatility and total growth over the calendar days up to each return.
+
+    Spark adds a sliding frame up afresh for every row, so a period's sums are taken as the difference of two
+    running sums instead. Returns are small and centred near zero, which keeps that accurate.
+    """
+    in_order = Window.partitionBy("symbol").orderBy("day")
+    through_today = in_order.rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    before_period = in_order.rangeBetween(Window.unboundedPreceding, -period_days)
+
+    def in_period(value: Column) -> Column:
+        return F.sum(value).over(through_today) - F.coalesce(F.sum(value).over(before_period), F.lit(0))
+
+    value = F.col("log_return")
+    sums = {"return_count": in_period(F.lit(1)), "total": in_period(value), "squares": in_period(value * value)}
+    variance = F.expr("try_divide(greatest(squares - total * total / return_count, 0), return_count - 1)")
     enough = F.col("return_count") >= min_returns
-    moments = {
-        "return_count": F.count("*").over(period),
-        "deviation": F.stddev_samp("log_return").over(period),
-        "total": F.sum("log_return").over(period),
-    }
-    return returns.withColumns(moments).select(
-        "symbol",
-        "date",
-        "return_count",
-        F.when(enough, annualised(F.col("deviation"))).alias("volatility"),
-        F.when(enough, F.exp("total")).alias("growth"),
+    return (
+        returns.withColumn("day", F.unix_date("date"))
+        .withColumns(sums)
+        .select(
+            "symbol",
+            "date",
+            "return_count",
+            F.when(enough, annualised(F.sqrt(variance))).alias("volatility"),
+            F.when(enough, F.exp("total")).alias("growth"),
+        )
     )
 
 

@@ -12,6 +12,5 @@ answers AS (
 )
 SELECT
     asked.*, close,
-    CASE WHEN asked.symbol IS NULL OR asked.date IS NULL THEN 'bad_request' WHEN close IS NULL THEN 'no_data' ELSE 'ok' END
-        AS status
+    if(asked.symbol IS NULL OR asked.date IS NULL, 'bad_request', if(close IS NULL, 'no_data', 'ok')) AS status
 FROM asked LEFT JOIN answers USING (symbol, date)

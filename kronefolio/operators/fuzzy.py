@@ -25,7 +25,7 @@ def nearest_texts(sought: DataFrame, candidates: DataFrame, long_text: int = LON
     ``candidates`` has a ``text`` and a unique whole-number ``rank``; the least rank wins a tie. Texts without a
     candidate within ``MAX_EDITS`` get no row. Both inputs are read several times and should be stored.
     """
-    sought = use_all_cores(sought.select("text").distinct(), "text")
+    sought = use_all_cores(sought.select("text"), "text").distinct()
     candidates = use_all_cores(candidates.select("text", "rank"), "rank")
     length = F.length("text")
     short = _by_remainder(sought.where(length <= long_text), candidates.where(length <= long_text + MAX_EDITS))

@@ -31,19 +31,27 @@ def lookup(
     The result has the columns of ``rows`` and then the table's other columns. ``how`` is ``inner``, ``left``,
     ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
     """
-    if fits_broadcast(table):
+    table, is_small = _right_side(table, on, how)
+    if is_small:
         return _join(rows, table, on, how, null_safe)
     return _salted_join(rows, table, on, how, null_safe, F.lit(LOOKUP_SALTS))
 
 
 def skewed_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    null_safe: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Like :func:`lookup`, for a table too large to copy. Only the hot keys of ``rows`` are salted.
 
-    Finding them costs one pass over the key columns, so ``rows`` should be cheap to read again.
+    Finding them costs one pass over the key columns, so ``rows`` should be cheap to read again. If it is not,
+    ``keys_from`` can give an earlier step that has the same keys.
     """
-    hot_keys = [] if fits_broadcast(table) else _hot_key_hashes(rows, on)
+    table, is_small = _right_side(table, on, how)
+    hot_keys = [] if is_small else _hot_key_hashes(rows if keys_from is None else keys_from, on)
     if not hot_keys:
         return _join(rows, table, on, how, null_safe)
     # Equal keys hash alike only in the same type.
@@ -54,7 +62,17 @@ def skewed_join(
 
 def keys_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``others``, null equal to null. Either side may have hot keys."""
-    return skewed_join(rows, others.select(*on).distinct(), on, "semi", null_safe=True)
+    return skewed_join(rows, others, on, "semi", null_safe=True)
+
+
+def _right_side(table: DataFrame, on: Sequence[str], how: str) -> tuple[DataFrame, bool]:
+    """What the join needs of the table, and whether that is small enough to broadcast."""
+    if how not in _LEFT_DRIVEN:
+        raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
+    if how in ("inner", "left"):
+        return table, fits_broadcast(table)
+    keys = table.select(*on)
+    return (keys, True) if fits_broadcast(keys) else (keys.distinct(), False)
 
 
 def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
@@ -71,8 +89,6 @@ def _salted_join(
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:
-    if how not in _LEFT_DRIVEN:
-        raise ValueError(f"how must be one of {_LEFT_DRIVEN}, not {how!r}")
     renamed = {key: f"_right_{key}" for key in on}
     equals = "<=>" if null_safe else "="
     condition = " AND ".join(f"`{left}` {equals} `{right}`" for left, right in renamed.items())

@@ -17,6 +17,16 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda stacked, part: stacked.unionByName(part, allowMissingColumns=True), parts)
 
 
+def newest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Each key's row that is greatest in the ``order`` columns. The other columns settle ties, null being least.
+
+    This is an aggregation, so the rows of a hot key are thinned out before they are shuffled.
+    """
+    others = [name for name in rows.columns if name not in (*keys, *order)]
+    newest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_newest"))
+    return newest.select(*keys, "_newest.*").select(*rows.columns)
+
+
 def replace_matches(
     target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Condition | None = None
 ) -> DataFrame:
@@ -37,7 +47,7 @@ def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Co
 
     ``source`` must hold each key once.
     """
-    stored_keys = keys_among(target.select(*keys), source, keys).distinct()
+    stored_keys = keys_among(target, source, keys).select(*keys).distinct()
     inserted = skewed_join(source, stored_keys, keys, "anti", null_safe=True)
     return replace_matches(target, source, keys, only_if).unionByName(
         inserted.select(*target.columns, F.lit("inserted").alias("action"))

@@ -17,12 +17,12 @@ def fits_broadcast(df: DataFrame) -> bool:
 
 
 def use_all_cores(df: DataFrame, *columns: str) -> DataFrame:
-    """Spread an input too small to give every core a file split, ahead of costly work on each row.
+    """Spread an input that would leave most cores idle, ahead of costly work on each row.
 
-    Larger inputs are returned as they are, so nothing big is ever shuffled for this. ``columns`` should tell
-    rows apart.
+    One with a full file split for every fourth core is returned as it is, so nothing big is shuffled for this.
+    ``columns`` should tell rows apart.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    if _estimated_bytes(df) >= cores * _settings(df).filesMaxPartitionBytes():
+    if _estimated_bytes(df) >= cores / 4 * _settings(df).filesMaxPartitionBytes():
         return df
     return df.repartition(cores, *columns)

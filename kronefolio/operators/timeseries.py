@@ -77,19 +77,3 @@ def within_lookback(df: DataFrame, days: int, as_of: Column | datetime.date | No
 def sort_by_date(df: DataFrame) -> DataFrame:
     """Order rows for delivery, oldest first."""
     return df.orderBy("date")
-
-
-def join_days_in_span(spans: DataFrame, daily: DataFrame, on: Sequence[str], bucket_days: int = 16) -> DataFrame:
-    """Pair each span with the rows of a daily series dated from its ``first_day`` through its ``last_day``.
-
-    Both sides meet on buckets of days, so a span is shuffled once per bucket rather than once per day, and a
-    busy key is spread over as many tasks as it has buckets.
-    """
-
-    def bucket(date: str) -> Column:
-        return F.floor(F.unix_date(date) / bucket_days)
-
-    pieces = spans.withColumn("_bucket", F.explode(F.sequence(bucket("first_day"), bucket("last_day"))))
-    # Spark's size estimates ignore exploded rows, so neither side may be chosen for a broadcast.
-    days = daily.withColumn("_bucket", bucket("date")).hint("merge")
-    return pieces.join(days, [*on, "_bucket"]).where("date BETWEEN first_day AND last_day").drop("_bucket")

@@ -1,12 +1,13 @@
 """The whole run: raw sheets and rate documents in, published reports and test results out."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
 from kronefolio.ingest.rates import plan_all_rates
-from kronefolio.ingest.trade_sheets import latest_exports
 from kronefolio.ingest.trade_sync import plan_sync
 from kronefolio.plans.build import Build, build_models
 from kronefolio.plans.warehouse import Warehouse
@@ -34,8 +35,12 @@ def refresh_portfolio(
     Each load notes ``run_id`` in the same step as its rows. Called again with the same id, a run that was stopped
     skips the loads that it had finished and ends as an undisturbed one would.
     """
-    _load_rates(documents, warehouse, run_id)
-    _load_trades(sheets, warehouse, run_id)
+    in_this_session = inheritable_thread_target(warehouse.spark)
+    # The two loads share no table, and the small one would leave the cluster idle.
+    with ThreadPoolExecutor(max_workers=1) as aside:
+        rates_loaded = aside.submit(in_this_session(_load_rates), documents, warehouse, run_id)
+        _load_trades(sheets, warehouse, run_id)
+        rates_loaded.result()
     build = build_models(warehouse.spark, warehouse.sources(), warehouse.path, namespaces)
     quality = warehouse.quality.overwrite(quality_report(build.portfolio))
     return Refresh(build, warehouse.refused_sheets.read(), warehouse.rejected_documents.read(), quality)
@@ -50,6 +55,6 @@ def _load_rates(documents: DataFrame, warehouse: Warehouse, run_id: str) -> None
 
 def _load_trades(sheets: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     if warehouse.ledger.mark("refresh") != run_id:
-        plan = plan_sync(latest_exports(sheets), warehouse.ledger.read())
+        plan = plan_sync(sheets, warehouse.ledger.read())
         warehouse.refused_sheets.overwrite(plan.refused)
         plan.commit(warehouse.ledger, {"refresh": run_id})

@@ -44,7 +44,8 @@ def parent_keys(parent: DataFrame, field: str, name: str) -> DataFrame:
 def repeated_keys(df: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys held by several rows: how many ``copies``, and how many ``variants`` of the whole row."""
     variants = df.groupBy(*df.columns).agg(F.count("*").alias("copies"))
-    return variants.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants")).where("copies > 1")
+    keys = variants.groupBy(*key).agg(F.sum("copies").alias("copies"), F.count("*").alias("variants"))
+    return keys.where("copies > 1")
 
 
 def reconcile_balances(

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.functions.money import FOREIGN_CURRENCIES, LUMP, to_base_currency
-from kronefolio.ingest.trade_sheets import latest_exports, type_cells, valid_exports
-from kronefolio.ingest.trade_sync import CHANGE_KEY, change_key, detect_changes
+from kronefolio.ingest.trade_sheets import valid_exports
+from kronefolio.ingest.trade_sync import CHANGE_KEY, change_key, detect_changes, typed_latest_exports
 from kronefolio.market.closes import daily_closes
 from kronefolio.models.staging import join_trade_date_rate, stg_fx
 from kronefolio.operators.joins import keys_among, skewed_join
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.timeseries import carry_forward, date_bounds
-from kronefolio.quality.checks import repeated_keys
+from kronefolio.quality.checks import check_unique, repeated_keys
 from kronefolio.schemas import TRADE_KEY
 from kronefolio.sinks.scratch import materialize
 
@@ -37,8 +37,13 @@ def duplicate_reference_keys(fx_rates: DataFrame, strategies: DataFrame, assets:
 
 
 def duplicate_trade_keys(trades: DataFrame) -> DataFrame:
-    """Trade keys stored more than once. One variant means exact copies; more mean that the copies conflict."""
-    return repeated_keys(trades, TRADE_KEY)
+    """Trade keys stored more than once. One variant means exact copies; more mean that the copies conflict.
+
+    Most keys are unique, so only their hashes are shuffled at first, and whole rows only where a hash repeats.
+    """
+    hashed = trades.withColumn("key_hash", F.xxhash64(*TRADE_KEY))
+    repeats = materialize(check_unique(hashed, "key_hash"), "repeated-hashes")
+    return repeated_keys(skewed_join(hashed, repeats, ["key_hash"], "semi"), TRADE_KEY)
 
 
 def unconverted_trades(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -79,7 +84,7 @@ def edited_trade_keys(sheets: DataFrame, trades: DataFrame) -> DataFrame:
     day, asset and strategy that no sheet row claims and that differ from it in only one of the two.
     """
     occasion = ["date", "asset_name", "strategy_name"]
-    typed = materialize(type_cells(latest_exports(sheets)), "typed-sheets")
+    typed = typed_latest_exports(sheets)
     news = detect_changes(valid_exports(typed), trades).where("change_kind = 'new' AND asset_name IS NOT NULL")
     edits = materialize(news.selectExpr("sheet_id", "row_no", *occasion, "price", "amounts"), "new-rows")
 

@@ -11,7 +11,8 @@ UNION ALL SELECT 'unique', 'stg_fx', 'date', count(*) FROM (SELECT date FROM stg
 UNION ALL SELECT 'unique', 'strategies', 'name', count(*) FROM duplicate_reference_keys WHERE relation = 'strategies'
 UNION ALL SELECT 'relationship', 'trades', 'asset_name', count(*) FROM orphan_trades WHERE failed_link = 'asset_name'
 UNION ALL SELECT 'relationship', 'trades', 'asset_id', count(*) FROM orphan_trades WHERE failed_link = 'asset_id'
-UNION ALL SELECT 'relationship', 'trades', 'strategy_name', count(*) FROM orphan_trades WHERE failed_link = 'strategy_name'
+UNION ALL
+SELECT 'relationship', 'trades', 'strategy_name', count(*) FROM orphan_trades WHERE failed_link = 'strategy_name'
 UNION ALL SELECT 'unique_combination', 'trades', 'trade_key', count(*) FROM duplicate_trade_keys
 UNION ALL SELECT 'non_negative', 'fct_status', 'purchase_amounts', count(*) FROM fct_status WHERE purchase_amounts < 0
 UNION ALL SELECT 'non_negative', 'fct_status', 'balance', count(*) FROM fct_status WHERE balance < 0

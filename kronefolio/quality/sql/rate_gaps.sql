@@ -8,7 +8,8 @@ SELECT
     gap_start, gap_end,
     count(*)::INT AS missing_days,
     count(*) FILTER (isodow(day) <= 5)::INT AS missing_weekdays,
-    (SELECT count(*) FROM trades WHERE currency IN ('USD', 'KRW') AND date BETWEEN gap_start AND gap_end) AS foreign_trades
+    (SELECT count(*) FROM trades WHERE currency IN ('USD', 'KRW') AND date BETWEEN gap_start AND gap_end)
+        AS foreign_trades
 FROM days
 GROUP BY gap_start, gap_end
 HAVING missing_weekdays > 0

@@ -151,6 +151,7 @@ class StoredTable:
         if self._part is None:
             rows.write.parquet(target)
             return {_WHOLE: folder}
-        # Rebalancing gathers a small part into one file and spreads a large one over many tasks.
-        rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part").parquet(target)
+        # Each part is gathered into few files. The salt spreads a large one, which rebalancing splits further by size.
+        placed = rows.withColumns({"part": self._part, "_salt": F.expr("spark_partition_id() DIV 2 % 64")})
+        placed.hint("rebalance", "part", "_salt").drop("_salt").write.partitionBy("part").parquet(target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}

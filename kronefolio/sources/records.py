@@ -42,4 +42,4 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     for name in required_columns(schema):
         problem = problem.when(item[name].isNull(), f"missing {name}")
     about_record = [name for name in records.columns if name != "body"]
-    return parsed.select(*about_record, *(value.alias(name) for name, value in values.items()), problem.alias("problem"))
+    return parsed.withColumns({**values, "problem": problem}).select(*about_record, *values, "problem")

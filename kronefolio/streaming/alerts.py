@@ -39,7 +39,7 @@ def stream_trade_alerts(
     by trade month, and a batch rewrites only its own months.
     """
     tallies = StoredTable(alerts.spark, f"{alerts.path}/tallies", TALLIES, split_by=by_month("date"))
-    offends = [f"IF(array_contains(failed_links, '{column}'), 1L, 0L) AS {name}" for name, column in LINK_ALERTS.items()]
+    offends = [f"IF(array_contains(failed_links, '{link}'), 1L, 0L) AS {name}" for name, link in LINK_ALERTS.items()]
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         counted = with_failed_links(batch, assets, strategies).selectExpr(*TRADE_KEY, "1L AS rows", *offends)

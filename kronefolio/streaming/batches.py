@@ -16,23 +16,20 @@ from kronefolio.sinks.table import Marks, StoredTable
 
 @dataclass(frozen=True)
 class Progress:
-    """A place in one stream: a batch number, followed by the steps taken within that batch."""
+    """One batch of one stream."""
 
     stream: str
-    place: tuple[int | str, ...]
-
-    def step(self, name: str) -> "Progress":
-        """A step within this batch. Steps must be taken in ascending order of their names."""
-        return Progress(self.stream, (*self.place, name))
+    batch: int
 
     def is_new_to(self, table: StoredTable) -> bool:
-        """Whether the table has yet to take what lies at this place."""
-        return self.place > tuple(table.mark(self.stream) or ())
+        """Whether the table has yet to take this batch."""
+        taken = table.mark(self.stream)
+        return taken is None or taken < self.batch
 
     @property
     def marks(self) -> Marks:
         """What a write notes to say that it has."""
-        return {self.stream: self.place}
+        return {self.stream: self.batch}
 
 
 def for_each_batch(
@@ -41,7 +38,7 @@ def for_each_batch(
     """Start applying a stream's batches. Without an ``interval`` such as ``"1 minute"`` it ends once caught up."""
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Progress(checkpoint, (number,))))
+        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Progress(checkpoint, number)))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from kronefolio.ingest.rates import plan_daily_rates
-from kronefolio.ingest.trade_sync import plan_sync
+from kronefolio.ingest.trade_sync import plan_each_day
 from kronefolio.sinks.table import StoredTable
 from kronefolio.streaming.batches import Progress, for_each_batch, report_batch
 
@@ -15,17 +15,15 @@ def stream_transactions(
 ) -> StreamingQuery:
     """Sync each day's sheet exports into the ledger in turn, and add the refused ones to ``refused``.
 
-    Order matters, since any later version replaces an earlier one. Whole days must arrive oldest first; one
-    batch may hold several. Each day is committed by itself, so a restart goes on with the first unfinished one.
+    Order matters, since any later version replaces an earlier one. Whole days must arrive oldest first. A batch
+    that holds several applies them one after the other and commits them together.
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        for (day,) in sorted(batch.select("exported_on").distinct().collect()):
-            step = progress.step(day.isoformat())
-            if step.is_new_to(ledger):
-                plan = plan_sync(batch.where(F.col("exported_on") == day), ledger.read())
-                report_batch(plan.refused, refused, step)
-                plan.commit(ledger, step.marks)
+        if progress.is_new_to(ledger):
+            plan = plan_each_day(batch, ledger.read())
+            report_batch(plan.refused, refused, progress)
+            plan.commit(ledger, progress.marks)
 
     return for_each_batch(exports, checkpoint, apply, interval)
 

@@ -175,12 +175,14 @@ def _feed(chance: random.Random) -> list[tuple]:
     def quotes() -> str:
         rates = {"USD": ["1.0", "1.25"], "NOK": ["10", "10.5", "12.5"], "KRW": ["1200", "1250.0"], "SEK": ["11.5"]}
         listed = [currency for currency in rates for _ in range(chance.choice([0, 2] + [1] * 12))]
-        return "".join(f"<Cube currency='{name}' rate=\"{chance.choice(rates[name] * 15 + ['0'])}\"/>" for name in listed)
+        drawn = [(name, chance.choice(rates[name] * 15 + ["0"])) for name in listed]
+        return "".join(f"<Cube currency='{name}' rate=\"{rate}\"/>" for name, rate in drawn)
 
     def document(offsets: list[int]) -> str:
         times = (chance.choice([f" time='{_day(offset)}'"] * 20 + ["", ' time=""']) for offset in offsets)
         days = "\n".join(f"<Cube{time}>{quotes()}</Cube>" for time in times)
-        return f'<?xml version="1.0"?>\n<Envelope xmlns="urn:test"><Title>a &amp; b</Title><Cube>{days}</Cube></Envelope>\n'
+        content = f"<Title>a &amp; b</Title><Cube>{days}</Cube>"
+        return f'<?xml version="1.0"?>\n<Envelope xmlns="urn:test">{content}</Envelope>\n'
 
     rows = []
     for doc_id in chance.sample(range(1000), 120):

@@ -10,17 +10,18 @@ from kronefolio import build_session
 from tests.awkward import awkward_tables
 from tests.tables import NO_BROADCAST, settings, write_tables
 
+# The plans are many and the data small, so the optimising compiler would only get in the way.
+JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
         {
             "spark.master": "local[*]",
-            "spark.driver.memory": "6g",
-            # The plans are many and the data small, so the optimising compiler would only get in the way.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "2g",
+            "spark.driver.extraJavaOptions": JAVA_OPTIONS,
             "spark.sql.shuffle.partitions": "8",
-            "spark.sql.codegen.cache.maxEntries": "5000",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
         }

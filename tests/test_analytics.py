@@ -128,8 +128,8 @@ def test_quantiles_are_within_their_rank_error(spark, data_dir):
 
 
 def test_distinct_counts_are_close(spark, data_dir):
-    named = [{**t, "month": t["date"].replace(day=1)} for t in read_rows(data_dir, "trades") if t["asset_name"] is not None]
-    months = grouped(named, "strategy_name", "month")
+    named = [trade for trade in read_rows(data_dir, "trades") if trade["asset_name"] is not None]
+    months = grouped([{**trade, "month": trade["date"].replace(day=1)} for trade in named], "strategy_name", "month")
     result = grouped(rows_of(queries.approx_distinct_assets(spark, data_dir)), "strategy_name", "month")
     assert result.keys() == months.keys()
     seen = {}
@@ -156,8 +156,8 @@ def test_most_traded_assets(spark, data_dir):
 
 
 def test_sketches_hold_with_far_more_names_than_they_can_keep(spark):
-    name = "CASE WHEN id % 3 = 0 THEN 'hot' WHEN id % 132 = 1 THEN 'in' WHEN id % 255 = 2 THEN 'out' ELSE string(id) END"
-    trades = spark.range(300_000).selectExpr("DATE '2025-01-01' AS date", "'s' AS strategy_name", f"{name} AS asset_name")
+    name = "IF(id % 3 = 0, 'hot', IF(id % 132 = 1, 'in', IF(id % 255 = 2, 'out', string(id)))) AS asset_name"
+    trades = spark.range(300_000).selectExpr("DATE '2025-01-01' AS date", "'s' AS strategy_name", name)
     counts = Counter((2025, name) for name in trades.toArrow()["asset_name"].to_pylist())
     assert_heavy_hitters(sketches.approx_most_traded_assets(trades), counts)
     assert sketches.approx_distinct_assets(trades).first().assets_so_far == pytest.approx(len(counts), rel=0.03)

@@ -144,7 +144,9 @@ def test_a_long_calendar_is_iterated_to_the_same_factors(returns):
 
 def test_factors_without_variation_are_left_out(spark):
     in_step = spark.range(400).selectExpr(
-        "string(id % 4) AS symbol", "DATE '2025-01-01' + int(id DIV 4) AS date", "sin(id DIV 4) * (id % 4) AS log_return"
+        "string(id % 4) AS symbol",
+        "DATE '2025-01-01' + int(id DIV 4) AS date",
+        "sin(id DIV 4) * (id % 4) AS log_return",
     )
     assert_same(return_factor_model(in_step).select("factor", "explained_share").distinct(), [(1, 1.0)])
 

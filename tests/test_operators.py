@@ -124,7 +124,9 @@ def test_the_nearest_text_is_found_by_either_method(spark, long_text):
     chance = random.Random(3)
     texts = ["".join(chance.choices("ab솔🙂", k=chance.randrange(12))) for _ in range(1100)]
     sought, candidates = sorted(set(texts[:500])), texts[500:]
-    nearest = [(text, *min((edit_distance(text, other), rank) for rank, other in enumerate(candidates))) for text in sought]
+    nearest = [
+        (text, *min((edit_distance(text, other), rank) for rank, other in enumerate(candidates))) for text in sought
+    ]
     found = nearest_texts(
         spark.createDataFrame(zip(sought), "text string"),
         spark.createDataFrame(enumerate(candidates), "rank long, text string"),

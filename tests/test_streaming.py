@@ -50,13 +50,15 @@ def test_days_of_exports_are_applied_in_order(spark, data_root):
 
 
 def test_no_day_is_skipped_or_applied_twice(spark, awkward_dir, tmp_path):
-    days = [rows for _, rows in sorted(brute_force.grouped(read_rows(awkward_dir, "trade_sheet"), "exported_on").items())]
-    exports = inbox(spark, tmp_path, "trade_sheet", [days[1] + days[0], days[2]])
+    by_day = brute_force.grouped(read_rows(awkward_dir, "trade_sheet"), "exported_on")
+    days = [by_day[day] for day in sorted(by_day)]
+    batches = [days[1] + days[0], days[2]]
+    exports = inbox(spark, tmp_path, "trade_sheet", batches)
     warehouse = Warehouse(spark, str(tmp_path), seed_dir=awkward_dir)
     start = partial(loaders.stream_transactions, exports, warehouse.ledger, warehouse.refused_sheets)
     run_with_stops(start, tmp_path, "trades")
 
-    assert warehouse.ledger.version == len(days)
+    assert warehouse.ledger.version == len(batches)
     assert_same(warehouse.ledger.read(), brute_force.ledger_after_each_day(awkward_dir))
     typed = stated("type_transactions", awkward_dir).to_pylist()
     invalid = brute_force.grouped((row for row in typed if not row["export_ok"]), "sheet_id", "exported_on")
@@ -75,7 +77,8 @@ def test_a_late_document_never_undoes_a_newer_one(spark, awkward_dir, tmp_path):
     run_with_stops(start, tmp_path, "fx_rates")
 
     offers = brute_force.daily_offers(awkward_dir)
-    assert_same(warehouse.rates.read().drop("fetched_at"), brute_force.upserted(read_rows(awkward_dir, "fx_rates"), offers))
+    expected = brute_force.upserted(read_rows(awkward_dir, "fx_rates"), offers)
+    assert_same(warehouse.rates.read().drop("fetched_at"), expected)
     daily = {row["doc_id"] for row in read_rows(awkward_dir, "rate_feed") if row["feed"] == "daily"}
     assert_same(warehouse.rejected_documents.read().select("doc_id"), zip(daily - {row["doc_id"] for row in offers}))
 

@@ -7,7 +7,7 @@ import pytest
 from kronefolio import Portfolio
 from kronefolio.ingest import position_refresh, queries, records
 from kronefolio.ingest.ledger import ledger_table
-from kronefolio.ingest.trade_sheets import latest_exports, type_cells
+from kronefolio.ingest.trade_sheets import type_cells
 from kronefolio.ingest.trade_sync import plan_sync, sync_transactions
 from kronefolio.schemas import TRADES
 from kronefolio.sources.tables import read_source
@@ -57,7 +57,7 @@ def test_cells_are_typed_strictly(spark):
         pytest.param([{"version": "0"}], [{"version": 0}], id="lower version"),
         pytest.param([{"version": ""}], [{"version": None}], id="blank version"),
         pytest.param([{"price": "20.001", "version": "2"}], [{}, {"price": 20.001, "version": 2}], id="sub-cent edit"),
-        pytest.param([{"asset_name": "Alpha2", "price": "0"}], [{}, {"asset_name": "Alpha2", "price": 0}], id="near key"),
+        pytest.param([{"asset_name": "Alpha2", "price": "0"}], [{}, {"asset_name": "Alpha2", "price": 0}], id="run-on"),
         pytest.param([{"asset_name": ""}], [{}, {"asset_name": None}], id="blank name"),
         pytest.param([{"price": "21"}] * 2, [{}, {"price": 21}, {"price": 21}], id="new trade twice"),
     ],
@@ -118,7 +118,8 @@ def test_one_bad_record_refuses_its_load_and_merging_is_repeatable(spark, ledger
 
 def test_refused_loads(spark, data_dir):
     invalid = [row for row in stated("checked_records", data_dir).to_pylist() if not row["is_valid"]]
-    expected = [(*load, len(rows), min(row["record_id"] for row in rows)) for load, rows in grouped(invalid, "load_id").items()]
+    loads = grouped(invalid, "load_id")
+    expected = [(*load, len(rows), min(row["record_id"] for row in rows)) for load, rows in loads.items()]
     assert_same(queries.refused_loads(spark, data_dir).drop("reason"), expected)
 
 
@@ -126,7 +127,7 @@ def test_refreshed_positions_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     source = Portfolio.read(spark, awkward_dir)
     positions = position_refresh.position_table(spark, str(tmp_path))
     position_refresh.rebuild_positions(source.trades, source.stg_fx, positions)
-    plan = plan_sync(latest_exports(read_source(spark, awkward_dir, "trade_sheet")), source.trades)
+    plan = plan_sync(read_source(spark, awkward_dir, "trade_sheet"), source.trades)
     synced = stated("sync_transactions", awkward_dir).to_pylist()
     for _ in range(2):
         position_refresh.refresh_changed_positions(plan, source.trades, source.stg_fx, positions)
