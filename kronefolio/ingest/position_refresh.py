@@ -11,14 +11,14 @@ from kronefolio.operators.joins import keys_among, skewed_join
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import POSITION_KEY, TRADE_KEY
 from kronefolio.sinks.scratch import materialize
-from kronefolio.sinks.table import StoredTable
+from kronefolio.sinks.table import StoredTable, by_hash
 
 POSITIONS = StructType([FCT_STATUS[name] for name in (*POSITION_KEY, "purchase_amounts", "purchase_sum")])
 
 
-def position_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table of net quantity and cost per position."""
-    return StoredTable(spark, path, POSITIONS)
+def position_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
+    """The table of net quantity and cost per position. A refresh rewrites only the buckets that it touches."""
+    return StoredTable(spark, path, POSITIONS, split_by=by_hash(POSITION_KEY, buckets))
 
 
 def rebuild_positions(trades: DataFrame, calendar: DataFrame, positions: StoredTable) -> None:
@@ -41,10 +41,10 @@ def refresh_changed_positions(
     def only_touched(rows: DataFrame, how: str = "semi") -> DataFrame:
         return skewed_join(rows, touched, POSITION_KEY, how, null_safe=True)
 
-    stored = positions.read()
+    before = only_touched(positions.read())
     after = materialize(_netted(plan.applied_to(only_touched(trades)), calendar), "new-positions")
-    positions.overwrite(only_touched(stored, "anti").unionByName(after))
-    return _side_by_side(only_touched(stored), after)
+    positions.update(touched, lambda stored: only_touched(stored, "anti").unionByName(after))
+    return _side_by_side(before, after)
 
 
 def _netted(trades: DataFrame, calendar: DataFrame) -> DataFrame:

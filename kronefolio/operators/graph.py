@@ -17,7 +17,7 @@ from kronefolio.sinks.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# A remainder of at most this many edges is finished in one task, which saves the long tail of tiny steps.
+# Once contraction has left at most this many edges, one task joins them up, which saves a long tail of tiny steps.
 REMAINDER_EDGES = 100_000
 
 
@@ -28,7 +28,7 @@ def connected_components(edges: DataFrame, remainder_edges: int = REMAINDER_EDGE
     """
     edges = _simple(edges)
     steps = []
-    while edges.count() > remainder_edges:
+    while not steps or edges.count() > remainder_edges:
         merged = materialize(_merge_targets(edges, seed=len(steps)), "merged-nodes")
         steps.append(merged)
         edges = _simple(_relabel(_relabel(edges, "src", merged), "dst", merged))

@@ -45,9 +45,16 @@ class Folder:
         if self._files.exists(final) or not self._files.rename(draft, final):
             raise FileExistsError(final.toString())
 
-    def create_temporary(self, prefix: str) -> str:
-        """Make a new subfolder that is removed when this application ends, and return its path."""
-        made = self._files.makeQualified(self._path_of(self._path, f"{prefix}-{uuid.uuid4().hex}"))
-        self._files.mkdirs(made)
-        self._files.deleteOnExit(made)
-        return made.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder under ``parent``. It is removed when this application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str) -> None:
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._files.mkdirs(self._path)
+        self._files.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now."""
+        self._files.delete(self._path, True)
+        self._files.cancelDeleteOnExit(self._path)

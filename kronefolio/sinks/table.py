@@ -8,7 +8,7 @@ readers are never disturbed. One job writes to a table at a time.
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import Any
 
@@ -37,6 +37,11 @@ def by_month(date: str) -> Column:
     return F.trunc(date, "month")
 
 
+def by_hash(key: Sequence[str], buckets: int) -> Column:
+    """Split a table evenly by its key. A table must keep the number of buckets that it was first written with."""
+    return F.pmod(F.xxhash64(*key), F.lit(buckets))
+
+
 class StoredTable:
     """A table at ``path`` under a declared schema.
 
@@ -76,6 +81,12 @@ class StoredTable:
         chosen = current.folders if parts is None else parts
         return [f"{self.path}/{folder}" for part in chosen for folder in current.folders.get(part, [])]
 
+    def obsolete_folders(self) -> list[str]:
+        """The data folders that the table no longer uses. They can go once no job is reading or writing it."""
+        in_use = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
+        names = Folder(self.spark, f"{self.path}/data").names()
+        return [f"{self.path}/data/{name}" for name in names if name not in in_use]
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The present rows of the table or of some parts. Later writes do not change the result."""
         rows = self._scan(self.folders(parts), self.schema)

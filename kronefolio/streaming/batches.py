@@ -2,7 +2,7 @@
 
 A correction of any age must still count, so no watermark could ever release state. The stored table is therefore
 the only state. It notes the last batch it has taken in the same step as that batch's rows, which makes it skip a
-batch that Spark replays after a restart. A table and its checkpoint belong together: keep or replace both.
+batch that Spark replays after a restart.
 """
 
 from collections.abc import Callable
@@ -11,38 +11,45 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from kronefolio.sinks.scratch import scratch_scope
 from kronefolio.sinks.table import Marks, StoredTable
 
 
 @dataclass(frozen=True)
 class Progress:
-    """One batch of one stream."""
+    """One batch of a stream. The stream's id is kept in its checkpoint, and so survives restarts."""
 
-    stream: str
+    stream_id: str
     batch: int
 
     def is_new_to(self, table: StoredTable) -> bool:
-        """Whether the table has yet to take this batch."""
-        taken = table.mark(self.stream)
-        return taken is None or taken < self.batch
+        """Whether the table has yet to take this batch.
+
+        A stream with another checkpoint would deliver old rows again under new batch numbers, and is refused.
+        """
+        stream_id, taken = table.mark("stream") or (self.stream_id, -1)
+        if stream_id != self.stream_id:
+            raise ValueError(f"{table.path} is fed from another checkpoint")
+        return taken < self.batch
 
     @property
     def marks(self) -> Marks:
-        """What a write notes to say that it has."""
-        return {self.stream: self.batch}
+        """What a write notes to say that the table has taken this batch."""
+        return {"stream": (self.stream_id, self.batch)}
 
 
 def for_each_batch(
     stream: DataFrame, checkpoint: str, apply: Callable[[DataFrame, Progress], None], interval: str | None = None
 ) -> StreamingQuery:
     """Start applying a stream's batches. Without an ``interval`` such as ``"1 minute"`` it ends once caught up."""
+
+    def run(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        with scratch_scope():
+            apply(batch, Progress(stream_id, number))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(lambda batch, number: apply(batch, Progress(checkpoint, number)))
-        .option("checkpointLocation", checkpoint)
-        .trigger(**trigger)
-        .start()
-    )
+    return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def fold_batch(

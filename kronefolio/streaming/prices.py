@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kronefolio.market.closes import counting_bars, first_bars
-from kronefolio.sinks.table import StoredTable
+from kronefolio.sinks.table import StoredTable, by_hash
 from kronefolio.streaming.batches import Progress, for_each_batch
 
 # The times of the two bars are kept because an earlier bar of either day may still arrive.
@@ -23,9 +23,9 @@ LATEST_PRICES = (
 )
 
 
-def latest_price_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that :func:`stream_latest_prices` keeps."""
-    return StoredTable(spark, path, LATEST_PRICES)
+def latest_price_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
+    """The table that :func:`stream_latest_prices` keeps. A batch rewrites only the buckets of its own symbols."""
+    return StoredTable(spark, path, LATEST_PRICES, split_by=by_hash(["symbol"], buckets))
 
 
 def stream_latest_prices(
@@ -35,10 +35,10 @@ def stream_latest_prices(
 
     The two stored bars compete with the new ones again, so a repeated bar or batch changes nothing.
     """
+    as_bars = ("symbol", "stack(2, ts, close, previous_ts, previous_close) AS (ts, close)")
 
     def apply(batch: DataFrame, _: Progress) -> None:
-        kept = prices.read().selectExpr("symbol", "stack(2, ts, close, previous_ts, previous_close) AS (ts, close)")
-        prices.overwrite(latest_prices(kept.unionByName(batch)))
+        prices.update(batch, lambda stored: latest_prices(stored.selectExpr(*as_bars).unionByName(batch)))
 
     return for_each_batch(bars, checkpoint, apply, interval)
 

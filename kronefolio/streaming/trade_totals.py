@@ -11,7 +11,7 @@ from kronefolio.ingest.position_refresh import POSITIONS
 from kronefolio.models.staging import stg_transactions
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import POSITION_KEY
-from kronefolio.sinks.table import StoredTable
+from kronefolio.sinks.table import StoredTable, by_hash
 from kronefolio.streaming.batches import Progress, fold_batch, for_each_batch
 
 # ``is_lump`` tells a true lump sum from ordinary trades that add up to the marker for a while.
@@ -33,14 +33,14 @@ WEEKLY_TURNOVER = (
 _WEEK_KEY = ("week_start", "strategy_name", "currency")
 
 
-def live_position_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that :func:`stream_positions` keeps."""
-    return StoredTable(spark, path, LIVE_POSITIONS)
+def live_position_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
+    """The table that :func:`stream_positions` keeps. A batch rewrites only the buckets of its own positions."""
+    return StoredTable(spark, path, LIVE_POSITIONS, split_by=by_hash(POSITION_KEY, buckets))
 
 
 def turnover_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that :func:`stream_weekly_turnover` keeps."""
-    return StoredTable(spark, path, WEEKLY_TURNOVER)
+    """The table that :func:`stream_weekly_turnover` keeps. A batch rewrites only the years of its own weeks."""
+    return StoredTable(spark, path, WEEKLY_TURNOVER, split_by=F.year("week_start"))
 
 
 def stream_positions(

@@ -1,6 +1,8 @@
 """All-or-nothing writes, and the scratch folder."""
 
+import tempfile
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.ingest.ledger import ledger_table, store_ledger_by_month
 from kronefolio.sinks.files import Folder
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, scratch_scope
 from tests.compare import assert_same
 from tests.golden import TRADES, nok_trade
 from tests.tables import day, frame, write_tables
@@ -43,6 +45,14 @@ def test_one_month_is_replaced_without_touching_the_others(spark, ledger):
     assert_same(before, [*TRADES, IN_MAY])
 
 
+def test_folders_are_obsolete_once_no_month_is_in_them(spark, ledger):
+    first_write = str(Path(ledger.folders()[0]).parent)
+    ledger.overwrite(frame(spark, "trades", TRADES), parts=["2025-06-01"])
+    assert ledger.obsolete_folders() == []
+    ledger.overwrite(frame(spark, "trades", [IN_MAY]), parts=["2025-05-01"])
+    assert ledger.obsolete_folders() == [first_write]
+
+
 def test_a_month_can_be_emptied(spark, ledger):
     ledger.overwrite(frame(spark, "trades", []), parts=["2025-06-01"])
     assert_same(ledger.read(), [IN_MAY])
@@ -86,5 +96,15 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
-    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()) in path for path in stored.inputFiles())
     assert_same(stored, zip(range(3)))
+
+
+def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
+    def written_file():
+        return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
+
+    before = written_file()
+    with scratch_scope():
+        inside = written_file()
+    assert [path.exists() for path in (before, inside, written_file())] == [True, False, True]

@@ -99,6 +99,16 @@ def test_a_quantity_that_passes_through_the_marker_is_no_lump_sum(spark, tmp_pat
     assert_same(table.read().select("purchase_amounts"), [(1000004,)])
 
 
+def test_a_table_refuses_a_stream_that_has_lost_its_checkpoint(spark, tmp_path):
+    trades = inbox(spark, tmp_path, "trades", [[nok_trade("A", 1.0, 1)]])
+    table = trade_totals.live_position_table(spark, str(tmp_path / "live"))
+    start = partial(trade_totals.stream_positions, trades, portfolio(spark).stg_fx, table)
+    start(str(tmp_path / "first")).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        start(str(tmp_path / "second")).awaitTermination()
+    assert table.version == 1
+
+
 def test_late_trades_correct_their_week(spark, awkward_dir, tmp_path):
     trades, calendar = shuffled_inbox(spark, tmp_path, "trades", awkward_dir), Portfolio.read(spark, awkward_dir).stg_fx
     table = trade_totals.turnover_table(spark, str(tmp_path / "live"))
