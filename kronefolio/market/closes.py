@@ -11,12 +11,13 @@ from kronefolio.functions.text import parse_day
 from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.timeseries import carry_forward
 
-_IS_PRICE = "close > 0 AND close < double('infinity')"
+# Spark orders NaN above infinity, so this rules out both.
+IS_PRICE = "close > 0 AND close < double('infinity')"
 
 
 def counting_bars(bars: DataFrame) -> DataFrame:
     """The bars with a finite close above zero, with their ``date``."""
-    return _dated(bars).where(_IS_PRICE)
+    return _dated(bars).where(IS_PRICE)
 
 
 def first_bars(dated_bars: DataFrame) -> DataFrame:

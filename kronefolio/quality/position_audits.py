@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.functions.aggregates import asset_balance, has_lump
-from kronefolio.functions.money import SMALLEST_SUM
+from kronefolio.functions.money import LUMP, SMALLEST_SUM
+from kronefolio.operators.timeseries import so_far
+from kronefolio.schemas import HOLDING_KEY, POSITION_KEY
 
 
 def negative_positions(fct_status: DataFrame) -> DataFrame:
@@ -17,6 +19,49 @@ def negative_positions(fct_status: DataFrame) -> DataFrame:
     return flagged.where("negative_amounts OR negative_balance")
 
 
+def oversold_periods(trades: DataFrame) -> DataFrame:
+    """The periods in which a strategy had sold more of an asset than it had bought, judged at each day's end.
+
+    A purchase that is missing or dated too late shows here even after later trades have made the position good.
+    ``covered_on`` is null while the shortfall lasts. Lump sums are left out.
+    """
+    to_date = so_far(["asset_name", "strategy_name"], "date")
+    is_short, was_short = F.expr("quantity < 0"), F.expr("quantity - change < 0")
+    return (
+        trades.where(F.isnotnull("asset_name") & (F.col("amounts") != LUMP))
+        .groupBy(*HOLDING_KEY, "date")
+        .agg(F.sum("amounts").alias("change"))
+        .withColumn("quantity", F.sum("change").over(to_date))
+        .where(is_short | was_short)
+        .withColumn("short_from", F.max(F.when(~was_short, F.col("date"))).over(to_date))
+        .groupBy(*HOLDING_KEY, "short_from")
+        .agg(
+            F.max(F.when(~is_short, F.col("date"))).alias("covered_on"),
+            (-F.min("quantity")).alias("missing_units"),
+        )
+    )
+
+
+def lump_sum_conflicts(trades: DataFrame) -> DataFrame:
+    """The positions that the reports value as a lump sum although they hold ordinary ``units``.
+
+    The ``cause`` is ``mixed_trades`` if a lump-sum trade hides those units, and ``adds_up_to_marker`` if they merely
+    sum to the marker.
+    """
+    is_lump = F.col("amounts") == LUMP
+    cause = F.when(F.col("lump_trades") > 0, "mixed_trades").when(F.col("units") == LUMP, "adds_up_to_marker")
+    return (
+        trades.groupBy(*POSITION_KEY)
+        .agg(
+            F.count_if(is_lump).alias("lump_trades"),
+            F.count_if(~is_lump).alias("ordinary_trades"),
+            F.sum(F.when(~is_lump, F.col("amounts"))).alias("units"),
+        )
+        .withColumn("cause", cause)
+        .where("cause IS NOT NULL AND units <> 0")
+    )
+
+
 def balance_mismatch_by_asset(fct_status: DataFrame, assets: DataFrame, tolerance: float = SMALLEST_SUM) -> DataFrame:
     """The assets that make the reconciliation fail, with the amount and the ``cause``.
 

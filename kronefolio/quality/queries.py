@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.models.portfolio import Portfolio
-from kronefolio.quality import asset_names, ledger_audits, links, position_audits, rate_audits, report
+from kronefolio.quality import asset_names, ledger_audits, links, position_audits, price_audits, rate_audits, report
 from kronefolio.sources.tables import read_source
 
 
@@ -28,6 +28,16 @@ def negative_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     return position_audits.negative_positions(Portfolio.read(spark, data_dir).fct_status)
 
 
+def oversold_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The periods in which a holding was below zero, also those that later trades made good."""
+    return position_audits.oversold_periods(read_source(spark, data_dir, "trades"))
+
+
+def lump_sum_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Positions whose ordinary units the lump-sum marker hides."""
+    return position_audits.lump_sum_conflicts(read_source(spark, data_dir, "trades"))
+
+
 def duplicate_reference_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated keys in the rate, strategy and asset tables."""
     portfolio = Portfolio.read(spark, data_dir)
@@ -76,6 +86,11 @@ def stored_rate_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return rate_audits.stored_rate_drift(documents, portfolio.fx_rates, portfolio.trades)
 
 
+def price_feed_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is wrong with each symbol's downloaded prices."""
+    return price_audits.price_feed_health(read_source(spark, data_dir, "price_bars"))
+
+
 def suggest_asset_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The likely intended asset for each unknown trade name."""
     portfolio = Portfolio.read(spark, data_dir)

@@ -33,6 +33,11 @@ def test_every_published_model_has_the_rows_of_its_query(spark, data_dir):
     assert_same(inventory, expected)
 
 
+def test_empty_tables_give_empty_models(spark, empty_dir):
+    assert_same(queries.build_models(spark, empty_dir).select("row_count"), [(0,)] * len(MODEL_LAYERS))
+    assert_same(queries.refresh_portfolio(spark, empty_dir), [])
+
+
 def test_namespaces_can_be_overridden_by_layer_and_by_model(spark, tmp_path):
     sources = source_folders(write_tables(tmp_path / "the owner's data", **golden.TABLES))
     build_models(spark, sources, str(tmp_path), {"marts_aggregates": "reports", "status_by_strategies": "board"})
