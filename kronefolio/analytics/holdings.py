@@ -11,7 +11,7 @@ from kronefolio.operators.joins import lookup
 from kronefolio.operators.tiles import TILE_KEY, deal_into_tiles
 from kronefolio.operators.timeseries import so_far
 from kronefolio.schemas import HOLDING_KEY
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, measured
 
 _STRATEGY = ["strategy_name"]
 
@@ -113,4 +113,5 @@ def _largest(holdings: DataFrame, places: int) -> DataFrame:
 
 
 def _with_weights(holdings: DataFrame, strategies: DataFrame) -> DataFrame:
-    return lookup(holdings, strategies, _STRATEGY).withColumn("weight", F.expr("balance / total"))
+    beside_totals = lookup(holdings, measured(strategies, "strategy-totals"), _STRATEGY)
+    return beside_totals.withColumn("weight", F.expr("balance / total"))

@@ -20,7 +20,7 @@ from kronefolio.operators.joins import lookup
 from kronefolio.operators.timeseries import so_far
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import HOLDING_KEY
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, measured
 
 # Windows sort by holding, which is much faster when the more varied column leads.
 _SORT_KEY = ("asset_name", "strategy_name")
@@ -161,7 +161,7 @@ def _value_slices(slices: DataFrame, lots: DataFrame, by: Sequence[str], measure
     totals = materialize(sum_measures(valued, [*grain, cut], [*measures, "worth"]), "slices")
 
     carried = [name for name in grain if name not in _BLOCK]
-    cuts = totals.where("cut IS NOT NULL").selectExpr(*carried, "cut.*")
+    cuts = measured(totals.where("cut IS NOT NULL").selectExpr(*carried, "cut.*"), "cuts")
     prices = sum_measures(lookup(lots, cuts, [*HOLDING_KEY, *_BLOCK], "inner"), [*cuts.columns, "price"], ["units"])
     numbered = prices.withColumn("unit_to", F.sum("units").over(so_far(cuts.columns, "price")))
     taken = _slice(numbered.withColumn("unit_from", F.expr("unit_to - units")), F.col("skip"), F.expr("skip + take"))

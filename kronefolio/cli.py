@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from kronefolio.ingest import assets, ledger, rates, records, trade_sync
 from kronefolio.ingest.outcome import LoadOutcome
+from kronefolio.ingest.position_refresh import sync_with_positions
 from kronefolio.plans.build import build_models
 from kronefolio.plans.refresh import refresh_portfolio
 from kronefolio.plans.warehouse import Warehouse
@@ -64,7 +65,11 @@ def _import_ledger(warehouse: Warehouse, arguments: Arguments) -> None:
 def _sync_trades(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge the latest export of each trade sheet into the ledger."""
     sheets = _read(warehouse.spark, "trade_sheet", arguments.source)
-    _report(trade_sync.sync_transactions(sheets, warehouse.ledger), warehouse.refused_sheets)
+    if arguments.positions:
+        outcome = sync_with_positions(sheets, warehouse.ledger, warehouse.rates, warehouse.positions)
+    else:
+        outcome = trade_sync.sync_transactions(sheets, warehouse.ledger)
+    _report(outcome, warehouse.refused_sheets)
 
 
 def _merge_records(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -219,9 +224,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--seed-dir", help="Parquet tables that stand in for those not yet written")
         return command
 
-    for load in (_import_ledger, _sync_trades, _merge_records, _sync_rates, _load_assets, _load_strategies):
+    for load in (_import_ledger, _merge_records, _sync_rates, _load_assets, _load_strategies, _refresh_prices):
         add(load, "source")
-    add(_refresh_prices, "source")
+    add(_sync_trades, "source").add_argument("--positions", action="store_true", help="keep a position table too")
     add(_check)
 
     backfill = add(_backfill_rates, "source")

@@ -7,6 +7,7 @@ from kronefolio.ingest.assets import type_assets
 from kronefolio.ingest.trade_sheets import type_cells
 from kronefolio.operators.joins import lookup
 from kronefolio.schemas import EXPORT_KEY, TRADE_KEY
+from kronefolio.sinks.scratch import measured
 
 _CLASS = ("main_group", "sub_group", "sector", "region")
 
@@ -42,7 +43,7 @@ def trade_version_history(sheets: DataFrame) -> DataFrame:
         .select(*EXPORT_KEY, F.lead("exported_on").over(_in_export_order("sheet_id")).alias("next_export"))
     )
     sightings = (
-        lookup(typed, exports, EXPORT_KEY, "inner")
+        lookup(typed, measured(exports, "valid-exports"), EXPORT_KEY, "inner")
         .groupBy(*EXPORT_KEY, "next_export", *TRADE_KEY)
         .agg(F.max_by("version", "row_no").alias("version"))
     )

@@ -4,14 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from kronefolio.ingest.trade_sync import SyncPlan
+from kronefolio.ingest.outcome import LoadOutcome
+from kronefolio.ingest.trade_sync import SyncPlan, plan_sync
 from kronefolio.models.positions import FCT_STATUS, net_positions
-from kronefolio.models.staging import stg_transactions
+from kronefolio.models.staging import stg_fx, stg_transactions
 from kronefolio.operators.joins import keys_among, skewed_join
+from kronefolio.operators.merge import union_all
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import POSITION_KEY, TRADE_KEY
 from kronefolio.sinks.scratch import materialize
-from kronefolio.sinks.table import StoredTable, by_hash
+from kronefolio.sinks.table import Marks, StoredTable, by_hash
 
 POSITIONS = StructType([FCT_STATUS[name] for name in (*POSITION_KEY, "purchase_amounts", "purchase_sum")])
 
@@ -21,13 +23,35 @@ def position_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredT
     return StoredTable(spark, path, POSITIONS, split_by=by_hash(POSITION_KEY, buckets))
 
 
-def rebuild_positions(trades: DataFrame, calendar: DataFrame, positions: StoredTable) -> None:
+def sync_with_positions(
+    sheets: DataFrame, ledger: StoredTable, rates: StoredTable, positions: StoredTable
+) -> LoadOutcome:
+    """Sync the sheets into the ledger and bring the position table up to date.
+
+    The table notes which versions of the ledger and the rates it reflects. If it was already behind, because another
+    job changed them or a run was stopped between its two writes, it is rebuilt instead.
+    """
+    was_current = positions.mark("reflects") == [ledger.version, rates.version]
+    trades, calendar = ledger.read(), stg_fx(rates.read())
+    plan = plan_sync(sheets, ledger)
+    staged_rows = plan.commit(ledger)
+    marks = {"reflects": [ledger.version, rates.version]}
+    if not was_current:
+        rebuild_positions(ledger.read(), calendar, positions, marks)
+    elif staged_rows:
+        refresh_changed_positions(plan, trades, calendar, positions, marks)
+    return LoadOutcome(staged_rows, plan.refused)
+
+
+def rebuild_positions(
+    trades: DataFrame, calendar: DataFrame, positions: StoredTable, marks: Marks | None = None
+) -> None:
     """Replace the position table from the whole ledger."""
-    positions.overwrite(_netted(trades, calendar))
+    positions.overwrite(_netted(trades, calendar), marks=marks)
 
 
 def refresh_changed_positions(
-    plan: SyncPlan, trades: DataFrame, calendar: DataFrame, positions: StoredTable
+    plan: SyncPlan, trades: DataFrame, calendar: DataFrame, positions: StoredTable, marks: Marks | None = None
 ) -> DataFrame:
     """Update the positions that a sync of ``trades`` touches, and return each before and after.
 
@@ -35,15 +59,14 @@ def refresh_changed_positions(
     residue, can undo a lump-sum marker, and makes the update safe to repeat. Emptied positions are deleted.
     """
     replaced = keys_among(trades, plan.updates, TRADE_KEY)
-    keys = replaced.selectExpr(*POSITION_KEY).union(plan.staged.selectExpr(*POSITION_KEY)).distinct()
-    touched = materialize(keys, "touched-positions")
+    touched = materialize(replaced.unionByName(plan.staged).select(*POSITION_KEY).distinct(), "touched-positions")
+    before = keys_among(positions.read(), touched, POSITION_KEY)
+    after = materialize(_netted(plan.applied_to(keys_among(trades, touched, POSITION_KEY)), calendar), "new-positions")
 
-    def only_touched(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return skewed_join(rows, touched, POSITION_KEY, how, null_safe=True)
+    def replace_touched(stored: DataFrame) -> DataFrame:
+        return skewed_join(stored, touched, POSITION_KEY, "anti", null_safe=True).unionByName(after)
 
-    before = only_touched(positions.read())
-    after = materialize(_netted(plan.applied_to(only_touched(trades)), calendar), "new-positions")
-    positions.update(touched, lambda stored: only_touched(stored, "anti").unionByName(after))
+    positions.update(touched, replace_touched, marks)
     return _side_by_side(before, after)
 
 
@@ -54,7 +77,6 @@ def _netted(trades: DataFrame, calendar: DataFrame) -> DataFrame:
 def _side_by_side(before: DataFrame, after: DataFrame) -> DataFrame:
     old = before.selectExpr(*POSITION_KEY, "purchase_amounts AS old_amounts", "purchase_sum AS old_sum")
     new = after.selectExpr(*POSITION_KEY, "purchase_amounts AS new_amounts", "purchase_sum AS new_sum")
-    both = old.unionByName(new, allowMissingColumns=True)
+    paired = sum_measures(union_all([old, new]), POSITION_KEY, ["old_amounts", "old_sum", "new_amounts", "new_sum"])
     kind = F.when(F.isnull("old_amounts"), "added").when(F.isnull("new_amounts"), "removed").otherwise("updated")
-    figures = ["old_amounts", "old_sum", "new_amounts", "new_sum"]
-    return sum_measures(both, POSITION_KEY, figures).withColumn("change_kind", kind)
+    return paired.withColumn("change_kind", kind)

@@ -45,8 +45,7 @@ def sync_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that a sync would refuse, with the row to correct."""
-    sheets = read_source(spark, data_dir, "trade_sheet")
-    return trade_sync.plan_sync(sheets, read_source(spark, data_dir, "trades")).refused
+    return trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), _ledger_copy(spark, data_dir)).refused
 
 
 def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,7 +53,7 @@ def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     portfolio = Portfolio.read(spark, data_dir)
     table = position_refresh.position_table(spark, scratch_folder(spark, "positions"))
     position_refresh.rebuild_positions(portfolio.trades, portfolio.stg_fx, table)
-    plan = trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), portfolio.trades)
+    plan = trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), _ledger_copy(spark, data_dir))
     return position_refresh.refresh_changed_positions(plan, portfolio.trades, portfolio.stg_fx, table)
 
 

@@ -9,7 +9,7 @@ from kronefolio.operators.joins import lookup
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import EXPORT_KEY, TRADES, required_columns
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import measured
 
 
 def latest_exports(sheets: DataFrame) -> DataFrame:
@@ -37,14 +37,18 @@ def invalid_exports(typed: DataFrame) -> DataFrame:
 
 def valid_exports(typed: DataFrame) -> DataFrame:
     """The rows of the exports that are valid throughout."""
-    return lookup(typed, _invalid_rows(typed), EXPORT_KEY, "anti").drop("bad_column")
+    return lookup(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
 
 
 def type_transactions(sheets: DataFrame) -> DataFrame:
     """Every row typed, with ``bad_column``, and with ``export_ok`` to say whether its export can be loaded."""
     typed = type_cells(sheets)
-    invalid = _invalid_rows(typed).selectExpr(*EXPORT_KEY, "false AS export_ok").distinct()
-    return lookup(typed, materialize(invalid, "invalid-exports"), EXPORT_KEY).fillna({"export_ok": True})
+    invalid = _invalid_keys(typed).withColumn("export_ok", F.lit(False))
+    return lookup(typed, invalid, EXPORT_KEY).fillna({"export_ok": True})
+
+
+def _invalid_keys(typed: DataFrame) -> DataFrame:
+    return measured(_invalid_rows(typed).select(*EXPORT_KEY).distinct(), "invalid-exports")
 
 
 def _invalid_rows(typed: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Two keys are at work. The *change key* decides whether a sheet row is news; it forgives padding in stored names
 and differences below a cent. The exact *trade key* decides which stored rows a staged row replaces.
 
-The ledger dwarfs the sheets, so a sync reads it only twice: once for the keys and versions that the sheets could
-match, on which all decisions are made, and once to rewrite the months that change.
+The ledger dwarfs the sheets. A sync first reads the keys and versions of the months that the sheets mention, makes
+all its decisions on those that match, and then rewrites only the months that change.
 """
 
 from dataclasses import dataclass
@@ -55,28 +55,28 @@ class SyncPlan:
 
 def sync_transactions(sheets: DataFrame, ledger: StoredTable) -> LoadOutcome:
     """Merge the latest export of each sheet into the ledger. Running it again inserts nothing twice."""
-    plan = plan_sync(sheets, ledger.read())
+    plan = plan_sync(sheets, ledger)
     return LoadOutcome(plan.commit(ledger), plan.refused)
 
 
-def plan_sync(sheets: DataFrame, trades: DataFrame) -> SyncPlan:
+def plan_sync(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
     """Work out, without writing to the ledger, what merging the latest export of each sheet would change.
 
     An export is refused whole if it has an invalid row, or if one of its staged rows competes with another
     staged row for the same stored trade. No earlier export stands in for it.
     """
     typed = typed_latest_exports(sheets)
-    return _plan_together(typed, _stored_versions(trades, typed))
+    return _plan_together(typed, _stored_versions(ledger.read_around(typed), typed))
 
 
-def plan_each_day(sheets: DataFrame, trades: DataFrame) -> SyncPlan:
+def plan_each_day(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
     """The combined effect of syncing all exports day by day, each day against what the earlier ones left.
 
     Only keys and versions are carried from day to day, so catching up on many days costs one rewrite of the ledger.
     """
     typed = materialize(type_cells(sheets), "typed-sheets")
     days = [day for (day,) in sorted(typed.select("exported_on").distinct().collect())]
-    stored, plans = _stored_versions(trades, typed), []
+    stored, plans = _stored_versions(ledger.read_around(typed), typed), []
     if len(days) < 2:
         return _plan_together(typed, stored)
     for day in days:

@@ -19,7 +19,7 @@ from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import join_trade_date_rate
 from kronefolio.operators.joins import lookup, skewed_join
 from kronefolio.schemas import TRADES
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, measured
 
 # A group needs this many trades before its own quartiles are trusted.
 _ENOUGH = 5
@@ -31,6 +31,9 @@ _UNITS_FLOOR, _UNITS_RANGES = 2.0, 2.0
 # A price judged only against the asset list, or against other months, gets this much more room.
 _BORROWED_PRICE_SLACK = 0.5
 
+# Sales that the holding's purchases cover may be about five times larger still.
+_SELL_OUT_SLACK = 1.6
+
 # A currency is implausible for an asset when the usual one is this many times as common.
 _CURRENCY_ODDS = 10.0
 
@@ -52,7 +55,8 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = suspects.groupBy("score").count().select("score", rank.alias("rank"))
-    return lookup(suspects, ranks, ["score"]).select("rank", *suspects.columns).orderBy("rank", *TRADES.names)
+    ranked = lookup(suspects, measured(ranks, "ranks"), ["score"])
+    return ranked.select("rank", *suspects.columns).orderBy("rank", *TRADES.names)
 
 
 def score_trades(portfolio: Portfolio) -> DataFrame:
@@ -101,7 +105,7 @@ def _price_profiles(trades: DataFrame, current_assets: DataFrame) -> DataFrame:
     asset, series = Window.partitionBy("asset_name"), Window.partitionBy("asset_name", "currency")
     nearby = series.orderBy("month").rangeBetween(-3, 3)
     is_listed = F.expr("currency <=> listed_currency")
-    has_enough = F.col("measured") >= _ENOUGH
+    has_enough = F.col("known") >= _ENOUGH
     usual = (
         F.when(has_enough, F.col("median"))
         .when(F.count("median").over(nearby) >= 3, F.percentile_approx("median", 0.5).over(nearby))
@@ -126,20 +130,21 @@ def _price_profiles(trades: DataFrame, current_assets: DataFrame) -> DataFrame:
 
 
 def _unit_profiles(trades: DataFrame) -> DataFrame:
-    """Per holding and side: the usual number of units and the room around it. A thin one borrows from its asset."""
+    """Per holding and side: the usual number of units and the room around it. A thin one borrows from its asset.
+
+    Selling out takes far more units than usual, so a holding that is not oversold gets more room for its sales.
+    """
     holdings = _quartiles(trades, _UNITS_KEY, "log_units")
-    trusted = F.when(F.col("measured") >= _ENOUGH, F.col("measured"))
+    trusted = F.when(F.col("known") >= _ENOUGH, F.col("known"))
     asset = Window.partitionBy("asset_name")
 
     def own_or_borrowed(name: str) -> Column:
         borrowed = F.sum(trusted * F.col(name)).over(asset) / F.sum(trusted).over(asset)
         return F.when(trusted.isNotNull(), F.col(name)).otherwise(borrowed)
 
-    return holdings.select(
-        *_UNITS_KEY,
-        own_or_borrowed("median").alias("usual_log_units"),
-        (_UNITS_FLOOR + own_or_borrowed("range") * _UNITS_RANGES).alias("units_room"),
-    )
+    is_covered = F.col("is_sale") & (F.sum("units").over(Window.partitionBy("asset_name", "strategy_name")) >= 0)
+    room = _UNITS_FLOOR + own_or_borrowed("range") * _UNITS_RANGES + F.when(is_covered, _SELL_OUT_SLACK).otherwise(0)
+    return holdings.select(*_UNITS_KEY, own_or_borrowed("median").alias("usual_log_units"), room.alias("units_room"))
 
 
 def _quartiles(trades: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
@@ -147,8 +152,8 @@ def _quartiles(trades: DataFrame, key: Sequence[str], measure: str) -> DataFrame
     return (
         trades.where("asset_name IS NOT NULL")
         .groupBy(*key)
-        .agg(F.count("*").alias("trades"), F.count(measure).alias("measured"), quartiles)
-        .selectExpr(*key, "trades", "measured", "q[1] AS median", "q[2] - q[0] AS range")
+        .agg(F.expr("count(*) AS trades"), F.count(measure).alias("known"), F.expr("sum(amounts) AS units"), quartiles)
+        .selectExpr(*key, "trades", "known", "units", "q[1] AS median", "q[2] - q[0] AS range")
     )
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kronefolio.operators.joins import lookup
+from kronefolio.sinks.scratch import measured
 
 DAY = "INTERVAL '1' DAY"
 MONTH = "INTERVAL '1' MONTH"
@@ -63,7 +64,7 @@ def carry_forward(
 
 def latest_rows(df: DataFrame, by: Sequence[str] = (), date: str = "date") -> DataFrame:
     """Keep all rows of the latest date in each group, however many they are."""
-    latest = df.groupBy(*by).agg(F.max(date).alias(date))
+    latest = measured(df.groupBy(*by).agg(F.max(date).alias(date)), "latest-dates")
     return lookup(df, latest, [*by, date], "semi", null_safe=True)
 
 

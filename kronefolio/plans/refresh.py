@@ -55,6 +55,6 @@ def _load_rates(documents: DataFrame, warehouse: Warehouse, run_id: str) -> None
 
 def _load_trades(sheets: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     if warehouse.ledger.mark("refresh") != run_id:
-        plan = plan_sync(sheets, warehouse.ledger.read())
+        plan = plan_sync(sheets, warehouse.ledger)
         warehouse.refused_sheets.overwrite(plan.refused)
         plan.commit(warehouse.ledger, {"refresh": run_id})

@@ -4,6 +4,7 @@ from pyspark.sql import SparkSession
 
 from kronefolio.ingest.assets import INVALID_RECORDS, asset_table
 from kronefolio.ingest.ledger import ledger_table
+from kronefolio.ingest.position_refresh import position_table
 from kronefolio.ingest.rates import REJECTED_DOCUMENTS, rate_table
 from kronefolio.ingest.records import REFUSED_LOADS, staging_table
 from kronefolio.ingest.trade_sync import REFUSED_EXPORTS
@@ -28,6 +29,7 @@ class Warehouse:
         self.assets = asset_table(spark, **place("assets"))
         self.strategies = StoredTable(spark, schema=STRATEGIES, **place("strategies"))
         self.rates = rate_table(spark, **place("fx_rates"))
+        self.positions = position_table(spark, f"{path}/positions")
         self.staged_records = staging_table(spark, f"{path}/staged_records")
         self.refused_loads = StoredTable(spark, f"{path}/reports/refused_loads", REFUSED_LOADS)
         self.invalid_assets = StoredTable(spark, f"{path}/reports/invalid_assets", INVALID_RECORDS)

@@ -13,7 +13,7 @@ from kronefolio.operators.merge import union_all
 from kronefolio.operators.timeseries import carry_forward, date_bounds
 from kronefolio.quality.checks import check_unique, repeated_keys
 from kronefolio.schemas import TRADE_KEY
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, measured
 
 
 def duplicate_reference_keys(fx_rates: DataFrame, strategies: DataFrame, assets: DataFrame) -> DataFrame:
@@ -42,7 +42,7 @@ def duplicate_trade_keys(trades: DataFrame) -> DataFrame:
     Most keys are unique, so only their hashes are shuffled at first, and whole rows only where a hash repeats.
     """
     hashed = trades.withColumn("key_hash", F.xxhash64(*TRADE_KEY))
-    repeats = materialize(check_unique(hashed, "key_hash"), "repeated-hashes")
+    repeats = measured(check_unique(hashed, "key_hash"), "repeated-hashes")
     return repeated_keys(skewed_join(hashed, repeats, ["key_hash"], "semi"), TRADE_KEY)
 
 

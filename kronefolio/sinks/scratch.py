@@ -7,6 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kronefolio.operators.sizing import fits_broadcast
 from kronefolio.sinks.files import TemporaryFolder
 
 _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
@@ -34,8 +35,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """Compute ``df`` now and read it back from a scratch table.
 
-    That cuts its lineage, lets several later steps share one computation, and replaces Spark's guess at its
-    size with the real size, on which the choice of a broadcast rests.
+    That cuts its lineage, lets several later steps share one computation, and tells Spark its real size.
     """
     spark = df.sparkSession
     path = f"{scratch_folder(spark, label)}/rows"
@@ -43,6 +43,15 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def measured(df: DataFrame, label: str) -> DataFrame:
+    """Store ``df`` unless Spark already knows that it is small enough to broadcast.
+
+    Spark takes a filter or summary of a large table to be large too. Learning the real size can spare the other side
+    of a join its shuffle.
+    """
+    return df if fits_broadcast(df) else materialize(df, label)
+
+
 def _shared_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:

@@ -94,11 +94,15 @@ class StoredTable:
             return rows.where(self._part.isin(list(parts)))
         return rows
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of at least those parts that ``rows`` fall in."""
+        return self.read(self.parts_of(rows))
+
     def parts_of(self, rows: DataFrame) -> list[str] | None:
         """The parts to rewrite for a change to ``rows``; ``None`` if the table can only be written whole."""
         if self._part is None or self.version == 0:
             return None
-        return [part for (part,) in rows.select(self._part).distinct().collect()]
+        return [part for (part,) in rows.select(self._part.alias("part")).dropna().distinct().collect()]
 
     def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         """Replace the table's contents, or only the given parts, and return the rows as written.

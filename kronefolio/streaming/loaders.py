@@ -21,7 +21,7 @@ def stream_transactions(
 
     def apply(batch: DataFrame, progress: Progress) -> None:
         if progress.is_new_to(ledger):
-            plan = plan_each_day(batch, ledger.read())
+            plan = plan_each_day(batch, ledger)
             report_batch(plan.refused, refused, progress)
             plan.commit(ledger, progress.marks)
 

@@ -77,6 +77,18 @@ def test_streams_pick_up_new_files_where_they_left_off(raw, warehouse):
     assert_same(warehouse.ledger.read(), [corrected, *golden.TRADES[1:]])
 
 
+def test_the_position_table_follows_syncs_and_catches_up_with_new_rates(raw, warehouse):
+    def alpha_in_core():
+        run(warehouse, "sync-trades", raw / "sheets", "--positions")
+        return warehouse.positions.read().where("asset_name = 'Alpha' AND strategy_name = 'core'").first()[-2:]
+
+    assert alpha_in_core() == (5, None)
+    run(warehouse, "backfill-rates", raw / "feed")
+    assert alpha_in_core() == (5, 800)
+    write_sheet(raw / "sheets/2025-06-11/3.csv", TRADES.names, [golden.nok_trade("Alpha", 100.0, 2)])
+    assert alpha_in_core() == (7, 1000)
+
+
 def test_a_misfiled_export_fails_the_sync(raw, warehouse):
     write_sheet(raw / "sheets/yesterday/3.csv", TRADES.names, golden.TRADES)
     with pytest.raises(PySparkException, match="cannot read an export day"):

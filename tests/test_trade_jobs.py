@@ -1,6 +1,7 @@
 """Syncing sheets and merging records into the ledger."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -95,8 +96,9 @@ def test_bad_sheets_are_refused_whole_and_hold_up_no_others(spark, ledger):
     assert_same(ledger.read(), [STORED, {**STORED, "price": 34}])
 
 
-def test_a_sync_rewrites_only_the_months_it_touches(spark, ledger):
+def test_a_sync_neither_reads_nor_rewrites_other_months(spark, ledger):
     june_files = ledger.folders()
+    Path(june_files[0], "unreadable.parquet").write_text("made up, to fail any job that reads this month")
     sync_transactions(sheet(spark, {"date": "2024/1/31"}), ledger)
     assert ledger.folders(["2025-06-01"]) == june_files
     assert_same(ledger.read(["2024-01-01"]), [{**STORED, "date": day("2024-01-31")}])
@@ -125,9 +127,10 @@ def test_refused_loads(spark, data_dir):
 
 def test_refreshed_positions_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     source = Portfolio.read(spark, awkward_dir)
-    positions = position_refresh.position_table(spark, str(tmp_path))
+    positions = position_refresh.position_table(spark, str(tmp_path / "positions"))
     position_refresh.rebuild_positions(source.trades, source.stg_fx, positions)
-    plan = plan_sync(read_source(spark, awkward_dir, "trade_sheet"), source.trades)
+    ledger = ledger_table(spark, str(tmp_path / "ledger"), seed=f"{awkward_dir}/trades.parquet")
+    plan = plan_sync(read_source(spark, awkward_dir, "trade_sheet"), ledger)
     synced = stated("sync_transactions", awkward_dir).to_pylist()
     for _ in range(2):
         position_refresh.refresh_changed_positions(plan, source.trades, source.stg_fx, positions)
