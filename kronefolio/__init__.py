@@ -2,5 +2,6 @@
 
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.session import build_session
+from kronefolio.warehouse import Warehouse
 
-__all__ = ["Portfolio", "build_session"]
+__all__ = ["Portfolio", "Warehouse", "build_session"]

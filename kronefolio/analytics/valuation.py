@@ -7,8 +7,8 @@ from kronefolio.functions.money import LUMP, to_base_currency
 from kronefolio.market.closes import daily_closes, last_closes
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import RATES, join_trade_date_rate
-from kronefolio.operators.joins import lookup
-from kronefolio.operators.timeseries import MONTH, align_to_calendar, carry_forward, date_bounds, so_far
+from kronefolio.operators.joins import lookup, skewed_join
+from kronefolio.operators.timeseries import MONTH, align_to_calendar, carry_forward, date_bounds, forward_fill, so_far
 
 _EXPOSURE = ("symbol", "strategy_name", "currency")
 
@@ -19,23 +19,20 @@ def month_end_holdings(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
     ``balance`` is null while the asset has no close, or no rate to convert it with.
     """
     month = F.trunc("date", "month").alias("month")
-    last_month = portfolio.trades.select(F.trunc(F.max("date"), "month")).scalar()
-
-    def every_month(rows: DataFrame, key: str) -> DataFrame:
-        return carry_forward(rows, by=[key], date="month", step=MONTH, until=last_month).drop("as_of")
-
-    to_date = so_far(["asset_name"], "month")
-    running = (
+    traded = (
         portfolio.stg_transactions.where(F.isnotnull("asset_name") & (F.col("amounts") != LUMP))
         .groupBy("asset_name", month)
         .agg(F.expr("sum(amounts) AS quantity"), F.expr("sum(price * amounts) AS purchase_sum"))
-        .withColumns({name: F.sum(name).over(to_date) for name in ("quantity", "purchase_sum")})
     )
-    held = every_month(running.join(_listings(portfolio), "asset_name", "left"), "asset_name").where("quantity <> 0")
-    closes = every_month(last_closes(bars, month).drop("date"), "symbol")
+    closes = skewed_join(_listings(portfolio), last_closes(bars, month).drop("date"), ["symbol"], "inner")
+    events = traded.join(closes, ["asset_name", "month"], "full")
+    running = forward_fill(events, ["close", "currency"], order="month", by=["asset_name"]).withColumns(
+        {name: F.sum(name).over(so_far(["asset_name"], "month")) for name in ("quantity", "purchase_sum")}
+    )
+    last_month = portfolio.trades.select(F.trunc(F.max("date"), "month")).scalar()
+    held = carry_forward(running, ["asset_name"], "month", MONTH, until=last_month).where("quantity <> 0")
     rate_date = F.least(F.last_day("month"), portfolio.fx_rates.select(F.max("date")).scalar())
-    priced = held.join(closes, ["symbol", "month"], "left").withColumn("date", rate_date)
-    return join_trade_date_rate(priced, portfolio.stg_fx).select(
+    return join_trade_date_rate(held.withColumn("date", rate_date), portfolio.stg_fx).select(
         "asset_name",
         F.last_day("month").alias("month_end"),
         "quantity",

@@ -5,6 +5,7 @@ A SOURCE that ends in ``.parquet`` is read as a table, and any other as a folder
 
 import argparse
 import datetime
+import logging
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -16,7 +17,6 @@ from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.position_refresh import sync_with_positions
 from kronefolio.plans.build import build_models
 from kronefolio.plans.refresh import refresh_portfolio
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.quality.report import passed, quality_report, with_stored_facts
 from kronefolio.registry import all_queries
 from kronefolio.schemas import TRADES
@@ -26,6 +26,7 @@ from kronefolio.sources import folders
 from kronefolio.sources.records import read_records
 from kronefolio.sources.tables import read_table, stream_table
 from kronefolio.streaming import alerts, loaders, prices, trade_totals
+from kronefolio.warehouse import Warehouse
 
 Arguments = argparse.Namespace
 
@@ -48,6 +49,8 @@ _STREAM_SOURCES = {
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("kronefolio").setLevel(logging.INFO)
     spark = build_session(dict(arguments.conf))
     if arguments.command == "query":
         _query(spark, arguments)
@@ -186,9 +189,8 @@ def _read(spark: SparkSession, name: str, path: str, follow: bool = False) -> Da
 
 
 def _report(outcome: LoadOutcome, table: StoredTable) -> None:
-    rejected = table.overwrite(outcome.rejected)
-    print(f"{outcome.staged_rows} rows staged, {rejected.count()} set aside in {table.path}")
-    _show(rejected)
+    outcome.report(table)
+    _show(table.read())
 
 
 def _show_quality(report: DataFrame) -> bool:

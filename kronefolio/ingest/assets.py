@@ -13,6 +13,7 @@ from kronefolio.operators.merge import newest_per_key
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import ASSETS, STRATEGIES, required_columns
+from kronefolio.sinks.scratch import materialize
 from kronefolio.sinks.table import StoredTable
 from kronefolio.sources.sheets import read_sheet
 
@@ -53,7 +54,7 @@ def load_asset_sheets(files: DataFrame, assets: StoredTable) -> LoadOutcome:
 
     Invalid records are set aside one by one, so they hide neither their file nor an older valid record.
     """
-    typed = type_assets(files)
+    typed = materialize(type_assets(files), "typed-assets")
     newest = newest_per_key(typed.where("bad_column IS NULL"), ["asset_name"], ["exported_at", "file_id", "row_no"])
     loaded = assets.overwrite(newest.selectExpr(*STORED_ASSETS.names))
     return LoadOutcome(loaded.count(), invalid_asset_records(typed))

@@ -20,10 +20,11 @@ def asset_class_history(files: DataFrame) -> DataFrame:
         .groupBy("asset_name", "exported_at")
         .agg(F.max_by(F.struct(*_CLASS), F.struct("file_id", "row_no")).alias("class"))
     )
-    # An asset may be exported any number of times, so each day is thinned out before its days are compared.
-    by_day = Window.partitionBy("asset_name", F.col("exported_at").cast("date")).orderBy("exported_at")
+    # An asset may be exported any number of times, so each hour is thinned out before its hours are compared.
+    hour = F.expr("struct(CAST(exported_at AS DATE), hour(exported_at))")
+    by_hour = Window.partitionBy("asset_name", hour).orderBy("exported_at")
     by_asset = Window.partitionBy("asset_name").orderBy("exported_at")
-    for window in (by_day, by_asset):
+    for window in (by_hour, by_asset):
         sightings = sightings.withColumn("before", F.lag("class").over(window)).where("NOT class <=> before")
     return sightings.withColumn("valid_to", F.lead("exported_at").over(by_asset)).selectExpr(
         "asset_name", "exported_at AS valid_from", "valid_to", "class.*"

@@ -1,9 +1,14 @@
 """What a load reports back."""
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from kronefolio.sinks.table import StoredTable
+
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LoadOutcome:
@@ -11,3 +16,13 @@ class LoadOutcome:
 
     staged_rows: int
     rejected: DataFrame
+
+    def report(self, table: StoredTable) -> None:
+        """Log the counts, and keep what was set aside in ``table``."""
+        _log.info("%d rows staged", self.staged_rows)
+        set_aside(self.rejected, table)
+
+
+def set_aside(rejected: DataFrame, table: StoredTable) -> None:
+    """Replace a report table with the input that a job rejected, and log where to find it."""
+    _log.info("%d set aside in %s", table.overwrite(rejected).count(), table.path)

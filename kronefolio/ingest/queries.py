@@ -1,9 +1,11 @@
 """The load jobs, run on a folder of Parquet tables.
 
-The folder is never written to. A job that changes a table works on a copy in the scratch folder, and the result
-is read back from that copy.
+The folder is never written to. A job that changes a table runs in a warehouse in the scratch folder that starts from
+these tables. It leaves its report there, and its result is read back from there.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.ingest import (
@@ -17,12 +19,11 @@ from kronefolio.ingest import (
     trade_sheets,
     trade_sync,
 )
-from kronefolio.models.portfolio import Portfolio
-from kronefolio.schemas import FX_RATES
-from kronefolio.sinks.scratch import scratch_folder
-from kronefolio.sinks.table import StoredTable
+from kronefolio.ingest.outcome import LoadOutcome, set_aside
+from kronefolio.sinks.scratch import materialize
 from kronefolio.sources import rate_feed
-from kronefolio.sources.tables import read_source, source_path
+from kronefolio.sources.tables import read_source
+from kronefolio.warehouse import Warehouse
 
 
 def type_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,23 +39,24 @@ def detect_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the latest export of every sheet is merged into it."""
-    table = _ledger_copy(spark, data_dir)
-    trade_sync.sync_transactions(read_source(spark, data_dir, "trade_sheet"), table)
-    return table.read()
+    warehouse, sheets = Warehouse.trial(spark, data_dir), read_source(spark, data_dir, "trade_sheet")
+    trade_sync.sync_transactions(sheets, warehouse.ledger).report(warehouse.refused_sheets)
+    return warehouse.ledger.read()
 
 
 def refused_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheets that a sync would refuse, with the row to correct."""
-    return trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), _ledger_copy(spark, data_dir)).refused
+    warehouse, sheets = Warehouse.trial(spark, data_dir), read_source(spark, data_dir, "trade_sheet")
+    return trade_sync.plan_sync(sheets, warehouse.ledger).refused
 
 
 def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The positions that a sync touches, before and after the stored position table is brought up to date."""
-    portfolio = Portfolio.read(spark, data_dir)
-    table = position_refresh.position_table(spark, scratch_folder(spark, "positions"))
-    position_refresh.rebuild_positions(portfolio.trades, portfolio.stg_fx, table)
-    plan = trade_sync.plan_sync(read_source(spark, data_dir, "trade_sheet"), _ledger_copy(spark, data_dir))
-    return position_refresh.refresh_changed_positions(plan, portfolio.trades, portfolio.stg_fx, table)
+    warehouse, sheets = Warehouse.trial(spark, data_dir), read_source(spark, data_dir, "trade_sheet")
+    before = warehouse.portfolio()
+    position_refresh.rebuild_positions(before.trades, before.stg_fx, warehouse.positions)
+    plan = trade_sync.plan_sync(sheets, warehouse.ledger)
+    return position_refresh.refresh_changed_positions(plan, before.trades, before.stg_fx, warehouse.positions)
 
 
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,15 +66,14 @@ def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_ledger_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of the ledger after it is validated and rewritten by month."""
-    table = ledger.ledger_table(spark, scratch_folder(spark, "ledger"))
-    return ledger.store_ledger_by_month(read_source(spark, data_dir, "trades"), table)
+    return ledger.store_ledger_by_month(read_source(spark, data_dir, "trades"), Warehouse.trial(spark).ledger)
 
 
 def load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staging table after the good loads of JSON records are written to it."""
-    table = records.staging_table(spark, scratch_folder(spark, "staging"))
-    records.load_records(read_source(spark, data_dir, "trade_records"), table)
-    return table.read()
+    warehouse, loads = Warehouse.trial(spark), read_source(spark, data_dir, "trade_records")
+    records.load_records(loads, warehouse.staged_records).report(warehouse.refused_loads)
+    return warehouse.staged_records.read()
 
 
 def refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,12 +83,14 @@ def refused_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_versioned(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the staged records are merged into it, with what happened to each row."""
-    return records.merge_records(load_records(spark, data_dir), _ledger_copy(spark, data_dir))
+    return records.merge_records(load_records(spark, data_dir), Warehouse.trial(spark, data_dir).ledger)
 
 
 def read_rate_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote of the good rate documents; :func:`rejected_rate_documents` lists the others."""
-    return rate_feed.read_rate_feed(read_source(spark, data_dir, "rate_feed")).drop("feed", "fetched_at")
+    """Every quote of the good rate documents. The bad ones are set aside with the reason."""
+    parsed = materialize(rate_feed.parse_feed(read_source(spark, data_dir, "rate_feed")), "parsed-feed")
+    set_aside(rate_feed.bad_documents(parsed), Warehouse.trial(spark).rejected_documents)
+    return rate_feed.feed_quotes(parsed).drop("feed", "fetched_at")
 
 
 def rejected_rate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,23 +105,17 @@ def feed_cross_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sync_daily_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after the daily documents are upserted."""
-    table = _rates_copy(spark, data_dir)
-    rates.sync_daily_rates(read_source(spark, data_dir, "rate_feed"), table)
-    return table.read().selectExpr(*FX_RATES.names)
+    return _rates_after(rates.sync_daily_rates, spark, data_dir)
 
 
 def backfill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after two years from the history documents are upserted."""
-    table = _rates_copy(spark, data_dir)
-    rates.backfill_rates(read_source(spark, data_dir, "rate_feed"), table)
-    return table.read().selectExpr(*FX_RATES.names)
+    return _rates_after(rates.backfill_rates, spark, data_dir)
 
 
 def append_rate_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after two years from the newest history document are appended without a key check."""
-    table = _rates_copy(spark, data_dir)
-    rates.append_rate_history(read_source(spark, data_dir, "rate_feed"), table)
-    return table.read().selectExpr(*FX_RATES.names)
+    return _rates_after(rates.append_rate_history, spark, data_dir)
 
 
 def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,9 +125,9 @@ def read_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_asset_sheets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset table after it is loaded from the worksheets."""
-    table = assets.asset_table(spark, scratch_folder(spark, "assets"))
-    assets.load_asset_sheets(read_source(spark, data_dir, "asset_sheet_files"), table)
-    return table.read()
+    warehouse, files = Warehouse.trial(spark), read_source(spark, data_dir, "asset_sheet_files")
+    assets.load_asset_sheets(files, warehouse.assets).report(warehouse.invalid_assets)
+    return warehouse.assets.read()
 
 
 def invalid_asset_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,8 +137,8 @@ def invalid_asset_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_asset_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The asset table after its prices are refreshed from the newest closes."""
-    table = assets.asset_table(spark, scratch_folder(spark, "assets"), seed=source_path(data_dir, "assets"))
-    return assets.refresh_asset_prices(read_source(spark, data_dir, "price_bars"), table).drop("file_id")
+    warehouse, bars = Warehouse.trial(spark, data_dir), read_source(spark, data_dir, "price_bars")
+    return assets.refresh_asset_prices(bars, warehouse.assets).drop("file_id")
 
 
 def asset_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,9 +146,7 @@ def asset_class_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.asset_class_history(read_source(spark, data_dir, "asset_sheet_files"))
 
 
-def _ledger_copy(spark: SparkSession, data_dir: str) -> StoredTable:
-    return ledger.ledger_table(spark, scratch_folder(spark, "ledger"), seed=source_path(data_dir, "trades"))
-
-
-def _rates_copy(spark: SparkSession, data_dir: str) -> StoredTable:
-    return rates.rate_table(spark, scratch_folder(spark, "rates"), seed=source_path(data_dir, "fx_rates"))
+def _rates_after(load: Callable[..., LoadOutcome], spark: SparkSession, data_dir: str) -> DataFrame:
+    warehouse, documents = Warehouse.trial(spark, data_dir), read_source(spark, data_dir, "rate_feed")
+    load(documents, warehouse.rates).report(warehouse.rejected_documents)
+    return warehouse.portfolio().fx_rates

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.plans import build, refresh
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.sinks.scratch import scratch_folder
 from kronefolio.sources.tables import read_source
+from kronefolio.warehouse import Warehouse
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +15,6 @@ def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published asset report after rates and sheets are loaded and the models rebuilt and tested."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), seed_dir=data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     sheets, documents = read_source(spark, data_dir, "trade_sheet"), read_source(spark, data_dir, "rate_feed")
     return refresh.refresh_portfolio(sheets, documents, warehouse, run_id="first").build.published("status_by_assets")

@@ -7,11 +7,12 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
 
+from kronefolio.ingest.outcome import set_aside
 from kronefolio.ingest.rates import plan_all_rates
 from kronefolio.ingest.trade_sync import plan_sync
 from kronefolio.plans.build import Build, build_models
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.quality.report import quality_report
+from kronefolio.warehouse import Warehouse
 
 
 class Refresh(NamedTuple):
@@ -49,12 +50,12 @@ def refresh_portfolio(
 def _load_rates(documents: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     if warehouse.rates.mark("refresh") != run_id:
         plan = plan_all_rates(documents)
-        warehouse.rejected_documents.overwrite(plan.rejected)
+        set_aside(plan.rejected, warehouse.rejected_documents)
         plan.commit(warehouse.rates, {"refresh": run_id})
 
 
 def _load_trades(sheets: DataFrame, warehouse: Warehouse, run_id: str) -> None:
     if warehouse.ledger.mark("refresh") != run_id:
         plan = plan_sync(sheets, warehouse.ledger)
-        warehouse.refused_sheets.overwrite(plan.refused)
+        set_aside(plan.refused, warehouse.refused_sheets)
         plan.commit(warehouse.ledger, {"refresh": run_id})

@@ -25,6 +25,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in self._files.listStatus(self._path))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def has(self, name: str) -> bool:
+        """Whether an entry exists."""
+        return self._files.exists(self._path_of(self._path, name))
+
     def read_text(self, name: str) -> str:
         """Read a small text file."""
         stream = self._files.open(self._path_of(self._path, name))
@@ -41,9 +45,8 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        final = self._path_of(self._path, name)
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(final.toString())
+        if self.has(name) or not self._files.rename(draft, self._path_of(self._path, name)):
+            raise FileExistsError(f"{self.uri}/{name}")
 
 
 class TemporaryFolder(Folder):

@@ -10,6 +10,7 @@ import json
 import uuid
 from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from functools import cached_property
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,6 +33,10 @@ class _Version:
     marks: dict[str, Any] = field(default_factory=dict)
 
 
+def _file_name(version: int) -> str:
+    return f"{version:010d}.json"
+
+
 def by_month(date: str) -> Column:
     """Split a table by calendar month; parts are named like ``2025-06-01``."""
     return F.trunc(date, "month")
@@ -60,9 +65,9 @@ class StoredTable:
         self.spark = spark
         self.path = path
         self.schema = schema
-        self._part = None if split_by is None else split_by.cast("string")
+        self._part = split_by
         self._seed = seed
-        self._versions = Folder(spark, f"{path}/versions")
+        self._last_seen = _Version()
 
     @property
     def version(self) -> int:
@@ -91,7 +96,7 @@ class StoredTable:
         """The present rows of the table or of some parts. Later writes do not change the result."""
         rows = self._scan(self.folders(parts), self.schema)
         if parts is not None and self.version == 0:
-            return rows.where(self._part.isin(list(parts)))
+            return rows.where(self._part.cast("string").isin(list(parts)))
         return rows
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -102,7 +107,8 @@ class StoredTable:
         """The parts to rewrite for a change to ``rows``; ``None`` if the table can only be written whole."""
         if self._part is None or self.version == 0:
             return None
-        return [part for (part,) in rows.select(self._part.alias("part")).dropna().distinct().collect()]
+        parts = rows.select(self._part.alias("part")).dropna().distinct()
+        return [part for (part,) in parts.selectExpr("string(part)").collect()]
 
     def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
         """Replace the table's contents, or only the given parts, and return the rows as written.
@@ -125,9 +131,21 @@ class StoredTable:
         parts = self.parts_of(touched)
         self.overwrite(change(self.read(parts)), parts, marks)
 
+    @cached_property
+    def _versions(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/versions")
+
     def _current(self) -> _Version:
-        names = self._versions.names()
-        return _Version(**json.loads(self._versions.read_text(names[-1]))) if names else _Version()
+        """Versions are numbered without gaps, so the newest is found in a few probes however many there are."""
+        newest, step = self._last_seen.number, 1
+        while step:
+            if self._versions.has(_file_name(newest + step)):
+                newest, step = newest + step, step * 2
+            else:
+                step //= 2
+        if newest > self._last_seen.number:
+            self._last_seen = _Version(**json.loads(self._versions.read_text(_file_name(newest))))
+        return self._last_seen
 
     def _own_copy(self) -> _Version:
         if self._seed and self.version == 0:
@@ -152,7 +170,7 @@ class StoredTable:
             raise ValueError(f"rows fall outside the parts being replaced: {sorted(strays)}")
         folders = {**kept, **{part: [*kept.get(part, []), folder] for part, folder in written.items()}}
         following = _Version(current.number + 1, folders, {**current.marks, **(marks or {})})
-        self._versions.create_text(f"{following.number:010d}.json", json.dumps(asdict(following)))
+        self._versions.create_text(_file_name(following.number), json.dumps(asdict(following)))
         return self._scan([f"{self.path}/{folder}" for folder in written.values()], rows.schema)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:

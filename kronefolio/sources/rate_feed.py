@@ -51,7 +51,17 @@ def parse_feed(documents: DataFrame) -> DataFrame:
 
 def read_rate_feed(documents: DataFrame) -> DataFrame:
     """One row per quote of the good documents, in units per euro, with its place in the document."""
-    days = parse_feed(documents).select(*DOCUMENT, F.inline("days"))
+    return feed_quotes(parse_feed(documents))
+
+
+def bad_documents(parsed: DataFrame) -> DataFrame:
+    """The parsed documents that are bad, with the ``reason``."""
+    return parsed.where("problem IS NOT NULL").selectExpr(*DOCUMENT, "problem AS reason")
+
+
+def feed_quotes(parsed: DataFrame) -> DataFrame:
+    """The quotes of parsed documents as rows."""
+    days = parsed.select(*DOCUMENT, F.inline("days"))
     return days.select(*DOCUMENT, "day_pos", "date", F.posexplode("quotes")).selectExpr(
         *DOCUMENT, "day_pos", "pos + 1 AS quote_pos", "date", "col.currency", "col.rate"
     )

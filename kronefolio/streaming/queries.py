@@ -6,15 +6,15 @@ Each keeps its table and checkpoint in a new scratch folder and returns the tabl
 from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.models.portfolio import Portfolio
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.sinks.scratch import scratch_folder
 from kronefolio.sources.tables import stream_source
 from kronefolio.streaming import alerts, loaders, prices, trade_totals
+from kronefolio.warehouse import Warehouse
 
 
 def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after every day's sheet exports are applied in order."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), seed_dir=data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     exports = stream_source(spark, data_dir, "trade_sheet")
     query = loaders.stream_transactions(exports, warehouse.ledger, warehouse.refused_sheets, _checkpoint(spark))
     query.awaitTermination()
@@ -23,7 +23,7 @@ def stream_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rate table after all daily documents have arrived, with the document that gave each rate."""
-    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"), seed_dir=data_dir)
+    warehouse = Warehouse.trial(spark, data_dir)
     documents = stream_source(spark, data_dir, "rate_feed")
     query = loaders.stream_rates(documents, warehouse.rates, warehouse.rejected_documents, _checkpoint(spark))
     query.awaitTermination()

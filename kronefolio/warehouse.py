@@ -1,5 +1,7 @@
 """The stored tables of one installation."""
 
+from typing import Self
+
 from pyspark.sql import SparkSession
 
 from kronefolio.ingest.assets import INVALID_RECORDS, asset_table
@@ -11,6 +13,7 @@ from kronefolio.ingest.trade_sync import REFUSED_EXPORTS
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.quality.report import QUALITY_REPORT
 from kronefolio.schemas import SOURCES, STRATEGIES
+from kronefolio.sinks.scratch import scratch_folder
 from kronefolio.sinks.table import StoredTable
 from kronefolio.sources.tables import source_path
 
@@ -43,6 +46,11 @@ class Warehouse:
             "fx_rates": self.rates,
         }
 
+    @classmethod
+    def trial(cls, spark: SparkSession, seed_dir: str | None = None) -> Self:
+        """A new warehouse in the scratch folder, to see what a job would do without changing anything for good."""
+        return cls(spark, scratch_folder(spark, "warehouse"), seed_dir)
+
     def sources(self) -> dict[str, list[str]]:
         """The Parquet paths that hold each source table now."""
         return {name: table.folders() for name, table in self._sources.items()}

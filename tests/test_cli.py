@@ -10,8 +10,8 @@ import pytest
 from pyspark.errors import PySparkException
 
 from kronefolio.cli import main
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.schemas import ASSETS, TRADES
+from kronefolio.warehouse import Warehouse
 from tests import golden
 from tests.compare import assert_same
 from tests.tables import at, stated
@@ -58,11 +58,11 @@ def test_from_raw_files_to_reports(spark, raw, warehouse, capsys):
     assert run(warehouse, "check") == 0
 
 
-def test_rate_commands(raw, warehouse, capsys):
+def test_rate_commands(raw, warehouse, caplog):
     run(warehouse, "append-rates", raw / "feed", "--lookback-days", 5)
     run(warehouse, "sync-rates", raw / "feed")
     run(warehouse, "backfill-rates", raw / "feed", "--as-of", "2025-06-12")
-    counts = [line.split()[0] for line in capsys.readouterr().out.splitlines() if "rows staged" in line]
+    counts = [line.split()[0] for line in caplog.messages if "rows staged" in line]
     assert counts == ["2", "1", "3"]
     assert_same(warehouse.rates.read().drop("doc_id"), [(*rate, FETCHED) for rate in golden.RATES])
 

@@ -5,8 +5,8 @@ import pytest
 from kronefolio.plans import queries
 from kronefolio.plans.build import MODEL_LAYERS, build_models, source_folders
 from kronefolio.plans.refresh import refresh_portfolio
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.sources.tables import read_source
+from kronefolio.warehouse import Warehouse
 from tests import brute_force, golden
 from tests.compare import assert_same
 from tests.stops import Stopped, stop_at_write

@@ -70,6 +70,12 @@ def test_marks_of_other_jobs_survive_a_write(spark, ledger):
     assert_same(ledger.read(["2025-05-01"]), [IN_MAY] * 2)
 
 
+def test_another_reader_finds_the_newest_version(spark, ledger):
+    for number in range(2, 7):
+        ledger.append(frame(spark, "trades", []), marks={"job": number})
+        assert ledger_table(spark, ledger.path).mark("job") == number
+
+
 def test_a_seed_supplies_the_rows_until_the_first_write_and_is_left_alone(spark, tmp_path):
     seed = Path(write_tables(tmp_path / "seed", trades=[*TRADES, IN_MAY]), "trades.parquet")
     content = seed.read_bytes()

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kronefolio import Portfolio
-from kronefolio.plans.warehouse import Warehouse
 from kronefolio.sources.tables import stream_table
 from kronefolio.streaming import alerts, loaders, prices, queries, trade_totals
+from kronefolio.warehouse import Warehouse
 from tests import brute_force
 from tests.compare import assert_same
 from tests.golden import nok_trade, portfolio
