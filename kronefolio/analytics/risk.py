@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kronefolio.market.returns import return_series
 from kronefolio.operators.totals import sum_measures
 from kronefolio.sinks.scratch import materialize
 
@@ -14,20 +15,20 @@ def strategy_value_at_risk(holdings: DataFrame, returns: DataFrame, one_day_in:
     travel as one row, and a strategy's losses are added up per day before they are ranked, so the calendar
     bounds both lists.
     """
-    falls = F.expr("collect_list(struct(date, -expm1(log_return) AS fall)) AS falls")
-    series = materialize(returns.groupBy("symbol").agg(falls), "return-series")
-    market_days = series.selectExpr("explode(falls.date) AS date").select(F.count_distinct("date")).scalar()
+    series = materialize(return_series(returns), "return-series")
+    market_days = series.selectExpr("explode(days) AS day").select(F.count_distinct("day")).scalar()
 
     exposures = sum_measures(holdings, ["strategy_name", F.col("asset_id").alias("symbol")], ["balance"])
+    # Each exposure adds its balance to ``covered`` on just one of its days.
     daily = (
-        exposures.join(series, "symbol")
-        .selectExpr("strategy_name", "balance", "posexplode(falls) AS (nth, day)")
-        .groupBy("strategy_name", "day.date")
-        .agg(F.expr("sum(balance * day.fall) AS loss"), F.expr("sum(IF(nth = 0, balance, 0)) AS newly_covered"))
+        exposures.join(series.withColumn("moves", F.transform("returns", F.expm1)).hint("merge"), "symbol")
+        .selectExpr("strategy_name", "balance", "moves", "posexplode(days) AS (nth, day)")
+        .groupBy("strategy_name", "day")
+        .agg(F.expr("sum(-balance * moves[nth]) AS loss"), F.expr("sum(IF(nth = 0, balance, 0)) AS covered"))
     )
     return (
         daily.groupBy("strategy_name")
-        .agg(F.expr("sum(newly_covered) AS covered_balance"), F.expr("collect_list(loss) AS losses"))
+        .agg(F.expr("sum(covered) AS covered_balance"), F.expr("collect_list(loss) AS losses"))
         .withColumn("market_days", market_days)
         .withColumn("quiet_days", F.expr("array_repeat(0d, int(market_days - size(losses)))"))
         .withColumn("tail_days", F.ceil(F.col("market_days") / one_day_in).cast("int"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kronefolio.functions.money import LUMP, to_base_currency
+from kronefolio.functions.money import BASE_CURRENCY, FOREIGN_CURRENCIES, LUMP, to_base_currency
 from kronefolio.market.closes import daily_closes, last_closes
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import RATES, join_trade_date_rate
@@ -54,8 +54,9 @@ def daily_strategy_value(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
     moves = counted.select("strategy_name", "asset_name", F.greatest("date", first_day).alias("moved_on"), "amounts")
     listed = lookup(moves, _listings(portfolio), ["asset_name"], "inner")
 
-    spans = _quantity_spans(listed, last_day).join(_close_lists(bars, first_day, last_day).hint("merge"), "symbol")
-    values = _in_nok(_daily_totals(spans), portfolio.stg_fx)
+    spans = _quantity_spans(listed.where(F.col("currency").isin(BASE_CURRENCY, *FOREIGN_CURRENCIES)), last_day)
+    closes = _close_lists(bars, first_day, last_day)
+    values = _in_nok(_daily_totals(spans.join(closes.hint("merge"), "symbol")), portfolio.stg_fx)
     every_day = date_bounds(listed, ["strategy_name"], "moved_on").select(
         "strategy_name", F.explode(F.sequence("lo", last_day)).alias("date")
     )

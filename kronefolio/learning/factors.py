@@ -14,7 +14,8 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.market.returns import MIN_RETURNS, varies
+from kronefolio.market.returns import MIN_RETURNS, return_series
+from kronefolio.operators.columns import evaluate_once
 from kronefolio.operators.shipping import ship_with_tasks
 from kronefolio.sinks.scratch import materialize
 
@@ -42,38 +43,34 @@ def return_factor_model(
     Returns are centred per symbol and missing ones count as zero. A factor's scores have length 1, and their
     greatest in size is positive.
     """
-    series = materialize(_centred_series(returns, min_returns), "centred-returns")
-    entries = series.selectExpr("inline(arrays_zip(days, entries))")
-    squares = sorted(entries.groupBy("days").agg(F.expr("sum(entries * entries)")).collect())
-    calendar, total = np.array([day for day, _ in squares]), sum(square for _, square in squares)
+    series = materialize(_centred(return_series(returns, min_returns)), "centred-returns")
+    by_day = series.selectExpr("entries", "posexplode(days) AS (nth, day)").groupBy("day")
+    squares = dict(by_day.agg(F.expr("sum(pow(entries[nth], 2))")).collect())
+    calendar, total = np.array(sorted(squares), dtype=np.int32), sum(squares.values())
     if not total:
         return returns.sparkSession.createDataFrame([], _SCHEMA)
 
     strengths, directions = _leading_directions(series, calendar, factors, exact_dates)
     scores = [
-        pd.DataFrame(
+        pa.table(
             {
-                "factor": number,
-                "date": calendar.astype("datetime64[D]").tolist(),
+                "factor": np.full(len(calendar), number),
+                "date": calendar.astype("datetime64[D]"),
                 "score": direction * np.sign(direction[np.abs(direction).argmax()]),
-                "explained_share": strength / total,
+                "explained_share": np.full(len(calendar), strength / total),
             }
         )
         for number, (strength, direction) in enumerate(zip(strengths, directions.T), start=1)
         if strength > _NOTHING * total
     ]
-    return returns.sparkSession.createDataFrame(pa.Table.from_pandas(pd.concat(scores), preserve_index=False), _SCHEMA)
+    return returns.sparkSession.createDataFrame(pa.concat_tables(scores), _SCHEMA)
 
 
-def _centred_series(returns: DataFrame, min_returns: int) -> DataFrame:
-    return (
-        returns.groupBy("symbol")
-        .agg(
-            F.expr("collect_list(struct(unix_date(date) AS day, log_return)) AS series"),
-            F.when(varies("log_return"), F.avg("log_return")).otherwise(F.min("log_return")).alias("mean"),
-        )
-        .where(F.size("series") >= min_returns)
-        .selectExpr("series.day AS days", "transform(series.log_return, value -> value - mean) AS entries")
+def _centred(series: DataFrame) -> DataFrame:
+    """Measuring from the first return makes a constant series come out as exact zeros."""
+    offset = F.expr("aggregate(returns, 0d, (total, value) -> total + (value - returns[0])) / size(returns)")
+    return evaluate_once(series, "offset", offset).selectExpr(
+        "days", "transform(returns, value -> value - returns[0] - offset) AS entries"
     )
 
 
@@ -108,9 +105,9 @@ def _gram_times(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> n
                 product += matrix.T @ (matrix @ basis)
         yield pd.DataFrame({"day": calendar, "values": list(product)})
 
-    shares = series.mapInPandas(share, "day bigint, values array<double>")
-    added = shares.groupBy("day").agg(Summarizer.sum(array_to_vector(F.col("values"))))
-    return np.array([values.toArray() for _, values in sorted(added.collect(), key=lambda row: row["day"])])
+    shares = series.mapInPandas(share, "day int, values array<double>")
+    added = dict(shares.groupBy("day").agg(Summarizer.sum(array_to_vector(F.col("values")))).collect())
+    return np.array([added[day].toArray() for day in calendar])
 
 
 def _dense(symbols: pd.DataFrame, calendar: np.ndarray) -> np.ndarray:

@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from kronefolio.market.returns import MIN_RETURNS, varies
+from kronefolio.market.returns import MIN_RETURNS, return_series
 from kronefolio.operators.shipping import ship_with_tasks
 from kronefolio.operators.tiles import TILE_KEY, deal_into_tiles
 from kronefolio.sinks.scratch import materialize
@@ -31,15 +31,7 @@ def sector_peer_correlation(
 ) -> DataFrame:
     """Rank each symbol's peers by the Pearson correlation of returns on the days that both have one."""
     sectors = assets.selectExpr("asset_id AS symbol", "sector").dropna().distinct()
-    series = (
-        returns.groupBy("symbol")
-        .agg(
-            F.collect_list(F.expr("struct(unix_date(date) AS day, log_return)")).alias("series"),
-            varies("log_return").alias("varies"),
-        )
-        .where(F.col("varies") & (F.size("series") >= min_days))
-        .selectExpr("symbol", "series.day AS days", "series.log_return AS returns")
-    )
+    series = return_series(returns, min_days).where("array_min(returns) < array_max(returns)")
     members = materialize(series.join(sectors, "symbol"), "sector-series")
     candidates = (
         deal_into_tiles(members, ["sector"], "symbol", block_size)

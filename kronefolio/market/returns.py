@@ -35,6 +35,15 @@ def usable_returns(bars: DataFrame) -> DataFrame:
     return daily_returns(bars).where("usable").selectExpr("symbol", "date", "log_return")
 
 
+def return_series(returns: DataFrame, min_returns: int = 1) -> DataFrame:
+    """One row per symbol, with its ``returns`` and their ``days`` since 1970 as two lists in the same order.
+
+    The calendar bounds the lists.
+    """
+    lists = F.collect_list(F.unix_date("date")).alias("days"), F.collect_list("log_return").alias("returns")
+    return returns.groupBy("symbol").agg(*lists).where(F.size("days") >= min_returns)
+
+
 def annualised(daily_deviation: Column) -> Column:
     """Scale a daily standard deviation to a year."""
     return daily_deviation * math.sqrt(TRADING_DAYS)

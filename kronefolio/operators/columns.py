@@ -23,14 +23,16 @@ def parse_cells(
 
     That names the first of ``columns`` whose parser gave null for a filled cell, or that is required and null.
     """
-    cells = F.struct(*(parsers[name].alias(name) if name in parsers else name for name in columns))
-    faults = [
-        F.when(F.expr(f"_cells.{name} IS NULL" + ("" if name in required else f" AND {name} IS NOT NULL")), name)
-        for name in columns
-        if name in required or name in parsers
-    ]
-    others = [name for name in df.columns if name not in columns]
-    return evaluate_once(df, "_cells", cells).select(*others, "_cells.*", F.coalesce(*faults).alias("bad_column"))
+    faults = []
+    for name in columns:
+        is_null = F.isnull(f"_parsed.{name}" if name in parsers else name)
+        if name in required:
+            faults.append(F.when(is_null, name))
+        elif name in parsers:
+            faults.append(F.when(is_null & F.isnotnull(name), name))
+    parsed = evaluate_once(df, "_parsed", F.struct(*(parser.alias(name) for name, parser in parsers.items())))
+    values = (f"_parsed.{name}" if name in parsers else name for name in df.columns)
+    return parsed.withColumn("bad_column", F.coalesce(*faults)).selectExpr(*values, "bad_column")
 
 
 def require_filled(df: DataFrame, schema: StructType) -> DataFrame:

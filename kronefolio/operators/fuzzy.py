@@ -26,7 +26,7 @@ def nearest_texts(sought: DataFrame, candidates: DataFrame, long_text: int = LON
     candidate within ``MAX_EDITS`` get no row. Both inputs are read several times and should be stored.
     """
     sought = use_all_cores(sought.select("text"), "text").distinct()
-    candidates = use_all_cores(candidates.select("text", "rank"), "rank")
+    candidates = use_all_cores(candidates.groupBy("text").agg(F.min("rank").alias("rank")), "rank")
     length = F.length("text")
     short = _by_remainder(sought.where(length <= long_text), candidates.where(length <= long_text + MAX_EDITS))
     long = _by_thirds(sought.where(length > long_text), candidates.where(length > long_text - MAX_EDITS))
@@ -41,7 +41,9 @@ def nearest_texts(sought: DataFrame, candidates: DataFrame, long_text: int = LON
 
 
 def _by_remainder(sought: DataFrame, candidates: DataFrame) -> DataFrame:
-    first = _remainders(candidates).groupBy("remainder", "i", "j").agg(F.min("rank").alias("rank"))
+    # One shuffle serves both the grouping and the join. Spark's estimate ignores exploded rows, hence the hint.
+    gathered = _remainders(candidates).repartition("remainder")
+    first = gathered.groupBy("remainder", "i", "j").agg(F.min("rank").alias("rank"))
     return _remainders(sought).join(first.hint("merge"), "remainder").select("text", "rank")
 
 

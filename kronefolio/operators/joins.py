@@ -1,9 +1,9 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A right side that passes Spark's broadcast size check is joined as it is, and the left side never moves. Beyond
-that size the join is salted: a key's left rows are dealt over several tasks, each of which gets a copy of the
-key's right rows. Salting also puts a fresh shuffle under both sides, which is what adaptive execution needs to
-split a partition that is still too large.
+A right side within Spark's broadcast threshold is broadcast, and the left side never moves. Beyond that size the join
+is salted: a key's left rows are dealt over several tasks, each of which gets a copy of the key's right rows. Salting
+also puts a fresh shuffle under both sides, which is what adaptive execution needs to split a partition that is still
+too large.
 
 The salt is the number of the partition a row comes from. Unlike a random number it is the same when a lost task
 runs again, and unlike a hash of the row it also separates exact copies.
@@ -33,7 +33,7 @@ def lookup(
     """
     table, is_small = _right_side(table, on, how)
     if is_small:
-        return _join(rows, table, on, how, null_safe)
+        return _join(rows, F.broadcast(table), on, how, null_safe)
     return _salted_join(rows, table, on, how, null_safe, F.lit(LOOKUP_SALTS))
 
 
@@ -51,7 +51,9 @@ def skewed_join(
     ``keys_from`` can give an earlier step that has the same keys.
     """
     table, is_small = _right_side(table, on, how)
-    hot_keys = [] if is_small else _hot_key_hashes(rows if keys_from is None else keys_from, on)
+    if is_small:
+        return _join(rows, F.broadcast(table), on, how, null_safe)
+    hot_keys = _hot_key_hashes(rows if keys_from is None else keys_from, on)
     if not hot_keys:
         return _join(rows, table, on, how, null_safe)
     # Equal keys hash alike only in the same type.

@@ -10,7 +10,7 @@ from kronefolio.models.portfolio import Portfolio
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.totals import sum_measures
 from kronefolio.quality import checks
-from kronefolio.quality.links import LINK_COLUMNS, links
+from kronefolio.quality.links import links
 from kronefolio.schemas import FX_RATES, TRADE_KEY
 from kronefolio.sinks.scratch import materialize
 
@@ -41,7 +41,6 @@ def with_stored_facts(portfolio: Portfolio) -> Portfolio:
 
 def portfolio_checks(portfolio: Portfolio) -> list[Check]:
     """The tests of the sources, the rate calendar, the positions and the reports."""
-    trade_links = portfolio.trades.groupBy(*LINK_COLUMNS).count()
     facts = portfolio.fct_status
     found = []
     for relation, rates in (("fx_rates", portfolio.fx_rates), ("stg_fx", portfolio.stg_fx)):
@@ -49,7 +48,7 @@ def portfolio_checks(portfolio: Portfolio) -> list[Check]:
         found.append(Check("unique", relation, "date", checks.check_unique(rates, "date")))
     found.append(Check("unique", "strategies", "name", checks.check_unique(portfolio.strategies, "name")))
     for link in links(portfolio.assets, portfolio.strategies):
-        orphans = checks.check_relationship(trade_links, *link)
+        orphans = checks.check_relationship(portfolio.trades.groupBy(link.column).count(), *link)
         found.append(Check("relationship", "trades", link.column, orphans, weight="count"))
     repeats = checks.check_unique_combination(portfolio.trades, TRADE_KEY)
     found.append(Check("unique_combination", "trades", "trade_key", repeats))
