@@ -131,8 +131,10 @@ def _blocks(lots: DataFrame) -> DataFrame:
 
 
 def _queued_blocks(lots: DataFrame) -> DataFrame:
-    """Number a holding's ``bought`` units, and apart from them its ``sold`` ones: a block has those above
-    ``unit_from`` through ``unit_to``."""
+    """Number a holding's ``bought`` units from 1, and likewise its ``sold`` ones.
+
+    A block holds the numbers above ``unit_from`` through ``unit_to``.
+    """
     queue = so_far(_SORT_KEY, "is_sale", "date", "band")
     whole = queue.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     bought, sold = F.expr("IF(is_sale, 0, units)"), F.expr("IF(is_sale, units, 0)")

@@ -42,12 +42,13 @@ def month_end_holdings(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
 
 
 def daily_strategy_value(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
-    """Each strategy's market ``balance`` on every day of the rate calendar since its first trade, and the ``gain``
-    that prices and rates gave the previous day's holdings. Money moved in or out is never a gain.
+    """Each strategy's market ``balance`` on every day of the rate calendar since its first trade.
 
-    Only listed assets count, and no lump sums. A holding is shuffled once per day on which its quantity changes,
-    and a symbol's closes travel as one list. Holding-days, which far outnumber trades, exist only inside the task
-    that adds them up.
+    ``gain`` is what prices and rates did to the previous day's holdings, so money moved in or out is never a gain.
+    Only listed assets count, and no lump sums.
+
+    A holding is shuffled once per day on which its quantity changes, and a symbol's closes travel as one list.
+    Holding-days, which far outnumber trades, exist only inside the task that adds them up.
     """
     first_day, last_day = (F.lit(day).cast("date") for day in date_bounds(portfolio.fx_rates).first())
     counted = portfolio.trades.where((F.col("amounts") != LUMP) & (F.col("date") <= last_day))
@@ -90,8 +91,7 @@ def _close_lists(bars: DataFrame, first_day: Column, last_day: Column) -> DataFr
 
 
 def _daily_totals(spans: DataFrame) -> DataFrame:
-    """Per strategy, currency and day, still in that currency: the value held, the value held overnight, and how
-    much prices moved the latter."""
+    """Per strategy, currency and day: the value held, the value held overnight, and how much prices moved that."""
     days = spans.selectExpr("*", "explode(sequence(datediff(moved_on, since), datediff(held_through, since))) AS nth")
     priced = days.selectExpr(
         "strategy_name",

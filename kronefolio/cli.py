@@ -24,7 +24,7 @@ from kronefolio.session import build_session
 from kronefolio.sinks.table import StoredTable
 from kronefolio.sources import folders
 from kronefolio.sources.records import read_records
-from kronefolio.sources.tables import read_table, stream_table
+from kronefolio.sources.tables import read_table, stream_reader, stream_table
 from kronefolio.streaming import alerts, loaders, prices, trade_totals
 from kronefolio.warehouse import Warehouse
 
@@ -143,12 +143,12 @@ def _refresh(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _stream(warehouse: Warehouse, arguments: Arguments) -> None:
     """Keep a table current from arriving files."""
-    _start_stream(warehouse, arguments.stream, arguments.source, arguments.interval).awaitTermination()
+    rows = _follow(warehouse.spark, _STREAM_SOURCES[arguments.stream], arguments.source, arguments.files_per_batch)
+    _start_stream(warehouse, arguments.stream, rows, arguments.interval).awaitTermination()
 
 
-def _start_stream(warehouse: Warehouse, stream: str, source: str, interval: str | None) -> StreamingQuery:
+def _start_stream(warehouse: Warehouse, stream: str, rows: DataFrame, interval: str | None) -> StreamingQuery:
     spark, lists = warehouse.spark, warehouse.portfolio()
-    rows = _read(spark, _STREAM_SOURCES[stream], source, follow=True)
     path = f"{warehouse.path}/live/{stream}"
     run = {"checkpoint": f"{warehouse.path}/checkpoints/{stream}", "interval": interval}
     match stream:
@@ -182,10 +182,18 @@ def _is_table(path: str) -> bool:
     return path.rstrip("/").endswith(".parquet")
 
 
-def _read(spark: SparkSession, name: str, path: str, follow: bool = False) -> DataFrame:
+def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     if name in _FOLDER_READERS and not _is_table(path):
-        return _FOLDER_READERS[name](spark.readStream if follow else spark.read, path)
-    return stream_table(spark, name, path) if follow else read_table(spark, name, path)
+        return _FOLDER_READERS[name](spark.read, path)
+    return read_table(spark, name, path)
+
+
+def _follow(spark: SparkSession, name: str, path: str, files_per_batch: int | None) -> DataFrame:
+    if name == "trade_sheet" and files_per_batch:
+        raise SystemExit("--files-per-batch could split a day's sheet exports, which must be synced together")
+    if name in _FOLDER_READERS and not _is_table(path):
+        return _FOLDER_READERS[name](stream_reader(spark, files_per_batch), path)
+    return stream_table(spark, name, path, files_per_batch)
 
 
 def _report(outcome: LoadOutcome, table: StoredTable) -> None:
@@ -245,6 +253,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("stream", choices=_STREAM_SOURCES)
     stream.add_argument("source", metavar="SOURCE")
     stream.add_argument("--interval", help="keep running and look for files this often, such as '1 minute'")
+    stream.add_argument("--files-per-batch", type=int, help="commit a backlog in steps of this many files")
 
     query = commands.add_parser("query", help=_query.__doc__)
     query.add_argument("name", choices=all_queries(), metavar="NAME", help="one of: %(choices)s")

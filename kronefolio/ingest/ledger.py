@@ -1,5 +1,7 @@
-"""The stored ledger. It is split by trade month, and since the date is part of a trade's key, a merge rewrites
-only the months that it touches."""
+"""The stored ledger.
+
+It is split by trade month. The date is part of a trade's key, so a merge rewrites only the months that it touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -7,7 +7,8 @@ The ledger dwarfs the sheets. A sync first reads the keys and versions of the mo
 all its decisions on those that match, and then rewrites only the months that change.
 """
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,11 @@ REFUSED_EXPORTS = StructType([TRADE_SHEET[name] for name in EXPORT_KEY]).add("re
 
 @dataclass(frozen=True)
 class SyncPlan:
-    """What a sync would do to the ledger: the trades it ``inserts``, the ``updates`` that replace all rows with
-    their key, and the exports it has ``refused``, with their reasons."""
+    """What a sync would do to the ledger.
+
+    It adds the ``inserts``, and then each of the ``updates`` replaces all rows with its key. The ``refused`` exports
+    come with their reasons.
+    """
 
     inserts: DataFrame
     updates: DataFrame
@@ -65,8 +69,7 @@ def plan_sync(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
     An export is refused whole if it has an invalid row, or if one of its staged rows competes with another
     staged row for the same stored trade. No earlier export stands in for it.
     """
-    typed = typed_latest_exports(sheets)
-    return _plan_together(typed, _stored_versions(ledger.read_around(typed), typed))
+    return _plan(typed_latest_exports(sheets), ledger, _all_at_once)
 
 
 def plan_each_day(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
@@ -74,21 +77,7 @@ def plan_each_day(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
 
     Only keys and versions are carried from day to day, so catching up on many days costs one rewrite of the ledger.
     """
-    typed = materialize(type_cells(sheets), "typed-sheets")
-    days = [day for (day,) in sorted(typed.select("exported_on").distinct().collect())]
-    stored, plans = _stored_versions(ledger.read_around(typed), typed), []
-    if len(days) < 2:
-        return _plan_together(typed, stored)
-    for day in days:
-        if plans:
-            stored = _versions_after(plans[-1], stored)
-        plans.append(_plan_together(typed.where(F.col("exported_on") == day), stored))
-    updates = union_all(plan.updates.withColumn("day", F.lit(day)) for day, plan in zip(days, plans))
-    return SyncPlan(
-        inserts=union_all(plan.inserts for plan in plans),
-        updates=materialize(newest_per_key(updates, TRADE_KEY, ["day"]).drop("day"), "last-updates"),
-        refused=union_all(plan.refused for plan in plans),
-    )
+    return _plan(materialize(type_cells(sheets), "typed-sheets"), ledger, _day_by_day)
 
 
 def typed_latest_exports(sheets: DataFrame) -> DataFrame:
@@ -109,14 +98,39 @@ def detect_changes(incoming: DataFrame, trades: DataFrame) -> DataFrame:
     return changes.selectExpr(*incoming.columns, "coalesce(change_kind, 'new') AS change_kind")
 
 
-def _plan_together(typed: DataFrame, stored: DataFrame) -> SyncPlan:
+def _plan(typed: DataFrame, ledger: StoredTable, stage: Callable[[DataFrame, DataFrame], SyncPlan]) -> SyncPlan:
+    plan = stage(valid_exports(typed), _stored_versions(ledger.read_around(typed), typed))
+    return replace(plan, refused=invalid_exports(typed).unionByName(plan.refused))
+
+
+def _all_at_once(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
+    """Stage the rows of valid exports against the stored keys and versions."""
     stored_keys = stored.selectExpr(*TRADE_KEY, "true AS is_stored").distinct()
-    flagged = skewed_join(_news(valid_exports(typed), stored), stored_keys, TRADE_KEY, null_safe=True)
+    flagged = skewed_join(_news(incoming, stored), stored_keys, TRADE_KEY, null_safe=True)
     changed = materialize(flagged.selectExpr(*TRADE_SHEET.names, "is_stored IS NOT NULL AS is_stored"), "changed-rows")
-    refused = materialize(invalid_exports(typed).unionByName(_contested_exports(changed)), "refused-exports")
-    staged = lookup(changed, refused, EXPORT_KEY, "anti")
+    contested = materialize(_contested_exports(changed), "contested-exports")
+    staged = lookup(changed, contested, EXPORT_KEY, "anti")
     inserts, updates = (staged.where(kind).selectExpr(*TRADES.names) for kind in ("NOT is_stored", "is_stored"))
-    return SyncPlan(inserts, updates, refused)
+    return SyncPlan(inserts, updates, contested)
+
+
+def _day_by_day(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
+    """Most rows repeat the ledger in every export. A key that is never news cannot change, and skips the loop."""
+    news = materialize(_news(incoming, stored).select(*CHANGE_KEY), "changing-keys")
+    changing = materialize(keys_among(change_key(incoming), news, CHANGE_KEY), "changing-rows")
+    days = [day for (day,) in sorted(changing.select("exported_on").distinct().collect())]
+    if len(days) < 2:
+        return _all_at_once(changing, stored)
+    plans = []
+    for day in days:
+        stored = _versions_after(plans[-1], stored) if plans else _stored_versions(stored, changing)
+        plans.append(_all_at_once(changing.where(F.col("exported_on") == day), stored))
+    updates = union_all(plan.updates.withColumn("day", F.lit(day)) for day, plan in zip(days, plans))
+    return SyncPlan(
+        inserts=union_all(plan.inserts for plan in plans),
+        updates=materialize(newest_per_key(updates, TRADE_KEY, ["day"]).drop("day"), "last-updates"),
+        refused=union_all(plan.refused for plan in plans),
+    )
 
 
 def _stored_versions(trades: DataFrame, incoming: DataFrame) -> DataFrame:
@@ -135,6 +149,7 @@ def _news(incoming: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _contested_exports(changed: DataFrame) -> DataFrame:
+    """The exports with a row that would replace the same stored trade as some other row."""
     updates = changed.where("is_stored")
     contested_keys = updates.groupBy(*TRADE_KEY).count().where("count > 1")
     return (

@@ -54,8 +54,6 @@ def skewed_join(
     if is_small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
     hot_keys = _hot_key_hashes(rows if keys_from is None else keys_from, on)
-    if not hot_keys:
-        return _join(rows, table, on, how, null_safe)
     # Equal keys hash alike only in the same type.
     key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
     salts = F.when(key_hash.isin(hot_keys), HOT_KEY_SALTS).otherwise(1)

@@ -12,7 +12,10 @@ def _settings(df: DataFrame):
 
 
 def fits_broadcast(df: DataFrame) -> bool:
-    """Whether Spark would broadcast ``df`` unasked, under ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether Spark would broadcast ``df`` unasked, under ``spark.sql.autoBroadcastJoinThreshold``.
+
+    The estimate does not count rows that a generator adds. Store a DataFrame first if they multiply it many times.
+    """
     return _estimated_bytes(df) <= _settings(df).autoBroadcastJoinThreshold()
 
 

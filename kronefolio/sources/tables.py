@@ -1,6 +1,7 @@
 """Parquet tables under their declared schemas, as batches or streams."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from kronefolio.schemas import SOURCES
 
@@ -20,11 +21,14 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, name, source_path(root, name))
 
 
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files that takes all that are waiting at once, or so many at a time."""
+    return spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
+
+
 def stream_table(spark: SparkSession, name: str, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow the Parquet files at ``path`` as they arrive."""
-    reader = spark.readStream.schema(SOURCES[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = stream_reader(spark, files_per_batch).schema(SOURCES[name])
     # A stream refuses a single file as its path, but takes a glob that matches only that file or folder.
     parent, slash, entry = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{entry}}}")

@@ -11,6 +11,9 @@ from pyspark.errors import PySparkException
 
 from kronefolio.cli import main
 from kronefolio.schemas import ASSETS, TRADES
+from kronefolio.streaming.alerts import alert_table
+from kronefolio.streaming.prices import latest_price_table
+from kronefolio.streaming.trade_totals import live_position_table, turnover_table
 from kronefolio.warehouse import Warehouse
 from tests import golden
 from tests.compare import assert_same
@@ -89,6 +92,21 @@ def test_the_position_table_follows_syncs_and_catches_up_with_new_rates(raw, war
     assert alpha_in_core() == (7, 1000)
 
 
+@pytest.mark.parametrize(
+    ("stream", "source", "table", "query"),
+    [
+        ("positions", "trades", live_position_table, "stream_positions"),
+        ("turnover", "trades", turnover_table, "stream_weekly_turnover"),
+        ("alerts", "trades", alert_table, "stream_trade_alerts"),
+        ("prices", "price_bars", latest_price_table, "stream_latest_prices"),
+    ],
+)
+def test_live_tables(spark, warehouse, awkward_dir, stream, source, table, query):
+    run(warehouse, "stream", stream, f"{awkward_dir}/{source}.parquet", "--seed-dir", awkward_dir)
+    expected = stated(query, awkward_dir)
+    assert_same(table(spark, f"{warehouse.path}/live/{stream}").read().select(*expected.column_names), expected)
+
+
 def test_a_misfiled_export_fails_the_sync(raw, warehouse):
     write_sheet(raw / "sheets/yesterday/3.csv", TRADES.names, golden.TRADES)
     with pytest.raises(PySparkException, match="cannot read an export day"):

@@ -16,7 +16,7 @@ from tests import brute_force
 from tests.compare import assert_same
 from tests.golden import nok_trade, portfolio
 from tests.stops import stop_at_write
-from tests.tables import arrow_table, read_rows, stated
+from tests.tables import arrow_table, june, read_rows, stated, write_tables
 
 
 def inbox(spark, folder, name, batches):
@@ -49,6 +49,17 @@ def test_days_of_exports_are_applied_in_order(spark, data_root):
     assert_same(queries.stream_transactions(spark, data_dir), brute_force.ledger_after_each_day(data_dir))
 
 
+def test_a_version_that_is_put_back_on_a_later_day_is_a_change_again(spark, tmp_path):
+    def exported(day, name, details, version):
+        return (1, june(day), ord(name), "2025/6/5", name, "", "1", "NOK", "1", "core", details, version)
+
+    sheets = [exported(10, "A", "raised", "2"), exported(11, "A", "put back", "")]
+    sheets += [exported(10, "B", "entered", ""), exported(11, "B", "corrected", "1"), exported(12, "B", "ignored", "1")]
+    data_dir = write_tables(tmp_path, trades=[nok_trade("A", 1.0, 1)] * 2, trade_sheet=sheets)
+    ledger = queries.stream_transactions(spark, data_dir).select("asset_name", "strategy_details", "version")
+    assert_same(ledger, [("A", "put back", None), ("A", "put back", None), ("B", "corrected", 1)])
+
+
 def test_no_day_is_skipped_or_applied_twice(spark, awkward_dir, tmp_path):
     by_day = brute_force.grouped(read_rows(awkward_dir, "trade_sheet"), "exported_on")
     days = [by_day[day] for day in sorted(by_day)]
