@@ -6,7 +6,7 @@ however many trades it has, and running totals over them replace the loop.
 
 Each method then asks for *slices*: ``take`` units of a block after its cheapest ``skip``. A slice of a whole
 block, or of a block with one price, is valued from the block's totals. Only where a cut falls inside a block of
-mixed prices are that block's trades read again.
+mixed prices are that block's trades read again, and added up per price tick.
 """
 
 from collections.abc import Sequence

@@ -25,4 +25,6 @@ class LoadOutcome:
 
 def set_aside(rejected: DataFrame, table: StoredTable) -> None:
     """Replace a report table with the input that a job rejected, and log where to find it."""
-    _log.info("%d set aside in %s", table.overwrite(rejected).count(), table.path)
+    kept = table.overwrite(rejected)
+    if _log.isEnabledFor(logging.INFO):
+        _log.info("%d set aside in %s", kept.count(), table.path)

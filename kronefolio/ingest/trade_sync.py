@@ -47,7 +47,9 @@ class SyncPlan:
 
     def applied_to(self, trades: DataFrame) -> DataFrame:
         """The given ledger rows after the sync."""
-        return replace_matches(trades.unionByName(self.inserts), self.updates, TRADE_KEY).drop("action")
+        # Scattered inserts would each end up in a tiny file of their month.
+        inserts = self.inserts.hint("rebalance", "date")
+        return replace_matches(trades.unionByName(inserts), self.updates, TRADE_KEY).drop("action")
 
     def commit(self, ledger: StoredTable, marks: Marks | None = None) -> int:
         """Merge into the stored ledger in one step and count the staged rows. With none, nothing is written."""

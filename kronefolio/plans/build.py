@@ -6,8 +6,8 @@ tests hold each one to its DataFrame model.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from importlib.resources import files
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -41,7 +41,8 @@ MODEL_LAYERS = {
 }
 
 
-class Build(NamedTuple):
+@dataclass(frozen=True)
+class Build:
     """A finished build: the ``portfolio`` over its stored facts, and the namespace of every published relation."""
 
     spark: SparkSession

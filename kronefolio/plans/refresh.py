@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
-from typing import NamedTuple
+from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame
@@ -15,7 +15,8 @@ from kronefolio.quality.report import quality_report
 from kronefolio.warehouse import Warehouse
 
 
-class Refresh(NamedTuple):
+@dataclass(frozen=True)
+class Refresh:
     """What a run published, what it refused, and how the data tests came out."""
 
     build: Build

@@ -19,8 +19,11 @@ from kronefolio.sources.tables import source_path
 
 
 class Warehouse:
-    """The tables under ``path``. Until a source table is first written, its rows are those in ``seed_dir``,
-    a folder of Parquet tables that is never changed. Without that folder it starts empty."""
+    """The tables under ``path``.
+
+    Until a source table is first written, its rows are those in ``seed_dir``, a folder of Parquet tables that is never
+    changed. Without that folder it starts empty.
+    """
 
     def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None) -> None:
         def place(name: str) -> dict[str, str | None]:

@@ -3,9 +3,12 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from kronefolio import Portfolio
+from kronefolio.operators.joins import lookup
 from kronefolio.registry import all_queries
+from tests.tables import settings
 
 QUERIES = all_queries()
 
@@ -51,6 +54,26 @@ def test_filters_reach_the_ledger_files_and_converting_shuffles_no_trade(spark,
     assert not re.search(r"\) Exchange\nInput .*asset_name", text)
 
 
+def test_a_small_lookup_table_is_broadcast_but_never_the_rows(spark, plan):
+    rows, table = spark.range(10).selectExpr("id AS key"), spark.range(1000).selectExpr("id AS key", "id AS value")
+    assert "Inner, BuildRight" in plan(lookup(rows, table, ["key"], "inner"), "simple")
+
+
+def test_adaptive_execution_can_split_a_salt_that_is_still_too_large(spark, no_broadcast, plan):
+    rows = spark.range(0, 4_000_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "hash(id) AS x")
+    table = spark.range(500).groupBy(F.col("id").alias("key")).count()
+    scaled_down = {
+        "spark.sql.shuffle.partitions": "200",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    }
+    with settings(spark, scaled_down):
+        totals = lookup(rows, table, ["key"]).groupBy("key").sum("x", "count")
+        totals.collect()
+    assert "SortMergeJoin(skew=true)" in plan(totals, "simple")
+
+
 def test_a_report_reads_only_the_columns_it_needs(spark, awkward_dir, plan):
     text = plan(QUERIES["stale_holdings"](spark, awkward_dir))
     assert "ReadSchema: struct<asset_name:string,amounts:bigint>" in text

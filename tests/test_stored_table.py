@@ -2,6 +2,7 @@
 
 import tempfile
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.ingest.ledger import ledger_table, store_ledger_by_month
 from kronefolio.sinks.files import Folder
-from kronefolio.sinks.scratch import materialize, scratch_scope
+from kronefolio.sinks.scratch import materialize, scratch_folder, scratch_scope
 from tests.compare import assert_same
 from tests.golden import TRADES, nok_trade
 from tests.tables import day, frame, write_tables
@@ -106,6 +107,12 @@ def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     assert_same(stored, zip(range(3)))
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "numbers")
+
+
 def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     def written_file():
         return Path(urlparse(materialize(spark.range(3), "numbers").inputFiles()[0]).path)
