@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.aggregates import has_lump, net_quantity
 from kronefolio.functions.money import market_value
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.tiles import TILE_KEY, deal_into_tiles
 from kronefolio.operators.timeseries import so_far
 from kronefolio.schemas import HOLDING_KEY
@@ -23,7 +23,7 @@ def valued_holdings(trades: DataFrame, current_assets: DataFrame) -> DataFrame:
     """
     units = F.when(has_lump("amounts"), 1).otherwise(F.sum("amounts"))
     quantities = trades.groupBy(*HOLDING_KEY).agg(units.alias("units"))
-    priced = lookup(quantities, current_assets.select("asset_name", "asset_id", "price_nok"), ["asset_name"], "inner")
+    priced = skewed_join(quantities, current_assets.select("asset_name", "asset_id", "price_nok"), ["asset_name"], "inner")
     return priced.selectExpr(*HOLDING_KEY, "asset_id", "price_nok * units AS balance").where("balance > 0")
 
 
@@ -113,5 +113,5 @@ def _largest(holdings: DataFrame, places: int) -> DataFrame:
 
 
 def _with_weights(holdings: DataFrame, strategies: DataFrame) -> DataFrame:
-    beside_totals = lookup(holdings, measured(strategies, "strategy-totals"), _STRATEGY)
+    beside_totals = skewed_join(holdings, measured(strategies, "strategy-totals"), _STRATEGY)
     return beside_totals.withColumn("weight", F.expr("balance / total"))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.aggregates import sum_or_zero
 from kronefolio.functions.money import LUMP
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.timeseries import so_far
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import HOLDING_KEY
@@ -73,7 +73,7 @@ def fifo_open_lots(stg_transactions: DataFrame, current_assets: DataFrame) -> Da
         .agg(F.sum("take").alias("open_units"), F.sum("worth").alias("cost"))
     )
     return (
-        lookup(open_lots, current_assets.select("asset_name", "price_nok"), ["asset_name"])
+        skewed_join(open_lots, current_assets.select("asset_name", "price_nok"), ["asset_name"])
         .selectExpr(*open_lots.columns, "open_units * price_nok AS balance")
         .withColumn("unrealized_gain", F.expr("balance - cost"))
     )
@@ -164,7 +164,7 @@ def _value_slices(slices: DataFrame, lots: DataFrame, by: Sequence[str], measure
 
     carried = [name for name in grain if name not in _BLOCK]
     cuts = measured(totals.where("cut IS NOT NULL").selectExpr(*carried, "cut.*"), "cuts")
-    prices = sum_measures(lookup(lots, cuts, [*HOLDING_KEY, *_BLOCK], "inner"), [*cuts.columns, "price"], ["units"])
+    prices = sum_measures(skewed_join(lots, cuts, [*HOLDING_KEY, *_BLOCK], "inner"), [*cuts.columns, "price"], ["units"])
     numbered = prices.withColumn("unit_to", F.sum("units").over(so_far(cuts.columns, "price")))
     taken = _slice(numbered.withColumn("unit_from", F.expr("unit_to - units")), F.col("skip"), F.expr("skip + take"))
     return totals.unionByName(taken.selectExpr(*grain, "take * price AS worth"), allowMissingColumns=True)

@@ -7,7 +7,7 @@ from kronefolio.functions.money import BASE_CURRENCY, FOREIGN_CURRENCIES, LUMP,
 from kronefolio.market.closes import daily_closes, last_closes
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import RATES, join_trade_date_rate
-from kronefolio.operators.joins import lookup, skewed_join
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.timeseries import MONTH, align_to_calendar, carry_forward, date_bounds, forward_fill, so_far
 
 _EXPOSURE = ("symbol", "strategy_name", "currency")
@@ -53,7 +53,7 @@ def daily_strategy_value(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
     first_day, last_day = (F.lit(day).cast("date") for day in date_bounds(portfolio.fx_rates).first())
     counted = portfolio.trades.where((F.col("amounts") != LUMP) & (F.col("date") <= last_day))
     moves = counted.select("strategy_name", "asset_name", F.greatest("date", first_day).alias("moved_on"), "amounts")
-    listed = lookup(moves, _listings(portfolio), ["asset_name"], "inner")
+    listed = skewed_join(moves, _listings(portfolio), ["asset_name"], "inner")
 
     spans = _quantity_spans(listed.where(F.col("currency").isin(BASE_CURRENCY, *FOREIGN_CURRENCIES)), last_day)
     closes = _close_lists(bars, first_day, last_day)

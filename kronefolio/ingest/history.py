@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.ingest.assets import type_assets
 from kronefolio.ingest.trade_sheets import type_cells
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.schemas import EXPORT_KEY, TRADE_KEY
 from kronefolio.sinks.scratch import measured
 
@@ -44,7 +44,7 @@ def trade_version_history(sheets: DataFrame) -> DataFrame:
         .select(*EXPORT_KEY, F.lead("exported_on").over(_in_export_order("sheet_id")).alias("next_export"))
     )
     sightings = (
-        lookup(typed, measured(exports, "valid-exports"), EXPORT_KEY, "inner")
+        skewed_join(typed, measured(exports, "valid-exports"), EXPORT_KEY, "inner")
         .groupBy(*EXPORT_KEY, "next_export", *TRADE_KEY)
         .agg(F.max_by("version", "row_no").alias("version"))
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kronefolio.ingest.outcome import LoadOutcome
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.merge import newest_per_key, upsert_versioned
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.schemas import TRADE_KEY, TRADE_RECORDS, TRADES
@@ -28,7 +28,7 @@ def staging_table(spark: SparkSession, path: str) -> StoredTable:
 def load_records(records: DataFrame, staging: StoredTable) -> LoadOutcome:
     """Replace the staging table with the records of all good loads. One invalid record refuses its whole load."""
     refused = materialize(refused_loads(records), "refused-loads")
-    accepted = lookup(_parsed(records), refused, ["load_id"], "anti").selectExpr(*STAGED_RECORDS.names)
+    accepted = skewed_join(_parsed(records), refused, ["load_id"], "anti").selectExpr(*STAGED_RECORDS.names)
     return LoadOutcome(staging.overwrite(accepted).count(), refused)
 
 

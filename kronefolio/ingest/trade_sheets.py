@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.text import parse_day, parse_decimal, parse_whole
 from kronefolio.operators.columns import normalize_cells, parse_cells
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import EXPORT_KEY, TRADES, required_columns
@@ -37,14 +37,14 @@ def invalid_exports(typed: DataFrame) -> DataFrame:
 
 def valid_exports(typed: DataFrame) -> DataFrame:
     """The rows of the exports that are valid throughout."""
-    return lookup(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
+    return skewed_join(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
 
 
 def type_transactions(sheets: DataFrame) -> DataFrame:
     """Every row typed, with ``bad_column``, and with ``export_ok`` to say whether its export can be loaded."""
     typed = type_cells(sheets)
     invalid = _invalid_keys(typed).withColumn("export_ok", F.lit(False))
-    return lookup(typed, invalid, EXPORT_KEY).fillna({"export_ok": True})
+    return skewed_join(typed, invalid, EXPORT_KEY).fillna({"export_ok": True})
 
 
 def _invalid_keys(typed: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from kronefolio.functions.text import strip
 from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.trade_sheets import invalid_exports, latest_exports, type_cells, valid_exports
-from kronefolio.operators.joins import keys_among, lookup, skewed_join
+from kronefolio.operators.joins import keys_among, skewed_join
 from kronefolio.operators.merge import newest_per_key, replace_matches, union_all
 from kronefolio.schemas import EXPORT_KEY, TRADE_KEY, TRADE_SHEET, TRADES
 from kronefolio.sinks.scratch import materialize
@@ -111,7 +111,7 @@ def _all_at_once(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
     flagged = skewed_join(_news(incoming, stored), stored_keys, TRADE_KEY, null_safe=True)
     changed = materialize(flagged.selectExpr(*TRADE_SHEET.names, "is_stored IS NOT NULL AS is_stored"), "changed-rows")
     contested = materialize(_contested_exports(changed), "contested-exports")
-    staged = lookup(changed, contested, EXPORT_KEY, "anti")
+    staged = skewed_join(changed, contested, EXPORT_KEY, "anti")
     inserts, updates = (staged.where(kind).selectExpr(*TRADES.names) for kind in ("NOT is_stored", "is_stored"))
     return SyncPlan(inserts, updates, contested)
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from kronefolio.functions.money import LUMP, market_value, to_base_currency
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import join_trade_date_rate
-from kronefolio.operators.joins import lookup, skewed_join
+from kronefolio.operators.joins import skewed_join
 from kronefolio.schemas import TRADES
 from kronefolio.sinks.scratch import materialize, measured
 
@@ -55,7 +55,7 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
     ranks = suspects.groupBy("score").count().select("score", rank.alias("rank"))
-    ranked = lookup(suspects, measured(ranks, "ranks"), ["score"])
+    ranked = skewed_join(suspects, measured(ranks, "ranks"), ["score"])
     return ranked.select("rank", *suspects.columns).orderBy("rank", *TRADES.names)
 
 

@@ -7,7 +7,7 @@ model trained on all the others, and a prediction that disagrees with a label is
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import lookup, skewed_join
+from kronefolio.operators.joins import skewed_join
 from kronefolio.sinks.scratch import materialize
 
 _WORD = r"[\p{L}\p{M}\p{N}]+|\p{So}"
@@ -29,7 +29,7 @@ def predict_asset_group(assets: DataFrame, trades: DataFrame, prior_weight: floa
     labelled = names.where("known_group IS NOT NULL")
     sizes = labelled.groupBy(F.col("known_group").alias("group")).agg(F.count("*").alias("group_names"))
     counts = occurrences.groupBy("word", F.col("known_group").alias("group")).agg(F.count("*").alias("word_names"))
-    model = materialize(lookup(counts, sizes, ["group"], "inner"), "word-counts")
+    model = materialize(skewed_join(counts, sizes, ["group"], "inner"), "word-counts")
 
     own = F.expr("int(known_group <=> group)")
     others = labelled.select(F.count("*")).scalar() - F.expr("int(known_group IS NOT NULL)")

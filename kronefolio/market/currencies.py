@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.functions.money import BASE_CURRENCY
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.timeseries import carry_forward
 from kronefolio.sinks.scratch import materialize
 from kronefolio.sources.rate_feed import read_rate_feed
@@ -31,6 +31,6 @@ def trades_in_any_currency(trades: DataFrame, documents: DataFrame, max_age_days
     coded = trades.selectExpr(
         "date", "asset_name", "strategy_name", "price", "upper(trim(currency)) AS currency", "amounts"
     )
-    rated = lookup(coded, materialize(calendar, "rate-calendar"), ["currency", "date"])
+    rated = skewed_join(coded, materialize(calendar, "rate-calendar"), ["currency", "date"])
     price_nok = F.when(F.col("currency") == BASE_CURRENCY, F.col("price")).otherwise(F.expr("price / rate * nok_rate"))
     return rated.select(*coded.columns, F.col("as_of").alias("rate_date"), price_nok.alias("price_nok"))

@@ -7,7 +7,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, StructField, Str
 
 from kronefolio.functions.aggregates import net_cost, net_quantity, position_average_price
 from kronefolio.functions.money import market_value
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.schemas import POSITION_KEY
 
 FCT_STATUS = StructType(
@@ -27,7 +27,7 @@ _POSITION_COLUMNS = [name for name in FCT_STATUS.names if name != "balance"]
 
 def enrich_with_asset(rows: DataFrame, assets: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add asset columns by name. Unknown and null names get nulls; a name listed twice doubles its rows."""
-    return lookup(rows, assets.selectExpr("asset_name", *columns), ["asset_name"])
+    return skewed_join(rows, assets.selectExpr("asset_name", *columns), ["asset_name"])
 
 
 def net_positions(stg_transactions: DataFrame) -> DataFrame:

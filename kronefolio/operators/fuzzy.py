@@ -12,7 +12,7 @@ leave one third of a text intact, and shift it by at most two places.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.sizing import use_all_cores
 
 MAX_EDITS = 2
@@ -61,7 +61,7 @@ def _by_thirds(sought: DataFrame, candidates: DataFrame) -> DataFrame:
     offsets = f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))"
     guesses = sought.selectExpr("*", f"{offsets} AS growth").selectExpr("*", f"{offsets} AS shift")
     exact = candidates.selectExpr("*", "0 AS growth", "0 AS shift")
-    return lookup(_thirds(guesses), _thirds(exact).select("third", "rank"), ["third"], "inner").select("text", "rank")
+    return skewed_join(_thirds(guesses), _thirds(exact).select("third", "rank"), ["third"], "inner").select("text", "rank")
 
 
 def _thirds(texts: DataFrame) -> DataFrame:

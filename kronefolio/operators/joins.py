@@ -1,42 +1,32 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A right side within Spark's broadcast threshold is broadcast, and the left side never moves. Beyond that size the join
-is salted: a key's left rows are dealt over several tasks, each of which gets a copy of the key's right rows. Salting
-also puts a fresh shuffle under both sides, which is what adaptive execution needs to split a partition that is still
-too large.
+A right side within Spark's broadcast threshold is broadcast, and the left side never moves. Beyond that size the hot
+keys, and only they, are salted: a key's left rows are dealt over as many tasks as its share calls for, each of which
+gets a copy of the key's right rows. Salting also puts a fresh shuffle under both sides, which is what adaptive
+execution needs to split a partition that is still too large.
 
 The salt is the number of the partition a row comes from. Unlike a random number it is the same when a lost task
 runs again, and unlike a hash of the row it also separates exact copies.
 """
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.sizing import fits_broadcast
+from kronefolio.operators.screen import key_hash, screen
+from kronefolio.operators.sizing import fits_broadcast, shuffle_partitions
+from kronefolio.sinks.scratch import materialize
 
-LOOKUP_SALTS = 16
-HOT_KEY_SALTS = 256
-HOT_KEY_SHARE = 0.005
+# At most this many keys are salted. Any other holds less than a thousandth of the rows.
+HOT_KEYS = 1000
+LEAST_ROWS_PER_SALT = 32
 
 _LEFT_DRIVEN = ("inner", "left", "semi", "anti")
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
-) -> DataFrame:
-    """Join ``rows`` to a table many times smaller, which is cheap to copy for every salt.
-
-    The result has the columns of ``rows`` and then the table's other columns. ``how`` is ``inner``, ``left``,
-    ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
-    """
-    table, is_small = _right_side(table, on, how)
-    if is_small:
-        return _join(rows, F.broadcast(table), on, how, null_safe)
-    return _salted_join(rows, table, on, how, null_safe, F.lit(LOOKUP_SALTS))
-
-
 def skewed_join(
     rows: DataFrame,
     table: DataFrame,
@@ -45,19 +35,35 @@ def skewed_join(
     null_safe: bool = False,
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Like :func:`lookup`, for a table too large to copy. Only the hot keys of ``rows`` are salted.
+    """Join ``rows``, whose keys may be hot, to a table with few rows per key.
 
-    Finding them costs one pass over the key columns, so ``rows`` should be cheap to read again. If it is not,
+    The result has the columns of ``rows`` and then the table's other columns. ``how`` is ``inner``, ``left``,
+    ``semi`` or ``anti``. With ``null_safe``, null keys match each other.
+
+    Finding the hot keys costs one pass over the key columns, so ``rows`` should be cheap to read again. If it is not,
     ``keys_from`` can give an earlier step that has the same keys.
     """
     table, is_small = _right_side(table, on, how)
     if is_small:
         return _join(rows, F.broadcast(table), on, how, null_safe)
-    hot_keys = _hot_key_hashes(rows if keys_from is None else keys_from, on)
-    # Equal keys hash alike only in the same type.
-    key_hash = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in on))
-    salts = F.when(key_hash.isin(hot_keys), HOT_KEY_SALTS).otherwise(1)
-    return _salted_join(rows, table, on, how, null_safe, salts)
+    salts = _salts(rows if keys_from is None else keys_from, key_hash(on, rows.schema))
+    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return _join(dealt, copies, [*on, "_salt"], how, null_safe).drop("_salt")
+
+
+def sparse_join(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
+) -> DataFrame:
+    """Like :func:`skewed_join`, where few of the rows have a match. The others are not shuffled.
+
+    Beyond the broadcast size the table is read twice, and so are the rows of a ``left`` or ``anti`` join.
+    """
+    if _right_side(table, on, how)[1]:
+        return skewed_join(rows, table, on, how, null_safe)
+    candidates, unmatched = screen(rows, table, on)
+    joined = skewed_join(materialize(candidates, "candidates"), table, on, how, null_safe)
+    return joined if how in ("inner", "semi") else joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def keys_among(rows: DataFrame, others: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -75,17 +81,19 @@ def _right_side(table: DataFrame, on: Sequence[str], how: str) -> tuple[DataFram
     return (keys, True) if fits_broadcast(keys) else (keys.distinct(), False)
 
 
-def _hot_key_hashes(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Hashes of all keys above ``HOT_KEY_SHARE``, and maybe a few more: at most ``1 / HOT_KEY_SHARE`` in all."""
-    return rows.select(F.xxhash64(*on).alias("key")).freqItems(["key"], HOT_KEY_SHARE).first()[0]
-
-
-def _salted_join(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool, salts: Column
-) -> DataFrame:
-    dealt = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return _join(dealt, copies, [*on, "_salt"], how, null_safe).drop("_salt")
+def _salts(rows: DataFrame, hashed: Column) -> Column:
+    """A key's number of salts: a power of four that leaves each with at most half an average partition."""
+    sketch = f"approx_top_k(key, {HOT_KEYS}, {8 * HOT_KEYS})"
+    total, frequent = rows.select(hashed.alias("key")).selectExpr("count(*)", sketch).first()
+    rows_per_salt = max(total / shuffle_partitions(rows) / 2, LEAST_ROWS_PER_SALT)
+    tiers = defaultdict(list)
+    for key, count in frequent:
+        if count > rows_per_salt:
+            tiers[4 ** math.ceil(math.log(count / rows_per_salt, 4))].append(key)
+    salts = F.lit(1)
+    for number, keys in tiers.items():
+        salts = F.when(hashed.isin(keys), number).otherwise(salts)
+    return salts
 
 
 def _join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, null_safe: bool) -> DataFrame:

@@ -6,8 +6,8 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send the module's functions along with each task instead of importing them there.
+    """Send the functions of a module or package along with each task instead of importing them there.
 
-    What such a function calls must be in the same module or in a library that executors have, such as NumPy.
+    What such a function calls must be shipped too, or be in a library that executors have, such as NumPy.
     """
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

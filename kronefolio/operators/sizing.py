@@ -11,6 +11,11 @@ def _settings(df: DataFrame):
     return df.sparkSession._jsparkSession.sessionState().conf()
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    """The number of partitions that a shuffle of ``df`` starts with."""
+    return _settings(df).numShufflePartitions()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark would broadcast ``df`` unasked, under ``spark.sql.autoBroadcastJoinThreshold``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.sinks.scratch import measured
 
 TILE_KEY = ("low_block", "high_block")
@@ -20,7 +20,7 @@ def deal_into_tiles(members: DataFrame, group: Sequence[str], member: str, block
     """
     large = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks")).where("_blocks > 1")
     return (
-        lookup(members, measured(large, "large-groups"), group)
+        skewed_join(members, measured(large, "large-groups"), group)
         .fillna({"_blocks": 1})
         .withColumn("block", F.pmod(F.xxhash64(member), "_blocks"))
         .withColumn("_other", F.expr("explode(sequence(0, _blocks - 1))"))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.functions.money import SMALLEST_SUM
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.totals import sum_measures
 
@@ -28,7 +28,7 @@ def check_unique(df: DataFrame, column: str) -> DataFrame:
 
 def check_relationship(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
     """The child rows whose non-null ``column`` is in no parent row's ``field``."""
-    return lookup(child.dropna(subset=column), parent_keys(parent, field, column), [column], "anti")
+    return skewed_join(child.dropna(subset=column), parent_keys(parent, field, column), [column], "anti")
 
 
 def check_expression(df: DataFrame, predicate: Column) -> DataFrame:

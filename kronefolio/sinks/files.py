@@ -39,14 +39,19 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new text file appear whole or not at all."""
-        draft = self._path_of(self._path, f"_{uuid.uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = f"_{uuid.uuid4().hex}"
+        stream = self._files.create(self._path_of(self._path, draft), False)
         try:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(draft, self._path_of(self._path, name)):
-            raise FileExistsError(f"{self.uri}/{name}")
+        self.rename(draft, name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that no other has."""
+        source, target = self._path_of(self._path, name), self._path_of(self._path, new_name)
+        if self.has(new_name) or not self._files.rename(source, target):
+            raise FileExistsError(f"{self.uri}/{new_name}")
 
 
 class TemporaryFolder(Folder):

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import SparkSession
 
 from kronefolio import build_session
+from kronefolio.session import settings
 from tests.awkward import awkward_tables
-from tests.tables import NO_BROADCAST, settings, write_tables
+from tests.tables import NO_BROADCAST, write_tables
 
 # The plans are many and the data small, so the optimising compiler would only get in the way.
 JAVA_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"

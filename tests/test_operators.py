@@ -11,12 +11,14 @@ from kronefolio.operators import timeseries
 from kronefolio.operators.columns import normalize_cells
 from kronefolio.operators.fuzzy import nearest_texts
 from kronefolio.operators.graph import connected_components
-from kronefolio.operators.joins import lookup, skewed_join
+from kronefolio.operators.joins import skewed_join, sparse_join
 from kronefolio.operators.merge import upsert, upsert_versioned
+from kronefolio.operators.screen import screen
 from kronefolio.operators.tiles import TILE_KEY, deal_into_tiles
+from kronefolio.session import settings
 from tests.brute_force import edit_distance, grouped
 from tests.compare import assert_same
-from tests.tables import june, rows_of, settings
+from tests.tables import june, rows_of
 
 
 @pytest.fixture
@@ -25,7 +27,7 @@ def series(spark):
     return spark.createDataFrame(rows, "name string, date date, x int, y int")
 
 
-@pytest.mark.parametrize("join", [lookup, skewed_join])
+@pytest.mark.parametrize("join", [skewed_join, sparse_join])
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_salted_joins_equal_plain_ones(spark, no_broadcast, join, how, null_safe):
@@ -36,24 +38,31 @@ def test_salted_joins_equal_plain_ones(spark, no_broadcast, join, how, null_safe
     assert_same(join(rows, table, ["key"], how, null_safe), plain)
 
 
-@pytest.mark.parametrize("join", [lookup, skewed_join])
+@pytest.mark.parametrize("join", [skewed_join, sparse_join])
 def test_keys_of_different_widths_still_match(spark, no_broadcast, join):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("1 AS key")
     assert join(rows, spark.range(2).selectExpr("id AS key"), ["key"], "inner").count() == 100
 
 
-@pytest.mark.parametrize("join", [lookup, skewed_join])
-def test_copies_of_one_row_are_spread_over_tasks(spark, no_broadcast, join):
+def test_copies_of_one_row_are_spread_over_tasks(spark, no_broadcast):
     rows = spark.range(0, 48_000, numPartitions=16).selectExpr("IF(id % 3 = 0, 0, id) AS key")
     table = spark.range(48_000).selectExpr("id AS key", "id AS value")
     with settings(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"}):
-        tasks = join(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+        tasks = skewed_join(rows, table, ["key"]).groupBy(F.spark_partition_id()).count().collect()
     assert max(task["count"] for task in tasks) < 48_000 / 8
 
 
+def test_a_screen_passes_every_key_and_few_others(spark):
+    rows = spark.range(200_000).selectExpr("nullif(id, 0) AS key", "IF(id = 10, -0.0d, 0.0d) AS zero")
+    keys = spark.range(0, 200_000, 10).selectExpr("nullif(id, 0) AS key", "0.0d AS zero")
+    candidates, others = screen(rows, keys, ["key", "zero"])
+    assert others.where("key IS NULL OR key % 10 = 0").isEmpty()
+    assert 200_000 - others.count() == candidates.count() < 20_020
+
+
 def test_joins_that_keep_unmatched_right_rows_are_refused(spark):
     with pytest.raises(ValueError, match="full"):
-        lookup(spark.range(1), spark.range(1), ["id"], "full")
+        skewed_join(spark.range(1), spark.range(1), ["id"], "full")
 
 
 def test_upserts(spark):

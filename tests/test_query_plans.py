@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from kronefolio import Portfolio
-from kronefolio.operators.joins import lookup
+from kronefolio.operators.joins import skewed_join
 from kronefolio.registry import all_queries
-from tests.tables import settings
+from kronefolio.session import settings
 
 QUERIES = all_queries()
 
@@ -56,7 +56,7 @@ def test_filters_reach_the_ledger_files_and_converting_shuffles_no_trade(spark,
 
 def test_a_small_lookup_table_is_broadcast_but_never_the_rows(spark, plan):
     rows, table = spark.range(10).selectExpr("id AS key"), spark.range(1000).selectExpr("id AS key", "id AS value")
-    assert "Inner, BuildRight" in plan(lookup(rows, table, ["key"], "inner"), "simple")
+    assert "Inner, BuildRight" in plan(skewed_join(rows, table, ["key"], "inner"), "simple")
 
 
 def test_adaptive_execution_can_split_a_salt_that_is_still_too_large(spark, no_broadcast, plan):
@@ -69,7 +69,7 @@ def test_adaptive_execution_can_split_a_salt_that_is_still_too_large(spark, no_b
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
     }
     with settings(spark, scaled_down):
-        totals = lookup(rows, table, ["key"]).groupBy("key").sum("x", "count")
+        totals = skewed_join(rows, table, ["key"]).groupBy("key").sum("x", "count")
         totals.collect()
     assert "SortMergeJoin(skew=true)" in plan(totals, "simple")
 
