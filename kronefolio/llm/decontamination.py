@@ -6,8 +6,8 @@ that lines up with such an item is then compared with it exactly: by the Jaccard
 each weighted by its length and by how often it occurs. Case, punctuation and spacing are ignored.
 
 To keep the sizes few, an item's length is rounded down to three significant bits, which takes off less than a fifth.
-It is then indexed by its first and its last window of that size. A literal copy is always found. A reworded one is missed
-if more than ``radius`` bits differ; each two bits less make the search about three times cheaper.
+It is then indexed by its first and its last window of that size. A literal copy is always found. A reworded one is
+missed if more than ``radius`` bits differ. Lookups cost more with every item, and about a third with two bits less.
 
 The documents are never shuffled. The benchmark goes to the tasks in shards of bounded size, with one scan for each.
 """

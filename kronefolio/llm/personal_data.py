@@ -168,7 +168,8 @@ def _mentions(text: Column) -> Column:
 def _by_pattern(contexts: DataFrame, *others: str) -> DataFrame:
     """A row for each pattern that a context has. A pattern leaves empty the words that it does not look at."""
     shapes = (("before",), ("second_before", "before"), ("before", "after"))
-    patterns = (F.struct(*(F.col(name) if name in used else F.lit("").alias(name) for name in PATTERN)) for used in shapes)
+    blank = {name: F.lit("").alias(name) for name in PATTERN}
+    patterns = (F.struct(*(name if name in used else blank[name] for name in PATTERN)) for used in shapes)
     return contexts.select(*others, F.inline(F.array(*patterns))).dropna(subset=list(PATTERN))
 
 

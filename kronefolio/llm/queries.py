@@ -5,12 +5,19 @@ from pyspark.sql import functions as F
 
 from kronefolio.llm.decontamination import find_benchmark_items
 from kronefolio.llm.language import identify_languages, learn_languages
+from kronefolio.llm.language_model import train_language_model
+from kronefolio.llm.licenses import scan_licenses
 from kronefolio.llm.near_duplicates import find_near_duplicates
 from kronefolio.llm.packing import pack_documents
 from kronefolio.llm.personal_data import DISCOVERED, find_personal_data
+from kronefolio.llm.quality import classify_quality, trusted_documents
+from kronefolio.llm.revisits import deduplicate, resolve_revisits, responses_of
 from kronefolio.llm.spans import FORMS, describe
 from kronefolio.llm.tables import COUNTING_VOCABULARY, PACKING_TOKENIZER, read_corpus_table, tokenizer_file
 from kronefolio.llm.token_counts import UnigramVocabulary, count_tokens
+from kronefolio.llm.vector_search import build_index, quantise, search
+from kronefolio.llm.warc import read_archives, write_archives
+from kronefolio.sinks.scratch import materialize, scratch_folder
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +38,13 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages to deduplicated web archives in the scratch folder, and describe what is read back from them."""
+    path = f"{scratch_folder(spark, 'archives')}/pages"
+    write_archives(deduplicate(responses_of(read_corpus_table(spark, data_dir, "pages"))), path)
+    return resolve_revisits(read_archives(spark, path))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, learned without the quarter of the documents that is marked ``held_out``."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -39,6 +53,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "phrase_bytes")
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document is or states, joined by commas."""
+    found = scan_licenses(read_corpus_table(spark, data_dir, "documents"))
+    return found.withColumns({"n_licenses": F.size("licenses"), "licenses": F.array_join("licenses", ",")})
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that contain an item of the benchmark, with a row for each item."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -50,11 +70,23 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_near_duplicates(read_corpus_table(spark, data_dir, "documents"))
 
 
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's perplexity under a model of all documents labelled good, and whether that keeps it."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return classify_quality(docs, train_language_model(trusted_documents(docs, labels)))
+
+
 def unigram_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens under unigram segmentation."""
     vocabulary = UnigramVocabulary.load(tokenizer_file(COUNTING_VOCABULARY))
     return count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
 
 
+def best_matching_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every vector whose id is divisible by 50, the five others with the highest inner products."""
+    vectors = quantise(read_corpus_table(spark, data_dir, "embeddings"))
+    return search(materialize(build_index(vectors), "vector-index"), vectors.where("vec_id % 50 = 0"), k=5)
+
+
 def _spans_of(*kinds: str) -> Column:
     return F.filter("spans", lambda span: span["kind"].isin(*kinds))

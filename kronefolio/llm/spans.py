@@ -90,7 +90,8 @@ def _masked_block(text: Column, cuts: Column) -> Column:
     def pieces(stretch: Column) -> Column:
         def piece(cut: Column) -> Column:
             before = F.substr(stretch, cut["covered"] - origin + 1, cut["start"] - cut["covered"])
-            return F.when(cut["start"] >= cut["covered"], F.concat(before, F.lit("["), F.upper(cut["kind"]), F.lit("]")))
+            label = F.format_string("[%s]", F.upper(cut["kind"]))
+            return F.when(cut["start"] >= cut["covered"], F.concat(before, label))
 
         return F.array_join(F.transform(cuts, piece), "")
 

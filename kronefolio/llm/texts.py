@@ -1,7 +1,7 @@
 """Cutting texts into words and shingles inside tasks."""
 
 import struct
-from collections.abc import Callable, Iterable, Iterator, Sequence, Sized
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -18,7 +18,7 @@ _SLICE_BYTES = 1 << 24
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
-Item = TypeVar("Item", bound=Sized)
+Item = TypeVar("Item")
 
 
 class Memo(dict):
@@ -73,12 +73,12 @@ def packed(numbers: Sequence[int]) -> bytes:
     return struct.pack(f"<{len(numbers)}I", *numbers)
 
 
-def in_chunks(items: Iterable[Item], size: int) -> Iterator[list[Item]]:
-    """Gather consecutive items until their lengths add up to ``size``."""
+def in_chunks(items: Iterable[Item], size: int, measure: Callable[[Item], int] = len) -> Iterator[list[Item]]:
+    """Gather consecutive items until their sizes add up to ``size``."""
     chunk, filled = [], 0
     for item in items:
         chunk.append(item)
-        filled += len(item)
+        filled += measure(item)
         if filled >= size:
             yield chunk
             chunk, filled = [], 0

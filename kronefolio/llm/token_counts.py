@@ -65,7 +65,7 @@ def count_tokens(docs: DataFrame, vocabulary: UnigramVocabulary) -> DataFrame:
 
 
 def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
-    """The number of tokens in a text that is not null. A task segments each distinct word once, and nothing is shuffled."""
+    """The number of tokens in a text that is not null. A task segments each distinct word once."""
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
