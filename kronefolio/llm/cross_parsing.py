@@ -12,6 +12,9 @@ import numpy as np
 LANE_BYTES = 512
 RUN_UP_BYTES = 48
 
+# Random letters and foreign scripts fall into phrases of one to three bytes, and seldom reach this length.
+LONG_PHRASE_BYTES = 5
+
 
 def suffix_automaton(text: bytes) -> np.ndarray:
     """The edges (state, byte, next state) of the least automaton that reads the substrings of ``text`` from state 0.
@@ -58,14 +61,18 @@ class CrossParser:
         table *= width
         self._symbols, self._moves, self._opening = symbols.tobytes(), table.ravel(), width * width
 
-    def phrase_counts(self, texts: Sequence[bytes]) -> np.ndarray:
-        """How many phrases each text needs. A byte that the known text lacks is a phrase of its own."""
+    def parse(self, texts: Sequence[bytes]) -> np.ndarray:
+        """Two rows: how many phrases each text needs, and how many of its bytes are in long ones.
+
+        A byte that the known text lacks is a phrase of its own.
+        """
         joined = b"\0".join(texts)
         joined += bytes(LANE_BYTES - len(joined) % LANE_BYTES)
         lanes = np.frombuffer(joined.translate(self._symbols), np.uint8).reshape(-1, LANE_BYTES)
         starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
-        opens = self._phrase_openings(lanes).ravel()[: starts[-1]]
-        return np.add.reduceat(opens, starts[:-1], dtype=np.int32) - 1
+        openings = np.flatnonzero(self._phrase_openings(lanes).ravel()[: starts[-1]])
+        lengths, firsts = np.diff(openings, append=starts[-1]), np.searchsorted(openings, starts)
+        return np.array([np.diff(firsts) - 1, np.add.reduceat(lengths * (lengths >= LONG_PHRASE_BYTES), firsts[:-1])])
 
     def _phrase_openings(self, lanes: np.ndarray) -> np.ndarray:
         """Mark the symbols that open a phrase.

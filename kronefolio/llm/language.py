@@ -71,44 +71,43 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     return docs.select("doc_id", language_of(valid_text(), languages).alias("found")).select("doc_id", "found.*")
 
 
-def keep_known_languages(docs: DataFrame, languages: list[Language], min_phrase_bytes: float = 2.5) -> DataFrame:
-    """Drop the documents without a letter, and those that no learned language explains.
+def keep_known_languages(docs: DataFrame, languages: list[Language], min_coverage: float = 0.2) -> DataFrame:
+    """Drop the documents without a letter, and those of which the best language explains less than ``min_coverage``.
 
-    Random letters and foreign scripts fall into phrases of one or two bytes, and prose into phrases of four or more.
-    A document that fits two languages stays. Without any learned language, every document with a letter stays.
+    A document in two learned languages stays. Without any learned language, every document with a letter stays.
     """
     if not languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    return docs.where(language_of(valid_text(), languages)["phrase_bytes"] >= min_phrase_bytes)
+    return docs.where(language_of(valid_text(), languages)["coverage"] >= min_coverage)
 
 
 def language_of(text: Column, languages: list[Language]) -> Column:
-    """Judge a whole text: a struct of ``lang_pred``, ``score`` and ``phrase_bytes``.
+    """Judge a whole text: a struct of ``lang_pred``, ``score`` and ``coverage``.
 
-    ``score`` is the winner's probability among the learned languages, and ``phrase_bytes`` the mean length of its
-    phrases. A tie goes to the first name. A text without a letter, or any text if no language was learned, is ``und``
-    with score 0 and no phrase length.
+    ``score`` is the winner's probability among the learned languages, and ``coverage`` the share of the text that is in
+    long phrases of it. A tie goes to the first name. A text without a letter, or any text if no language was learned,
+    is ``und`` with score 0 and no coverage.
     """
     names = np.array([language.name for language in languages] + [UNDETERMINED], object)
     bits_per_phrase = np.array([[math.log2(language.known_bytes)] for language in languages])
 
-    @F.arrow_udf("lang_pred string, score double, phrase_bytes double")
+    @F.arrow_udf("lang_pred string, score double, coverage double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = lru_cache(_PARSERS_IN_MEMORY)(lambda number: CrossParser(languages[number].automaton))
         for texts in batches:
-            winner, score, phrase_bytes = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+            winner, score, coverage = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
             judged = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
             if languages and judged.any():
                 chunks = list(in_chunks(map(_spaced, _letter_runs(texts.filter(judged))), _CHUNK_BYTES))
-                counts = (map(parser(number).phrase_counts, chunks) for number in range(len(languages)))
-                phrases = np.array([np.concatenate(list(by_chunk)) for by_chunk in counts])
+                parses = (map(parser(number).parse, chunks) for number in range(len(languages)))
+                phrases, covered = np.stack([np.hstack(list(by_chunk)) for by_chunk in parses], axis=1)
                 bits = phrases * bits_per_phrase
                 winner[judged] = best = bits.argmin(axis=0)
                 score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
                 sizes = [len(letters) for chunk in chunks for letters in chunk]
-                phrase_bytes[judged] = sizes / phrases[best, np.arange(len(best))]
-            fields = [pa.array(names[winner], pa.string()), pa.array(score), pa.array(phrase_bytes, mask=winner < 0)]
-            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "phrase_bytes"])
+                coverage[judged] = covered[best, np.arange(len(best))] / sizes
+            fields = [pa.array(names[winner], pa.string()), pa.array(score), pa.array(coverage, mask=winner < 0)]
+            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "coverage"])
 
     return judge(text)
 

@@ -50,7 +50,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     found = identify_languages(docs, learn_languages(docs.where(~held_out)))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "phrase_bytes")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "coverage")
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
