@@ -70,11 +70,14 @@ def redact_personal_data(
 ) -> DataFrame:
     """Mask what :func:`find_personal_data` finds, and recount ``n_chars`` there if the table has it.
 
-    Every row stays, and one without personal data stays as it is.
+    Every row stays, and one without personal data stays as it is. A mask can lay bare a number that ran into the masked
+    one, such as a card number before an IP address, so changed texts are searched for the fixed forms once more.
     """
     findings = _spans(docs, known, rules).where("size(spans) > 0").distinct()
     joined = with_findings(docs, materialize(findings, "personal-data"))
-    masked = joined.withColumn("masked", mask(F.make_valid_utf8("document.text"), F.col("spans")))
+    once = mask(F.make_valid_utf8("document.text"), F.col("spans"))
+    twice = let(once, lambda text: let(fixed_form_spans(text), lambda bared: mask(text, bared)))
+    masked = joined.withColumn("masked", F.when(F.isnotnull("spans"), twice))
     changed = F.col("document").withField("text", F.col("masked"))
     if "n_chars" in docs.columns:
         changed = changed.withField("n_chars", F.length("masked").cast(docs.schema["n_chars"].dataType))

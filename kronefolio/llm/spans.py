@@ -67,7 +67,7 @@ def describe(spans: Column) -> Column:
 
 
 def mask(text: Column, spans: Column) -> Column:
-    """Replace at least one span with its kind, as in ``[EMAIL]``. Spans that overlap become one, named by the first."""
+    """Replace each span with its kind, as in ``[EMAIL]``. Spans that overlap become one, named by the first."""
 
     def earliest_longest(one: Column) -> Column:
         return F.struct(one["start"].alias("start"), -one["end"], one["end"].alias("end"), one["kind"].alias("kind"))
@@ -85,7 +85,7 @@ def mask(text: Column, spans: Column) -> Column:
 
 def _masked_block(text: Column, cuts: Column) -> Column:
     """For each span that starts beyond what earlier ones have ``covered``, the text up to it and then its kind."""
-    origin = cuts[0]["covered"]
+    origin = F.get(cuts, 0)["covered"]
 
     def pieces(stretch: Column) -> Column:
         def piece(cut: Column) -> Column:
@@ -95,7 +95,7 @@ def _masked_block(text: Column, cuts: Column) -> Column:
 
         return F.array_join(F.transform(cuts, piece), "")
 
-    return let(F.substr(text, origin + 1, F.element_at(cuts, -1)["start"] - origin), pieces)
+    return let(F.substr(text, origin + 1, F.array_max(cuts["start"]) - origin), pieces)
 
 
 def _digits(value: Column) -> Column:
