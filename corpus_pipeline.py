@@ -21,8 +21,8 @@ def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
-    return drop_near_duplicates(docs)
+    """Keep one document of each group whose five-word shingles are at least 80% alike."""
+    return drop_near_duplicates(docs, threshold=0.8, miss_probability=1e-4)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
