@@ -9,7 +9,6 @@ Tokens are runs of letters and digits or of punctuation, in lower case and with
 """
 
 import math
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
@@ -18,13 +17,12 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.llm import kneser_ney as kn
 from kronefolio.llm.rows import valid_text
-from kronefolio.llm.texts import in_slices, packed, translate_words
+from kronefolio.llm.texts import in_slices, one_by_one, packed, translate_words, unpacked
 from kronefolio.session import settings
 from kronefolio.sinks.scratch import materialize
 
@@ -32,7 +30,6 @@ VOCABULARY_WORDS = 250_000
 SHARD_TOKENS = 1_000_000
 PASSES = 3
 
-_TOKEN = r"[\p{L}\p{M}\p{N}]+|[^\s\p{L}\p{M}\p{N}]+"
 # Costs are added as whole numbers of this many nats, so that their sum does not depend on the order.
 _COST_UNIT = 1e-7
 _TALLIES = ("total", "once", "twice", "more")
@@ -51,16 +48,16 @@ class Vocabulary:
 
     def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         """Cut rows of ``text`` and ``text_hash`` into (shard, its trigrams, the text hash of each)."""
-        ids = {word: number for number, word in enumerate(self.words.to_pylist(), kn.FIRST_WORD)}
-        tokens_of = regex.compile(_TOKEN).findall
-
-        def encode(word: str) -> bytes:
-            return packed([ids.get(token, kn.UNKNOWN) for token in tokens_of(word)])
+        known, unknown = enumerate(self.words.to_pylist(), kn.FIRST_WORD), packed([kn.UNKNOWN])
+        ids = {"": b""} | {word: packed([number]) for number, word in known}
+        token_ids = one_by_one(lambda token: ids.get(token, unknown))
 
         for batch in batches:
             hashes = batch["text_hash"].to_numpy()
             for texts in in_slices(batch["text"]):
-                trigrams, owners = kn.trigrams(*translate_words(_folded_words(texts), encode))
+                words = pc.ascii_split_whitespace(texts)
+                encoded = translate_words(words, lambda distinct: translate_words(_tokens(distinct), token_ids))
+                trigrams, owners = kn.trigrams(*unpacked(encoded))
                 middle = trigrams >> 2 * kn.ID_BITS
                 shards = (self.first_shard[middle] + (trigrams & kn.ANY) % self.spread[middle]) % self.shards
                 order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
@@ -120,21 +117,22 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(valid_text().alias("text"), F.xxhash64("text").alias("text_hash"))
 
 
-def _folded_words(texts: pa.Array) -> pa.ListArray:
-    return pc.ascii_split_whitespace(pc.replace_substring_regex(pc.utf8_lower(texts), "[1-9]", "0"))
+def _tokens(words: pa.Array) -> pa.ListArray:
+    """The tokens of each word, perhaps between empty ones."""
+    folded = pc.replace_substring_regex(pc.utf8_lower(words), "[1-9]", "0")
+    return pc.utf8_split_whitespace(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", r" \0 "))
 
 
 def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> Vocabulary:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The empty token counts the texts, which is about how often their boundary occurs."""
-        tokens_of = regex.compile(_TOKEN).findall
         for some in (some for batch in batches for some in in_slices(batch["text"])):
-            words, repeats = pc.value_counts(_folded_words(some).flatten()).flatten()
-            counts = Counter({"": len(some)})
-            for word, count in zip(words.to_pylist(), repeats.to_pylist()):
-                for token in tokens_of(word):
-                    counts[token] += count
-            yield pa.record_batch({"token": list(counts), "count": list(counts.values())})
+            words, repeats = pc.value_counts(pc.ascii_split_whitespace(some).flatten()).flatten()
+            tokens = _tokens(words)
+            found = pa.table({"token": tokens.flatten(), "count": repeats.take(tokens.value_parent_indices())})
+            counts = found.filter(pc.field("token") != "").group_by("token", use_threads=False)
+            yield from counts.aggregate([("count", "sum")]).rename_columns(found.column_names).to_batches()
+            yield pa.record_batch([[""], [len(some)]], schema=found.schema)
 
     counted = texts.mapInArrow(count_tokens, "token string, count long").groupBy("token")
     tokens = materialize(counted.agg(F.sum("count").alias("count")), "token-counts")

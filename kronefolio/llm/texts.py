@@ -14,7 +14,7 @@ SHINGLE_WORDS = 5
 
 _MEMO_ENTRIES = 600_000
 _ROWS_AT_ONCE = 256
-_SLICE_BYTES = 1 << 24
+_SLICE_BYTES = 1 << 23
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -56,16 +56,24 @@ def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
     return (texts[start:end] for start, end in pairwise(cuts))
 
 
-def translate_words(texts: pa.ListArray, translate: Callable[[str], bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """Replace each word with the 32-bit numbers that ``translate`` packs, calling it once for each distinct word.
-
-    Return the numbers of all texts in a row, and the bounds between the texts.
-    """
+def translate_words(texts: pa.ListArray, translate: Callable[[pa.Array], pa.Array]) -> pa.LargeBinaryArray:
+    """Join, for each list of words, the bytes that ``translate`` gives them. It sees each distinct word once."""
     words = texts.flatten().dictionary_encode()
-    translations = pa.array(map(translate, words.dictionary.to_numpy(zero_copy_only=False)), pa.large_binary())
-    _, offsets, numbers = translations.take(words.indices).buffers()
-    bounds = np.frombuffer(offsets, np.int64)[texts.offsets.to_numpy()] // 4
-    return np.frombuffer(numbers or b"", "<u4", bounds[-1]), bounds
+    _, offsets, content = translate(words.dictionary).take(words.indices).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[texts.offsets.to_numpy()]
+    return pa.Array.from_buffers(pa.large_binary(), len(texts), [None, pa.py_buffer(bounds), content])
+
+
+def one_by_one(translate: Callable[[str], bytes]) -> Callable[[pa.Array], pa.Array]:
+    """Apply a function of one word to an array of them."""
+    return lambda words: pa.array(map(translate, words.to_numpy(zero_copy_only=False)), pa.large_binary())
+
+
+def unpacked(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """All the numbers that are packed in a result of :func:`translate_words`, and the bounds between its texts."""
+    _, offsets, content = texts.buffers()
+    bounds = np.frombuffer(offsets, np.int64) // 4
+    return np.frombuffer(content or b"", "<u4", bounds[-1]), bounds
 
 
 def packed(numbers: Sequence[int]) -> bytes:

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.llm.rows import valid_text
-from kronefolio.llm.texts import Memo, in_slices, packed, translate_words
+from kronefolio.llm.texts import Memo, in_slices, one_by_one, packed, translate_words, unpacked
 
 WORD_START = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -78,7 +78,7 @@ def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
 
 def _totals(texts: pa.Array, pieces_in: Callable[[str], bytes]) -> np.ndarray:
     words = pc.split_pattern(pc.replace_substring(texts, WORD_START, " "), " ")
-    counts, bounds = translate_words(words, pieces_in)
+    counts, bounds = unpacked(translate_words(words, one_by_one(pieces_in)))
     # An empty first word is no word: the text is empty, or starts with a space of its own.
     starts = bounds[:-1] + (pc.binary_length(pc.list_element(words, 0)).to_numpy() == 0)
     running = np.cumulative_sum(counts, dtype=np.int64, include_initial=True)

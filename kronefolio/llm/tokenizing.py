@@ -7,10 +7,9 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from tokenizers import Tokenizer
 
-from kronefolio.llm.texts import Memo, each_text, in_slices, packed, translate_words
+from kronefolio.llm.texts import Memo, each_text, in_slices, one_by_one, packed, translate_words, unpacked
 
 # The settings of a lower-casing byte-level tokenizer that drops white space, so that no token spans two words.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -24,8 +23,9 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Visible Latin characters, which NFC leaves alone and on which all Unicode versions agree. "<" opens special tokens.
-_LATIN_WORD = "[!-;=-~¡-ɏ]+"
+# Visible Latin characters, which NFC leaves alone and on which all Unicode versions agree. Left out are "<", which opens
+# special tokens, and the dotted capital I, whose lower case is two characters.
+_LATIN_WORD = "^[!-;=-~¡-įı-ɏ]*$"
 
 
 def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarray]]:
@@ -43,21 +43,23 @@ def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarra
     if not _works_by_word(json.loads(tokenizer_json)):
         return lambda texts: (np.frombuffer(encode(text.decode()), "<u4") for text in each_text(texts))
 
-    is_latin, parts_of = re.compile(_LATIN_WORD).fullmatch, regex.compile(_WORD_PATTERN).findall
     merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
 
     def encode_part(part: str) -> bytes:
         spelt = part if part.isascii() else part.encode().decode("latin-1").translate(alphabet)
         return packed([token.id for token in merge(spelt)])
 
-    part_ids = Memo(encode_part).__getitem__
+    encode_parts = one_by_one(Memo(encode_part).__getitem__)
 
-    def encode_word(word: str) -> bytes:
-        return b"".join(map(part_ids, parts_of(word.lower()))) if is_latin(word) else encode(word)
+    def encode_words(words: pa.Array) -> pa.Array:
+        is_other = pc.invert(pc.match_substring_regex(words, _LATIN_WORD))
+        parts = pc.replace_substring_regex(pc.utf8_lower(pc.if_else(is_other, "", words)), _WORD_PATTERN, r"\0 ")
+        latin_ids = translate_words(pc.ascii_split_whitespace(parts), encode_parts)
+        return pc.replace_with_mask(latin_ids, is_other, one_by_one(encode)(words.filter(is_other)))
 
     def encode_by_word(texts: pa.Array) -> Iterator[np.ndarray]:
         for some in in_slices(texts):
-            ids, bounds = translate_words(pc.ascii_split_whitespace(some), encode_word)
+            ids, bounds = unpacked(translate_words(pc.ascii_split_whitespace(some), encode_words))
             yield from np.split(ids, bounds[1:])[:-1]
 
     return encode_by_word
