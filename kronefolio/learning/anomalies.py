@@ -48,19 +48,21 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     """The trades that score at least ``threshold``, by ``rank``; equal scores share one.
 
     ``suspect`` names the field to check, and the ``usual_`` columns what was expected there. ``value_nok`` is the
-    trade's value as entered.
+    trade's value as entered. Trades with nothing to be compared with, such as those without a name, come last, with
+    no rank or score and with ``unjudged`` as the suspect.
     """
-    suspects = materialize(score_trades(portfolio).where(F.col("score") >= threshold), "suspect-trades")
+    is_listed = F.isnull("score") | (F.col("score") >= threshold)
+    suspects = materialize(score_trades(portfolio).where(is_listed), "suspect-trades")
     # Scores are logarithms with two decimals, so there are few distinct ones to rank however many the trades.
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = suspects.groupBy("score").count().select("score", rank.alias("rank"))
+    ranks = suspects.dropna(subset="score").groupBy("score").count().select("score", rank.alias("rank"))
     ranked = skewed_join(suspects, measured(ranks, "ranks"), ["score"])
-    return ranked.select("rank", *suspects.columns).orderBy("rank", *TRADES.names)
+    return ranked.select("rank", *suspects.columns).orderBy(F.asc_nulls_last("rank"), *TRADES.names)
 
 
 def score_trades(portfolio: Portfolio) -> DataFrame:
-    """Every trade with its scores. A score is 0 where nothing is known to compare with, as for lump-sum prices."""
+    """Every trade with its scores. A score is null where nothing is known to compare with, as for lump-sum prices."""
     is_counted = F.col("amounts") != LUMP
     trades = portfolio.trades.withColumns(
         {
@@ -82,10 +84,10 @@ def score_trades(portfolio: Portfolio) -> DataFrame:
     fields = ", ".join(f"struct({name} AS score, '{name.removesuffix('_score')}' AS suspect)" for name in scores)
     return (
         compared.withColumns({name: F.rint(score * 100) / 100 for name, score in scores.items()})
-        .fillna(0.0, list(scores))
         .withColumns({"worst": F.expr(f"greatest({fields})"), "value_nok": market_value("amounts", to_base_currency())})
         .selectExpr(
-            "worst.*",
+            "worst.score",
+            "IF(worst.score IS NULL, 'unjudged', worst.suspect) AS suspect",
             *TRADES.names,
             "value_nok",
             "exp(usual_log_price) AS usual_price",

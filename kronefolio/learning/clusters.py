@@ -16,7 +16,7 @@ _CELLS_PER_DEVIATION = 4
 _REACH = 8
 
 _STARTS = 30
-_MAX_STEPS = 300
+MAX_STEPS = 300
 
 # Refining ends when no more than this share of the points is nearer to another cluster's mean than to its own.
 _SETTLED = 0.005
@@ -28,13 +28,16 @@ def cluster_symbols(returns: DataFrame, clusters: int = 6) -> DataFrame:
     return risk_classes(materialize(fits, "market-fits"), clusters)
 
 
-def risk_classes(fits: DataFrame, clusters: int) -> DataFrame:
-    """Cluster stored rows by their ``beta`` and the logarithm of their ``volatility``, both standardised."""
+def risk_classes(fits: DataFrame, clusters: int, max_steps: int = MAX_STEPS) -> DataFrame:
+    """Cluster stored rows by their ``beta`` and the logarithm of their ``volatility``, both standardised.
+
+    Clusters that have not settled within ``max_steps`` are an error.
+    """
     points = _standardise(fits, x=F.col("beta"), y=F.log("volatility"))
     cells = _histogram(points)
     if not len(cells):
         return fits.withColumn("cluster", F.lit(None).cast("int"))
-    centres, volatilities = _refine(points, _best_start(cells, clusters))
+    centres, volatilities = _refine(points, _best_start(cells, clusters), max_steps)
     return points.select(*fits.columns, (_nearest(centres[np.argsort(volatilities)]) + 1).alias("cluster"))
 
 
@@ -67,7 +70,7 @@ def _best_start(cells: np.ndarray, clusters: int) -> np.ndarray:
         while len(centres) < clusters and odds.any():
             centres = np.vstack([centres, chance.choice(places, p=odds / odds.sum())])
             odds = weights * squared_distances(centres).min(axis=1)
-        for _ in range(_MAX_STEPS):
+        for _ in range(MAX_STEPS):
             owners = squared_distances(centres).argmin(axis=1)
             members = (owners == np.unique(owners)[:, None]) * weights
             before, centres = centres, members @ places / members.sum(axis=1, keepdims=True)
@@ -79,19 +82,19 @@ def _best_start(cells: np.ndarray, clusters: int) -> np.ndarray:
     return min(attempts, key=lambda centres: weights @ squared_distances(centres).min(axis=1))
 
 
-def _refine(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _refine(points: DataFrame, centres: np.ndarray, max_steps: int) -> tuple[np.ndarray, np.ndarray]:
     """Lloyd's algorithm on all points, one aggregation per step. Returns the centres and their mean volatility."""
-    before = centres
-    for step in range(_MAX_STEPS):
+    before, volatilities = centres, None
+    for step in range(max_steps):
         moved = F.count_if(_nearest(before) != F.col("cluster"))
         summary = points.withColumn("cluster", _nearest(centres)).groupBy("cluster")
         rows = summary.agg(F.count("*"), moved, F.avg("volatility"), F.avg("x"), F.avg("y")).collect()
         occupied, sizes, arrivals, mean_volatility, *means = np.array(sorted(rows)).T
         if step and arrivals.sum() <= _SETTLED * sizes.sum():
-            break
+            return before, volatilities
         before, volatilities = centres[occupied.astype(int)], mean_volatility
         centres = np.column_stack(means).round(9)
-    return before, volatilities
+    raise RuntimeError(f"the clusters did not settle in {max_steps} steps")
 
 
 def _nearest(centres: np.ndarray) -> Column:

@@ -1,7 +1,7 @@
 """The common daily movements behind all symbols' returns: the leading singular vectors of the return matrix.
 
-The matrix has a row per symbol and stays spread over the cluster. Each pass multiplies a few vectors over the
-dates by its Gram matrix, and only that product comes back, so the calendar bounds all that is held in one place.
+The matrix has a row per symbol and stays spread over the cluster. One pass adds up its Gram matrix, which has a row
+and a column per date, so the calendar bounds all that is held in one place.
 """
 
 from collections.abc import Iterable, Iterator
@@ -21,13 +21,6 @@ from kronefolio.sinks.scratch import materialize
 
 ship_with_tasks(__name__)
 
-# Up to this many dates, one pass over all directions is exact. Beyond, a narrow subspace is iterated.
-EXACT_DATES = 1500
-
-_SPARE_DIRECTIONS = 61
-_MAX_PASSES = 100
-_CONVERGED = 1e-6
-
 # A factor that explains less than this share is rounding noise.
 _NOTHING = 1e-13
 
@@ -35,9 +28,7 @@ _SYMBOLS_PER_PRODUCT = 512
 _SCHEMA = "factor int, date date, score double, explained_share double"
 
 
-def return_factor_model(
-    returns: DataFrame, factors: int = 3, min_returns: int = MIN_RETURNS, exact_dates: int = EXACT_DATES
-) -> DataFrame:
+def return_factor_model(returns: DataFrame, factors: int = 3, min_returns: int = MIN_RETURNS) -> DataFrame:
     """Each factor's ``score`` on every date, and the share of all variation that it explains.
 
     Returns are centred per symbol and missing ones count as zero. A factor's scores have length 1, and their
@@ -50,7 +41,8 @@ def return_factor_model(
     if not total:
         return returns.sparkSession.createDataFrame([], _SCHEMA)
 
-    strengths, directions = _leading_directions(series, calendar, factors, exact_dates)
+    values, vectors = np.linalg.eigh(_gram_matrix(series, calendar))
+    strengths, directions = values[::-1][:factors], vectors[:, ::-1][:, :factors]
     scores = [
         pa.table(
             {
@@ -74,35 +66,15 @@ def _centred(series: DataFrame) -> DataFrame:
     )
 
 
-def _leading_directions(
-    series: DataFrame, calendar: np.ndarray, factors: int, exact_dates: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The greatest squared singular values and their vectors, by subspace iteration."""
-    dates = len(calendar)
-    if dates <= exact_dates:
-        basis = np.eye(dates)
-    else:
-        basis = np.linalg.qr(np.random.default_rng(0).normal(size=(dates, factors + _SPARE_DIRECTIONS))).Q
-    before = 0.0
-    for _ in range(_MAX_PASSES):
-        product = _gram_times(series, calendar, basis)
-        values, vectors = np.linalg.eigh(basis.T @ product)
-        strengths, directions = values[::-1][:factors], basis @ vectors[:, ::-1][:, :factors]
-        if basis.shape[1] == dates or np.allclose(strengths, before, rtol=_CONVERGED, atol=_NOTHING * strengths[0]):
-            break
-        before, basis = strengths, np.linalg.qr(product).Q
-    return strengths, directions
-
-
-def _gram_times(series: DataFrame, calendar: np.ndarray, basis: np.ndarray) -> np.ndarray:
-    """Each task multiplies by its own symbols' share of the Gram matrix, and Spark adds the shares up by date."""
+def _gram_matrix(series: DataFrame, calendar: np.ndarray) -> np.ndarray:
+    """Each task forms its own symbols' share, and Spark adds the shares up by date."""
 
     def share(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        product = np.zeros(basis.shape)
+        product = np.zeros((len(calendar), len(calendar)))
         for batch in batches:
             for start in range(0, len(batch), _SYMBOLS_PER_PRODUCT):
                 matrix = _dense(batch.iloc[start : start + _SYMBOLS_PER_PRODUCT], calendar)
-                product += matrix.T @ (matrix @ basis)
+                product += matrix.T @ matrix
         yield pd.DataFrame({"day": calendar, "values": list(product)})
 
     shares = series.mapInPandas(share, "day int, values array<double>")

@@ -1,36 +1,32 @@
 """Exact search for the nearest text within two edits, without comparing all pairs.
 
 Two texts that near become equal when at most two characters are deleted from each (FastSS: Bocek, Hunt and
-Stiller, 2007), so the search is an equi-join on what remains. Candidates that leave the same remainder by
-deleting at the same places are equally near to whatever matches them that way. Only the first is kept, which
-bounds the matches of a remainder by the length of the text, however many candidates resemble each other.
+Stiller, 2007), so the search is an equi-join on what remains. The deletions can always be made where the two first
+differ and where they last differ. So a text is cut only at its *forks*: the places where some text of the other side,
+having begun or ended like it, parts from it. A stem that many texts share has none, however long it is.
 
-A text's remainders grow with the square of its length. Very long texts are joined on thirds instead: two edits
-leave one third of a text intact, and shift it by at most two places.
+Candidates that leave the same remainder by deleting at the same places are equally near to whatever matches them that
+way. Only the first is kept, so the matches of a remainder do not grow with the number of candidates.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.joins import sparse_join
+from kronefolio.operators.merge import union_all
 from kronefolio.operators.sizing import use_all_cores
+from kronefolio.sinks.scratch import materialize
 
 MAX_EDITS = 2
-LONG_TEXT = 512
 
 
-def nearest_texts(sought: DataFrame, candidates: DataFrame, long_text: int = LONG_TEXT) -> DataFrame:
+def nearest_texts(sought: DataFrame, candidates: DataFrame) -> DataFrame:
     """For each distinct ``text`` of ``sought``, the nearest candidate's ``rank`` and its edit ``distance``.
 
     ``candidates`` has a ``text`` and a unique whole-number ``rank``; the least rank wins a tie. Texts without a
-    candidate within ``MAX_EDITS`` get no row. Both inputs are read several times and should be stored.
+    candidate within ``MAX_EDITS`` get no row.
     """
-    sought = use_all_cores(sought.select("text"), "text").distinct()
-    candidates = use_all_cores(candidates.groupBy("text").agg(F.min("rank").alias("rank")), "rank")
-    length = F.length("text")
-    short = _by_remainder(sought.where(length <= long_text), candidates.where(length <= long_text + MAX_EDITS))
-    long = _by_thirds(sought.where(length > long_text), candidates.where(length > long_text - MAX_EDITS))
-    pairs = short.unionByName(long).distinct().join(candidates.withColumnRenamed("text", "candidate"), "rank")
+    pairs = candidate_pairs(sought, candidates).join(candidates.selectExpr("rank", "text AS candidate"), "rank")
     return (
         pairs.withColumn("distance", F.levenshtein("text", "candidate", MAX_EDITS))
         .where("distance >= 0")
@@ -40,33 +36,45 @@ def nearest_texts(sought: DataFrame, candidates: DataFrame, long_text: int = LON
     )
 
 
-def _by_remainder(sought: DataFrame, candidates: DataFrame) -> DataFrame:
+def candidate_pairs(sought: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The pairs of a sought ``text`` and a candidate's ``rank`` whose distance has to be measured."""
+    sides = [sought.select("text").distinct(), candidates.groupBy("text").agg(F.min("rank").alias("rank"))]
+    texts = materialize(union_all(sides).withColumn("id", F.monotonically_increasing_id()), "texts")
+    remainders = _remainders(use_all_cores(materialize(texts.join(_forks(texts), "id", "left"), "forks"), "id"))
     # One shuffle serves both the grouping and the join. Spark's estimate ignores exploded rows, hence the hint.
-    gathered = _remainders(candidates).repartition("remainder")
+    gathered = remainders.where("rank IS NOT NULL").repartition("remainder")
     first = gathered.groupBy("remainder", "i", "j").agg(F.min("rank").alias("rank"))
-    return _remainders(sought).join(first.hint("merge"), "remainder").select("text", "rank")
+    asked = remainders.where("rank IS NULL").select("text", "remainder")
+    return asked.join(first.hint("merge"), "remainder").select("text", "rank").distinct()
+
+
+def _forks(texts: DataFrame) -> DataFrame:
+    """For each text, the characters that may be the ``firsts``, or the ``lasts``, to differ from the other side."""
+    steps = (
+        use_all_cores(texts, "id")
+        .selectExpr("id", "rank IS NULL AS is_sought", "posexplode(array(text, reverse(text))) AS (backwards, text)")
+        .selectExpr("*", "explode(sequence(0, length(text))) AS shared")
+        .selectExpr(
+            "id",
+            "is_sought",
+            "backwards",
+            "xxhash64(backwards, left(text, shared)) AS stem",
+            "ascii(substr(text, shared + 1, 1)) + int(shared < length(text)) AS next",
+            "IF(backwards = 1, length(text) - shared, shared + 1) AS place",
+        )
+    )
+    is_fork = F.expr("min(next) < max(next) AND min(is_sought) < max(is_sought)")
+    stems = materialize(steps.groupBy("stem").agg(is_fork.alias("is_fork")).where("is_fork"), "forking-stems")
+    ends = (F.expr(f"collect_list(IF(backwards = {way}, place, NULL))") for way in (0, 1))
+    return sparse_join(steps, stems, ["stem"], "semi").groupBy("id").agg(*ends).toDF("id", "firsts", "lasts")
 
 
 def _remainders(texts: DataFrame) -> DataFrame:
-    """The hash of each text without its characters ``i`` and ``j``, counted from 1; 0 deletes nothing."""
+    """The hash of each text without its characters ``i`` and ``j``, counted from 1. 0 and ``none`` delete nothing."""
     remainder = "concat(left(text, i - 1), substr(text, i + 1, j - i - 1), substr(text, j + 1))"
     return (
-        texts.selectExpr("*", "explode(sequence(0, length(text))) AS j")
-        .selectExpr("*", "explode(sequence(0, greatest(j - 1, 0))) AS i")
-        .selectExpr("*", f"xxhash64({remainder}) AS remainder")
-    )
-
-
-def _by_thirds(sought: DataFrame, candidates: DataFrame) -> DataFrame:
-    offsets = f"explode(sequence(-{MAX_EDITS}, {MAX_EDITS}))"
-    guesses = sought.selectExpr("*", f"{offsets} AS growth").selectExpr("*", f"{offsets} AS shift")
-    exact = candidates.selectExpr("*", "0 AS growth", "0 AS shift")
-    return skewed_join(_thirds(guesses), _thirds(exact).select("third", "rank"), ["third"], "inner").select("text", "rank")
-
-
-def _thirds(texts: DataFrame) -> DataFrame:
-    """The hash of each third of a candidate that is ``growth`` longer, looked for ``shift`` places further on."""
-    start, end = "size * part DIV 3", "size * (part + 1) DIV 3"
-    return texts.selectExpr("*", "length(text) + growth AS size", "explode(array(0, 1, 2)) AS part").selectExpr(
-        "*", f"xxhash64(size, part, substr(text, int({start} + shift + 1), int({end} - {start}))) AS third"
+        texts.selectExpr("*", "length(text) + 1 AS none", "explode(concat(array(0), nvl(firsts, array()))) AS i")
+        .selectExpr("*", "explode(array_union(array(i + 1, none), nvl(lasts, array()))) AS j")
+        .where("i < j AND j <= none")
+        .selectExpr("text", "rank", "i", "nullif(j, none) AS j", f"xxhash64({remainder}) AS remainder")
     )

@@ -52,6 +52,11 @@ def skewed_join(
     return _join(dealt, copies, [*on, "_salt"], how, null_safe).drop("_salt")
 
 
+def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Like :func:`skewed_join`, for rows that are costly to compute. They are stored rather than computed twice."""
+    return skewed_join(rows if _right_side(table, on, how)[1] else materialize(rows, "lookup"), table, on, how)
+
+
 def sparse_join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", null_safe: bool = False
 ) -> DataFrame:

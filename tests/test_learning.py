@@ -121,6 +121,12 @@ def test_equal_points_form_one_cluster(spark):
     assert_same(risk_classes(fits, clusters=6).select("cluster"), [(1,)] * 9)
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark):
+    fits = spark.range(500).selectExpr("sin(id) AS beta", "2 + cos(3 * id) AS volatility")
+    with pytest.raises(RuntimeError, match="did not settle"):
+        risk_classes(fits, clusters=6, max_steps=1)
+
+
 def assert_leading_factors(result, days):
     days = days[days.groupby("symbol")["date"].transform("size") >= 60]
     matrix = days.pivot(index="symbol", columns="date", values="log_return")
@@ -129,17 +135,20 @@ def assert_leading_factors(result, days):
     scores = result.pivot(index="date", columns="factor", values="score")
     assert list(scores.index) == list(matrix.columns) and list(scores.columns) == [1, 2, 3]
     np.testing.assert_allclose(scores.T @ scores, np.eye(3), atol=1e-9)
-    np.testing.assert_allclose(np.linalg.norm(matrix @ scores, axis=0), singular[:3], rtol=1e-4)
+    np.testing.assert_allclose(np.linalg.norm(matrix @ scores, axis=0), singular[:3], rtol=1e-9)
     shares = result.groupby("factor")["explained_share"].max()
-    np.testing.assert_allclose(shares, singular[:3] ** 2 / (singular**2).sum(), rtol=1e-4)
+    np.testing.assert_allclose(shares, singular[:3] ** 2 / (singular**2).sum(), rtol=1e-9)
 
 
 def test_factors_match_a_full_decomposition(spark, data_dir):
     assert_leading_factors(queries.return_factor_model(spark, data_dir).toPandas(), stated_returns(data_dir))
 
 
-def test_a_long_calendar_is_iterated_to_the_same_factors(returns):
-    assert_leading_factors(return_factor_model(returns, exact_dates=100).toPandas(), returns.toArrow().to_pandas())
+def test_a_long_calendar_of_noise_is_decomposed_exactly(spark):
+    noise = spark.range(80 * 1600).selectExpr(
+        "string(id % 80) AS symbol", "DATE '2020-01-01' + int(id DIV 80) AS date", "hash(id) / 1e11 AS log_return"
+    )
+    assert_leading_factors(return_factor_model(noise).toPandas(), noise.toArrow().to_pandas())
 
 
 def test_factors_without_variation_are_left_out(spark):
@@ -170,8 +179,11 @@ def test_planted_entry_errors_are_found_and_explained(spark, data_root, tmp_path
     assert len(ranked) - explained.total() < 0.01 * len(tables["trades"])
 
 
-def test_anomalies_are_ranked_by_score(spark, awkward_dir):
-    ranked = rows_of(queries.score_trade_anomalies(spark, awkward_dir))
+def test_anomalies_are_ranked_by_score_and_unnamed_trades_are_marked_unjudged(spark, awkward_dir):
+    listed = rows_of(queries.score_trade_anomalies(spark, awkward_dir))
+    unnamed = sum(trade["asset_name"] is None for trade in read_rows(awkward_dir, "trades"))
+    ranked, unjudged = listed[:-unnamed], listed[-unnamed:]
+    assert set(grouped(unjudged, "asset_name", "suspect", "score", "rank")) == {(None, "unjudged", None, None)}
     assert ranked and [row["rank"] for row in ranked] == sorted(row["rank"] for row in ranked)
     for score, rank in grouped(ranked, "score", "rank"):
         assert score >= 1 and rank == 1 + sum(row["score"] > score for row in ranked)

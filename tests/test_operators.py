@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from kronefolio.operators import timeseries
 from kronefolio.operators.columns import normalize_cells
-from kronefolio.operators.fuzzy import nearest_texts
+from kronefolio.operators.fuzzy import candidate_pairs, nearest_texts
 from kronefolio.operators.graph import connected_components
-from kronefolio.operators.joins import skewed_join, sparse_join
+from kronefolio.operators.joins import lookup, skewed_join, sparse_join
 from kronefolio.operators.merge import upsert, upsert_versioned
 from kronefolio.operators.screen import screen
 from kronefolio.operators.tiles import TILE_KEY, deal_into_tiles
@@ -38,7 +38,7 @@ def test_salted_joins_equal_plain_ones(spark, no_broadcast, join, how, null_safe
     assert_same(join(rows, table, ["key"], how, null_safe), plain)
 
 
-@pytest.mark.parametrize("join", [skewed_join, sparse_join])
+@pytest.mark.parametrize("join", [lookup, skewed_join, sparse_join])
 def test_keys_of_different_widths_still_match(spark, no_broadcast, join):
     rows = spark.range(0, 100, numPartitions=4).selectExpr("1 AS key")
     assert join(rows, spark.range(2).selectExpr("id AS key"), ["key"], "inner").count() == 100
@@ -128,17 +128,32 @@ def test_components_of_a_chain_a_star_and_a_pair(spark, remainder_edges):
     assert members == [[-2, -1], list(range(301)), list(range(1000, 1200))]
 
 
-@pytest.mark.parametrize("long_text", [0, 7, 512])
-def test_the_nearest_text_is_found_by_either_method(spark, long_text):
+def misspelt(chance, text):
+    for _ in range(chance.randrange(4)):
+        place = chance.randrange(len(text) + 1)
+        text = text[:place] + chance.choice(["", "a", "b"]) + text[place + chance.randrange(2) :]
+    return text
+
+
+@pytest.mark.parametrize("is_crowded", [True, False])
+def test_the_nearest_text_is_that_of_a_search_of_all_pairs(spark, is_crowded):
     chance = random.Random(3)
     texts = ["".join(chance.choices("ab솔🙂", k=chance.randrange(12))) for _ in range(1100)]
     sought, candidates = sorted(set(texts[:500])), texts[500:]
+    if not is_crowded:
+        candidates = ["".join(chance.choices("aaab\0", k=25)) for _ in range(80)]
+        sought = sorted({misspelt(chance, text) for text in candidates * 2})
     nearest = [
         (text, *min((edit_distance(text, other), rank) for rank, other in enumerate(candidates))) for text in sought
     ]
     found = nearest_texts(
         spark.createDataFrame(zip(sought), "text string"),
         spark.createDataFrame(enumerate(candidates), "rank long, text string"),
-        long_text,
     )
     assert_same(found, [row for row in nearest if row[1] <= 2])
+
+
+@pytest.mark.parametrize("names", [200, 400])
+def test_long_texts_with_a_shared_stem_meet_few_candidates_each(spark, no_broadcast, names):
+    listed = spark.range(names).selectExpr("id AS rank", "concat(repeat('stem ', 150), md5(string(id))) AS text")
+    assert names <= candidate_pairs(listed.selectExpr("concat(text, '!') AS text"), listed).count() <= 2 * names
