@@ -20,7 +20,7 @@ _OPTIONS = {"ignoreNamespace": "true", "ignoreSurroundingSpaces": "false"}
 _XML_DECIMAL = r" *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *"
 
 # Spark's parser stops where the root element ends, so it would overlook text or a second document after that.
-_ASIDE = r"<!--.*?-->|<\?.*?\?>"
+_ASIDE = r"<!--(?:[^-]++|-(?!-))*+-->|<\?.*?\?>"
 _RUNS_PAST_ROOT = (
     rf"(?s)\A(?:[^<]++|{_ASIDE}|<![^>]*+>)*+<(?<root>[^\s/>]++)"
     rf"(?:[^<]++|{_ASIDE}|<!\[CDATA\[.*?]]>|<(?!/?\k<root>[\s/>]))*+</\k<root>\s*+>"

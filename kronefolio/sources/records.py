@@ -28,14 +28,18 @@ def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
     written = StructType(
         [StructField(field.name, StringType() if field.name in dates else field.dataType) for field in schema]
     )
-    # The parser stops after one value. Inside a list that is followed by an end mark, it has to read it all.
-    envelope = StructType().add("items", ArrayType(written)).add("end", "boolean").add("_corrupt_record", "string")
-    wrapped = F.concat(F.lit('{"items":['), "body", F.lit('],"end":true}'))
+    # The parser stops after one value. Between two seals in a list it has to read the whole body, which cannot
+    # close that list or open another without its own hash.
+    items = ArrayType(written.add("_seal", "long"))
+    envelope = StructType().add("items", items).add("_corrupt_record", "string")
+    seal = F.concat(F.lit('{"_seal":'), F.xxhash64("body").cast("string"), F.lit("}"))
+    wrapped = F.concat(F.lit('{"items":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
     parsed = evaluate_once(records, "_json", F.from_json(wrapped, envelope, _STRICT))
 
-    item = F.get("_json.items", 0)
+    item = F.get("_json.items", 1)
     values = {name: parse_day(item[name], "-", padded=True) if name in dates else item[name] for name in schema.names}
-    readable = F.expr("_json._corrupt_record IS NULL AND _json.end AND size(_json.items) = 1")
+    sealed = " AND ".join(f"get(_json.items, {place})._seal = xxhash64(body)" for place in (0, 2))
+    readable = F.expr(f"_json._corrupt_record IS NULL AND size(_json.items) = 3 AND {sealed}")
     problem = F.when(~readable.eqNullSafe(True), "not one JSON object of the declared types")
     for name in dates:
         problem = problem.when(item[name].isNotNull() & values[name].isNull(), f"unreadable {name}")

@@ -96,6 +96,7 @@ def test_each_bad_document_gets_its_reason(spark):
         f"<E><Cube>{DAY}</Cube>": "not well-formed",
         f"<E><Cube>{DAY}</Cube></E> and more": "not well-formed",
         f"<E><Cube>{DAY}</Cube></E><E><Cube/></E>": "not well-formed",
+        f"<E><Cube>{DAY}</Cube></E><!-- a -- b -->": "not well-formed",
         "<html><body><hr>Busy</body></html>": "not well-formed",
         f'<E><Cube>{DAY}<Cube time="2025-02-30"/></Cube></E>': "unreadable day",
         f"<E><Cube>{DAY.replace('currency', 'code')}</Cube></E>": "quote without currency",
