@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.aggregates import sum_or_zero
 from kronefolio.functions.money import LUMP
-from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.joins import lookup, skewed_join, sparse_join
 from kronefolio.operators.timeseries import so_far
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import HOLDING_KEY
@@ -28,7 +28,10 @@ _SORT_KEY = ("asset_name", "strategy_name")
 _BLOCK = ("date", "is_sale", "band")
 
 # Bands are a tenth of a percent wide and ascend with the price, also through zero.
-_BAND = "floor(signum(price) * log1p(abs(price)) * 1000)"
+_IN_BANDS = "signum(price) * log1p(abs(price)) * 1000"
+
+# A band holds up to 2^42 different doubles. Cut twice into 2^14 finer bands, no part of it has more than that many.
+_FINER_BANDS = {"fine_band": 1 << 14, "finest_band": 1 << 28}
 
 
 def fifo_realized_gains(stg_transactions: DataFrame) -> DataFrame:
@@ -73,7 +76,7 @@ def fifo_open_lots(stg_transactions: DataFrame, current_assets: DataFrame) -> Da
         .agg(F.sum("take").alias("open_units"), F.sum("worth").alias("cost"))
     )
     return (
-        skewed_join(open_lots, current_assets.select("asset_name", "price_nok"), ["asset_name"])
+        lookup(open_lots, current_assets.select("asset_name", "price_nok"), ["asset_name"])
         .selectExpr(*open_lots.columns, "open_units * price_nok AS balance")
         .withColumn("unrealized_gain", F.expr("balance - cost"))
     )
@@ -118,7 +121,7 @@ def moving_average_cost(stg_transactions: DataFrame) -> DataFrame:
 def _lots(stg_transactions: DataFrame) -> DataFrame:
     counted = f"asset_name IS NOT NULL AND price IS NOT NULL AND amounts NOT IN (0, {LUMP})"
     return stg_transactions.where(counted).selectExpr(
-        *HOLDING_KEY, "date", "amounts < 0 AS is_sale", f"{_BAND} AS band", "price", "abs(amounts) AS units"
+        *HOLDING_KEY, "date", "amounts < 0 AS is_sale", f"floor({_IN_BANDS}) AS band", "price", "abs(amounts) AS units"
     )
 
 
@@ -164,7 +167,21 @@ def _value_slices(slices: DataFrame, lots: DataFrame, by: Sequence[str], measure
 
     carried = [name for name in grain if name not in _BLOCK]
     cuts = measured(totals.where("cut IS NOT NULL").selectExpr(*carried, "cut.*"), "cuts")
-    prices = sum_measures(skewed_join(lots, cuts, [*HOLDING_KEY, *_BLOCK], "inner"), [*cuts.columns, "price"], ["units"])
-    numbered = prices.withColumn("unit_to", F.sum("units").over(so_far(cuts.columns, "price")))
-    taken = _slice(numbered.withColumn("unit_from", F.expr("unit_to - units")), F.col("skip"), F.expr("skip + take"))
+    in_cuts = sparse_join(lots, cuts, [*HOLDING_KEY, *_BLOCK], "inner")
+    prices = materialize(sum_measures(in_cuts, [*cuts.columns, "price"], ["units"]), "cut-prices")
+    taken = _slice(_numbered_by_price(prices, cuts.columns), F.col("skip"), F.expr("skip + take"))
     return totals.unionByName(taken.selectExpr(*grain, "take * price AS worth"), allowMissingColumns=True)
+
+
+def _numbered_by_price(prices: DataFrame, cut: Sequence[str]) -> DataFrame:
+    """Number each cut's units from the cheapest. Counting within ever finer bands keeps every window bounded."""
+    banded = prices.withColumns({name: F.floor(F.expr(_IN_BANDS) * parts) for name, parts in _FINER_BANDS.items()})
+    numbered, scope = banded.withColumn("before", F.lit(0)), list(cut)
+    for band in _FINER_BANDS:
+        cheaper = (F.sum("units").over(so_far(scope, band)) - F.col("units")).alias("cheaper")
+        scope = [*scope, band]
+        offsets = sum_measures(banded, scope, ["units"]).select(*scope, cheaper)
+        numbered = skewed_join(numbered, offsets, scope, "inner", keys_from=banded)
+        numbered = numbered.withColumn("before", F.expr("before + cheaper")).drop("cheaper")
+    unit_to = F.col("before") + F.sum("units").over(so_far(scope, "price"))
+    return numbered.withColumn("unit_to", unit_to).withColumn("unit_from", F.expr("unit_to - units"))

@@ -51,7 +51,7 @@ def strategy_drawdown(daily_values: DataFrame) -> DataFrame:
     )
 
     def first_day_at_peak(when: str) -> Column:
-        return F.min(F.when(F.expr(when) & (F.col("index") >= F.col("trough.peak") * (1 - _TIE)), F.col("date")))
+        return F.min(F.when(F.expr(when) & (F.col("index") >= F.col("trough.peak") - _TIE), F.col("date")))
 
     return days.groupBy(_STRATEGY).agg(
         F.expr("coalesce(max(trough.max_drawdown), 0) AS max_drawdown"),

@@ -16,8 +16,8 @@ troughs AS (
 )
 SELECT
     strategy_name, coalesce(deepest, 0) AS max_drawdown,
-    min(date) FILTER (level >= high * (1 - 1e-9)) AS peak_date,
+    min(date) FILTER (level >= high - 1e-9) AS peak_date,
     trough_date,
-    min(date) FILTER (level >= high * (1 - 1e-9) AND date > trough_date) AS recovery_date
+    min(date) FILTER (level >= high - 1e-9 AND date > trough_date) AS recovery_date
 FROM levels LEFT JOIN troughs USING (strategy_name)
 GROUP BY ALL

@@ -9,6 +9,8 @@ from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import RATES, join_trade_date_rate
 from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.timeseries import MONTH, align_to_calendar, carry_forward, date_bounds, forward_fill, so_far
+from kronefolio.operators.totals import sum_measures
+from kronefolio.schemas import HOLDING_KEY
 
 _EXPOSURE = ("symbol", "strategy_name", "currency")
 
@@ -52,13 +54,15 @@ def daily_strategy_value(portfolio: Portfolio, bars: DataFrame) -> DataFrame:
     """
     first_day, last_day = (F.lit(day).cast("date") for day in date_bounds(portfolio.fx_rates).first())
     counted = portfolio.trades.where((F.col("amounts") != LUMP) & (F.col("date") <= last_day))
-    moves = counted.select("strategy_name", "asset_name", F.greatest("date", first_day).alias("moved_on"), "amounts")
-    listed = skewed_join(moves, _listings(portfolio), ["asset_name"], "inner")
+    moves = counted.select(*HOLDING_KEY, F.greatest("date", first_day).alias("moved_on"), "amounts")
+    # Once trades are netted, the strategies and the calendar bound an asset's rows however often it is traded.
+    listed = sum_measures(moves, [*HOLDING_KEY, "moved_on"], ["amounts"]).join(_listings(portfolio), "asset_name")
+    openings = date_bounds(moves, HOLDING_KEY, "moved_on").join(_listings(portfolio), "asset_name", "semi")
 
     spans = _quantity_spans(listed.where(F.col("currency").isin(BASE_CURRENCY, *FOREIGN_CURRENCIES)), last_day)
     closes = _close_lists(bars, first_day, last_day)
     values = _in_nok(_daily_totals(spans.join(closes.hint("merge"), "symbol")), portfolio.stg_fx)
-    every_day = date_bounds(listed, ["strategy_name"], "moved_on").select(
+    every_day = date_bounds(openings, ["strategy_name"], "lo").select(
         "strategy_name", F.explode(F.sequence("lo", last_day)).alias("date")
     )
     return align_to_calendar(every_day, values).fillna(0.0)
@@ -71,10 +75,9 @@ def _listings(portfolio: Portfolio) -> DataFrame:
 def _quantity_spans(moves: DataFrame, last_day: Column) -> DataFrame:
     """The spans of days over which a strategy held an unchanged quantity of a symbol.
 
-    After the netting, the strategies and the calendar bound a symbol's rows however often it is traded. So they
-    can be gathered by symbol, for the window and the join to its closes alike.
+    The netted moves are gathered by symbol once, for the sum, the window and the join to its closes alike.
     """
-    changes = moves.groupBy(*_EXPOSURE, "moved_on").agg(F.sum("amounts").alias("change")).repartition("symbol")
+    changes = moves.repartition("symbol").groupBy(*_EXPOSURE, "moved_on").agg(F.sum("amounts").alias("change"))
     before_next = F.date_sub(F.lead("moved_on").over(Window.partitionBy(*_EXPOSURE).orderBy("moved_on")), 1)
     quantity = F.sum("change").over(so_far(_EXPOSURE, "moved_on"))
     # Of a span without units, only the first day can have a gain.

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.joins import sparse_join
 from kronefolio.sinks.scratch import measured
 
 DAY = "INTERVAL '1' DAY"
@@ -65,7 +65,7 @@ def carry_forward(
 def latest_rows(df: DataFrame, by: Sequence[str] = (), date: str = "date") -> DataFrame:
     """Keep all rows of the latest date in each group, however many they are."""
     latest = measured(df.groupBy(*by).agg(F.max(date).alias(date)), "latest-dates")
-    return skewed_join(df, latest, [*by, date], "semi", null_safe=True)
+    return sparse_join(df, latest, [*by, date], "semi", null_safe=True)
 
 
 def within_lookback(df: DataFrame, days: int, as_of: Column | datetime.date | None = None) -> DataFrame:

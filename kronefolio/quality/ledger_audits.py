@@ -8,7 +8,7 @@ from kronefolio.ingest.trade_sheets import valid_exports
 from kronefolio.ingest.trade_sync import CHANGE_KEY, change_key, detect_changes, typed_latest_exports
 from kronefolio.market.closes import daily_closes
 from kronefolio.models.staging import join_trade_date_rate, stg_fx
-from kronefolio.operators.joins import keys_among, skewed_join
+from kronefolio.operators.joins import skewed_join, sparse_join
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.timeseries import carry_forward, date_bounds
 from kronefolio.quality.checks import check_unique, repeated_keys
@@ -43,7 +43,7 @@ def duplicate_trade_keys(trades: DataFrame) -> DataFrame:
     """
     hashed = trades.withColumn("key_hash", F.xxhash64(*TRADE_KEY))
     repeats = measured(check_unique(hashed, "key_hash"), "repeated-hashes")
-    return repeated_keys(skewed_join(hashed, repeats, ["key_hash"], "semi"), TRADE_KEY)
+    return repeated_keys(sparse_join(hashed, repeats, ["key_hash"], "semi"), TRADE_KEY)
 
 
 def unconverted_trades(trades: DataFrame, fx_rates: DataFrame) -> DataFrame:
@@ -73,8 +73,8 @@ def off_market_trades(
     judged = trades.where(F.isnotnull("asset_id") & (F.col("amounts") != LUMP)).selectExpr(
         "date", "asset_name", "asset_id", "strategy_name", "price", "amounts"
     )
-    compared = skewed_join(judged, closes, ["asset_id", "date"], "inner").withColumn("ratio", F.expr("price / close"))
-    return compared.where(~F.col("ratio").between(low, high))
+    compared = skewed_join(judged, materialize(closes, "recent-closes"), ["asset_id", "date"], "inner")
+    return compared.withColumn("ratio", F.expr("price / close")).where(~F.col("ratio").between(low, high))
 
 
 def edited_trade_keys(sheets: DataFrame, trades: DataFrame) -> DataFrame:
@@ -88,7 +88,7 @@ def edited_trade_keys(sheets: DataFrame, trades: DataFrame) -> DataFrame:
     news = detect_changes(valid_exports(typed), trades).where("change_kind = 'new' AND asset_name IS NOT NULL")
     edits = materialize(news.selectExpr("sheet_id", "row_no", *occasion, "price", "amounts"), "new-rows")
 
-    nearby = keys_among(trades, edits, occasion).groupBy(*occasion, "price", "amounts").count()
+    nearby = sparse_join(trades, edits, occasion, "semi").groupBy(*occasion, "price", "amounts").count()
     claims = change_key(typed.where("bad_column IS NULL")).select(*CHANGE_KEY).distinct()
     unclaimed = (
         change_key(nearby)

@@ -5,13 +5,16 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.joins import lookup, sparse_join
 from kronefolio.operators.sizing import fits_broadcast
 from kronefolio.quality.checks import parent_keys
 from kronefolio.sinks.scratch import materialize
 
 LINK_COLUMNS = ("asset_name", "asset_id", "strategy_name")
 
+# What a failed link is called, and the column that it is about.
+LINK_FAULTS = {"unknown_asset_name": "asset_name", "unknown_asset_id": "asset_id", "unknown_strategy": "strategy_name"}
+
 
 class Link(NamedTuple):
     """A trade's ``column``, which should be null or occur in the ``field`` of a ``parent`` table."""
@@ -40,7 +43,7 @@ def with_failed_links(trades: DataFrame, assets: DataFrame, strategies: DataFram
         return _check_each_row(trades, assets, strategies)
     combinations = _check_each_row(trades.select(*LINK_COLUMNS).distinct(), assets, strategies)
     broken = materialize(combinations.where("failed_links IS NOT NULL"), "broken-links")
-    return skewed_join(trades, broken, LINK_COLUMNS, null_safe=True)
+    return sparse_join(trades, broken, LINK_COLUMNS, null_safe=True)
 
 
 def orphan_trades(trades: DataFrame, assets: DataFrame, strategies: DataFrame) -> DataFrame:
@@ -53,6 +56,6 @@ def _check_each_row(rows: DataFrame, assets: DataFrame, strategies: DataFrame) -
     checked = rows
     for column, parent, field in links(assets, strategies):
         known = parent_keys(parent, field, column).withColumn(f"has_{column}", F.lit(True))
-        checked = skewed_join(checked, known, [column])
+        checked = lookup(checked, known, [column])
     failed = ", ".join(f"IF({name} IS NOT NULL AND has_{name} IS NULL, '{name}', '')" for name in LINK_COLUMNS)
     return checked.selectExpr(*rows.columns, f"nullif(array_remove(array({failed}), ''), array()) AS failed_links")

@@ -42,9 +42,10 @@ def test_moving_average_cost_matches_a_loop_over_the_trades(spark, data_dir):
 
 def test_lots_are_cut_exactly_among_nearly_equal_prices(spark, tmp_path):
     chance = random.Random(5)
+    prices = [100 + cents / 100 + hair for cents in range(20) for hair in (0, 1e-6)]
     dates = [day(f"{year}-03-03") for year in (2022, 2023, 2024)]
     trades = [
-        nok_trade(f"A{chance.randrange(30)}", 100 + chance.randrange(20) / 100, chance.randint(-9, 9), date=date)
+        nok_trade(f"A{chance.randrange(30)}", chance.choice(prices), chance.randint(-9, 9), date=date)
         for date in chance.choices(dates, k=1200)
     ]
     data_dir = write_tables(tmp_path, trades=trades)
@@ -98,6 +99,13 @@ def test_a_deposit_is_neither_a_return_nor_a_recovery(spark):
     assert_same(performance.strategy_drawdown(values), drawdowns)
 
 
+def test_a_level_just_short_of_a_high_peak_is_no_recovery(spark):
+    days = [(1, 1.0, 0.0), (2, 1000.0, 999.0), (3, 500.0, -500.0), (4, 999.9999995, 499.9999995)]
+    rows = [("fell", june(n), balance, gain) for n, balance, gain in days]
+    values = spark.createDataFrame(rows, "strategy_name string, date date, balance double, gain double")
+    assert_same(performance.strategy_drawdown(values), [("fell", 0.5, june(2), june(3), None)])
+
+
 def test_the_cap_holds_when_the_excess_pushes_others_over_it(spark):
     steep = spark.range(60).selectExpr("'s' AS strategy_name", "string(id) AS asset_name", "pow(7, id) AS balance")
     targets = sorted(row.target_weight for row in holdings.rebalance_to_weight_cap(steep).collect())
