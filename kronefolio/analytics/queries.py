@@ -2,7 +2,17 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kronefolio.analytics import allocation, cash_flows, holdings, lots, performance, risk, sketches, valuation
+from kronefolio.analytics import (
+    allocation,
+    cash_flows,
+    hindsight,
+    holdings,
+    lots,
+    performance,
+    risk,
+    sketches,
+    valuation,
+)
 from kronefolio.market.returns import usable_returns
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.sources.tables import read_source
@@ -92,6 +102,16 @@ def strategy_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return performance.strategy_drawdown(daily_strategy_value(spark, data_dir))
 
 
+def return_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's monthly lead or lag, split into its choice of asset groups and of assets within them."""
+    return hindsight.return_attribution(Portfolio.read(spark, data_dir), read_source(spark, data_dir, "price_bars"))
+
+
+def backtest_savings_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each strategy's present mix, replayed as a monthly savings plan with and without rebalancing."""
+    return hindsight.backtest_savings_plan(Portfolio.read(spark, data_dir), read_source(spark, data_dir, "price_bars"))
+
+
 def approx_trade_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typical and extreme trade sizes per strategy."""
     return sketches.approx_trade_value_quantiles(Portfolio.read(spark, data_dir).stg_transactions)

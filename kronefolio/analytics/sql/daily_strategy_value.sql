@@ -1,4 +1,4 @@
--- uses: stg_fx, current_assets, daily_closes
+-- uses: current_assets, daily_unit_prices
 WITH steps AS (
     SELECT
         strategy_name, asset_name, date,
@@ -7,21 +7,13 @@ WITH steps AS (
     WHERE amounts <> 999999
     GROUP BY strategy_name, asset_name, date
 ),
-prices AS (
-    SELECT
-        asset_name, stg_fx.date,
-        CASE currency WHEN 'NOK' THEN close WHEN 'USD' THEN close * usdnok WHEN 'KRW' THEN close / nullif(nokkrw, 0) END
-            AS unit_price
-    FROM current_assets CROSS JOIN stg_fx
-    ASOF LEFT JOIN daily_closes ON symbol = asset_id AND daily_closes.date <= stg_fx.date
-),
 holding_days AS (
     SELECT
         h.strategy_name, prices.date,
         units * unit_price AS worth,
         lag(units) OVER days * (unit_price - lag(unit_price) OVER days) AS earned
     FROM (SELECT DISTINCT strategy_name, asset_name FROM steps) AS h
-    JOIN prices USING (asset_name)
+    JOIN daily_unit_prices AS prices USING (asset_name)
     ASOF JOIN steps
         ON steps.strategy_name = h.strategy_name AND steps.asset_name = h.asset_name AND steps.date <= prices.date
     WINDOW days AS (PARTITION BY h.strategy_name, h.asset_name ORDER BY prices.date)
