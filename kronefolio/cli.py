@@ -17,6 +17,7 @@ from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.position_refresh import sync_with_positions
 from kronefolio.plans.build import build_models
 from kronefolio.plans.refresh import refresh_portfolio
+from kronefolio.quality.repair import repair_ledger
 from kronefolio.quality.report import passed, quality_report, with_stored_facts
 from kronefolio.registry import all_queries
 from kronefolio.schemas import TRADES
@@ -55,7 +56,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     if arguments.command == "query":
         _query(spark, arguments)
         return 0
-    return arguments.job(Warehouse(spark, arguments.warehouse, arguments.seed_dir), arguments) or 0
+    warehouse = Warehouse(spark, arguments.warehouse, arguments.seed_dir)
+    warehouse.update_catalog()
+    return arguments.job(warehouse, arguments) or 0
 
 
 def _import_ledger(warehouse: Warehouse, arguments: Arguments) -> None:
@@ -67,7 +70,7 @@ def _import_ledger(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _sync_trades(warehouse: Warehouse, arguments: Arguments) -> None:
     """Merge the latest export of each trade sheet into the ledger."""
-    sheets = _read(warehouse.spark, "trade_sheet", arguments.source)
+    sheets = _latest_sheets(warehouse.spark, arguments.source)
     if arguments.positions:
         outcome = sync_with_positions(sheets, warehouse.ledger, warehouse.rates, warehouse.positions)
     else:
@@ -122,7 +125,7 @@ def _refresh_prices(warehouse: Warehouse, arguments: Arguments) -> None:
 
 def _build(warehouse: Warehouse, arguments: Arguments) -> None:
     """Build all models and publish them in the catalog."""
-    _show(build_models(warehouse.spark, warehouse.sources(), warehouse.path, dict(arguments.namespace)).inventory())
+    _show(build_models(warehouse, dict(arguments.namespace)).inventory())
 
 
 def _check(warehouse: Warehouse, _: Arguments) -> int:
@@ -131,9 +134,14 @@ def _check(warehouse: Warehouse, _: Arguments) -> int:
     return 0 if _show_quality(report) else 1
 
 
+def _repair(warehouse: Warehouse, _: Arguments) -> None:
+    """Store a copy of the ledger that passes its data tests, with the trades that were set aside."""
+    _show(repair_ledger(warehouse.portfolio(), warehouse.repaired_ledger).groupBy("status", "mended").count())
+
+
 def _refresh(warehouse: Warehouse, arguments: Arguments) -> None:
     """Load rates and sheets, build the models and run the data tests."""
-    sheets = _read(warehouse.spark, "trade_sheet", arguments.sheets)
+    sheets = _latest_sheets(warehouse.spark, arguments.sheets)
     documents = _read(warehouse.spark, "rate_feed", arguments.feed)
     print(f"run id {arguments.run_id}")
     run = refresh_portfolio(sheets, documents, warehouse, arguments.run_id, dict(arguments.namespace))
@@ -188,6 +196,10 @@ def _read(spark: SparkSession, name: str, path: str) -> DataFrame:
     return read_table(spark, name, path)
 
 
+def _latest_sheets(spark: SparkSession, path: str) -> DataFrame:
+    return read_table(spark, "trade_sheet", path) if _is_table(path) else folders.latest_trade_sheets(spark, path)
+
+
 def _follow(spark: SparkSession, name: str, path: str, files_per_batch: int | None) -> DataFrame:
     if name == "trade_sheet" and files_per_batch:
         raise SystemExit("--files-per-batch could split a day's sheet exports, which must be synced together")
@@ -238,6 +250,7 @@ def _parser() -> argparse.ArgumentParser:
         add(load, "source")
     add(_sync_trades, "source").add_argument("--positions", action="store_true", help="keep a position table too")
     add(_check)
+    add(_repair)
 
     backfill = add(_backfill_rates, "source")
     backfill.add_argument("--as-of", type=datetime.date.fromisoformat, help="count back from here, not from each fetch")

@@ -80,4 +80,5 @@ def with_market_prices(assets: DataFrame, bars: DataFrame) -> DataFrame:
 
 def refresh_asset_prices(bars: DataFrame, assets: StoredTable) -> DataFrame:
     """Bring the stored prices up to date in one step, and return the rows with their ``refreshed`` flag."""
-    return assets.overwrite(with_market_prices(assets.read(), bars))
+    version = assets.version
+    return assets.overwrite(with_market_prices(assets.read(), bars), based_on=version)

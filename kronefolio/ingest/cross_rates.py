@@ -54,9 +54,9 @@ def first_complete_day(wide: DataFrame) -> DataFrame:
 
 def newest_per_date(offers: DataFrame) -> DataFrame:
     """Settle each date: the latest fetch wins, then the greatest document id, then the earliest place in it."""
-    newest = F.max(F.struct("fetched_at", "doc_id", (-F.col("day_pos")).alias("earliness"), *PAIRS))
+    newest = F.max(F.struct("fetched_at", "doc_id", (-F.col("day_pos")).alias("earliness"), "feed", *PAIRS))
     settled = offers.groupBy("date").agg(newest.alias("offer")).selectExpr("date", "offer.*")
-    return settled.selectExpr("date", *PAIRS, "fetched_at", "doc_id")
+    return settled.selectExpr("date", *PAIRS, *DOCUMENT)
 
 
 def _last_quote(currency: str) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from kronefolio.ingest.assets import type_assets
-from kronefolio.ingest.trade_sheets import type_cells
+from kronefolio.ingest.trade_sheets import stored_typed_cells
 from kronefolio.operators.joins import skewed_join
 from kronefolio.schemas import EXPORT_KEY, TRADE_KEY
 from kronefolio.sinks.scratch import measured
@@ -36,7 +36,7 @@ def trade_version_history(sheets: DataFrame) -> DataFrame:
 
     ``ended_by`` tells whether the next export changed the ``version`` or had the trade ``removed``.
     """
-    typed = type_cells(sheets)
+    typed = stored_typed_cells(sheets)
     exports = (
         typed.groupBy(*EXPORT_KEY)
         .agg(F.count("bad_column").alias("invalid_rows"))

@@ -1,6 +1,6 @@
 """The stored ledger.
 
-It is split by trade month. The date is part of a trade's key, so a merge rewrites only the months that it touches.
+It is split by trade month. The date is part of a trade's key, so a correction rewrites only its own month.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,5 +1,7 @@
 """Keeping a stored position table in step with the ledger without rebuilding it."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -8,66 +10,88 @@ from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.trade_sync import SyncPlan, plan_sync
 from kronefolio.models.positions import FCT_STATUS, net_positions
 from kronefolio.models.staging import stg_fx, stg_transactions
-from kronefolio.operators.joins import keys_among, skewed_join
-from kronefolio.operators.merge import union_all
+from kronefolio.operators.joins import sparse_join
+from kronefolio.operators.merge import newest_per_key, union_all
+from kronefolio.operators.screen import screen
 from kronefolio.operators.totals import sum_measures
-from kronefolio.schemas import POSITION_KEY, TRADE_KEY
+from kronefolio.schemas import POSITION_KEY
 from kronefolio.sinks.scratch import materialize
-from kronefolio.sinks.table import Marks, StoredTable, by_hash
+from kronefolio.sinks.table import AccumulatingTable, Marks, StoredTable
+
+_FIGURES = ("purchase_amounts", "purchase_sum")
+
+POSITIONS = StructType([FCT_STATUS[name] for name in (*POSITION_KEY, *_FIGURES)])
+
+
+class PositionTable(AccumulatingTable):
+    """Net quantity and cost per position. A position's newest entry counts, and one without a quantity deletes it."""
 
-POSITIONS = StructType([FCT_STATUS[name] for name in (*POSITION_KEY, "purchase_amounts", "purchase_sum")])
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, POSITIONS.toNullable().add("revision", "integer"), _newest_entries)
 
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The positions that have trades."""
+        return _existing(self.entries(parts))
 
-def position_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
-    """The table of net quantity and cost per position. A refresh rewrites only the buckets that it touches."""
-    return StoredTable(spark, path, POSITIONS, split_by=by_hash(POSITION_KEY, buckets))
+    def find(self, keys: DataFrame) -> DataFrame:
+        """Those of some positions that have trades. The other positions are not shuffled."""
+        return _existing(sparse_join(self.entries(), keys, POSITION_KEY, "semi", null_safe=True))
+
+    def upsert(self, positions: DataFrame, marks: Marks | None = None) -> None:
+        """Set the figures of some positions."""
+        version = self.version
+        self.add(positions.withColumn("revision", F.lit(version + 1)), marks, based_on=version)
 
 
 def sync_with_positions(
-    sheets: DataFrame, ledger: StoredTable, rates: StoredTable, positions: StoredTable
+    sheets: DataFrame, ledger: StoredTable, rates: StoredTable, positions: PositionTable
 ) -> LoadOutcome:
     """Sync the sheets into the ledger and bring the position table up to date.
 
     The table notes which versions of the ledger and the rates it reflects. If it was already behind, because another
     job changed them or a run was stopped between its two writes, it is rebuilt instead.
     """
-    was_current = positions.mark("reflects") == [ledger.version, rates.version]
-    trades, calendar = ledger.read(), stg_fx(rates.read())
+    rate_version, calendar = rates.version, stg_fx(rates.read())
     plan = plan_sync(sheets, ledger)
     staged_rows = plan.commit(ledger)
-    marks = {"reflects": [ledger.version, rates.version]}
-    if not was_current:
+    marks = {"reflects": [plan.ledger_version + bool(staged_rows), rate_version]}
+    if positions.mark("reflects") != [plan.ledger_version, rate_version]:
         rebuild_positions(ledger.read(), calendar, positions, marks)
     elif staged_rows:
-        refresh_changed_positions(plan, trades, calendar, positions, marks)
+        refresh_changed_positions(plan, ledger.read(), calendar, positions, marks)
     return LoadOutcome(staged_rows, plan.refused)
 
 
 def rebuild_positions(
-    trades: DataFrame, calendar: DataFrame, positions: StoredTable, marks: Marks | None = None
+    trades: DataFrame, calendar: DataFrame, positions: PositionTable, marks: Marks | None = None
 ) -> None:
     """Replace the position table from the whole ledger."""
-    positions.overwrite(_netted(trades, calendar), marks=marks)
+    positions.overwrite(_netted(trades, calendar).withColumn("revision", F.lit(0)), marks=marks)
 
 
 def refresh_changed_positions(
-    plan: SyncPlan, trades: DataFrame, calendar: DataFrame, positions: StoredTable, marks: Marks | None = None
+    plan: SyncPlan, synced: DataFrame, calendar: DataFrame, positions: PositionTable, marks: Marks | None = None
 ) -> DataFrame:
-    """Update the positions that a sync of ``trades`` touches, and return each before and after.
+    """Update the positions that a sync has touched from the ``synced`` ledger, and return each before and after.
 
     They are netted afresh from their trades rather than adjusted by a difference. That leaves no rounding
     residue, can undo a lump-sum marker, and makes the update safe to repeat. Emptied positions are deleted.
+    The ledger is scanned once, and only the totals of these positions are shuffled and written.
     """
-    replaced = keys_among(trades, plan.updates, TRADE_KEY)
-    touched = materialize(replaced.unionByName(plan.staged).select(*POSITION_KEY).distinct(), "touched-positions")
-    before = keys_among(positions.read(), touched, POSITION_KEY)
-    after = materialize(_netted(plan.applied_to(keys_among(trades, touched, POSITION_KEY)), calendar), "new-positions")
+    touched = materialize(plan.touched_positions().withColumn("touches", F.lit(1)), "touched-positions")
+    their_trades, _ = screen(synced, touched, POSITION_KEY)
+    totals = sum_measures(union_all([_netted(their_trades, calendar), touched]), POSITION_KEY, [*_FIGURES, "touches"])
+    before, after = positions.find(touched), materialize(totals.where("touches > 0").drop("touches"), "new-positions")
+    positions.upsert(after, marks)
+    return _side_by_side(before, after)
 
-    def replace_touched(stored: DataFrame) -> DataFrame:
-        return skewed_join(stored, touched, POSITION_KEY, "anti", null_safe=True).unionByName(after)
 
-    positions.update(touched, replace_touched, marks)
-    return _side_by_side(before, after)
+def _newest_entries(entries: DataFrame) -> DataFrame:
+    return newest_per_key(entries, POSITION_KEY, ["revision"])
+
+
+def _existing(entries: DataFrame) -> DataFrame:
+    return _newest_entries(entries).dropna(subset="purchase_amounts").drop("revision")
 
 
 def _netted(trades: DataFrame, calendar: DataFrame) -> DataFrame:

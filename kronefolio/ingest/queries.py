@@ -56,7 +56,8 @@ def refresh_changed_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     before = warehouse.portfolio()
     position_refresh.rebuild_positions(before.trades, before.stg_fx, warehouse.positions)
     plan = trade_sync.plan_sync(sheets, warehouse.ledger)
-    return position_refresh.refresh_changed_positions(plan, before.trades, before.stg_fx, warehouse.positions)
+    plan.commit(warehouse.ledger)
+    return position_refresh.refresh_changed_positions(plan, warehouse.ledger.read(), before.stg_fx, warehouse.positions)
 
 
 def trade_version_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from kronefolio.sources.rate_feed import DOCUMENT
 LOOKBACK_DAYS = 730
 
 # A stored rate names the document that it came from, if it came from one.
-STORED_RATES = StructType([*FX_RATES]).add("fetched_at", "timestamp_ntz").add("doc_id", "long")
+STORED_RATES = StructType([*FX_RATES]).add("feed", "string").add("fetched_at", "timestamp_ntz").add("doc_id", "long")
 
 REJECTED_DOCUMENTS = StructType([RATE_FEED[name] for name in DOCUMENT]).add("reason", "string")
 
@@ -33,9 +33,9 @@ class RatePlan:
 
     def commit(self, rates: StoredTable, marks: Marks | None = None, only_if: Condition | None = None) -> int:
         """Upsert by date in one step and count the offers. With none, nothing is written."""
-        offered = self.offers.count()
+        offered, version = self.offers.count(), rates.version
         if offered:
-            rates.overwrite(upsert(rates.read(), self.offers, ["date"], only_if), marks=marks)
+            rates.overwrite(upsert(rates.read(), self.offers, ["date"], only_if), marks=marks, based_on=version)
         return offered
 
 

@@ -1,12 +1,14 @@
 """Loading batches of JSON trade records through a staging table into the ledger."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kronefolio.ingest.outcome import LoadOutcome
-from kronefolio.operators.joins import skewed_join
-from kronefolio.operators.merge import newest_per_key, upsert_versioned
+from kronefolio.operators.joins import sparse_join
+from kronefolio.operators.merge import differs_in, matching_rows, new_rows, newest_per_key, replace_matches
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.schemas import TRADE_KEY, TRADE_RECORDS, TRADES
 from kronefolio.sinks.scratch import materialize
@@ -27,30 +29,39 @@ def staging_table(spark: SparkSession, path: str) -> StoredTable:
 
 def load_records(records: DataFrame, staging: StoredTable) -> LoadOutcome:
     """Replace the staging table with the records of all good loads. One invalid record refuses its whole load."""
-    refused = materialize(refused_loads(records), "refused-loads")
-    accepted = skewed_join(_parsed(records), refused, ["load_id"], "anti").selectExpr(*STAGED_RECORDS.names)
+    parsed = materialize(_parsed(records), "parsed-records")
+    refused = materialize(_refusals(parsed), "refused-loads")
+    accepted = sparse_join(parsed, refused, ["load_id"], "anti").selectExpr(*STAGED_RECORDS.names)
     return LoadOutcome(staging.overwrite(accepted).count(), refused)
 
 
 def refused_loads(records: DataFrame) -> DataFrame:
     """Each load with invalid records: how many there are, and the first of them with its reason."""
-    return (
-        _parsed(records)
-        .where("problem IS NOT NULL")
-        .groupBy("load_id")
-        .agg(F.count("*").alias("invalid_records"), F.min(F.struct("record_id", "problem")).alias("example"))
-        .selectExpr("load_id", "invalid_records", "example.record_id", "example.problem AS reason")
-    )
+    return _refusals(_parsed(records))
 
 
 def merge_records(staged: DataFrame, ledger: StoredTable) -> DataFrame:
     """Merge the newest staged record of each trade into the ledger, where its version differs from the stored one.
 
-    Returns the rows of the rewritten months with the ``action`` taken on each. Merging again changes no trade.
+    New trades are appended, and only months with a replaced trade are written again. Returns the ledger with the
+    ``action`` taken on each row. Merging again changes no trade.
     """
+    version = ledger.version
     newest = materialize(newest_per_key(staged, TRADE_KEY, ["record_id"]).selectExpr(*TRADES.names), "newest-records")
-    months = ledger.parts_of(newest)
-    return ledger.overwrite(upsert_versioned(ledger.read(months), newest, TRADE_KEY), months)
+    corrected = partial(replace_matches, source=newest, keys=TRADE_KEY, only_if=differs_in("version"))
+    matches = matching_rows(ledger.read_around(newest).select(*TRADE_KEY, "version"), newest, TRADE_KEY)
+    outdated = corrected(matches).where("action = 'updated'")
+    merged = ledger.merge(outdated, corrected, new_rows(matches, newest, TRADE_KEY), based_on=version)
+    return merged.fillna({"action": "kept"})
+
+
+def _refusals(parsed: DataFrame) -> DataFrame:
+    return (
+        parsed.where("problem IS NOT NULL")
+        .groupBy("load_id")
+        .agg(F.count("*").alias("invalid_records"), F.min(F.struct("record_id", "problem")).alias("example"))
+        .selectExpr("load_id", "invalid_records", "example.record_id", "example.problem AS reason")
+    )
 
 
 def _parsed(records: DataFrame) -> DataFrame:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.text import parse_day, parse_decimal, parse_whole
 from kronefolio.operators.columns import normalize_cells, parse_cells
-from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.joins import sparse_join
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.operators.timeseries import latest_rows
 from kronefolio.schemas import EXPORT_KEY, TRADES, required_columns
-from kronefolio.sinks.scratch import measured
+from kronefolio.sinks.scratch import materialize, measured
 
 
 def latest_exports(sheets: DataFrame) -> DataFrame:
@@ -29,6 +29,11 @@ def type_cells(sheets: DataFrame) -> DataFrame:
     return parse_cells(cleaned, TRADES.names, parsers, required_columns(TRADES))
 
 
+def stored_typed_cells(sheets: DataFrame) -> DataFrame:
+    """The rows of :func:`type_cells`, parsed once for the several steps that read them."""
+    return materialize(type_cells(sheets), "typed-sheets")
+
+
 def invalid_exports(typed: DataFrame) -> DataFrame:
     """The exports that hold an invalid row, with a ``reason`` that points to the first bad cell."""
     first = _invalid_rows(typed).groupBy(*EXPORT_KEY).agg(F.expr("min(struct(row_no, bad_column)) AS cell"))
@@ -37,14 +42,14 @@ def invalid_exports(typed: DataFrame) -> DataFrame:
 
 def valid_exports(typed: DataFrame) -> DataFrame:
     """The rows of the exports that are valid throughout."""
-    return skewed_join(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
+    return sparse_join(typed, _invalid_keys(typed), EXPORT_KEY, "anti").drop("bad_column")
 
 
 def type_transactions(sheets: DataFrame) -> DataFrame:
     """Every row typed, with ``bad_column``, and with ``export_ok`` to say whether its export can be loaded."""
-    typed = type_cells(sheets)
+    typed = stored_typed_cells(sheets)
     invalid = _invalid_keys(typed).withColumn("export_ok", F.lit(False))
-    return skewed_join(typed, invalid, EXPORT_KEY).fillna({"export_ok": True})
+    return sparse_join(typed, invalid, EXPORT_KEY).fillna({"export_ok": True})
 
 
 def _invalid_keys(typed: DataFrame) -> DataFrame:

@@ -3,12 +3,14 @@
 Two keys are at work. The *change key* decides whether a sheet row is news; it forgives padding in stored names
 and differences below a cent. The exact *trade key* decides which stored rows a staged row replaces.
 
-The ledger dwarfs the sheets. A sync first reads the keys and versions of the months that the sheets mention, makes
-all its decisions on those that match, and then rewrites only the months that change.
+The ledger dwarfs the sheets. A sync first picks the matching rows out of the months that the sheets mention, and makes
+all its decisions on those. It then appends the new trades, and writes again only the months in which a trade is
+replaced. No other ledger row is ever shuffled.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,10 +18,11 @@ from pyspark.sql.types import StructType
 
 from kronefolio.functions.text import strip
 from kronefolio.ingest.outcome import LoadOutcome
-from kronefolio.ingest.trade_sheets import invalid_exports, latest_exports, type_cells, valid_exports
+from kronefolio.ingest.trade_sheets import invalid_exports, latest_exports, stored_typed_cells, valid_exports
 from kronefolio.operators.joins import keys_among, skewed_join
 from kronefolio.operators.merge import newest_per_key, replace_matches, union_all
-from kronefolio.schemas import EXPORT_KEY, TRADE_KEY, TRADE_SHEET, TRADES
+from kronefolio.operators.screen import screen
+from kronefolio.schemas import EXPORT_KEY, POSITION_KEY, TRADE_KEY, TRADE_SHEET, TRADES
 from kronefolio.sinks.scratch import materialize
 from kronefolio.sinks.table import Marks, StoredTable
 
@@ -29,12 +32,8 @@ REFUSED_EXPORTS = StructType([TRADE_SHEET[name] for name in EXPORT_KEY]).add("re
 
 
 @dataclass(frozen=True)
-class SyncPlan:
-    """What a sync would do to the ledger.
-
-    It adds the ``inserts``, and then each of the ``updates`` replaces all rows with its key. The ``refused`` exports
-    come with their reasons.
-    """
+class Changes:
+    """New trades, ``updates`` that each replace all stored rows with their key, and the ``refused`` exports."""
 
     inserts: DataFrame
     updates: DataFrame
@@ -45,17 +44,27 @@ class SyncPlan:
         """The inserts and updates together."""
         return self.inserts.unionByName(self.updates)
 
-    def applied_to(self, trades: DataFrame) -> DataFrame:
-        """The given ledger rows after the sync."""
-        # Scattered inserts would each end up in a tiny file of their month.
-        inserts = self.inserts.hint("rebalance", "date")
-        return replace_matches(trades.unionByName(inserts), self.updates, TRADE_KEY).drop("action")
+
+@dataclass(frozen=True)
+class SyncPlan(Changes):
+    """What a sync would do to a ``ledger_version``. ``matches`` has the keys and positions of the rows it looked at."""
+
+    matches: DataFrame
+    ledger_version: int
+
+    def touched_positions(self) -> DataFrame:
+        """The positions that gain, lose or change a trade."""
+        replaced = keys_among(self.matches, self.updates, TRADE_KEY)
+        return replaced.select(*POSITION_KEY).unionByName(self.staged.select(*POSITION_KEY)).distinct()
 
     def commit(self, ledger: StoredTable, marks: Marks | None = None) -> int:
-        """Merge into the stored ledger in one step and count the staged rows. With none, nothing is written."""
+        """Merge into the stored ledger in one step and count the staged rows. With none, nothing is written.
+
+        It fails if another job has changed the ledger since the plan was made.
+        """
         staged_rows = self.staged.count()
         if staged_rows:
-            ledger.update(self.staged, self.applied_to, marks)
+            ledger.merge(self.updates, partial(_updated, self.updates), self.inserts, self.ledger_version, marks)
         return staged_rows
 
 
@@ -77,14 +86,14 @@ def plan_sync(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
 def plan_each_day(sheets: DataFrame, ledger: StoredTable) -> SyncPlan:
     """The combined effect of syncing all exports day by day, each day against what the earlier ones left.
 
-    Only keys and versions are carried from day to day, so catching up on many days costs one rewrite of the ledger.
+    Only keys and versions are carried from day to day, so catching up on many days costs one write to the ledger.
     """
-    return _plan(materialize(type_cells(sheets), "typed-sheets"), ledger, _day_by_day)
+    return _plan(stored_typed_cells(sheets), ledger, _day_by_day)
 
 
 def typed_latest_exports(sheets: DataFrame) -> DataFrame:
     """Each sheet's latest export, parsed once for the several steps that read it."""
-    return materialize(type_cells(latest_exports(sheets)), "typed-sheets")
+    return stored_typed_cells(latest_exports(sheets))
 
 
 def change_key(trades: DataFrame) -> DataFrame:
@@ -100,12 +109,19 @@ def detect_changes(incoming: DataFrame, trades: DataFrame) -> DataFrame:
     return changes.selectExpr(*incoming.columns, "coalesce(change_kind, 'new') AS change_kind")
 
 
-def _plan(typed: DataFrame, ledger: StoredTable, stage: Callable[[DataFrame, DataFrame], SyncPlan]) -> SyncPlan:
-    plan = stage(valid_exports(typed), _stored_versions(ledger.read_around(typed), typed))
-    return replace(plan, refused=invalid_exports(typed).unionByName(plan.refused))
+def _plan(typed: DataFrame, ledger: StoredTable, stage: Callable[[DataFrame, DataFrame], Changes]) -> SyncPlan:
+    version = ledger.version
+    matches = _stored_versions(ledger.read_around(typed), typed, "strategy_name", "strategy_details")
+    changes = stage(valid_exports(typed), matches)
+    refused = invalid_exports(typed).unionByName(changes.refused)
+    return SyncPlan(changes.inserts, changes.updates, refused, matches, version)
+
 
+def _updated(updates: DataFrame, trades: DataFrame) -> DataFrame:
+    return replace_matches(trades, updates, TRADE_KEY).drop("action")
 
-def _all_at_once(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
+
+def _all_at_once(incoming: DataFrame, stored: DataFrame) -> Changes:
     """Stage the rows of valid exports against the stored keys and versions."""
     stored_keys = stored.selectExpr(*TRADE_KEY, "true AS is_stored").distinct()
     flagged = skewed_join(_news(incoming, stored), stored_keys, TRADE_KEY, null_safe=True)
@@ -113,10 +129,10 @@ def _all_at_once(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
     contested = materialize(_contested_exports(changed), "contested-exports")
     staged = skewed_join(changed, contested, EXPORT_KEY, "anti")
     inserts, updates = (staged.where(kind).selectExpr(*TRADES.names) for kind in ("NOT is_stored", "is_stored"))
-    return SyncPlan(inserts, updates, contested)
+    return Changes(inserts, updates, contested)
 
 
-def _day_by_day(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
+def _day_by_day(incoming: DataFrame, stored: DataFrame) -> Changes:
     """Most rows repeat the ledger in every export. A key that is never news cannot change, and skips the loop."""
     news = materialize(_news(incoming, stored).select(*CHANGE_KEY), "changing-keys")
     changing = materialize(keys_among(change_key(incoming), news, CHANGE_KEY), "changing-rows")
@@ -128,20 +144,19 @@ def _day_by_day(incoming: DataFrame, stored: DataFrame) -> SyncPlan:
         stored = _versions_after(plans[-1], stored) if plans else _stored_versions(stored, changing)
         plans.append(_all_at_once(changing.where(F.col("exported_on") == day), stored))
     updates = union_all(plan.updates.withColumn("day", F.lit(day)) for day, plan in zip(days, plans))
-    return SyncPlan(
-        inserts=union_all(plan.inserts for plan in plans),
-        updates=materialize(newest_per_key(updates, TRADE_KEY, ["day"]).drop("day"), "last-updates"),
-        refused=union_all(plan.refused for plan in plans),
-    )
+    updates = materialize(newest_per_key(updates, TRADE_KEY, ["day"]).drop("day"), "last-updates")
+    # A trade may be entered on one day and corrected on a later one.
+    inserts = _updated(updates, union_all(plan.inserts for plan in plans))
+    return Changes(inserts, updates, union_all(plan.refused for plan in plans))
 
 
-def _stored_versions(trades: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The distinct trade keys and versions of the ledger rows that share a change key with an incoming row."""
-    matching = keys_among(change_key(trades), change_key(incoming), CHANGE_KEY)
-    return materialize(matching.selectExpr(*TRADE_KEY, "version").distinct(), "stored-versions")
+def _stored_versions(trades: DataFrame, incoming: DataFrame, *others: str) -> DataFrame:
+    """The distinct keys and versions of the trades that share a change key with an incoming row, and of a few more."""
+    matching, _ = screen(change_key(trades), change_key(incoming), CHANGE_KEY)
+    return materialize(matching.select(*TRADE_KEY, "version", *others).distinct(), "stored-versions")
 
 
-def _versions_after(plan: SyncPlan, stored: DataFrame) -> DataFrame:
+def _versions_after(plan: Changes, stored: DataFrame) -> DataFrame:
     untouched = skewed_join(stored, plan.updates, TRADE_KEY, "anti", null_safe=True)
     return materialize(untouched.unionByName(plan.staged.selectExpr(*stored.columns)), "stored-versions")
 

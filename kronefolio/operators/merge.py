@@ -6,7 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import keys_among, skewed_join
+from kronefolio.operators.joins import skewed_join, sparse_join
+from kronefolio.sinks.scratch import measured
 
 # Given the matching source row as a struct, says whether it replaces the target row.
 Condition = Callable[[Column], Column]
@@ -35,23 +36,27 @@ def replace_matches(
     Repeated target rows are each judged on their own. Adds ``action``: ``updated`` or ``kept``.
     """
     values = [name for name in target.columns if name not in keys]
-    matched = skewed_join(target, source.select(*keys, F.struct(*values).alias("_new")), keys, null_safe=True)
+    matched = sparse_join(target, source.select(*keys, F.struct(*values).alias("_new")), keys, null_safe=True)
     new = F.col("_new")
     replaced = new.isNotNull() if only_if is None else new.isNotNull() & only_if(new)
     columns = {name: F.when(replaced, new[name]).otherwise(F.col(name)) for name in values}
     return matched.withColumns({**columns, "action": F.when(replaced, "updated").otherwise("kept")}).drop("_new")
 
 
-def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Condition | None = None) -> DataFrame:
-    """Replace matches and add the source rows with new keys, whose ``action`` is ``inserted``.
+def matching_rows(target: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct target rows that have a key of ``source``. The other target rows are not shuffled."""
+    return measured(sparse_join(target, source, keys, "semi", null_safe=True).distinct(), "matching-rows")
+
+
+def new_rows(matches: DataFrame, source: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The source rows whose key none of the :func:`matching_rows` has, with ``inserted`` as their ``action``."""
+    return skewed_join(source, matches, keys, "anti", null_safe=True).withColumn("action", F.lit("inserted"))
 
-    ``source`` must hold each key once.
-    """
-    stored_keys = keys_among(target, source, keys).select(*keys).distinct()
-    inserted = skewed_join(source, stored_keys, keys, "anti", null_safe=True)
-    return replace_matches(target, source, keys, only_if).unionByName(
-        inserted.select(*target.columns, F.lit("inserted").alias("action"))
-    )
+
+def merge(target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Condition | None = None) -> DataFrame:
+    """Replace matches and add the source rows with new keys. ``source`` must hold each key once."""
+    inserted = new_rows(matching_rows(target.select(*keys), source, keys), source.select(*target.columns), keys)
+    return replace_matches(target, source, keys, only_if).unionByName(inserted)
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: Condition | None = None) -> DataFrame:
@@ -59,6 +64,11 @@ def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], only_if: C
     return merge(target, source, keys, only_if).drop("action")
 
 
+def differs_in(column: str) -> Condition:
+    """The condition that the two rows differ in a column. A lower value differs too, and so does null."""
+    return lambda new: ~new[column].eqNullSafe(F.col(column))
+
+
 def upsert_versioned(target: DataFrame, source: DataFrame, keys: Sequence[str], version: str = "version") -> DataFrame:
-    """Merge, replacing a stored row only if its version differs. A lower or null version differs too."""
-    return merge(target, source, keys, lambda new: ~new[version].eqNullSafe(F.col(version)))
+    """Merge, replacing a stored row only if its version differs."""
+    return merge(target, source, keys, differs_in(version))

@@ -1,11 +1,11 @@
 """Building the models and publishing them in the catalog.
 
-``fct_status`` is stored, so balances stay as they were at the last build. The other models are views, which read
-the sources afresh. A catalog can only keep a view as SQL text; those texts are in the ``views`` folder, and the
+``fct_status`` is stored, so balances stay as they were at the last build. The other models are views, which show
+every later load at once. A catalog can only keep a view as SQL text; those texts are in the ``views`` folder, and the
 tests hold each one to its DataFrame model.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 from importlib.resources import files
 
@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 
 from kronefolio.functions.money import LUMP, SMALLEST_SUM
 from kronefolio.models.portfolio import Portfolio
-from kronefolio.models.positions import FCT_STATUS
 from kronefolio.operators.merge import union_all
+from kronefolio.plans.descriptions import MODELS, column_descriptions
 from kronefolio.schemas import SOURCES, required_columns
-from kronefolio.sinks.catalog import create_namespace, publish_table, publish_view, qualified
-from kronefolio.sinks.table import StoredTable
-from kronefolio.sources.tables import read_table, source_path
+from kronefolio.sinks.catalog import Relation, create_namespace, is_lasting, publish_view, qualified
+from kronefolio.warehouse import Warehouse
 
 SOURCE_LAYER = "sources"
-SOURCE_TABLES = ("trades", "assets", "strategies", "fx_rates")
 FACT_TABLE = "fct_status"
 
 # Each model and its layer, after the models that it reads. A layer's name is also its default namespace.
@@ -40,6 +38,22 @@ MODEL_LAYERS = {
     "status_by_strategies": "marts_aggregates",
 }
 
+# For a first look at the models that hold money: the column to group each by, and the one to add up.
+_HEADLINES = {
+    "stg_assets": ("main_group", "price"),
+    "stg_transactions": ("strategy_name", "price"),
+    "int_purchase": ("strategy_name", "purchase_sum"),
+    "fct_status": ("strategy_name", "balance"),
+    "status_by_assets": ("main_group", "balance"),
+    "status_by_asset_groups": ("asset_main_group", "balance"),
+    "status_by_strategies": ("strategy_name", "balance"),
+}
+
+_DICTIONARY = (
+    "namespace string, model string, column_name string, position int, data_type string, "
+    "model_description string, column_description string"
+)
+
 
 @dataclass(frozen=True)
 class Build:
@@ -57,6 +71,26 @@ class Build:
         """Each published model with its namespace, kind, number of rows and columns."""
         return union_all(self._describe(model) for model in MODEL_LAYERS)
 
+    def dictionary(self) -> DataFrame:
+        """Each column of each model with its type and the descriptions that the catalog shows to its users."""
+        rows = []
+        for model in MODEL_LAYERS:
+            namespace = self.namespaces[model]
+            about = self.spark.catalog.getTable(qualified(namespace, model)).description
+            for position, column in enumerate(self.published(model).schema, start=1):
+                kind, meaning = column.dataType.simpleString(), column.metadata.get("comment")
+                rows.append((namespace, model, column.name, position, kind, about, meaning))
+        return self.spark.createDataFrame(rows, _DICTIONARY)
+
+    def headlines(self) -> DataFrame:
+        """The ``row_count`` and money ``total`` of the published models as they read now, by group or strategy."""
+        return union_all(
+            self.published(model)
+            .groupBy(F.lit(model).alias("model"), F.col(label).alias("label"))
+            .agg(F.count("*").alias("row_count"), F.sum(money).alias("total"))
+            for model, (label, money) in _HEADLINES.items()
+        )
+
     def _describe(self, model: str) -> DataFrame:
         rows = self.published(model)
         return rows.agg(
@@ -68,42 +102,34 @@ class Build:
         )
 
 
-def source_folders(data_dir: str) -> dict[str, list[str]]:
-    """Where a data folder keeps the four source tables."""
-    return {name: [source_path(data_dir, name)] for name in SOURCE_TABLES}
+def build_models(warehouse: Warehouse, namespaces: Mapping[str, str] | None = None) -> Build:
+    """Store the warehouse's ``fct_status``, and publish its sources and all models with their descriptions.
 
-
-def build_models(
-    spark: SparkSession,
-    sources: Mapping[str, Sequence[str]],
-    warehouse: str,
-    namespaces: Mapping[str, str] | None = None,
-) -> Build:
-    """Store ``fct_status`` under ``warehouse`` and publish the sources and all models.
-
-    ``sources`` gives the Parquet paths of each source table. ``namespaces`` overrides the namespace of a layer
-    or of a single model. The catalog is only touched once the new facts are complete, so a build that fails or is
-    stopped leaves the previous ones readable.
+    ``namespaces`` overrides the namespace of a layer or of a single model. The catalog is only touched once the new
+    facts are complete, so a build that fails or is stopped leaves the previous ones readable. A trial warehouse, which
+    is gone when the application ends, replaces nothing but the relations of other trials.
     """
-    tables = {name: read_table(spark, name, *sources[name]) for name in SOURCE_TABLES}
-    _refuse_nulls(tables)
-    portfolio = Portfolio.of(**tables)
-    facts = StoredTable(spark, f"{warehouse}/{FACT_TABLE}", FCT_STATUS)
-    portfolio.fct_status = facts.overwrite(portfolio.fct_status)
-
-    overrides = namespaces or {}
-    layers = {**dict.fromkeys(SOURCE_TABLES, SOURCE_LAYER), **MODEL_LAYERS}
+    spark, overrides = warehouse.spark, namespaces or {}
+    layers = {**dict.fromkeys(warehouse.sources, SOURCE_LAYER), **MODEL_LAYERS}
     homes = {name: overrides.get(name, overrides.get(layer, layer)) for name, layer in layers.items()}
     names = {name: qualified(home, name) for name, home in homes.items()}
+    if warehouse.is_trial and (taken := [name for name in names.values() if is_lasting(spark, name)]):
+        raise PermissionError(f"a trial run may not replace {', '.join(taken)}")
+
+    portfolio = warehouse.portfolio()
+    _refuse_nulls({name: getattr(portfolio, name) for name in warehouse.sources})
+    portfolio.fct_status = warehouse.facts.overwrite(portfolio.fct_status)
+
     for home in set(homes.values()):
-        create_namespace(spark, home, f"{warehouse}/namespaces/{home}")
-    for name in SOURCE_TABLES:
-        publish_table(spark, names[name], SOURCES[name], sources[name] or [f"{warehouse}/no_rows"])
-    for name in MODEL_LAYERS:
-        if name == FACT_TABLE:
-            publish_table(spark, names[name], FCT_STATUS, facts.folders())
+        create_namespace(spark, home, f"{warehouse.path}/namespaces/{home}")
+    for name in layers:
+        relation = Relation(names[name], MODELS[name], column_descriptions(name), warehouse.is_trial)
+        if name in warehouse.sources:
+            warehouse.sources[name].publish(relation, SOURCES[name])
+        elif name == FACT_TABLE:
+            warehouse.facts.publish(relation)
         else:
-            publish_view(spark, names[name], _view_text(name).format(**names, lump=LUMP, smallest_sum=SMALLEST_SUM))
+            publish_view(spark, relation, _view_text(name).format(**names, lump=LUMP, smallest_sum=SMALLEST_SUM))
     return Build(spark, portfolio, homes)
 
 

@@ -2,15 +2,32 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from kronefolio.plans import build, refresh
-from kronefolio.sinks.scratch import scratch_folder
+from kronefolio.ingest.assets import load_asset_sheets
+from kronefolio.ingest.rates import sync_daily_rates
+from kronefolio.ingest.trade_sync import sync_transactions
+from kronefolio.plans import build, profit_change, refresh
 from kronefolio.sources.tables import read_source
 from kronefolio.warehouse import Warehouse
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list of models after all are built and published."""
-    return build.build_models(spark, build.source_folders(data_dir), scratch_folder(spark, "warehouse")).inventory()
+    return build.build_models(Warehouse.trial(spark, data_dir)).inventory()
+
+
+def describe_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data dictionary that the catalog holds after all models are built and published."""
+    return build.build_models(Warehouse.trial(spark, data_dir)).dictionary()
+
+
+def models_between_builds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the published models show when rates, trades and assets have been loaded since the last build."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    built = build.build_models(warehouse)
+    sync_daily_rates(read_source(spark, data_dir, "rate_feed"), warehouse.rates)
+    sync_transactions(read_source(spark, data_dir, "trade_sheet"), warehouse.ledger)
+    load_asset_sheets(read_source(spark, data_dir, "asset_sheet_files"), warehouse.assets)
+    return built.headlines()
 
 
 def refresh_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,3 +35,9 @@ def refresh_portfolio(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.trial(spark, data_dir)
     sheets, documents = read_source(spark, data_dir, "trade_sheet"), read_source(spark, data_dir, "rate_feed")
     return refresh.refresh_portfolio(sheets, documents, warehouse, run_id="first").build.published("status_by_assets")
+
+
+def explain_profit_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each strategy's change in profit comes from new rates, from synced trades and from new prices."""
+    inputs = (read_source(spark, data_dir, name) for name in ("trade_sheet", "rate_feed", "price_bars"))
+    return profit_change.explain_profit_change(*inputs, Warehouse.trial(spark, data_dir))

@@ -43,7 +43,7 @@ def refresh_portfolio(
         rates_loaded = aside.submit(in_this_session(_load_rates), documents, warehouse, run_id)
         _load_trades(sheets, warehouse, run_id)
         rates_loaded.result()
-    build = build_models(warehouse.spark, warehouse.sources(), warehouse.path, namespaces)
+    build = build_models(warehouse, namespaces)
     quality = warehouse.quality.overwrite(quality_report(build.portfolio))
     return Refresh(build, warehouse.refused_sheets.read(), warehouse.rejected_documents.read(), quality)
 

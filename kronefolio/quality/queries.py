@@ -3,8 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from kronefolio.models.portfolio import Portfolio
-from kronefolio.quality import asset_names, ledger_audits, links, position_audits, price_audits, rate_audits, report
+from kronefolio.quality import (
+    asset_names,
+    ledger_audits,
+    links,
+    position_audits,
+    price_audits,
+    rate_audits,
+    repair,
+    report,
+)
 from kronefolio.sources.tables import read_source
+from kronefolio.warehouse import Warehouse
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +111,9 @@ def asset_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The names and symbols that renames, new tickers and slips tie together."""
     portfolio = Portfolio.read(spark, data_dir)
     return asset_names.asset_identity_groups(portfolio.trades, portfolio.assets)
+
+
+def repair_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every trade after its name and symbol are mended, and whether it is accepted or why it is set aside."""
+    warehouse = Warehouse.trial(spark, data_dir)
+    return repair.repair_ledger(warehouse.portfolio(), warehouse.repaired_ledger).drop("old_asset_name", "old_asset_id")

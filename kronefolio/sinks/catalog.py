@@ -1,6 +1,7 @@
 """Publishing tables and views in the session's catalog, where SQL users and dashboards find them."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from os.path import commonprefix
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,18 @@ from pyspark.sql.types import StructType
 
 from kronefolio.sinks.files import Folder
 
+_IS_TRIAL, _ORIGIN = "kronefolio.trial", "kronefolio.origin"
+
+
+@dataclass(frozen=True)
+class Relation:
+    """A quoted name to publish under, what the rows and columns mean, and whether it belongs to a trial run."""
+
+    name: str
+    description: str = ""
+    columns: Mapping[str, str] = field(default_factory=dict)
+    is_trial: bool = False
+
 
 def qualified(namespace: str, name: str) -> str:
     """The quoted SQL name of a relation."""
@@ -20,26 +33,70 @@ def create_namespace(spark: SparkSession, namespace: str, location: str) -> None
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(namespace)} LOCATION {location}")
 
 
-def publish_table(spark: SparkSession, name: str, schema: StructType, folders: Sequence[str]) -> None:
+def publish_table(
+    spark: SparkSession, relation: Relation, schema: StructType, folders: Sequence[str], origin: str = ""
+) -> None:
     """Point a catalog table at Parquet folders. An existing table switches over in one step; no file is touched."""
-    location = _literal(_one_path([Folder(spark, folder).uri for folder in folders]))
-    if spark.catalog.tableExists(name):
-        spark.sql(f"ALTER TABLE {name} SET LOCATION {location}")
+    properties = _properties({_IS_TRIAL: str(relation.is_trial), _ORIGIN: origin})
+    if spark.catalog.tableExists(relation.name):
+        spark.sql(f"ALTER TABLE {relation.name} SET {properties}")
+        repoint(spark, relation.name, folders)
     else:
-        spark.sql(f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet LOCATION {location}")
+        described = _described(relation, {each.name: each.dataType.simpleString() for each in schema})
+        place = _literal(_one_path(spark, folders))
+        comment = _literal(relation.description)
+        spark.sql(f"CREATE TABLE {described} USING parquet COMMENT {comment} LOCATION {place} {properties}")
 
 
-def publish_view(spark: SparkSession, name: str, query: str) -> None:
+def publish_view(spark: SparkSession, relation: Relation, query: str) -> None:
     """Create or replace a catalog view."""
-    spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+    described = _described(relation, dict.fromkeys(spark.sql(query).columns, ""))
+    properties = _properties({_IS_TRIAL: str(relation.is_trial)})
+    spark.sql(f"CREATE OR REPLACE VIEW {described} COMMENT {_literal(relation.description)} {properties} AS {query}")
+
+
+def repoint(spark: SparkSession, name: str, folders: Sequence[str]) -> None:
+    """Switch a published table over to other folders in one step."""
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(_one_path(spark, folders))}")
+
+
+def location(spark: SparkSession, name: str) -> str:
+    """The path, or the glob of several, that a published table reads."""
+    return {label: value for label, value, _ in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}["Location"]
+
+
+def origin(spark: SparkSession, name: str) -> str | None:
+    """What :func:`publish_table` noted as the origin of the table that has this name now."""
+    return _properties_of(spark, name).get(_ORIGIN) if spark.catalog.tableExists(name) else None
+
+
+def is_lasting(spark: SparkSession, name: str) -> bool:
+    """Whether the name is taken by anything but a trial run."""
+    return spark.catalog.tableExists(name) and _properties_of(spark, name).get(_IS_TRIAL) != str(True)
+
+
+def _described(relation: Relation, types: Mapping[str, str]) -> str:
+    comments = {name: _literal(relation.columns.get(name, "")) for name in types}
+    columns = ", ".join(f"{_identifier(name)} {kind} COMMENT {comments[name]}" for name, kind in types.items())
+    return f"{relation.name} ({columns})"
+
+
+def _properties(values: Mapping[str, str]) -> str:
+    pairs = (f"{_literal(key)} = {_literal(value)}" for key, value in values.items())
+    return f"TBLPROPERTIES ({', '.join(pairs)})"
+
+
+def _properties_of(spark: SparkSession, name: str) -> dict[str, str]:
+    return dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
 
 
-def _one_path(folders: Sequence[str]) -> str:
+def _one_path(spark: SparkSession, folders: Sequence[str]) -> str:
     """Name several folders with one glob."""
-    if len(folders) == 1:
-        return folders[0]
-    parent = commonprefix(folders).rpartition("/")[0]
-    return f"{parent}/{{{','.join(folder[len(parent) + 1 :] for folder in folders)}}}"
+    uris = [Folder(spark, folder).uri for folder in folders]
+    if len(uris) == 1:
+        return uris[0]
+    parent = commonprefix(uris).rpartition("/")[0]
+    return f"{parent}/{{{','.join(uri[len(parent) + 1 :] for uri in uris)}}}"
 
 
 def _identifier(name: str) -> str:

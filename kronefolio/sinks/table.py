@@ -3,12 +3,12 @@
 Plain Parquet has no ``MERGE``, and overwriting a folder destroys it before the new rows exist. So a write goes
 to a new folder under ``data/``, and only then does a small file under ``versions/`` name the folders that now
 make up the table. A job that stops before that leaves the table as it was. Nothing is ever removed, so running
-readers are never disturbed. One job writes to a table at a time.
+readers are never disturbed. Of two jobs that change a table at the same time, the second fails and can be run again.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Any
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kronefolio.operators.columns import require_filled
+from kronefolio.sinks import catalog
 from kronefolio.sinks.files import Folder
 
 # What a job notes in the same step as its rows, so that it can tell after a restart what is already applied.
@@ -26,32 +27,42 @@ Marks = Mapping[str, Any]
 _WHOLE = ""
 
 
+class StaleWriteError(RuntimeError):
+    """Another job changed the table after this one had read it."""
+
+
 @dataclass(frozen=True)
 class _Version:
     number: int = 0
     folders: dict[str, list[str]] = field(default_factory=dict)
     marks: dict[str, Any] = field(default_factory=dict)
 
+    def other_parts(self, parts: Collection[str] | None) -> dict[str, list[str]]:
+        """The folders that stay when the given parts, or with ``None`` all, are replaced."""
+        return {} if parts is None else {part: folders for part, folders in self.folders.items() if part not in parts}
+
 
 def _file_name(version: int) -> str:
     return f"{version:010d}.json"
 
 
+def _data_folder(version: int) -> str:
+    """How the names of a version's folders begin, which sorts them by age."""
+    return f"data/{version:010d}-"
+
+
 def by_month(date: str) -> Column:
     """Split a table by calendar month; parts are named like ``2025-06-01``."""
     return F.trunc(date, "month")
 
 
-def by_hash(key: Sequence[str], buckets: int) -> Column:
-    """Split a table evenly by its key. A table must keep the number of buckets that it was first written with."""
-    return F.pmod(F.xxhash64(*key), F.lit(buckets))
-
-
 class StoredTable:
     """A table at ``path`` under a declared schema.
 
-    ``split_by`` gives each row's part, a date or a small number; a part can be read or replaced without
+    ``split_by`` gives each row's part, a date or a plain word; a part can be read or replaced without
     touching the others. ``seed`` is an existing Parquet table that supplies the rows until the first write.
+
+    A write that depends on what the table held takes ``based_on``, the ``version`` from before that was read.
     """
 
     def __init__(
@@ -84,14 +95,26 @@ class StoredTable:
         if current.number == 0:
             return [self._seed] if self._seed else []
         chosen = current.folders if parts is None else parts
-        return [f"{self.path}/{folder}" for part in chosen for folder in current.folders.get(part, [])]
+        return self._paths(current.folders.get(part, []) for part in chosen)
 
     def obsolete_folders(self) -> list[str]:
-        """The data folders that the table no longer uses. They can go once no job is reading or writing it."""
-        in_use = {folder.split("/")[1] for folders in self._current().folders.values() for folder in folders}
+        """The data folders that neither the table nor the catalog uses. They can go once no job is running on it."""
+        in_use = " ".join([*self.folders(), *(catalog.location(self.spark, name) for name in self._published())])
         names = Folder(self.spark, f"{self.path}/data").names()
         return [f"{self.path}/data/{name}" for name in names if name not in in_use]
 
+    def publish(self, relation: catalog.Relation, schema: StructType | None = None) -> None:
+        """Show the table, or some of its columns, in the catalog. Every later write shows there at once."""
+        note = relation.name.encode().hex()
+        if not self._publications.has(note):
+            self._publications.create_text(note, relation.name)
+        catalog.publish_table(self.spark, relation, schema or self.schema, self._location(), self._versions.uri)
+
+    def update_catalog(self) -> None:
+        """Point the catalog at the present rows. Only a job that stopped right after a write leaves it behind."""
+        for name in self._published():
+            catalog.repoint(self.spark, name, self._location())
+
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The present rows of the table or of some parts. Later writes do not change the result."""
         rows = self._scan(self.folders(parts), self.schema)
@@ -110,31 +133,71 @@ class StoredTable:
         parts = rows.select(self._part.alias("part")).dropna().distinct()
         return [part for (part,) in parts.selectExpr("string(part)").collect()]
 
-    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None, marks: Marks | None = None) -> DataFrame:
+    def overwrite(
+        self,
+        rows: DataFrame,
+        parts: Collection[str] | None = None,
+        marks: Marks | None = None,
+        based_on: int | None = None,
+    ) -> DataFrame:
         """Replace the table's contents, or only the given parts, and return the rows as written.
 
         Columns beyond the schema stay in that result, but are not part of the table.
         """
-        if parts is None:
-            return self._commit(self._current(), {}, rows, None, marks)
-        current = self._own_copy()
-        kept = {part: folders for part, folders in current.folders.items() if part not in parts}
-        return self._commit(current, kept, rows, parts, marks)
+        current = self._unchanged(based_on) if parts is None else self._own_copy(based_on)
+        written = self._write(rows, current)
+        if parts is not None and (strays := set(written) - set(parts)):
+            raise ValueError(f"rows fall outside the parts being replaced: {sorted(strays)}")
+        return self._scan(self._commit(current, current.other_parts(parts), [written], marks), rows.schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
         """Add rows without reading or rewriting the stored ones, and return them as written."""
         current = self._own_copy()
-        return self._commit(current, current.folders, rows, None, marks)
+        return self._scan(self._commit(current, current.folders, [self._write(rows, current)], marks), rows.schema)
+
+    def merge(
+        self,
+        outdated: DataFrame,
+        change: Callable[[DataFrame], DataFrame],
+        added: DataFrame,
+        based_on: int,
+        marks: Marks | None = None,
+    ) -> DataFrame:
+        """In one step, pass the parts that hold ``outdated`` rows through ``change``, and append the ``added`` rows.
 
-    def update(self, touched: DataFrame, change: Callable[[DataFrame], DataFrame], marks: Marks | None = None) -> None:
-        """Pass the stored rows through ``change``, in just the parts that the ``touched`` rows fall in."""
-        parts = self.parts_of(touched)
-        self.overwrite(change(self.read(parts)), parts, marks)
+        Rows that already lie in their part are not shuffled to be written again. The result is the whole table, with
+        the extra columns of ``added`` wherever rows were written.
+        """
+        current, parts = self._unchanged(based_on), self.parts_of(outdated)
+        if parts is None:
+            written = [self._write(change(self.read()).unionByName(added), current)]
+        else:
+            written = [self._write(change(self.read(parts)), current, gather=False)] if parts else []
+            written.append(self._write(added, current))
+        kept = current.other_parts(parts)
+        untouched = self._scan(self._paths(kept.values()), self.schema)
+        fresh = self._scan(self._commit(current, kept, written, marks), added.schema)
+        return fresh.unionByName(untouched, allowMissingColumns=True)
 
     @cached_property
     def _versions(self) -> Folder:
         return Folder(self.spark, f"{self.path}/versions")
 
+    @cached_property
+    def _publications(self) -> Folder:
+        return Folder(self.spark, f"{self.path}/published")
+
+    def _published(self) -> list[str]:
+        """The names under which the table was published, and which no other table has taken since."""
+        names = map(self._publications.read_text, self._publications.names())
+        return [name for name in names if catalog.origin(self.spark, name) == self._versions.uri]
+
+    def _location(self) -> list[str]:
+        return self.folders() or [f"{self.path}/no_rows"]
+
+    def _paths(self, parts: Iterable[Iterable[str]]) -> list[str]:
+        return [f"{self.path}/{folder}" for folders in parts for folder in folders]
+
     def _current(self) -> _Version:
         """Versions are numbered without gaps, so the newest is found in a few probes however many there are."""
         newest, step = self._last_seen.number, 1
@@ -147,10 +210,17 @@ class StoredTable:
             self._last_seen = _Version(**json.loads(self._versions.read_text(_file_name(newest))))
         return self._last_seen
 
-    def _own_copy(self) -> _Version:
+    def _unchanged(self, since: int | None) -> _Version:
+        current = self._current()
+        if since not in (None, current.number):
+            raise StaleWriteError(f"{self.path} was read at version {since}, but is now at version {current.number}")
+        return current
+
+    def _own_copy(self, based_on: int | None = None) -> _Version:
         if self._seed and self.version == 0:
-            self.overwrite(self.read())
-        return self._current()
+            self.overwrite(self.read(), based_on=0)
+            based_on = 1
+        return self._unchanged(based_on)
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -158,33 +228,73 @@ class StoredTable:
         return self.spark.read.schema(schema).parquet(*folders)
 
     def _commit(
-        self,
-        current: _Version,
-        kept: Mapping[str, list[str]],
-        rows: DataFrame,
-        allowed: Collection[str] | None,
-        marks: Marks | None,
-    ) -> DataFrame:
-        written = self._write(rows)
-        if allowed is not None and (strays := set(written) - set(allowed)):
-            raise ValueError(f"rows fall outside the parts being replaced: {sorted(strays)}")
-        folders = {**kept, **{part: [*kept.get(part, []), folder] for part, folder in written.items()}}
-        following = _Version(current.number + 1, folders, {**current.marks, **(marks or {})})
+        self, current: _Version, kept: Mapping[str, list[str]], writes: Sequence[dict[str, str]], marks: Marks | None
+    ) -> list[str]:
+        """Make the kept and the written folders the table, and return the paths of the written ones."""
+        folders = dict(kept)
+        for part, folder in (each for written in writes for each in written.items()):
+            folders[part] = [*folders.get(part, []), folder]
+        following = _Version(self._unchanged(current.number).number + 1, folders, {**current.marks, **(marks or {})})
         self._versions.create_text(_file_name(following.number), json.dumps(asdict(following)))
-        return self._scan([f"{self.path}/{folder}" for folder in written.values()], rows.schema)
+        self.update_catalog()
+        return self._paths(written.values() for written in writes)
 
-    def _write(self, rows: DataFrame) -> dict[str, str]:
+    def _write(self, rows: DataFrame, current: _Version, gather: bool = True) -> dict[str, str]:
         """Write rows to a new folder and name the subfolder of each part."""
         types = {each.name: each.dataType for each in rows.schema}
         if wrong := [each.simpleString() for each in self.schema if types.get(each.name) != each.dataType]:
             raise ValueError(f"rows for {self.path} lack the columns {wrong}")
         rows = require_filled(rows, self.schema)
-        folder = f"data/{uuid.uuid4().hex}"
+        folder = _data_folder(current.number + 1) + uuid.uuid4().hex
         target = f"{self.path}/{folder}"
         if self._part is None:
             rows.write.parquet(target)
             return {_WHOLE: folder}
-        # Each part is gathered into few files. The salt spreads a large one, which rebalancing splits further by size.
-        placed = rows.withColumns({"part": self._part, "_salt": F.expr("spark_partition_id() DIV 2 % 64")})
-        placed.hint("rebalance", "part", "_salt").drop("_salt").write.partitionBy("part").parquet(target)
+        placed = rows.withColumn("part", self._part)
+        if gather:
+            # Each part goes into few files. The salt spreads a large one, which rebalancing splits further by size.
+            salted = placed.withColumn("_salt", F.expr("spark_partition_id() DIV 2 % 64"))
+            placed = salted.hint("rebalance", "part", "_salt").drop("_salt")
+        placed.write.partitionBy("part").parquet(target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
+
+
+class AccumulatingTable(StoredTable):
+    """A table that takes small changes at a cost in proportion to them, by appending them and combining on reading.
+
+    ``combine`` reduces rows to fewer that mean the same, such as their sums by key. Every eighth write is combined with
+    the seven before it, every sixty-fourth with the sixty-three before it, and so on. So both the folders of the table
+    and the times that a row is written grow only with the logarithm of the number of writes.
+    """
+
+    _FAN_IN = 8
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        combine: Callable[[DataFrame], DataFrame],
+        split_by: Column | None = None,
+    ) -> None:
+        super().__init__(spark, path, schema, split_by)
+        self._combine = combine
+
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The combined rows of the table or of some parts."""
+        return self._combine(self.entries(parts))
+
+    def entries(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The stored rows before they are combined."""
+        return super().read(parts)
+
+    def add(self, rows: DataFrame, marks: Marks | None = None, based_on: int | None = None) -> None:
+        """Take in more rows in one step."""
+        current, span = self._unchanged(based_on), 1
+        while (current.number + 1) % (span * self._FAN_IN) == 0:
+            span *= self._FAN_IN
+        since = _data_folder(current.number + 2 - span)
+        kept = {part: [each for each in folders if each < since] for part, folders in current.folders.items()}
+        recent = self._paths([each for each in folders if each >= since] for folders in current.folders.values())
+        combined = self._combine(self._scan(recent, self.schema).unionByName(rows))
+        self._commit(current, kept, [self._write(combined, current)], marks)

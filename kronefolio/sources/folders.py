@@ -1,14 +1,17 @@
 """Folders of exported or fetched files, presented in the schemas of the matching source tables.
 
-Each function takes ``spark.read`` for the files that are there or ``spark.readStream`` to follow new ones.
+A ``reader`` is ``spark.read`` for the files that are there or ``spark.readStream`` to follow new ones.
 A file is one worksheet or one feed document and becomes one row; the work spreads over files.
 """
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+import datetime
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from kronefolio.schemas import TRADES
+from kronefolio.sinks.scratch import materialize
 from kronefolio.sources.sheets import read_sheet
 
 Reader = DataFrameReader | DataStreamReader
@@ -16,12 +19,24 @@ Reader = DataFrameReader | DataStreamReader
 
 def trade_sheet_folder(reader: Reader, folder: str) -> DataFrame:
     """Read trade exports filed as ``<folder>/<YYYY-MM-DD>/<sheet id>.csv``."""
-    files = _files(reader, folder, "csv").select(
-        _from_path(F.col("stem").try_cast("bigint"), "a sheet id").alias("sheet_id"),
-        _from_path(F.col("parent").try_cast("date"), "an export day").alias("exported_on"),
-        "body",
-    )
-    return read_sheet(files, TRADES.names)
+    return _trade_rows(_files(reader, folder, "csv"))
+
+
+def latest_trade_sheets(spark: SparkSession, folder: str) -> DataFrame:
+    """Parse, once, each sheet's newest file of :func:`trade_sheet_folder`. No older file is opened.
+
+    The choice rests on the paths, so a newest export without rows still supersedes the older ones.
+    """
+    files, exports = _files(spark.read, folder, "csv"), []
+    for path in files.inputFiles():
+        day, name = path.split("/")[-2:]
+        try:
+            exports.append((datetime.datetime.strptime(day, "%Y-%m-%d"), int(name.partition(".")[0]), f"{day}/{name}"))
+        except ValueError as error:
+            raise ValueError(f"cannot read an export day and a sheet id from {path}") from error
+    newest = {sheet_id: ending for _, sheet_id, ending in sorted(exports)}
+    chosen = files.where(F.substring_index("path", "/", -2).isin(list(newest.values())))
+    return materialize(_trade_rows(chosen), "latest-exports")
 
 
 def worksheet_folder(reader: Reader, folder: str) -> DataFrame:
@@ -48,5 +63,14 @@ def _files(reader: Reader, folder: str, extension: str) -> DataFrame:
     )
 
 
+def _trade_rows(files: DataFrame) -> DataFrame:
+    exports = files.select(
+        _from_path(F.col("stem").try_cast("bigint"), "a sheet id").alias("sheet_id"),
+        _from_path(F.col("parent").try_cast("date"), "an export day").alias("exported_on"),
+        "body",
+    )
+    return read_sheet(exports, TRADES.names)
+
+
 def _from_path(value: Column, what: str) -> Column:
     return F.coalesce(value, F.raise_error(F.concat(F.lit(f"cannot read {what} from "), "path")))

@@ -1,55 +1,57 @@
 """The ledger's link and uniqueness tests, run on trades as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
+from kronefolio.operators.merge import matching_rows, union_all
 from kronefolio.operators.totals import sum_measures
-from kronefolio.quality.links import with_failed_links
+from kronefolio.quality.links import LINK_FAULTS, with_failed_links
 from kronefolio.schemas import TRADE_KEY, TRADES
-from kronefolio.sinks.table import StoredTable, by_month
-from kronefolio.streaming.batches import Progress, fold_batch, for_each_batch
+from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.table import AccumulatingTable, by_month
+from kronefolio.streaming.batches import Progress, add_batch, for_each_batch
 
-# Each alert on a link, and the column that it is about.
-LINK_ALERTS = {"unknown_asset_name": "asset_name", "unknown_asset_id": "asset_id", "unknown_strategy": "strategy_name"}
+_KEYS = StructType([TRADES[name] for name in TRADE_KEY])
 
-_COUNTS = ("rows", *LINK_ALERTS)
-_KEY_FIELDS = [TRADES[name] for name in TRADE_KEY]
+ALERTS = StructType([*_KEYS]).add("alert", "string").add("offences", "long")
 
-ALERTS = StructType([*_KEY_FIELDS]).add("alert", "string").add("offences", "long")
-TALLIES = StructType([*_KEY_FIELDS, *(StructField(name, LongType()) for name in _COUNTS)])
 
-
-def alert_table(spark: SparkSession, path: str) -> StoredTable:
+def alert_table(spark: SparkSession, path: str) -> AccumulatingTable:
     """The table that :func:`stream_trade_alerts` keeps."""
-    return StoredTable(spark, path, ALERTS, split_by=by_month("date"))
+    return AccumulatingTable(spark, path, ALERTS, lambda rows: sum_measures(rows, [*TRADE_KEY, "alert"], ["offences"]))
 
 
 def stream_trade_alerts(
     trades: DataFrame,
     assets: DataFrame,
     strategies: DataFrame,
-    alerts: StoredTable,
+    alerts: AccumulatingTable,
     checkpoint: str,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the number of ``offences`` per trade key and ``alert``.
 
-    A key may repeat after any time, so every key is tallied in a second table beside the alerts. Both are split
-    by trade month, and a batch rewrites only its own months.
+    A key may repeat after any time, so every key is noted in a second table beside the alerts, split by trade month. A
+    batch looks its own keys up in its own months, and writes only its new keys and its new offences.
     """
-    tallies = StoredTable(alerts.spark, f"{alerts.path}/tallies", TALLIES, split_by=by_month("date"))
-    offends = [f"IF(array_contains(failed_links, '{link}'), 1L, 0L) AS {name}" for name, link in LINK_ALERTS.items()]
+    seen = AccumulatingTable(alerts.spark, f"{alerts.path}/keys", _KEYS, lambda keys: keys, by_month("date"))
+    offends = [f"IF(array_contains(failed_links, '{link}'), 1L, 0L) AS {name}" for name, link in LINK_FAULTS.items()]
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        counted = with_failed_links(batch, assets, strategies).selectExpr(*TRADE_KEY, "1L AS rows", *offends)
-        fold_batch(counted, tallies, lambda rows: sum_measures(rows, TRADE_KEY, _COUNTS), progress)
-        months = alerts.parts_of(batch)
-        alerts.overwrite(_alerts(tallies.read(months)), months)
+        batch = materialize(batch, "arrived-trades")
+        arrived = with_failed_links(batch, assets, strategies).selectExpr(*TRADE_KEY, "1L AS rows", *offends)
+        known = matching_rows(seen.read_around(batch), batch, TRADE_KEY)
+        counted = union_all([arrived, known.withColumns({"rows": F.lit(1), "earlier": F.lit(1)})])
+        tallies = materialize(sum_measures(counted, TRADE_KEY, ["rows", "earlier", *LINK_FAULTS]), "tallies")
+        # The keys come last, so that a batch which is replayed does not meet its own.
+        add_batch(_alerts(tallies), alerts, progress)
+        add_batch(tallies.where("earlier IS NULL").select(*TRADE_KEY), seen, progress)
 
     return for_each_batch(trades, checkpoint, apply, interval)
 
 
 def _alerts(tallies: DataFrame) -> DataFrame:
-    offences = tallies.selectExpr(*TRADE_KEY, "rows - 1 AS repeated_key", *LINK_ALERTS)
-    return offences.unpivot(list(TRADE_KEY), ["repeated_key", *LINK_ALERTS], "alert", "offences").where("offences > 0")
+    offences = tallies.selectExpr(*TRADE_KEY, "rows - 1 AS repeated_key", *LINK_FAULTS)
+    return offences.unpivot(list(TRADE_KEY), ["repeated_key", *LINK_FAULTS], "alert", "offences").where("offences > 0")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from kronefolio.sinks.scratch import scratch_scope
-from kronefolio.sinks.table import Marks, StoredTable
+from kronefolio.sinks.table import AccumulatingTable, Marks, StoredTable
 
 
 @dataclass(frozen=True)
@@ -52,12 +52,10 @@ def for_each_batch(
     return stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def fold_batch(
-    summary: DataFrame, table: StoredTable, combine: Callable[[DataFrame], DataFrame], progress: Progress
-) -> None:
-    """Combine a batch's rows with the stored ones of the parts they fall in, unless that was done before."""
+def add_batch(rows: DataFrame, table: AccumulatingTable, progress: Progress) -> None:
+    """Add a batch's rows to a table, unless that was done before."""
     if progress.is_new_to(table):
-        table.update(summary, lambda stored: combine(stored.unionByName(summary)), progress.marks)
+        table.add(rows, progress.marks)
 
 
 def report_batch(rejected: DataFrame, table: StoredTable, progress: Progress) -> None:

@@ -33,7 +33,8 @@ def stream_rates(
 ) -> StreamingQuery:
     """Upsert the daily documents as they arrive, and add the unusable ones to ``rejected``.
 
-    A stored rate knows the document it came from, so a late or repeated document never undoes a newer one.
+    A stored rate knows the document it came from, so a late or repeated document never undoes a newer daily one. Rates
+    from anywhere else, such as a backfill, give way to any daily document, as they do in a batch sync.
     """
 
     def apply(batch: DataFrame, progress: Progress) -> None:
@@ -45,4 +46,5 @@ def stream_rates(
 
 
 def _is_newer(offer: Column) -> Column:
-    return F.isnull("doc_id") | (F.struct(offer["fetched_at"], offer["doc_id"]) > F.struct("fetched_at", "doc_id"))
+    is_later = F.struct(offer["fetched_at"], offer["doc_id"]) > F.struct("fetched_at", "doc_id")
+    return ~F.col("feed").eqNullSafe(offer["feed"]) | is_later

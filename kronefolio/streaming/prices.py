@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kronefolio.market.closes import counting_bars, first_bars
-from kronefolio.sinks.table import StoredTable, by_hash
-from kronefolio.streaming.batches import Progress, for_each_batch
+from kronefolio.sinks.table import AccumulatingTable
+from kronefolio.streaming.batches import Progress, add_batch, for_each_batch
 
 # The times of the two bars are kept because an earlier bar of either day may still arrive.
 LATEST_PRICES = (
@@ -23,22 +23,19 @@ LATEST_PRICES = (
 )
 
 
-def latest_price_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
-    """The table that :func:`stream_latest_prices` keeps. A batch rewrites only the buckets of its own symbols."""
-    return StoredTable(spark, path, LATEST_PRICES, split_by=by_hash(["symbol"], buckets))
+def latest_price_table(spark: SparkSession, path: str) -> AccumulatingTable:
+    """The table that :func:`stream_latest_prices` keeps. The bars that each batch has left compete on reading."""
+    as_bars = ("symbol", "stack(2, ts, close, previous_ts, previous_close) AS (ts, close)")
+    return AccumulatingTable(spark, path, LATEST_PRICES, lambda entries: latest_prices(entries.selectExpr(*as_bars)))
 
 
 def stream_latest_prices(
-    bars: DataFrame, prices: StoredTable, checkpoint: str, interval: str | None = None
+    bars: DataFrame, prices: AccumulatingTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep each symbol's two newest daily closes, and the change between them, in any order of arrival.
-
-    The two stored bars compete with the new ones again, so a repeated bar or batch changes nothing.
-    """
-    as_bars = ("symbol", "stack(2, ts, close, previous_ts, previous_close) AS (ts, close)")
+    """Keep each symbol's two newest daily closes, and the change between them, in any order of arrival."""
 
-    def apply(batch: DataFrame, _: Progress) -> None:
-        prices.update(batch, lambda stored: latest_prices(stored.selectExpr(*as_bars).unionByName(batch)))
+    def apply(batch: DataFrame, progress: Progress) -> None:
+        add_batch(latest_prices(batch), prices, progress)
 
     return for_each_batch(bars, checkpoint, apply, interval)
 

@@ -27,7 +27,7 @@ def stream_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = stream_source(spark, data_dir, "rate_feed")
     query = loaders.stream_rates(documents, warehouse.rates, warehouse.rejected_documents, _checkpoint(spark))
     query.awaitTermination()
-    return warehouse.rates.read().drop("fetched_at")
+    return warehouse.rates.read().drop("feed", "fetched_at")
 
 
 def stream_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,8 +11,8 @@ from kronefolio.ingest.position_refresh import POSITIONS
 from kronefolio.models.staging import stg_transactions
 from kronefolio.operators.totals import sum_measures
 from kronefolio.schemas import POSITION_KEY
-from kronefolio.sinks.table import StoredTable, by_hash
-from kronefolio.streaming.batches import Progress, fold_batch, for_each_batch
+from kronefolio.sinks.table import AccumulatingTable
+from kronefolio.streaming.batches import Progress, add_batch, for_each_batch
 
 # ``is_lump`` tells a true lump sum from ordinary trades that add up to the marker for a while.
 LIVE_POSITIONS = (
@@ -33,36 +33,35 @@ WEEKLY_TURNOVER = (
 _WEEK_KEY = ("week_start", "strategy_name", "currency")
 
 
-def live_position_table(spark: SparkSession, path: str, buckets: int = 16) -> StoredTable:
-    """The table that :func:`stream_positions` keeps. A batch rewrites only the buckets of its own positions."""
-    return StoredTable(spark, path, LIVE_POSITIONS, split_by=by_hash(POSITION_KEY, buckets))
+def live_position_table(spark: SparkSession, path: str) -> AccumulatingTable:
+    """The table that :func:`stream_positions` keeps. A batch writes only its own totals."""
+    return AccumulatingTable(spark, path, LIVE_POSITIONS, _combine_positions)
 
 
-def turnover_table(spark: SparkSession, path: str) -> StoredTable:
-    """The table that :func:`stream_weekly_turnover` keeps. A batch rewrites only the years of its own weeks."""
-    return StoredTable(spark, path, WEEKLY_TURNOVER, split_by=F.year("week_start"))
+def turnover_table(spark: SparkSession, path: str) -> AccumulatingTable:
+    """The table that :func:`stream_weekly_turnover` keeps. A batch writes only its own totals."""
+    measures = [name for name in WEEKLY_TURNOVER.names if name not in _WEEK_KEY]
+    return AccumulatingTable(spark, path, WEEKLY_TURNOVER, lambda weeks: sum_measures(weeks, _WEEK_KEY, measures))
 
 
 def stream_positions(
-    trades: DataFrame, calendar: DataFrame, positions: StoredTable, checkpoint: str, interval: str | None = None
+    trades: DataFrame, calendar: DataFrame, positions: AccumulatingTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep every position's net quantity and NOK cost current."""
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        fold_batch(_as_positions(stg_transactions(batch, calendar)), positions, _combine_positions, progress)
+        add_batch(_as_positions(stg_transactions(batch, calendar)), positions, progress)
 
     return for_each_batch(trades, checkpoint, apply, interval)
 
 
 def stream_weekly_turnover(
-    trades: DataFrame, calendar: DataFrame, turnover: StoredTable, checkpoint: str, interval: str | None = None
+    trades: DataFrame, calendar: DataFrame, turnover: AccumulatingTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep the NOK bought and sold per week, strategy and currency. A backdated trade corrects its own week."""
-    measures = [name for name in WEEKLY_TURNOVER.names if name not in _WEEK_KEY]
 
     def apply(batch: DataFrame, progress: Progress) -> None:
-        weeks = weekly_turnover(stg_transactions(batch, calendar))
-        fold_batch(weeks, turnover, lambda rows: sum_measures(rows, _WEEK_KEY, measures), progress)
+        add_batch(weekly_turnover(stg_transactions(batch, calendar)), turnover, progress)
 
     return for_each_batch(trades, checkpoint, apply, interval)
 

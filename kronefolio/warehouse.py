@@ -6,11 +6,13 @@ from pyspark.sql import SparkSession
 
 from kronefolio.ingest.assets import INVALID_RECORDS, asset_table
 from kronefolio.ingest.ledger import ledger_table
-from kronefolio.ingest.position_refresh import position_table
+from kronefolio.ingest.position_refresh import PositionTable
 from kronefolio.ingest.rates import REJECTED_DOCUMENTS, rate_table
 from kronefolio.ingest.records import REFUSED_LOADS, staging_table
 from kronefolio.ingest.trade_sync import REFUSED_EXPORTS
 from kronefolio.models.portfolio import Portfolio
+from kronefolio.models.positions import FCT_STATUS
+from kronefolio.quality.repair import repaired_table
 from kronefolio.quality.report import QUALITY_REPORT
 from kronefolio.schemas import SOURCES, STRATEGIES
 from kronefolio.sinks.scratch import scratch_folder
@@ -25,24 +27,27 @@ class Warehouse:
     changed. Without that folder it starts empty.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, path: str, seed_dir: str | None = None, is_trial: bool = False) -> None:
         def place(name: str) -> dict[str, str | None]:
             return {"path": f"{path}/{name}", "seed": seed_dir and source_path(seed_dir, name)}
 
         self.spark = spark
         self.path = path
+        self.is_trial = is_trial
         self.ledger = ledger_table(spark, **place("trades"))
         self.assets = asset_table(spark, **place("assets"))
         self.strategies = StoredTable(spark, schema=STRATEGIES, **place("strategies"))
         self.rates = rate_table(spark, **place("fx_rates"))
-        self.positions = position_table(spark, f"{path}/positions")
+        self.facts = StoredTable(spark, f"{path}/fct_status", FCT_STATUS)
+        self.positions = PositionTable(spark, f"{path}/positions")
+        self.repaired_ledger = repaired_table(spark, f"{path}/repaired_trades")
         self.staged_records = staging_table(spark, f"{path}/staged_records")
         self.refused_loads = StoredTable(spark, f"{path}/reports/refused_loads", REFUSED_LOADS)
         self.invalid_assets = StoredTable(spark, f"{path}/reports/invalid_assets", INVALID_RECORDS)
         self.refused_sheets = StoredTable(spark, f"{path}/reports/refused_sheets", REFUSED_EXPORTS)
         self.rejected_documents = StoredTable(spark, f"{path}/reports/rejected_documents", REJECTED_DOCUMENTS)
         self.quality = StoredTable(spark, f"{path}/reports/quality", QUALITY_REPORT)
-        self._sources = {
+        self.sources = {
             "trades": self.ledger,
             "assets": self.assets,
             "strategies": self.strategies,
@@ -52,12 +57,13 @@ class Warehouse:
     @classmethod
     def trial(cls, spark: SparkSession, seed_dir: str | None = None) -> Self:
         """A new warehouse in the scratch folder, to see what a job would do without changing anything for good."""
-        return cls(spark, scratch_folder(spark, "warehouse"), seed_dir)
+        return cls(spark, scratch_folder(spark, "warehouse"), seed_dir, is_trial=True)
 
-    def sources(self) -> dict[str, list[str]]:
-        """The Parquet paths that hold each source table now."""
-        return {name: table.folders() for name, table in self._sources.items()}
+    def update_catalog(self) -> None:
+        """Let the published tables catch up, should a job have been stopped between a write and its publication."""
+        for table in (*self.sources.values(), self.facts):
+            table.update_catalog()
 
     def portfolio(self) -> Portfolio:
         """The models over the source tables as they are now."""
-        return Portfolio(lambda name: self._sources[name].read().selectExpr(*SOURCES[name].names))
+        return Portfolio(lambda name: self.sources[name].read().selectExpr(*SOURCES[name].names))

@@ -26,6 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             "spark.buffer.pageSize": "1m",
             "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.ui.showConsoleProgress": "false",
         }
     )
@@ -56,6 +57,14 @@ def no_broadcast(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def own_catalog(spark: SparkSession) -> Iterator[None]:
+    """Withdraw what a test has published for good, which would keep later trial runs from publishing."""
+    yield
+    for (namespace,) in spark.sql("SHOW DATABASES").where("namespace <> 'default'").collect():
+        spark.sql(f"DROP DATABASE `{namespace}` CASCADE")
+
+
 @pytest.fixture(params=["sample", "awkward"])
 def data_dir(request: pytest.FixtureRequest) -> str:
     """The sample tables under the plans for small data, and the awkward ones under the plans for large data."""

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 
 from kronefolio.cli import main
 from kronefolio.schemas import ASSETS, TRADES
+from kronefolio.sources.folders import latest_trade_sheets
 from kronefolio.streaming.alerts import alert_table
 from kronefolio.streaming.prices import latest_price_table
 from kronefolio.streaming.trade_totals import live_position_table, turnover_table
@@ -18,6 +19,7 @@ from kronefolio.warehouse import Warehouse
 from tests import golden
 from tests.compare import assert_same
 from tests.tables import at, stated
+from tests.work import measure
 
 FETCHED = at("2025-06-11 08:00")
 
@@ -52,7 +54,7 @@ def run(warehouse, *arguments):
     return main([*map(str, arguments), "--warehouse", warehouse.path])
 
 
-def test_from_raw_files_to_reports(spark, raw, warehouse, capsys):
+def test_from_raw_files_to_reports(spark, own_catalog, raw, warehouse, capsys):
     run(warehouse, "load-assets", raw / "assets")
     run(warehouse, "refresh", raw / "sheets", raw / "feed", "--namespace", "marts_aggregates=from_files")
     assert_same(spark.table("from_files.status_by_assets"), golden.portfolio(spark).status_by_assets)
@@ -67,7 +69,7 @@ def test_rate_commands(raw, warehouse, caplog):
     run(warehouse, "backfill-rates", raw / "feed", "--as-of", "2025-06-12")
     counts = [line.split()[0] for line in caplog.messages if "rows staged" in line]
     assert counts == ["2", "1", "3"]
-    assert_same(warehouse.rates.read().drop("doc_id"), [(*rate, FETCHED) for rate in golden.RATES])
+    assert_same(warehouse.rates.read().drop("doc_id"), [(*rate, "history", FETCHED) for rate in golden.RATES])
 
 
 def test_streams_pick_up_new_files_where_they_left_off(raw, warehouse):
@@ -109,8 +111,20 @@ def test_live_tables(spark, warehouse, awkward_dir, stream, source, table, query
 
 def test_a_misfiled_export_fails_the_sync(raw, warehouse):
     write_sheet(raw / "sheets/yesterday/3.csv", TRADES.names, golden.TRADES)
-    with pytest.raises(PySparkException, match="cannot read an export day"):
+    with pytest.raises(ValueError, match="cannot read an export day"):
         run(warehouse, "sync-trades", raw / "sheets")
+    with pytest.raises(PySparkException, match="cannot read an export day"):
+        run(warehouse, "stream", "transactions", raw / "sheets")
+
+
+def test_superseded_exports_are_not_opened_even_if_the_newest_has_no_rows(spark, raw, warehouse):
+    write_sheet(raw / "sheets/2025-06-11/1.csv", TRADES.names, [])
+    write_sheet(raw / "sheets/2025-6-9/2.csv", TRADES.names, golden.TRADES)
+    with measure(spark) as work:
+        latest_trade_sheets(spark, str(raw / "sheets"))
+    assert work.read_rows == 2
+    run(warehouse, "sync-trades", raw / "sheets")
+    assert_same(warehouse.ledger.read(), golden.TRADES[5:])
 
 
 def test_a_ledger_round_trips_through_json_unless_a_record_is_invalid(warehouse, tmp_path):

@@ -1,16 +1,21 @@
 """Building and publishing the models, and the full refresh."""
 
+from itertools import pairwise
+
 import pytest
+from pyspark.sql import functions as F
 
+from kronefolio import Portfolio
+from kronefolio.ingest.queries import load_asset_sheets
 from kronefolio.plans import queries
-from kronefolio.plans.build import MODEL_LAYERS, build_models, source_folders
+from kronefolio.plans.build import MODEL_LAYERS, build_models
 from kronefolio.plans.refresh import refresh_portfolio
 from kronefolio.sources.tables import read_source
 from kronefolio.warehouse import Warehouse
 from tests import brute_force, golden
 from tests.compare import assert_same
 from tests.stops import Stopped, stop_at_write
-from tests.tables import read_rows, stated, write_tables
+from tests.tables import frame, read_rows, rows_of, stated, write_tables
 
 
 def refreshed_tables(data_dir):
@@ -38,18 +43,18 @@ def test_empty_tables_give_empty_models(spark, empty_dir):
     assert_same(queries.refresh_portfolio(spark, empty_dir), [])
 
 
-def test_namespaces_can_be_overridden_by_layer_and_by_model(spark, tmp_path):
-    sources = source_folders(write_tables(tmp_path / "the owner's data", **golden.TABLES))
-    build_models(spark, sources, str(tmp_path), {"marts_aggregates": "reports", "status_by_strategies": "board"})
+def test_namespaces_can_be_overridden_by_layer_and_by_model(spark, own_catalog, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path), write_tables(tmp_path / "the owner's data", **golden.TABLES))
+    build_models(warehouse, {"marts_aggregates": "reports", "status_by_strategies": "board"})
     assert spark.table("reports.status_by_assets").count() == 4
     assert spark.table("board.status_by_strategies").count() == 3
     assert all("/fct_status/" in path for path in spark.table("board.status_by_strategies").inputFiles())
 
 
-def test_a_failed_or_stopped_build_leaves_the_previous_facts(spark, tmp_path):
+def test_a_failed_or_stopped_build_leaves_the_previous_facts(spark, own_catalog, tmp_path):
     def build(name, trades):
-        sources = source_folders(write_tables(tmp_path / name, **{**golden.TABLES, "trades": trades}))
-        build_models(spark, sources, str(tmp_path / "warehouse"))
+        seed_dir = write_tables(tmp_path / name, **{**golden.TABLES, "trades": trades})
+        build_models(Warehouse(spark, str(tmp_path / "warehouse"), seed_dir))
 
     build("first", golden.TRADES)
     with pytest.raises(ValueError, match="trades.strategy_name"):
@@ -61,12 +66,90 @@ def test_a_failed_or_stopped_build_leaves_the_previous_facts(spark, tmp_path):
     assert spark.table("marts_aggregates.status_by_assets").count() == 1
 
 
+@pytest.fixture
+def published(spark, own_catalog, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "warehouse"), write_tables(tmp_path / "seed", **golden.TABLES))
+    build_models(warehouse)
+    return warehouse
+
+
+def test_a_load_by_another_job_shows_in_the_views_but_not_in_the_facts(spark, published):
+    other = Warehouse(spark, published.path)
+    other.assets.overwrite(published.assets.read().withColumn("main_group", F.lit("moved")))
+    other.ledger.overwrite(published.ledger.read().limit(1))
+    assert_same(spark.table("marts_aggregates.status_by_asset_groups").select("asset_main_group"), [("moved",)])
+    assert [spark.table(name).count() for name in ("int.int_purchase", "marts_facts.fct_status")] == [1, 5]
+
+
+def test_a_folder_that_the_catalog_still_reads_is_not_obsolete(spark, published):
+    published.assets.overwrite(published.assets.read())
+    shown = published.assets.folders()
+    with pytest.raises(Stopped), stop_at_write("assets", completed=True):
+        published.assets.overwrite(published.assets.read().limit(1))
+    assert published.assets.obsolete_folders() == []
+    assert spark.table("stg_googlesheets.stg_assets").count() == len(golden.ASSETS)
+    published.update_catalog()
+    assert published.assets.obsolete_folders() == shown
+    assert spark.table("stg_googlesheets.stg_assets").count() == 1
+
+
+def test_a_trial_cannot_displace_a_real_build(spark, own_catalog, empty_dir, tmp_path):
+    trial = Warehouse.trial(spark, empty_dir)
+    build_models(trial)
+    build_models(Warehouse(spark, str(tmp_path), write_tables(tmp_path / "seed", **golden.TABLES)))
+    with pytest.raises(PermissionError, match="fct_status"):
+        queries.build_models(spark, empty_dir)
+    trial.ledger.overwrite(trial.ledger.read())
+    assert [spark.table(name).count() for name in ("int.int_purchase", "marts_facts.fct_status")] == [5, 5]
+
+
+def test_every_published_column_is_described(spark, empty_dir):
+    dictionary = rows_of(queries.describe_models(spark, empty_dir))
+    assert rows_of(queries.describe_models(spark, empty_dir)) == dictionary
+    mentions = {"amounts": "999999", "purchase_amounts": "999999", "usdnok": "NOK per USD", "nokkrw": "KRW per NOK"}
+    mentions |= dict.fromkeys(["purchase_sum", "balance", "profit", "average_purchase_price"], "NOK")
+    assert all(mentions.get(row["column_name"], " ") in row["column_description"] for row in dictionary)
+    for model in MODEL_LAYERS:
+        described = [row for row in dictionary if row["model"] == model and row["model_description"].startswith("One ")]
+        columns = [(row["position"], row["column_name"]) for row in described]
+        assert columns == list(enumerate(stated(model, empty_dir).column_names, 1))
+
+
+def test_between_builds_the_reports_pair_old_facts_with_new_sources(spark, awkward_dir):
+    headlines = queries.models_between_builds(spark, awkward_dir)
+    loaded = {
+        "fx_rates": brute_force.upserted(read_rows(awkward_dir, "fx_rates"), brute_force.daily_offers(awkward_dir)),
+        "trades": stated("sync_transactions", awkward_dir).to_pylist(),
+        "assets": rows_of(load_asset_sheets(spark, awkward_dir)),
+    }
+    expected = Portfolio.of(**{name: frame(spark, name, rows) for name, rows in loaded.items()})
+    expected.fct_status = Portfolio.read(spark, awkward_dir).fct_status
+    totals = headlines.groupBy("model").sum("row_count", "total").collect()
+    assert len(totals) == 7
+    for model, *figures in totals:
+        rows = getattr(expected, model)
+        money = next(name for name in ("balance", "purchase_sum", "price") if name in rows.columns)
+        assert_same(rows.selectExpr("count(*)", f"sum({money})"), [figures])
+
+
 def test_refresh_reports_on_the_updated_tables(spark, data_dir):
     expected = stated("status_by_assets", data_dir, **refreshed_tables(data_dir))
     assert_same(queries.refresh_portfolio(spark, data_dir), expected)
 
 
-def test_a_refresh_that_is_stopped_again_and_again_applies_each_load_once(spark, awkward_dir, tmp_path):
+def test_each_load_is_credited_with_its_own_change_in_profit(spark, awkward_dir):
+    loaded = refreshed_tables(awkward_dir) | {"assets": stated("refresh_asset_prices", awkward_dir).to_pylist()}
+    reports = (stated("status_by_strategies", awkward_dir, **dict(list(loaded.items())[:loads])) for loads in range(4))
+    states = [{row["strategy_name"]: row["profit"] for row in report.to_pylist()} for report in reports]
+    expected = []
+    for name in set().union(*states):
+        profits = [state.get(name) or 0 for state in states]
+        effects = (after - before if abs(after - before) >= 0.01 else 0 for before, after in pairwise(profits))
+        expected.append((name, profits[0], *effects, profits[-1]))
+    assert_same(queries.explain_profit_change(spark, awkward_dir), expected)
+
+
+def test_a_refresh_that_is_stopped_again_and_again_applies_each_load_once(spark, own_catalog, awkward_dir, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path), seed_dir=awkward_dir)
     inputs = [read_source(spark, awkward_dir, name) for name in ("trade_sheet", "rate_feed")]
     for table, completed in [("trades", False), ("trades", True), ("quality", False)]:

@@ -6,11 +6,13 @@ from collections import Counter
 from kronefolio.quality import queries
 from kronefolio.quality.asset_names import suggest_asset_names
 from kronefolio.quality.ledger_audits import unconverted_trades
+from kronefolio.quality.links import LINK_FAULTS
 from kronefolio.quality.report import passed, quality_report
-from tests.brute_force import edit_distance
+from kronefolio.schemas import TRADE_KEY
+from tests.brute_force import edit_distance, grouped
 from tests.compare import assert_same
 from tests.golden import RATES, TRADES, nok_asset, nok_trade, portfolio
-from tests.tables import june, read_rows
+from tests.tables import june, read_rows, stated
 
 
 def test_the_clean_portfolio_passes_all_sixteen_tests(spark):
@@ -40,7 +42,7 @@ def test_without_rates_every_foreign_trade_is_unconverted(spark):
     assert_same(unconverted_trades(bare.trades, bare.fx_rates).select("cause"), [("no_rates",)] * 4)
 
 
-def test_suggestions_match_a_search_of_all_names(spark, data_dir):
+def suggestions(data_dir):
     def form(name):
         return " ".join(unicodedata.normalize("NFC", name).lower().split())
 
@@ -50,7 +52,31 @@ def test_suggestions_match_a_search_of_all_names(spark, data_dir):
         if name is not None and name not in listed:
             distance, nearest = min((edit_distance(form(name), form(other)), other) for other in listed)
             expected.append((name, count, nearest, distance) if distance <= 2 else (name, count, None, None))
-    assert_same(queries.suggest_asset_names(spark, data_dir), expected)
+    return expected
+
+
+def test_suggestions_match_a_search_of_all_names(spark, data_dir):
+    assert_same(queries.suggest_asset_names(spark, data_dir), suggestions(data_dir))
+
+
+def test_the_repair_matches_a_loop_over_the_trades(spark, data_dir):
+    assets, names = read_rows(data_dir, "assets"), {name: new for name, _, new, _ in suggestions(data_dir)}
+    symbols = {row["asset_name"]: row["asset_id"] for row in stated("current_assets", data_dir).to_pylist()}
+    known = {column: {None, *(row[column] for row in assets)} for column in ("asset_name", "asset_id")}
+    known["strategy_name"] = {row["name"] for row in read_rows(data_dir, "strategies")}
+    rows = []
+    for trade in read_rows(data_dir, "trades"):
+        row = dict(trade)
+        if names.get(row["asset_name"]) is not None:
+            row["asset_name"] = names[row["asset_name"]]
+        if row["asset_id"] not in known["asset_id"]:
+            row["asset_id"] = symbols.get(row["asset_name"], row["asset_id"])
+        faults = (fault for fault, column in LINK_FAULTS.items() if row[column] not in known[column])
+        rows.append(row | {"mended": row != trade, "intact": row == trade, "status": next(faults, "repeated_key")})
+    order = ("version", "strategy_name", "strategy_details", "asset_id", "currency", "intact")
+    for copies in grouped((row for row in rows if row["status"] == "repeated_key"), *TRADE_KEY).values():
+        max(copies, key=lambda row: [(row[name] is not None, row[name]) for name in order])["status"] = "accepted"
+    assert_same(queries.repair_ledger(spark, data_dir), rows)
 
 
 def test_long_names_are_compared_to_their_last_character(spark):
@@ -60,5 +86,5 @@ def test_long_names_are_compared_to_their_last_character(spark):
         trades=[nok_trade(stem + "Clas B", 1.0, 1), nok_trade(stem + "Other C", 1.0, 1)],
         assets=[nok_asset(stem + "Class A", 1.0), nok_asset(stem + "Class B", 1.0)],
     )
-    suggestions = suggest_asset_names(names.trades, names.assets).select("suggested_name", "distance")
-    assert_same(suggestions, [(stem + "Class B", 1), (None, None)])
+    found = suggest_asset_names(names.trades, names.assets).select("suggested_name", "distance")
+    assert_same(found, [(stem + "Class B", 1), (None, None)])

@@ -6,14 +6,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from kronefolio import Portfolio
+from kronefolio.analytics.valuation import daily_strategy_value
 from kronefolio.operators.joins import skewed_join
 from kronefolio.registry import all_queries
 from kronefolio.session import settings
+from kronefolio.sources.tables import read_source
+from tests.work import measure
 
 QUERIES = all_queries()
 
-# Queries that are one plan from the source tables to the result.
-SINGLE_PLAN = [
+LARGE_QUERIES = [
+    "sync_transactions",
+    "upsert_versioned",
+    "refresh_changed_positions",
+    "stream_trade_alerts",
     "stg_transactions",
     "stg_assets",
     "status_by_assets",
@@ -41,11 +47,37 @@ def plan(capsys):
     return explained
 
 
-@pytest.mark.parametrize("name", SINGLE_PLAN)
-def test_large_runs_stay_in_the_jvm_and_broadcast_only_by_date(spark, awkward_dir, no_broadcast, plan, name):
-    text = plan(QUERIES[name](spark, awkward_dir), "simple")
-    assert not re.search("Cartesian|NestedLoop|Python|Pandas", text)
-    assert set(re.findall(r"BroadcastHashJoin \[(\w+)#\d+[],]", text)) <= {"date"}
+@pytest.mark.parametrize("name", LARGE_QUERIES)
+def test_large_runs_stay_in_the_jvm_and_broadcast_only_calendars_and_filters(spark, awkward_dir, no_broadcast, name):
+    with measure(spark) as work:
+        QUERIES[name](spark, awkward_dir).collect()
+    assert not re.search("Cartesian|NestedLoop|EvalPython|Pandas", work.plans)
+    broadcast_keys = re.findall(r"BroadcastHashJoin \[.*?], \[(\w+)", work.plans)
+    assert set(broadcast_keys) <= {"date", "_word"}
+
+
+@pytest.mark.parametrize(
+    ("name", "table", "scans"),
+    [
+        ("quality_report", "trades", 3),
+        ("status_by_assets", "trades", 1),
+        ("load_records", "trade_records", 1),
+        ("type_transactions", "trade_sheet", 1),
+        ("trade_version_history", "trade_sheet", 1),
+    ],
+)
+def test_large_inputs_are_scanned_no_more_often_than_needed(spark, awkward_dir, no_broadcast, name, table, scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}), measure(spark) as work:
+        QUERIES[name](spark, awkward_dir).collect()
+    assert len(re.findall(rf"FileScan .*/{table}\.parquet", work.plans)) == scans
+
+
+def test_daily_values_shuffle_no_raw_trade(spark, awkward_dir, no_broadcast):
+    portfolio = Portfolio.read(spark, awkward_dir)
+    portfolio.trades = portfolio.trades.withColumn("copy", F.expr("explode(sequence(1, 1000))")).drop("copy")
+    with measure(spark) as work:
+        daily_strategy_value(portfolio, read_source(spark, awkward_dir, "price_bars")).collect()
+    assert work.shuffled_rows < portfolio.trades.count() / 10
 
 
 def test_filters_reach_the_ledger_files_and_converting_shuffles_no_trade(spark, awkward_dir, plan):
@@ -60,7 +92,7 @@ def test_a_small_lookup_table_is_broadcast_but_never_the_rows(spark, plan):
 
 
 def test_adaptive_execution_can_split_a_salt_that_is_still_too_large(spark, no_broadcast, plan):
-    rows = spark.range(0, 4_000_000, numPartitions=64).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "hash(id) AS x")
+    rows = spark.range(0, 4_000_000, numPartitions=8).selectExpr("IF(id % 3 = 0, 0, id % 500) AS key", "hash(id) AS x")
     table = spark.range(500).groupBy(F.col("id").alias("key")).count()
     scaled_down = {
         "spark.sql.shuffle.partitions": "200",

@@ -1,6 +1,5 @@
 """All-or-nothing writes, and the scratch folder."""
 
-import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -10,8 +9,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from kronefolio.ingest.ledger import ledger_table, store_ledger_by_month
+from kronefolio.operators.totals import sum_measures
 from kronefolio.sinks.files import Folder
 from kronefolio.sinks.scratch import materialize, scratch_folder, scratch_scope
+from kronefolio.sinks.table import AccumulatingTable, StaleWriteError
 from tests.compare import assert_same
 from tests.golden import TRADES, nok_trade
 from tests.tables import day, frame, write_tables
@@ -93,6 +94,25 @@ def test_storing_twice_gives_the_same_totals(spark, ledger):
         assert_same(store_ledger_by_month(frame(spark, "trades", TRADES), ledger), totals)
 
 
+def test_a_write_based_on_an_older_version_fails(spark, ledger):
+    version, rows = ledger.version, ledger.read()
+    ledger_table(spark, ledger.path).append(frame(spark, "trades", [IN_MAY]))
+    with pytest.raises(StaleWriteError, match="now at version 2"):
+        ledger.overwrite(rows, based_on=version)
+    assert_same(ledger.read(), [*TRADES, IN_MAY, IN_MAY])
+
+
+def test_an_accumulating_table_combines_its_writes_and_keeps_few_folders(spark, tmp_path):
+    batch = spark.range(2).withColumn("total", F.lit(1).cast("long"))
+    table = AccumulatingTable(spark, str(tmp_path), batch.schema, lambda rows: sum_measures(rows, ["id"], ["total"]))
+    folders = []
+    for _ in range(17):
+        table.add(batch)
+        folders.append(len(table.folders()))
+    assert folders == [1, 2, 3, 4, 5, 6, 7, 1, 2, 3, 4, 5, 6, 7, 8, 2, 3]
+    assert_same(table.read(), [(0, 17), (1, 17)])
+
+
 def test_a_version_file_is_never_overwritten(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "første")
@@ -103,7 +123,7 @@ def test_a_version_file_is_never_overwritten(spark, tmp_path):
 
 def test_intermediate_results_go_to_the_shared_checkpoint_folder(spark):
     stored = materialize(spark.range(3), "numbers")
-    assert all(spark.conf.get("spark.checkpoint.dir", tempfile.gettempdir()) in path for path in stored.inputFiles())
+    assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
     assert_same(stored, zip(range(3)))
 
 

@@ -9,14 +9,16 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from kronefolio import Portfolio
+from kronefolio.ingest.rates import backfill_rates, sync_daily_rates
 from kronefolio.sources.tables import stream_table
 from kronefolio.streaming import alerts, loaders, prices, queries, trade_totals
 from kronefolio.warehouse import Warehouse
 from tests import brute_force
 from tests.compare import assert_same
-from tests.golden import nok_trade, portfolio
+from tests.golden import FEED, nok_trade, portfolio
 from tests.stops import stop_at_write
-from tests.tables import arrow_table, june, read_rows, stated, write_tables
+from tests.tables import arrow_table, at, frame, june, read_rows, stated, write_tables
+from tests.work import measure
 
 
 def inbox(spark, folder, name, batches):
@@ -89,11 +91,22 @@ def test_a_late_document_never_undoes_a_newer_one(spark, awkward_dir, tmp_path):
 
     offers = brute_force.daily_offers(awkward_dir)
     expected = brute_force.upserted(read_rows(awkward_dir, "fx_rates"), offers)
-    assert_same(warehouse.rates.read().drop("fetched_at"), expected)
+    assert_same(warehouse.rates.read().drop("feed", "fetched_at"), expected)
     daily = {row["doc_id"] for row in read_rows(awkward_dir, "rate_feed") if row["feed"] == "daily"}
     assert_same(warehouse.rejected_documents.read().select("doc_id"), zip(daily - {row["doc_id"] for row in offers}))
 
 
+def test_a_daily_document_replaces_a_backfill_that_was_fetched_later(spark, tmp_path):
+    history, daily = (2, "history", at("2025-06-12"), FEED), (1, "daily", at("2025-06-11"), FEED)
+    streamed, synced = (Warehouse(spark, str(tmp_path / name)) for name in ("streamed", "synced"))
+    for warehouse in (streamed, synced):
+        backfill_rates(frame(spark, "rate_feed", [history]), warehouse.rates)
+    documents = inbox(spark, tmp_path, "rate_feed", [[daily]])
+    loaders.stream_rates(documents, streamed.rates, streamed.rejected_documents, f"{tmp_path}/at").awaitTermination()
+    sync_daily_rates(frame(spark, "rate_feed", [daily]), synced.rates)
+    assert_same(streamed.rates.read(), synced.rates.read())
+
+
 def test_positions_count_every_trade_once(spark, awkward_dir, tmp_path):
     trades, calendar = shuffled_inbox(spark, tmp_path, "trades", awkward_dir), Portfolio.read(spark, awkward_dir).stg_fx
     table = trade_totals.live_position_table(spark, str(tmp_path / "live"))
@@ -134,9 +147,27 @@ def test_bars_may_arrive_in_any_order(spark, awkward_dir, tmp_path):
     assert_same(table.read().drop("ts", "previous_ts"), stated("stream_latest_prices", awkward_dir))
 
 
-def test_repeated_keys_are_caught_across_batches(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("stopped_table", ["live", "keys"])
+def test_repeated_keys_are_caught_across_batches(spark, awkward_dir, tmp_path, stopped_table):
     trades, lists = shuffled_inbox(spark, tmp_path, "trades", awkward_dir), Portfolio.read(spark, awkward_dir)
     table = alerts.alert_table(spark, str(tmp_path / "live"))
     start = partial(alerts.stream_trade_alerts, trades, lists.assets, lists.strategies, table)
-    run_with_stops(start, tmp_path, "tallies")
+    run_with_stops(start, tmp_path, stopped_table)
     assert_same(table.read(), stated("stream_trade_alerts", awkward_dir))
+
+
+@pytest.mark.parametrize("stream", ["positions", "alerts"])
+def test_a_small_batch_costs_in_proportion_to_itself(spark, data_root, no_broadcast, tmp_path, stream):
+    lists, rows = Portfolio.read(spark, f"{data_root}/sf0.01"), read_rows(f"{data_root}/sf0.01", "trades")
+    trades, path = inbox(spark, tmp_path, "trades", [rows]), str(tmp_path / "live")
+    if stream == "positions":
+        table = trade_totals.live_position_table(spark, path)
+        start = partial(trade_totals.stream_positions, trades, lists.stg_fx, table)
+    else:
+        table = alerts.alert_table(spark, path)
+        start = partial(alerts.stream_trade_alerts, trades, lists.assets, lists.strategies, table)
+    start(str(tmp_path / "at")).awaitTermination()
+    pq.write_table(arrow_table("trades", random.Random(3).sample(rows, 100)), tmp_path / "inbox" / "later.parquet")
+    with measure(spark) as work:
+        start(str(tmp_path / "at")).awaitTermination()
+    assert table.version == 2 and work.written_rows < 1000 and work.shuffled_rows < len(rows) / 10

@@ -5,16 +5,18 @@ from pathlib import Path
 
 import pytest
 
-from kronefolio import Portfolio
+from kronefolio import Portfolio, Warehouse
 from kronefolio.ingest import position_refresh, queries, records
 from kronefolio.ingest.ledger import ledger_table
 from kronefolio.ingest.trade_sheets import type_cells
 from kronefolio.ingest.trade_sync import plan_sync, sync_transactions
 from kronefolio.schemas import TRADES
+from kronefolio.sinks.table import StaleWriteError
 from kronefolio.sources.tables import read_source
 from tests.brute_force import grouped
 from tests.compare import assert_same
 from tests.tables import day, frame, june, stated
+from tests.work import measure
 
 STORED = dict(zip(TRADES.names, (june(5), "Alpha", "ALP", 20.0, "USD", 10, "core", None, 1)))
 CELLS = dict(zip(TRADES.names, ("2025/06/05", "Alpha", "ALP", "20.00", "USD", "10", "core", "", "1")))
@@ -104,6 +106,44 @@ def test_a_sync_neither_reads_nor_rewrites_other_months(spark, ledger):
     assert_same(ledger.read(["2024-01-01"]), [{**STORED, "date": day("2024-01-31")}])
 
 
+def test_new_trades_are_appended_without_rewriting_a_stored_row(spark, ledger):
+    [stored_folder] = ledger.folders()
+    sync_transactions(sheet(spark, {}, {"price": "21"}), ledger)
+    staged = frame(spark, "trades", [STORED, {**STORED, "price": 22}]).selectExpr("*", "1 AS record_id")
+    records.merge_records(staged, ledger)
+    assert ledger.folders()[0] == stored_folder
+    assert_same(spark.read.parquet(*ledger.folders()[1:]).select("price"), [(21,), (22,)])
+
+
+def test_a_plan_is_not_committed_over_another_jobs_write(spark, ledger):
+    plan = plan_sync(sheet(spark, {"price": "21"}), ledger)
+    sync_transactions(sheet(spark, {"price": "21"}), ledger_table(spark, ledger.path))
+    with pytest.raises(StaleWriteError):
+        plan.commit(ledger)
+    assert ledger.read().count() == 2
+
+
+def test_a_sync_and_its_position_refresh_leave_the_bulk_of_the_ledger_in_place(spark, data_root, no_broadcast):
+    source, warehouse = Portfolio.read(spark, f"{data_root}/sf0.1"), Warehouse.trial(spark)
+    stored = warehouse.ledger.overwrite(source.trades).count()
+    position_refresh.rebuild_positions(source.trades, source.stg_fx, warehouse.positions)
+    with measure(spark) as sync:
+        plan = plan_sync(read_source(spark, f"{data_root}/sf0.1", "trade_sheet"), warehouse.ledger)
+        assert plan.commit(warehouse.ledger)
+    with measure(spark) as refresh:
+        position_refresh.refresh_changed_positions(plan, warehouse.ledger.read(), source.stg_fx, warehouse.positions)
+    assert sync.shuffled_rows < stored
+    assert refresh.read_rows < 1.25 * stored and refresh.shuffled_rows < stored / 5
+
+
+def test_a_body_with_more_than_one_object_refuses_its_load(spark):
+    # Corrupted records, made up for the test.
+    valid = json.dumps({**STORED, "date": "2025-06-05"})
+    tails = ['],"x":[1', '],"end":true} junk', "]} junk", f'],"items":[{valid}', f'],"items":[{{}},{valid}', ",{}", ","]
+    loads = [(number, number, valid + tail) for number, tail in enumerate([*tails, "", " \n"])]
+    assert_same(records.refused_loads(frame(spark, "trade_records", loads)).select("load_id"), zip(range(len(tails))))
+
+
 def test_one_bad_record_refuses_its_load_and_merging_is_repeatable(spark, ledger, tmp_path):
     def body(**edit):
         return json.dumps({**STORED, "date": "2025-06-05", **edit})
@@ -127,11 +167,12 @@ def test_refused_loads(spark, data_dir):
 
 def test_refreshed_positions_equal_a_full_rebuild(spark, awkward_dir, tmp_path):
     source = Portfolio.read(spark, awkward_dir)
-    positions = position_refresh.position_table(spark, str(tmp_path / "positions"))
+    positions = position_refresh.PositionTable(spark, str(tmp_path / "positions"))
     position_refresh.rebuild_positions(source.trades, source.stg_fx, positions)
     ledger = ledger_table(spark, str(tmp_path / "ledger"), seed=f"{awkward_dir}/trades.parquet")
     plan = plan_sync(read_source(spark, awkward_dir, "trade_sheet"), ledger)
+    plan.commit(ledger)
     synced = stated("sync_transactions", awkward_dir).to_pylist()
     for _ in range(2):
-        position_refresh.refresh_changed_positions(plan, source.trades, source.stg_fx, positions)
+        position_refresh.refresh_changed_positions(plan, ledger.read(), source.stg_fx, positions)
         assert_same(positions.read(), stated("position_totals", awkward_dir, trades=synced).to_pylist())
