@@ -25,11 +25,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from kronefolio.llm.rows import DOCUMENT_KEY, document_key, valid_text, with_findings
+from kronefolio.llm.rows import DOCUMENT_KEY, document_key, store_findings, valid_text, with_findings
 from kronefolio.llm.simhash import MAX_WEIGHT, HammingIndex, window_fingerprints
 from kronefolio.llm.texts import SHINGLE_WORDS, in_chunks, plain_texts, word_hashes
 from kronefolio.operators.joins import skewed_join
-from kronefolio.sinks.scratch import materialize
 
 MIN_SIMILARITY = 0.8
 RADIUS = 11
@@ -92,7 +91,7 @@ def _matches(docs: DataFrame, benchmark: DataFrame, min_similarity: float, radiu
     for number in range(shards):
         shard = items.where(F.pmod("item_hash", F.lit(shards)) == number).toArrow()
         matches = _items_in(valid_text(), shard, min_similarity, radius)
-        found.append(materialize(docs.select(*document_key(), F.inline(matches)), "benchmark-matches"))
+        found.append(store_findings(docs.select(*document_key(), F.inline(matches)), "benchmark-matches"))
     return reduce(DataFrame.unionByName, found)
 
 

@@ -9,6 +9,7 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.llm.cross_parsing import CrossParser, suffix_automaton
 from kronefolio.llm.rows import valid_text
-from kronefolio.llm.texts import in_chunks, plain_texts
+from kronefolio.llm.texts import in_chunks, in_slices, plain_texts
 
 UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 500
@@ -82,7 +83,7 @@ def keep_known_languages(docs: DataFrame, languages: list[Language], min_coverag
 
 
 def language_of(text: Column, languages: list[Language]) -> Column:
-    """Judge a whole text: a struct of ``lang_pred``, ``score`` and ``coverage``.
+    """Judge a whole text that is not null: a struct of ``lang_pred``, ``score`` and ``coverage``.
 
     ``score`` is the winner's probability among the learned languages, and ``coverage`` the share of the text that is in
     long phrases of it. A tie goes to the first name. A text without a letter, or any text if no language was learned,
@@ -94,9 +95,9 @@ def language_of(text: Column, languages: list[Language]) -> Column:
     @F.arrow_udf("lang_pred string, score double, coverage double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = lru_cache(_PARSERS_IN_MEMORY)(lambda number: CrossParser(languages[number].automaton))
-        for texts in batches:
+        for texts in chain.from_iterable(map(in_slices, batches)):
             winner, score, coverage = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
-            judged = pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
+            judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if languages and judged.any():
                 chunks = list(in_chunks(map(_spaced, _letter_runs(texts.filter(judged))), _CHUNK_BYTES))
                 parses = (map(parser(number).parse, chunks) for number in range(len(languages)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kronefolio.llm.minhash import SequentialTest, bands_needed, shingle_set, signatures
-from kronefolio.llm.rows import DOCUMENT_KEY, document_key, valid_text, with_findings
+from kronefolio.llm.rows import DOCUMENT_KEY, document_key, store_findings, valid_text, with_findings
 from kronefolio.llm.texts import each_text, in_chunks
 from kronefolio.llm.verification import BLOCK_SHINGLES, Verifier
 from kronefolio.operators.graph import connected_components
@@ -70,7 +70,7 @@ def _with_keepers(docs: DataFrame, threshold: float, miss_probability: float, bl
     """Each row's key and ``n_shingles``, with the ``keeper`` of its component: a struct with that row's key."""
     bands = bands_needed(threshold, miss_probability)
     sketches = docs.select(*document_key(), _sketch(valid_text(), bands).alias("sketch"))
-    sketches = materialize(
+    sketches = store_findings(
         sketches.select(*DOCUMENT_KEY, "sketch.*", F.monotonically_increasing_id().alias("node")), "sketches"
     )
     itself = F.struct(F.isnull("doc_id").alias("is_unnamed"), *DOCUMENT_KEY, "node")

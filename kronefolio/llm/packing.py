@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from kronefolio.llm.bins import pack
-from kronefolio.llm.rows import valid_text
+from kronefolio.llm.rows import store_findings, valid_text
 from kronefolio.llm.tokenizing import text_encoder
 from kronefolio.sinks.scratch import materialize
 
@@ -45,7 +45,7 @@ def pack_documents(
     ``length``, ``ids_crc32``, ``ids`` if asked for, ``sequence_id`` and ``offset`` (in the sequence, without gaps).
     """
     cut = _cut_documents(docs, Path(tokenizer_path).read_text(encoding="utf-8"), capacity, end_id, with_ids)
-    pieces = materialize(cut.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
+    pieces = store_findings(cut.withColumn("piece_no", F.monotonically_increasing_id()), "pieces")
     places = place_pieces(pieces.select("piece_no", "length"), capacity, group_pieces)
     return pieces.join(places, "piece_no").drop("piece_no")
 

@@ -1,9 +1,12 @@
-"""Bringing findings about some documents back to the table that they came from."""
+"""Storing findings about documents, and bringing them back to the table that they came from."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from kronefolio.llm.texts import SLICE_BYTES
 from kronefolio.operators.joins import sparse_join
+from kronefolio.session import settings
+from kronefolio.sinks.scratch import materialize
 
 # Ids may be null or repeated, so the hash of the text is part of what names a document.
 DOCUMENT_KEY = ("doc_id", "text_hash")
@@ -19,6 +22,12 @@ def document_key() -> list[Column]:
     return [F.col("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
+def store_findings(findings: DataFrame, label: str) -> DataFrame:
+    """Compute and store what Python finds in texts. It gets them in small batches, which both sides must hold."""
+    with settings(findings.sparkSession, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)}):
+        return materialize(findings, label)
+
+
 def with_findings(docs: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame:
     """Join documents to findings by ``DOCUMENT_KEY``. Documents without a finding are not shuffled.
 

@@ -11,10 +11,10 @@ import pyarrow.compute as pc
 import xxhash
 
 SHINGLE_WORDS = 5
+SLICE_BYTES = 1 << 23
 
 _MEMO_ENTRIES = 600_000
 _ROWS_AT_ONCE = 256
-_SLICE_BYTES = 1 << 23
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
@@ -45,15 +45,22 @@ def each_text(texts: pa.Array) -> Iterator[bytes]:
 
 def plain_texts(texts: pa.Array) -> Iterator[bytes]:
     """Each text in lower case, with spaces in place of all but letters, marks and digits."""
-    folded = pc.replace_substring_regex(pc.utf8_lower(texts), _WIDE_SEPARATORS, " ")
-    return (text.translate(_BLANK_PUNCTUATION) for text in each_text(folded))
+    for start in range(0, len(texts), _ROWS_AT_ONCE):
+        lower = pc.utf8_lower(texts[start : start + _ROWS_AT_ONCE])
+        for text in each_text(pc.replace_substring_regex(lower, _WIDE_SEPARATORS, " ")):
+            yield text.translate(_BLANK_PUNCTUATION)
 
 
 def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch without nulls into runs of texts whose words fit in memory together."""
-    slice_numbers = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64) // _SLICE_BYTES
-    cuts = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(texts)]
-    return (texts[start:end] for start, end in pairwise(cuts))
+    """Cut a batch without nulls into runs of texts whose words fit in memory together.
+
+    Workers outlive their tasks, so the memory that Arrow took for the batch is handed back afterwards.
+    """
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    for start, end in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(texts)]):
+        yield texts[start:end]
+    pa.default_memory_pool().release_unused()
 
 
 def translate_words(texts: pa.ListArray, translate: Callable[[pa.Array], pa.Array]) -> pa.LargeBinaryArray:
