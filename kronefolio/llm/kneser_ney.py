@@ -90,9 +90,20 @@ def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
     return (counts - taken + taken.mean()) / counts.sum()
 
 
-class Order:
-    """A shard's bigrams or trigrams. ``spread`` has the tallies of the contexts that other shards have a part of."""
+class Shard:
+    """Sorted trigrams with their counts. ``spread`` has the tallies of contexts that other shards have a part of."""
 
+    def __init__(self, known: np.ndarray, counts: np.ndarray, spread: np.ndarray, *by_order: np.ndarray) -> None:
+        bigram_discounts, trigram_discounts = by_order
+        self._bigrams = _Order(*np.unique_counts(as_bigrams(known)), spread, bigram_discounts)
+        self._trigrams = _Order(known, counts, spread, trigram_discounts)
+
+    def probabilities(self, asked: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each trigram's last word after its first two."""
+        return self._trigrams.interpolate(asked, self._bigrams.interpolate(as_bigrams(asked), unigrams[asked & ANY]))
+
+
+class _Order:
     def __init__(self, ngrams: np.ndarray, counts: np.ndarray, spread: np.ndarray, taken: np.ndarray) -> None:
         contexts, tallies = context_tallies(ngrams, counts)
         # The whole tallies come first, so they prevail. The last entry answers for everything that is absent.

@@ -2,27 +2,30 @@
 
 A trigram's shard follows from its middle word, so one shard answers for it at both higher orders. A word that is too
 frequent for one shard is spread over several by the word after it, and the totals of its contexts are added up across
-them. Trigrams travel in compressed blocks of about four bytes each, and come back as one sum per text and shard. The
-only things that every task gets are the vocabulary, of bounded size, and a few numbers for each of its words.
+them. The only things that every task gets are the vocabulary, of bounded size, and a few numbers for each of its words.
+
+To be scored, a block of texts sends each shard one compressed question, of under five bytes a trigram. The shard sends
+back one compressed answer, with a sum for each of the block's texts that it had trigrams of.
 
 Tokens are runs of letters and digits or of punctuation, in lower case and with all digits alike.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
-from itertools import groupby
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from kronefolio.llm import kneser_ney as kn
 from kronefolio.llm.rows import valid_text
-from kronefolio.llm.texts import in_slices, one_by_one, packed, translate_words, unpacked
+from kronefolio.llm.texts import each_text, in_slices, one_by_one, packed, translate_words, unpacked
 from kronefolio.session import settings
 from kronefolio.sinks.scratch import materialize
 
@@ -33,6 +36,7 @@ PASSES = 3
 # Costs are added as whole numbers of this many nats, so that their sum does not depend on the order.
 _COST_UNIT = 1e-7
 _TALLIES = ("total", "once", "twice", "more")
+_QUESTIONS = pa.schema({"block": "int64", "shard": "int64", "question": "binary", "hashes": pa.list_(pa.int64())})
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
@@ -46,25 +50,24 @@ class Vocabulary:
     first_shard: np.ndarray
     spread: np.ndarray
 
-    def blocks(self, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Cut rows of ``text`` and ``text_hash`` into (shard, its trigrams, the text hash of each)."""
+    def dealer(self) -> Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]:
+        """Build a function from texts to each (shard, its trigrams, the position of the text that each is from)."""
         known, unknown = enumerate(self.words.to_pylist(), kn.FIRST_WORD), packed([kn.UNKNOWN])
         ids = {"": b""} | {word: packed([number]) for number, word in known}
         token_ids = one_by_one(lambda token: ids.get(token, unknown))
 
-        for batch in batches:
-            hashes = batch["text_hash"].to_numpy()
-            for texts in in_slices(batch["text"]):
-                words = pc.ascii_split_whitespace(texts)
-                encoded = translate_words(words, lambda distinct: translate_words(_tokens(distinct), token_ids))
-                trigrams, owners = kn.trigrams(*unpacked(encoded))
-                middle = trigrams >> 2 * kn.ID_BITS
-                shards = (self.first_shard[middle] + (trigrams & kn.ANY) % self.spread[middle]) % self.shards
-                order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-                for shard, places in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
-                    if len(places):
-                        yield shard, trigrams[places], hashes[owners[places]]
-                hashes = hashes[len(texts) :]
+        def deal(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+            words = pc.ascii_split_whitespace(texts)
+            encoded = translate_words(words, lambda distinct: translate_words(_tokens(distinct), token_ids))
+            trigrams, owners = kn.trigrams(*unpacked(encoded))
+            middle = trigrams >> 2 * kn.ID_BITS
+            shards = (self.first_shard[middle] + (trigrams & kn.ANY) % self.spread[middle]) % self.shards
+            order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
+            for shard, places in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
+                if len(places):
+                    yield shard, trigrams[places], owners[places]
+
+        return deal
 
 
 @dataclass(frozen=True)
@@ -74,8 +77,7 @@ class LanguageModel:
     vocabulary: Vocabulary
     shards: DataFrame
     unigrams: np.ndarray
-    bigram_discounts: np.ndarray
-    trigram_discounts: np.ndarray
+    discounts: list[np.ndarray]
 
 
 def train_language_model(
@@ -88,7 +90,7 @@ def train_language_model(
     """
     if vocabulary_words > kn.ANY - kn.FIRST_WORD:
         raise ValueError(f"a vocabulary has at most {kn.ANY - kn.FIRST_WORD} words")
-    texts = _texts(trusted)
+    texts = trusted.select(valid_text().alias("text"))
     with settings(texts.sparkSession, _FREE_SHUFFLES):
         vocabulary = _vocabulary(texts, vocabulary_words, shard_tokens)
         counted = materialize(_count_trigrams(texts, vocabulary), "trigram-counts")
@@ -98,8 +100,8 @@ def train_language_model(
     followed[by_word[0].to_numpy()] = by_word[1].to_numpy()
     sums = counted.agg(*(F.zeroifnull(F.sum(F.col("counts_of_counts")[place])) for place in range(8))).first()
     shards = counted.select("shard", "counts").unionByName(spread, allowMissingColumns=True)
-    by_order = map(kn.discounts, np.split(np.array(sums), 2))
-    return LanguageModel(vocabulary, shards, kn.unigram_probabilities(followed), *by_order)
+    by_order = [kn.discounts(of_order) for of_order in np.split(np.array(sums), 2)]
+    return LanguageModel(vocabulary, shards, kn.unigram_probabilities(followed), by_order)
 
 
 def cross_entropies(docs: DataFrame, model: LanguageModel, passes: int = PASSES) -> DataFrame:
@@ -107,14 +109,14 @@ def cross_entropies(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
 
     The documents are joined to the model in ``passes`` equal parts, so that only one at a time takes shuffle space.
     """
-    texts = _texts(docs)
+    texts = docs.select(valid_text().alias("text"), F.xxhash64("text").alias("text_hash"))
     with settings(texts.sparkSession, _FREE_SHUFFLES):
         parts = (texts.where(F.pmod("text_hash", F.lit(passes)) == number) for number in range(passes))
         return reduce(DataFrame.unionByName, [materialize(_score(part, model), "cross-entropies") for part in parts])
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(valid_text().alias("text"), F.xxhash64("text").alias("text_hash"))
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return (texts for batch in batches for texts in in_slices(batch["text"]))
 
 
 def _tokens(words: pa.Array) -> pa.ListArray:
@@ -126,7 +128,7 @@ def _tokens(words: pa.Array) -> pa.ListArray:
 def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> Vocabulary:
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The empty token counts the texts, which is about how often their boundary occurs."""
-        for some in (some for batch in batches for some in in_slices(batch["text"])):
+        for some in _slices(batches):
             words, repeats = pc.value_counts(pc.ascii_split_whitespace(some).flatten()).flatten()
             tokens = _tokens(words)
             found = pa.table({"token": tokens.flatten(), "count": repeats.take(tokens.value_parent_indices())})
@@ -153,7 +155,7 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """For each shard its packed counts, and its part of everything that has to be added up across shards."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, trigrams, _ in vocabulary.blocks(batches):
+        for shard, trigrams, _ in chain.from_iterable(map(vocabulary.dealer(), _slices(batches))):
             yield pa.record_batch({"shard": [shard], "counts": [_pack_counts(*np.unique_counts(trigrams))]})
 
     def merge(key: tuple, blocks: pa.Table) -> pa.Table:
@@ -193,49 +195,72 @@ def _spread_contexts(counted: DataFrame, shards: int) -> DataFrame:
 
 
 def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
-    vocabulary, unigrams = model.vocabulary, model.unigrams
-    bigram_discounts, trigram_discounts = model.bigram_discounts, model.trigram_discounts
-    unknown_cost = math.log(vocabulary.rare_words + 1)
+    def add_up(answers: pa.Table) -> pa.Table:
+        hashes = pc.list_flatten(answers["hashes"])
+        tokens, costs = np.zeros((2, len(hashes)), np.int64)
+        for answer in answers["answer"].to_pylist():
+            steps, counted, high, low = kn.expand(answer, 4).astype(np.int64)
+            tokens[steps.cumsum()] += counted
+            costs[steps.cumsum()] += high << 32 | low
+        scored = pa.table({"text_hash": hashes, "cross_entropy": costs * _COST_UNIT / tokens.clip(min=1)})
+        return scored.filter(tokens > 0)
+
+    by_block = _answers(_questions(texts, model.vocabulary), model).groupBy("task", "block")
+    return by_block.applyInArrow(add_up, "text_hash long, cross_entropy double").dropDuplicates(["text_hash"])
+
+
+def _questions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row for each block of texts and shard. One row of each block carries the ``hashes`` of its texts."""
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, trigrams, hashes in vocabulary.blocks(batches):
-            starts = np.flatnonzero(np.concatenate([[True], hashes[1:] != hashes[:-1]]))
-            block = {"trigrams": kn.compress(*kn.split_fields(trigrams)), "hashes": hashes[starts], "starts": starts}
-            yield pa.record_batch({"shard": [shard]} | {name: [value] for name, value in block.items()})
+        deal, block = vocabulary.dealer(), 0
+        for batch in batches:
+            waiting = batch["text_hash"].to_numpy()
+            for some in in_slices(batch["text"]):
+                hashes, waiting, block = waiting[: len(some)], waiting[len(some) :], block + 1
+                for shard, trigrams, owners in deal(some):
+                    question = kn.compress(*kn.split_fields(trigrams), np.diff(owners, prepend=0))
+                    yield pa.record_batch([[block], [shard], [question], [hashes]], schema=_QUESTIONS)
+                    hashes = None
+
+    # A fixed order gives a task that runs again the same blocks.
+    asked = texts.sortWithinPartitions("text_hash").mapInArrow(ask, from_arrow_schema(_QUESTIONS))
+    return asked.withColumn("task", F.spark_partition_id())
+
+
+def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
+    """Join questions to their shards. A task holds one shard, whose own rows come first, and questions stream past."""
+    unigrams, discounts, shards = model.unigrams, model.discounts, model.vocabulary.shards
+    unknown_cost = math.log(model.vocabulary.rare_words + 1)
+
+    def answer_one(shard: kn.Shard, question: bytes) -> bytes:
+        *fields, steps = kn.expand(question, 4)
+        asked, places = np.unique_inverse(kn.join_fields(*fields))
+        nats = unknown_cost * (asked & kn.ANY == kn.UNKNOWN) - np.log(shard.probabilities(asked, unigrams))
+        owners = steps.cumsum(dtype=np.int64)
+        texts, costs = kn.sum_by(owners, np.rint(nats / _COST_UNIT).astype(np.int64)[places])
+        return kn.compress(np.diff(texts, prepend=0), np.bincount(owners)[texts], *np.divmod(costs, 1 << 32))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A task holds one shard, whose own rows come first. The questions stream past it."""
-        rows = (row for batch in batches for row in batch.to_struct_array())
-        known, counts, spread = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros((0, 5), np.int64)
-        for is_question, run in groupby(rows, lambda row: row["trigrams"].is_valid):
-            if not is_question:
-                for row in run:
-                    if row["counts"].is_valid:
-                        known, counts = _unpack_counts(row["counts"].as_py())
-                    else:
-                        spread = row["spread"].values.to_numpy().reshape(-1, 5)
-                continue
-            second = kn.Order(*np.unique_counts(kn.as_bigrams(known)), spread, bigram_discounts)
-            third = kn.Order(known, counts, spread, trigram_discounts)
-            for row in run:
-                asked, places = np.unique_inverse(kn.join_fields(*kn.expand(row["trigrams"].as_py(), 3)))
-                words = asked & kn.ANY
-                chances = third.interpolate(asked, second.interpolate(kn.as_bigrams(asked), unigrams[words]))
-                costs = np.rint((unknown_cost * (words == kn.UNKNOWN) - np.log(chances)) / _COST_UNIT).astype(np.int64)
-                starts = row["starts"].values.to_numpy()
-                sums = {"cost": np.add.reduceat(costs[places], starts), "tokens": np.diff(starts, append=len(places))}
-                yield pa.record_batch({"text_hash": row["hashes"].values} | sums)
+        counts, spread, shard = np.zeros((2, 0), np.int64), np.zeros((0, 5), np.int64), None
+        for batch in batches:
+            for stored in batch["counts"].drop_null():
+                counts = _unpack_counts(stored.as_py())
+            for stored in batch["spread"].drop_null():
+                spread = stored.values.to_numpy().reshape(-1, 5)
+            if asking := batch.filter(batch["question"].is_valid()):
+                shard = shard or kn.Shard(*counts, spread, *discounts)
+                answers = pa.array(answer_one(shard, question) for question in each_text(asking["question"]))
+                yield asking.select(["task", "block", "hashes"]).append_column("answer", answers)
 
     # A model with fewer shards than the cluster has cores is copied, so that all of them can answer.
-    copies = max(texts.sparkSession.sparkContext.defaultParallelism // vocabulary.shards, 1)
-    questions = texts.mapInArrow(ask, "shard long, trigrams binary, hashes array<long>, starts array<long>")
+    copies = max(questions.sparkSession.sparkContext.defaultParallelism // shards, 1)
     rows = model.shards.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))).unionByName(
-        questions.withColumn("copy", F.spark_partition_id() % copies), allowMissingColumns=True
+        questions.withColumn("copy", F.col("task") % copies), allowMissingColumns=True
     )
-    dealt = rows.repartitionById(vocabulary.shards * copies, (F.col("shard") * copies + F.col("copy")).cast("int"))
-    model_first = dealt.sortWithinPartitions(F.isnotnull("trigrams"))
-    answers = model_first.mapInArrow(answer, "text_hash long, cost long, tokens long")
-    return answers.groupBy("text_hash").agg((F.sum("cost") / F.sum("tokens") * _COST_UNIT).alias("cross_entropy"))
+    dealt = rows.repartitionById(shards * copies, (F.col("shard") * copies + F.col("copy")).cast("int"))
+    model_first = dealt.sortWithinPartitions(F.isnotnull("question"))
+    return model_first.mapInArrow(answer, "task int, block long, hashes array<long>, answer binary")
 
 
 def _pack_counts(trigrams: np.ndarray, counts: np.ndarray) -> bytes:

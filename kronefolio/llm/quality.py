@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kronefolio.llm.language_model import LanguageModel, cross_entropies
 from kronefolio.llm.rows import document_key
 from kronefolio.operators.joins import skewed_join, sparse_join
+from kronefolio.operators.screen import screen
 from kronefolio.sinks.scratch import materialize
 
 KEPT_SHARE = 0.9
@@ -18,7 +19,10 @@ def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The texts that every label of theirs calls good and none calls toxic. A null label says nothing."""
     verdicts = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
     trusted = materialize(verdicts.where("quality = 1 AND NOT toxic <=> 1").select("doc_id"), "trusted-ids")
-    return sparse_join(docs.select("doc_id", "text"), trusted, ["doc_id"], "semi")
+    # So many texts match that none should be shuffled. Only the few ids that pass the filter by mistake are joined.
+    likely, _ = screen(docs.select("doc_id", "text"), trusted, ["doc_id"])
+    mistaken = skewed_join(likely.select("doc_id"), trusted, ["doc_id"], "anti").distinct()
+    return sparse_join(likely, materialize(mistaken, "untrusted-ids"), ["doc_id"], "anti", null_safe=True)
 
 
 def classify_quality(docs: DataFrame, model: LanguageModel, kept_share: float = KEPT_SHARE) -> DataFrame:
