@@ -5,6 +5,7 @@ import random
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers
 
+from kronefolio.llm.__main__ import main
 from kronefolio.llm.queries import unigram_token_counts
 from kronefolio.llm.tables import COUNTING_VOCABULARY, PACKING_TOKENIZER, tokenizer_file
 from kronefolio.llm.token_counts import UnigramVocabulary, count_tokens
@@ -52,3 +53,8 @@ def test_a_tokenizer_file_must_hold_a_unigram_model(tmp_path):
 
 def test_an_empty_table_has_no_counts(spark):
     assert count_tokens(documents(spark, []), UnigramVocabulary({"a": -1.0})).collect() == []
+
+
+def test_the_command_line_writes_a_result(spark, data_root, tmp_path):
+    main(["unigram_token_counts", f"{data_root}/sf0.001", str(tmp_path / "out")])
+    assert spark.read.parquet(str(tmp_path / "out")).count() == len(read_rows(f"{data_root}/sf0.001", "documents"))
