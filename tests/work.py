@@ -1,11 +1,16 @@
-"""Measuring what Spark does for a block of code, from the session's own records."""
+"""Measuring what Spark does for a block of code, from an event log that is kept for just that long."""
 
+import json
+import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
+_PATIENCE_MS = 120_000
+
 
 @dataclass
 class Work:
@@ -17,33 +22,34 @@ class Work:
 
 @contextmanager
 def measure(spark: SparkSession) -> Iterator[Work]:
-    """The result is filled in when the block ends."""
-    context, queries = spark.sparkContext._jsc.sc(), spark._jsparkSession.sharedState().statusStore()
-
-    def newest_first():
-        context.listenerBus().waitUntilEmpty()
-        no_quantiles = spark.sparkContext._gateway.new_array(spark._jvm.double, 0)
-        stages = context.statusStore().stageList(None, False, False, no_quantiles, None)
-        return _each(stages.iterator()), _each(queries.executionsList().reverseIterator())
-
-    spark.range(1).collect()
-    stages, executions = newest_first()
-    last_stage, last_execution = next(stages).stageId(), next(executions).executionId()
-    work = Work()
-    yield work
-    stages, executions = newest_first()
-    for stage in stages:
-        if stage.stageId() <= last_stage:
-            break
-        work.read_rows += stage.inputRecords()
-        work.shuffled_rows += stage.shuffleWriteRecords()
-        work.written_rows += stage.outputRecords()
-    for execution in executions:
-        if execution.executionId() <= last_execution:
-            break
-        work.plans += execution.physicalPlanDescription().partition("== Initial Plan ==")[0]
-
-
-def _each(iterator) -> Iterator:
-    while iterator.hasNext():
-        yield iterator.next()
+    """The result is filled in when the block ends. ``plans`` has the final plan of every query that ran."""
+    work, plans = Work(), {}
+    with tempfile.TemporaryDirectory() as folder:
+        with _event_log(spark, Path(folder)):
+            yield work
+        events = Path(folder, "work").read_bytes().splitlines()
+    for event in map(json.loads, events):
+        if metrics := event.get("Task Metrics"):
+            work.read_rows += metrics["Input Metrics"]["Records Read"]
+            work.shuffled_rows += metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+            work.written_rows += metrics["Output Metrics"]["Records Written"]
+        elif plan := event.get("physicalPlanDescription"):
+            plans[event["executionId"]] = plan.partition("== Initial Plan ==")[0]
+    work.plans = "\n".join(plans.values())
+
+
+@contextmanager
+def _event_log(spark: SparkSession, folder: Path) -> Iterator[None]:
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    place = jvm.java.net.URI(folder.as_uri())
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener("work", jvm.scala.Option.empty(), place, plain)
+    log.start()
+    context.listenerBus().waitUntilEmpty(_PATIENCE_MS)
+    context.addSparkListener(log)
+    try:
+        yield
+    finally:
+        context.listenerBus().waitUntilEmpty(_PATIENCE_MS)
+        context.removeSparkListener(log)
+        log.stop()
