@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kronefolio.llm.cross_parsing import CrossParser, suffix_automaton
-from kronefolio.llm.rows import valid_text
+from kronefolio.llm.rows import document_key, store_findings, valid_text, with_findings
 from kronefolio.llm.texts import in_chunks, in_slices, plain_texts
 
 UNDETERMINED = "und"
@@ -28,7 +28,7 @@ KNOWN_BYTES = 65_536
 MAX_LANGUAGES = 200
 
 _PASSAGE_WORDS = 24
-_CHUNK_BYTES = 1 << 21
+_CHUNK_BYTES = 1 << 20
 _PARSERS_IN_MEMORY = 8
 _BLANK_DIGITS = bytes.maketrans(b"0123456789", b" " * 10)
 
@@ -79,7 +79,9 @@ def keep_known_languages(docs: DataFrame, languages: list[Language], min_coverag
     """
     if not languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    return docs.where(language_of(valid_text(), languages)["coverage"] >= min_coverage)
+    coverage = F.coalesce(language_of(valid_text(), languages)["coverage"], F.lit(-1))
+    rejected = store_findings(docs.where(coverage < min_coverage).select(*document_key()), "rejected-documents")
+    return with_findings(docs, rejected, "anti").select("document.*")
 
 
 def language_of(text: Column, languages: list[Language]) -> Column:

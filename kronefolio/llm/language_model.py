@@ -33,6 +33,7 @@ VOCABULARY_WORDS = 250_000
 SHARD_TOKENS = 1_000_000
 PASSES = 3
 
+_BLOCK_BYTES = 1 << 23
 # Costs are added as whole numbers of this many nats, so that their sum does not depend on the order.
 _COST_UNIT = 1e-7
 _TALLIES = ("total", "once", "twice", "more")
@@ -116,7 +117,7 @@ def cross_entropies(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
-    return (texts for batch in batches for texts in in_slices(batch["text"]))
+    return (texts for batch in batches for texts in in_slices(batch["text"], _BLOCK_BYTES))
 
 
 def _tokens(words: pa.Array) -> pa.ListArray:
@@ -216,7 +217,7 @@ def _questions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         deal, block = vocabulary.dealer(), 0
         for batch in batches:
             waiting = batch["text_hash"].to_numpy()
-            for some in in_slices(batch["text"]):
+            for some in in_slices(batch["text"], _BLOCK_BYTES):
                 hashes, waiting, block = waiting[: len(some)], waiting[len(some) :], block + 1
                 for shard, trigrams, owners in deal(some):
                     question = kn.compress(*kn.split_fields(trigrams), np.diff(owners, prepend=0))

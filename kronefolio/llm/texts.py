@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 import xxhash
 
 SHINGLE_WORDS = 5
-SLICE_BYTES = 1 << 23
+SLICE_BYTES = 1 << 22
 
 _MEMO_ENTRIES = 600_000
 _ROWS_AT_ONCE = 256
@@ -51,13 +51,13 @@ def plain_texts(texts: pa.Array) -> Iterator[bytes]:
             yield text.translate(_BLANK_PUNCTUATION)
 
 
-def in_slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch without nulls into runs of texts whose words fit in memory together.
+def in_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch without nulls into runs of about ``size`` bytes, whose words fit in memory together.
 
     Workers outlive their tasks, so the memory that Arrow took for the batch is handed back afterwards.
     """
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    slice_numbers = (np.cumsum(sizes) - sizes) // size
     for start, end in pairwise([0, *(np.flatnonzero(np.diff(slice_numbers)) + 1), len(texts)]):
         yield texts[start:end]
     pa.default_memory_pool().release_unused()

@@ -40,7 +40,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarra
     def encode(text: str) -> bytes:
         return packed(tokenizer.encode(text, add_special_tokens=False).ids)
 
-    if not _works_by_word(json.loads(tokenizer_json)):
+    if not _works_by_word(tokenizer):
         return lambda texts: (np.frombuffer(encode(text.decode()), "<u4") for text in each_text(texts))
 
     merge, alphabet = tokenizer.model.tokenize, _byte_alphabet()
@@ -65,11 +65,13 @@ def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarra
     return encode_by_word
 
 
-def _works_by_word(definition: dict) -> bool:
+def _works_by_word(tokenizer: Tokenizer) -> bool:
+    steps = (tokenizer.normalizer, tokenizer.pre_tokenizer)
+    normalizer, splitter = ({} if step is None else json.loads(step.__getstate__()) for step in steps)
     return (
-        (definition["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
-        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_SPLITTERS
-        and all(re.fullmatch(r"<\S*", token["content"]) for token in definition["added_tokens"])
+        normalizer.get("normalizers") == _WORD_NORMALIZERS
+        and splitter.get("pretokenizers") == _WORD_SPLITTERS
+        and all(re.fullmatch(r"<\S*", token.content) for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
