@@ -74,20 +74,26 @@ def _with_keepers(docs: DataFrame, threshold: float, miss_probability: float, bl
         sketches.select(*DOCUMENT_KEY, "sketch.*", F.monotonically_increasing_id().alias("node")), "sketches"
     )
     itself = F.struct(F.isnull("doc_id").alias("is_unnamed"), *DOCUMENT_KEY, "node")
-    firsts = sketches.where("n_shingles > 0").groupBy("set_digest").agg(F.min(itself).alias("first"))
-    firsts = materialize(firsts.withColumn("node", F.col("first.node")), "distinct-sets")
+    sets = sketches.where("n_shingles > 0").groupBy("set_digest")
+    repeated = sets.agg(F.min(itself).alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    rows = sparse_join(sketches, materialize(repeated, "repeated-sets"), ["set_digest"])
+    rows = rows.withColumn("first", F.coalesce("first", itself))
 
-    members = _bucket_members(sketches.join(firsts, "node", "semi"))
-    nodes = _with_texts(sketches.join(members.select("node").distinct(), "node", "semi"), docs)
+    members = _bucket_members(rows.where("n_shingles > 0 AND node = first.node"))
+    candidates = materialize(sparse_join(sketches, members, ["node"], "semi"), "candidate-nodes")
     test = SequentialTest(threshold, miss_probability, bands)
-    components = _components(members, Verifier(nodes, Fraction(str(threshold)), test, block_shingles))
+    verifier = Verifier(_with_texts(candidates, docs), Fraction(str(threshold)), test, block_shingles)
 
-    linked = materialize(firsts.join(components, "node"), "linked-sets")
-    leaders = materialize(linked.groupBy("component").agg(F.min("first").alias("leader")), "leaders")
-    led = skewed_join(linked.select("set_digest", "component"), leaders, ["component"], "inner")
-    keepers = firsts.join(led, "set_digest", "left").select("set_digest", F.coalesce("leader", "first").alias("keeper"))
-    rows = skewed_join(sketches.drop("signature"), keepers, ["set_digest"])
-    return rows.select(*DOCUMENT_KEY, "n_shingles", F.coalesce("keeper", itself).alias("keeper"))
+    linked = candidates.select("node", itself.alias("first")).join(_components(members, verifier), "node")
+    led = sparse_join(rows.selectExpr(*DOCUMENT_KEY, "n_shingles", "first", "first.node"), _leaders(linked), ["node"])
+    return led.select(*DOCUMENT_KEY, "n_shingles", F.coalesce("leader", "first").alias("keeper"))
+
+
+def _leaders(linked: DataFrame) -> DataFrame:
+    """Give each ``node`` the least ``first`` of its ``component`` as its ``leader``."""
+    linked = materialize(linked, "linked-nodes")
+    least = linked.groupBy("component").agg(F.min("first").alias("leader"))
+    return materialize(skewed_join(linked, least, ["component"], "inner").select("node", "leader"), "leaders")
 
 
 def _sketch(text: Column, bands: int) -> Column:
@@ -119,7 +125,6 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
 
 
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    nodes = materialize(nodes.select(*DOCUMENT_KEY, "node", "signature"), "candidate-nodes")
     texts = docs.select(*document_key(), valid_text().alias("text"))
     found = sparse_join(texts, nodes, DOCUMENT_KEY, "inner", null_safe=True)
     return materialize(found.select("node", "signature", "text").distinct(), "candidate-texts")
