@@ -15,7 +15,7 @@ from kronefolio.sinks.scratch import materialize
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
 
 _HTTP_HEADERS = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-_REFERENCE = ("original_id", "original_url", "original_date")
+_ORIGINAL = ("original_id", "original_url", "original_date")
 
 
 def responses_of(pages: DataFrame, fetched_at: str = UNKNOWN_DATE) -> DataFrame:
@@ -38,7 +38,8 @@ def deduplicate(records: DataFrame) -> DataFrame:
     """Give every record fresh headers, and keep each payload only in its response with the least ``page_id``.
 
     The other responses become revisits of that one, and so do the existing revisits of the payload. A revisit whose
-    payload is in none of the responses keeps its reference. Of repeated rows one is the response. A null id sorts last.
+    payload is in none of the responses still names its old original. Of repeated rows one is the response, and a null
+    id sorts last.
     """
     headers = materialize(records.drop("payload").withColumn("row_no", F.monotonically_increasing_id()), "headers")
     is_response = F.col("record_type") == RESPONSE
@@ -51,13 +52,13 @@ def deduplicate(records: DataFrame) -> DataFrame:
     originals = maybe_shared.groupBy("payload_digest").agg(F.min_by(F.struct("*"), F.struct(*precedence)).alias("kept"))
     fresh_id = _record_id(F.col("payload_digest"), F.col("date"), F.col("url"))
     responses = single.unionByName(originals.select("kept.*"))
-    responses = responses.withColumns({"record_id": fresh_id} | _blank(*_REFERENCE))
+    responses = responses.withColumns({"record_id": fresh_id} | _blank(*_ORIGINAL))
 
     later = sparse_join(headers, shared, ["payload_digest"], "inner", null_safe=True)
     original_id = _record_id(F.col("payload_digest"), F.col("first.date"), F.col("first.url"))
-    reference = zip(_REFERENCE, (original_id, F.col("first.url"), F.col("first.date")))
+    original = zip(_ORIGINAL, (original_id, F.col("first.url"), F.col("first.date")))
     revisits = later.where("NOT row_no <=> first.row_no").withColumns(
-        {name: F.when(F.isnull("first"), F.col(name)).otherwise(value) for name, value in reference}
+        {name: F.when(F.isnull("first"), F.col(name)).otherwise(value) for name, value in original}
         | {"record_type": F.lit(REVISIT), "record_id": _record_id(fresh_id, F.col("row_no"))}
     )
     return responses.unionByName(revisits.drop("first", "row_no"), allowMissingColumns=True)

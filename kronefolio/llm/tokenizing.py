@@ -23,8 +23,8 @@ _WORD_SPLITTERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Visible Latin characters, which NFC leaves alone and on which all Unicode versions agree. Left out are "<", which opens
-# special tokens, and the dotted capital I, whose lower case is two characters.
+# Visible Latin characters, which NFC leaves alone and on which all Unicode versions agree. Left out are "<", which
+# opens special tokens, and the dotted capital I, whose lower case is two characters.
 _LATIN_WORD = "^[!-;=-~¡-įı-ɏ]*$"
 
 
