@@ -4,18 +4,23 @@ WITH months AS (
         opened.asset_name, opened.main_group, opened.date + 1 AS month,
         opened.unit_price AS opening_price, closed.unit_price AS closing_price
     FROM daily_unit_prices AS opened
-    JOIN daily_unit_prices AS closed ON closed.asset_name = opened.asset_name AND closed.date = last_day(opened.date + 1)
+    JOIN daily_unit_prices AS closed
+        ON closed.asset_name = opened.asset_name AND closed.date = last_day(opened.date + 1)
     WHERE opened.date = last_day(opened.date) AND opened.unit_price > 0 AND closed.unit_price > 0
 ),
 held AS (
-    SELECT strategy_name, month, main_group, sum(amounts) * opening_price AS opening, sum(amounts) * closing_price AS closing
+    SELECT
+        strategy_name, month, main_group,
+        sum(amounts) * opening_price AS opening, sum(amounts) * closing_price AS closing
     FROM trades JOIN months USING (asset_name)
     WHERE amounts <> 999999 AND date < month
     GROUP BY strategy_name, asset_name, month, main_group, opening_price, closing_price
     HAVING sum(amounts) > 0
 ),
-cells AS (SELECT strategy_name, month, main_group, sum(opening) AS o, sum(closing) / sum(opening) AS growth
-    FROM held GROUP BY ALL),
+cells AS (
+    SELECT strategy_name, month, main_group, sum(opening) AS o, sum(closing) / sum(opening) AS growth
+    FROM held GROUP BY ALL
+),
 by_strategy AS (SELECT strategy_name, month, sum(opening) AS o FROM held GROUP BY ALL),
 by_group AS (SELECT month, main_group, sum(opening) AS o, sum(closing) / sum(opening) AS growth FROM held GROUP BY ALL),
 whole AS (SELECT month, sum(opening) AS o, sum(closing) / sum(opening) AS growth FROM held GROUP BY ALL),

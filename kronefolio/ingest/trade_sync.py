@@ -64,7 +64,9 @@ class SyncPlan(Changes):
         """
         staged_rows = self.staged.count()
         if staged_rows:
-            ledger.merge(self.updates, partial(_updated, self.updates), self.inserts, self.ledger_version, marks)
+            # Scattered inserts would each end up in a tiny file of their month.
+            inserts = self.inserts.hint("rebalance", "date")
+            ledger.merge(self.updates, partial(_updated, self.updates), inserts, self.ledger_version, marks)
         return staged_rows
 
 
