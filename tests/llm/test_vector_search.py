@@ -61,3 +61,9 @@ def test_the_sample_has_full_recall(spark, data_root):
     found = best_matching_vectors(spark, f"{data_root}/sf0.1")
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "bigint")]
     assert tuples(found) == by_brute_force(rows, lambda vec_id: vec_id % 50 == 0, 5)
+
+
+def test_copies_of_one_row_are_spread_over_blocks(spark):
+    copies = spark.range(0, 640, numPartitions=32).selectExpr("7L AS vec_id", "array(0.5, 0.25) AS embedding")
+    sizes = [len(ids) for (ids,) in build_index(quantise(copies), block_vectors=80).select("vec_ids").collect()]
+    assert sum(sizes) == 640 and max(sizes) <= 200
