@@ -14,6 +14,7 @@ from kronefolio.llm.texts import SHINGLE_WORDS, word_hashes
 
 BAND_HASHES = 8
 BATCH_HASHES = 32
+CHUNK_SHINGLES = 1 << 18
 
 _SHINGLES_AT_ONCE = 1 << 15
 # An odd number without a pattern in its bits: 2^64 divided by the golden ratio.

@@ -5,7 +5,8 @@ Documents with equal shingle sets become one node first. The buckets of the band
 1. Every member is compared with its bucket's pivot, the member that shares buckets with most others. That is linear in
    the bucket's size, and unites a crowd of near copies however large it is.
 2. A bucket whose other members are not yet all connected is searched in full. Only members outside its largest
-   component are compared with the rest, in tiles of bounded size.
+   component are compared with the rest, in tiles of bounded size. Where those are many, :mod:`kronefolio.llm.crowds`
+   first rules out the members that have too much text of their own for any link.
 
 No bucket is capped and no link is made without comparing whole sets. A pair exactly at the threshold is missed with
 about ``miss_probability`` by the bands, and about as often again by the pruning; more similar pairs far less often.
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.llm.minhash import SequentialTest, bands_needed, shingle_set, signatures
+from kronefolio.llm.minhash import CHUNK_SHINGLES, SequentialTest, bands_needed, shingle_set, signatures
 from kronefolio.llm.rows import DOCUMENT_KEY, document_key, store_findings, valid_text, with_findings
 from kronefolio.llm.texts import each_text, in_chunks
 from kronefolio.llm.verification import BLOCK_SHINGLES, Verifier
@@ -31,7 +32,8 @@ from kronefolio.sinks.scratch import materialize
 THRESHOLD = 0.85
 MISS_PROBABILITY = 1e-6
 
-_CHUNK_SHINGLES = 1 << 18
+# Similarities are compared in whole numbers, with a threshold whose denominator keeps those within 64 bits.
+_THRESHOLD_STEPS = 10**6
 
 
 def find_near_duplicates(
@@ -82,7 +84,8 @@ def _with_keepers(docs: DataFrame, threshold: float, miss_probability: float, bl
     members = _bucket_members(rows.where("n_shingles > 0 AND node = first.node"))
     candidates = materialize(sparse_join(sketches, members, ["node"], "semi"), "candidate-nodes")
     test = SequentialTest(threshold, miss_probability, bands)
-    verifier = Verifier(_with_texts(candidates, docs), Fraction(str(threshold)), test, block_shingles)
+    ratio = Fraction(threshold).limit_denominator(_THRESHOLD_STEPS)
+    verifier = Verifier(_with_texts(candidates, docs), ratio, test, block_shingles)
 
     linked = candidates.select("node", itself.alias("first")).join(_components(members, verifier), "node")
     led = sparse_join(rows.selectExpr(*DOCUMENT_KEY, "n_shingles", "first", "first.node"), _leaders(linked), ["node"])
@@ -101,7 +104,7 @@ def _sketch(text: Column, bands: int) -> Column:
     def sketch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             sizes, digests, rows = [], [], []
-            for sets in in_chunks(map(shingle_set, each_text(texts)), _CHUNK_SHINGLES):
+            for sets in in_chunks(map(shingle_set, each_text(texts)), CHUNK_SHINGLES):
                 sizes += map(len, sets)
                 digests += map(xxhash.xxh3_128_digest, sets)
                 rows.append(signatures(sets, bands))
@@ -130,6 +133,12 @@ def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
     return materialize(found.select("node", "signature", "text").distinct(), "candidate-texts")
 
 
+def _with_probes(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """The members of the given groups, of which those outside the ``largest`` component are probes."""
+    chosen = skewed_join(members, groups.select("group", "largest"), ["group"], "inner")
+    return chosen.withColumn("is_probe", F.expr("component <> largest")).drop("largest")
+
+
 def _components(members: DataFrame, verifier: Verifier) -> DataFrame:
     """The ``component`` of every ``node`` that has a link."""
     stars = members.selectExpr("pivot AS group", "node", "n_shingles").distinct()
@@ -141,9 +150,13 @@ def _components(members: DataFrame, verifier: Verifier) -> DataFrame:
     others = materialize(others, "other-members")
     parts = others.groupBy("group", "component").count().groupBy("group")
     largest = F.max(F.struct("count", "component"))["component"].alias("largest")
-    divided = materialize(parts.agg(largest, F.count("*").alias("parts")).where("parts > 1"), "divided-buckets")
-    unsettled = skewed_join(others, divided, ["group"], "inner").withColumn("is_probe", F.expr("component <> largest"))
-    merges = connected_components(verifier.links(unsettled.drop("largest", "parts")))
+    outside = (F.sum("count") - F.max("count")).alias("probes")
+    divided = materialize(parts.agg(largest, outside).where("probes > 0"), "divided-buckets")
+    is_crowded = F.col("probes") > verifier.block_members
+    unsettled = _with_probes(others, divided.where(~is_crowded))
+    if not (crowded := divided.where(is_crowded)).isEmpty():
+        unsettled = unsettled.unionByName(verifier.thinned(_with_probes(others, crowded)))
+    merges = connected_components(verifier.links(unsettled))
 
     renamed = skewed_join(around_pivots, merges.selectExpr("node AS component", "component AS merged"), ["component"])
     return renamed.selectExpr("node", "nvl(merged, component) AS component").unionByName(merges).distinct()

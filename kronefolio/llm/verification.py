@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kronefolio.llm.crowds import thin_out
 from kronefolio.llm.minhash import SequentialTest, shingle_set
 from kronefolio.llm.texts import each_text
 from kronefolio.operators.joins import skewed_join
@@ -33,6 +34,15 @@ class Verifier:
     def __init__(self, nodes: DataFrame, threshold: Fraction, test: SequentialTest, block_shingles: int) -> None:
         self._nodes, self._threshold, self._test, self._block_shingles = nodes, threshold, test, block_shingles
 
+    @property
+    def block_members(self) -> int:
+        """About the most members in a block. A group with no more probes than that takes linear work."""
+        return self._block_shingles // LEAST_SHINGLES
+
+    def thinned(self, members: DataFrame) -> DataFrame:
+        """Fewer members and probes, for which :meth:`links` connects the same components."""
+        return thin_out(materialize(members, "crowd-members"), self._nodes, self._threshold)
+
     def links(self, members: DataFrame) -> DataFrame:
         """Return ``src`` and ``dst``, the components that a verified pair of some group connects.
 

@@ -1,10 +1,13 @@
 """Near-duplicate detection."""
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from kronefolio.llm.crowds import count_private_shingles, thin_out
 from kronefolio.llm.minhash import SequentialTest, bands_needed, signatures
 from kronefolio.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
 from kronefolio.llm.queries import near_duplicate_components
@@ -68,6 +71,50 @@ def test_a_crowd_of_near_copies_costs_work_in_proportion_to_its_size(spark, no_b
     assert work.shuffled_rows < 300 * size
 
 
+def around_a_passage(chance, size, own_words):
+    passage = prose(chance, 160)
+    return [" ".join(passage + prose(chance, chance.choice(own_words))) for _ in range(size)]
+
+
+def test_documents_around_a_common_passage_are_not_compared_in_pairs(spark, no_broadcast):
+    size = 2000
+    texts = around_a_passage(random.Random(20), size, range(18, 30))
+    rows = enumerate([*texts, *(f"{text} more" for text in texts[:100])])
+    with measure(spark) as work:
+        found = tuples(find_near_duplicates(documents(spark, rows), block_shingles=20_000), "doc_id", "component_id")
+    assert found == [(number, number % size) for number in range(size + 100)]
+    assert work.shuffled_rows < 700 * size
+
+
+@pytest.mark.parametrize("own_words", [range(5, 40), [*range(14, 30)] * 4 + [2], range(16, 30)])
+def test_thinning_leaves_both_ends_and_a_probe_of_every_link(spark, own_words):
+    texts = around_a_passage(random.Random(21), 150, own_words)
+    sets = [shingles(text) for text in texts]
+    rows = [(node % 2, node, len(sets[node]), node, node > 1, text) for node, text in enumerate(texts)]
+    crowds = spark.createDataFrame(rows, ["group", "node", "n_shingles", "component", "is_probe", "text"])
+    is_probe = dict(tuples(thin_out(crowds.drop("text"), crowds, Fraction(85, 100)), "node", "is_probe"))
+    for (i, one), (j, other) in combinations(enumerate(sets), 2):
+        if i % 2 == j % 2 and 100 * len(one & other) >= 85 * len(one | other):
+            assert is_probe[i] | is_probe[j]
+    assert sum(is_probe.values()) < len(texts) / 3
+
+
+def test_private_shingles_are_those_that_no_other_component_has(spark, no_broadcast):
+    chance = random.Random(22)
+    rows = [(node, node // 3, " ".join(chance.choices("abcd", k=chance.randint(1, 40)))) for node in range(90)]
+    foreign = [set().union(*(shingles(text) for _, other, text in rows if other != own)) for own in range(30)]
+    counts = [(node, len(shingles(text) - foreign[component])) for node, component, text in rows]
+    found = count_private_shingles(spark.createDataFrame(rows, ["node", "component", "text"]).repartition(3))
+    assert tuples(found) == [row for row in counts if row[1]]
+
+
+def test_a_threshold_with_endless_decimals_is_met_exactly(spark):
+    words = [f"w{number}" for number in range(9004)]
+    rows = [(1, " ".join(words)), (2, " ".join(words[:6004])), (3, " ".join(words[-6003:]))]
+    found = find_near_duplicates(documents(spark, rows), threshold=2 / 3)
+    assert tuples(found, "doc_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_exactly_one_row_of_each_group_stays(spark, no_broadcast):
     text = " ".join(prose(random.Random(14), 200))
     rows = [(5, text), (5, f"{text} more"), (None, text), (7, text.upper()), (8, ""), (8, ""), *odd_rows()]
