@@ -3,7 +3,7 @@
 import struct
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
-from typing import Any, TypeVar
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +15,37 @@ SLICE_BYTES = 1 << 22
 
 _MEMO_ENTRIES = 600_000
 _ROWS_AT_ONCE = 256
+_WORDS_AT_ONCE = 8192
 _WIDE_SEPARATORS = r"[^\x00-\x7f\pL\pM\pN]+"
 _BLANK_PUNCTUATION = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 for byte in range(256))
 
 Item = TypeVar("Item")
 
 
-class Memo(dict):
-    """The results of a function of one word, looked up at the speed of a dictionary. It starts afresh when full."""
+class Memo:
+    """A function of distinct words that computes each only once. It starts afresh when full.
 
-    def __init__(self, compute: Callable[[Any], Any]) -> None:
-        super().__init__()
-        self._compute = compute
+    Words and results are kept in two Arrow arrays, which take a fraction of the memory of as many Python objects.
+    """
 
-    def __missing__(self, word: Any) -> Any:
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        result = self[word] = self._compute(word)
-        return result
+    def __init__(self, translate: Callable[[pa.Array], pa.Array]) -> None:
+        self._translate = translate
+        self._words = self._results = None
+
+    def __call__(self, words: pa.Array) -> pa.Array:
+        if self._words is None or len(self._words) >= _MEMO_ENTRIES:
+            self._words, self._results = words, self._translate(words)
+            return self._results
+        # Looking up the known words among the asked ones builds the hash table on the smaller side.
+        asked = pc.index_in(self._words, value_set=words)
+        places = np.full(len(words), -1)
+        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
+        is_new = places < 0
+        new = words.filter(is_new)
+        places[is_new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._results = pa.concat_arrays([self._results, self._translate(new)])
+        return self._results.take(places)
 
 
 def each_text(texts: pa.Array) -> Iterator[bytes]:
@@ -72,8 +85,14 @@ def translate_words(texts: pa.ListArray, translate: Callable[[pa.Array], pa.Arra
 
 
 def one_by_one(translate: Callable[[str], bytes]) -> Callable[[pa.Array], pa.Array]:
-    """Apply a function of one word to an array of them."""
-    return lambda words: pa.array(map(translate, words.to_numpy(zero_copy_only=False)), pa.large_binary())
+    """Apply a function of one word to an array of them, of which only a few are Python objects at a time."""
+
+    def translate_all(words: pa.Array) -> pa.Array:
+        runs = (words[start : start + _WORDS_AT_ONCE] for start in range(0, len(words), _WORDS_AT_ONCE))
+        results = (map(translate, run.to_numpy(zero_copy_only=False)) for run in runs)
+        return pa.chunked_array(results, pa.large_binary()).combine_chunks()
+
+    return translate_all
 
 
 def unpacked(texts: pa.LargeBinaryArray) -> tuple[np.ndarray, np.ndarray]:

@@ -69,16 +69,16 @@ def token_count(text: Column, vocabulary: UnigramVocabulary) -> Column:
 
     @F.arrow_udf("long")
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces_in = Memo(_piece_counter(vocabulary)).__getitem__
+        pieces_in = Memo(one_by_one(_piece_counter(vocabulary)))
         for texts in batches:
             yield pa.array(np.concatenate([_totals(some, pieces_in) for some in in_slices(texts)]))
 
     return count(text)
 
 
-def _totals(texts: pa.Array, pieces_in: Callable[[str], bytes]) -> np.ndarray:
+def _totals(texts: pa.Array, pieces_in: Memo) -> np.ndarray:
     words = pc.split_pattern(pc.replace_substring(texts, WORD_START, " "), " ")
-    counts, bounds = unpacked(translate_words(words, one_by_one(pieces_in)))
+    counts, bounds = unpacked(translate_words(words, pieces_in))
     # An empty first word is no word: the text is empty, or starts with a space of its own.
     starts = bounds[:-1] + (pc.binary_length(pc.list_element(words, 0)).to_numpy() == 0)
     running = np.cumulative_sum(counts, dtype=np.int64, include_initial=True)

@@ -49,7 +49,7 @@ def text_encoder(tokenizer_json: str) -> Callable[[pa.Array], Iterator[np.ndarra
         spelt = part if part.isascii() else part.encode().decode("latin-1").translate(alphabet)
         return packed([token.id for token in merge(spelt)])
 
-    encode_parts = one_by_one(Memo(encode_part).__getitem__)
+    encode_parts = Memo(one_by_one(encode_part))
 
     def encode_words(words: pa.Array) -> pa.Array:
         is_other = pc.invert(pc.match_substring_regex(words, _LATIN_WORD))
