@@ -12,7 +12,7 @@ from kronefolio.llm.near_duplicates import drop_near_duplicates
 from kronefolio.llm.packing import pack_documents
 from kronefolio.llm.personal_data import redact_personal_data
 from kronefolio.llm.tables import PACKING_TOKENIZER, read_corpus_table, tokenizer_file
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import scratch_folder, scratch_scope
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,8 +50,15 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to the shared scratch folder and read back."""
+    """Apply the stages to the folder's documents. Each result is written to the shared scratch folder and read back.
+
+    A stage's own intermediate tables are removed once its result is written, so that they do not add up over the run.
+    """
     rows = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        rows = materialize(stage(spark, rows, sf_dir), name)
+        path = f"{scratch_folder(spark, name)}/rows"
+        with scratch_scope():
+            result = stage(spark, rows, sf_dir)
+            result.write.parquet(path)
+        rows = spark.read.schema(result.schema).parquet(path)
     return rows

@@ -1,6 +1,8 @@
 """The stages from raw documents to packed sequences. The address in the corpus is made up."""
 
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import corpus_pipeline
 from kronefolio.sinks.scratch import materialize
@@ -32,5 +34,19 @@ def test_each_stage_removes_its_own_kind_and_leaves_clean_documents_alone(spark,
     assert tuples(corpus_pipeline.pack_sequences(spark, docs, folder), "doc_id") == tuples(docs, "doc_id")
 
 
+def test_intermediate_tables_go_when_their_stage_is_done(spark, tmp_path, monkeypatch):
+    files = []
+
+    def drop_first(spark, docs, sf_dir):
+        rest = materialize(docs.orderBy("doc_id").offset(1), "rest")
+        files.extend(Path(urlparse(uri).path) for uri in rest.inputFiles())
+        return rest
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("once", drop_first), ("again", drop_first)])
+    result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, enumerate("abc"), []))
+    assert tuples(result, "doc_id", "text") == [(2, "c")]
+    assert files and not any(file.exists() for file in files)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
