@@ -1,14 +1,16 @@
 """One shard of a trigram model with interpolated modified Kneser-Ney smoothing (Chen and Goodman, 1998).
 
-The trigram (u, v, w) is the number with the bit fields v, u, w. With ``ANY`` for u it is the bigram (v, w), whose count
-is the number of words that it follows. Dropping the last field gives an n-gram's context. Since the middle word leads,
-everything that P(w | u, v) needs beyond the unigrams lies together.
+The trigram (u, v, w) is its context, the number with the bit fields v and u, and its last word w. With ``ANY`` for u it
+is the bigram (v, w), whose count is the number of words that it follows. Since the middle word leads, everything that
+P(w | u, v) needs beyond the unigrams lies together.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import zstandard
 
-ID_BITS = 21
+ID_BITS = 31
 ANY = (1 << ID_BITS) - 1
 UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 
@@ -16,29 +18,47 @@ UNKNOWN, BOUNDARY, FIRST_WORD = range(3)
 _FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 
 
-def trigrams(ids: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The trigram that predicts each word of some texts, and each end of a text that has words; and whose they are."""
-    lengths = np.diff(bounds)
-    ends = bounds[1:][lengths > 0]
-    padded = np.insert(ids.astype(np.int64), np.concatenate([[0, 0], ends]), BOUNDARY)
+class Ngrams(NamedTuple):
+    """Distinct n-grams, sorted by context and last word."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+
+def trigrams(ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each word of some texts, and each end of a text that has words: its context, itself, and whose it is."""
+    ends = lengths.cumsum()[lengths > 0]
+    padded = np.insert(ids, np.concatenate([[0, 0], ends]), BOUNDARY)
     before, middle, last = padded[:-2], padded[1:-1], padded[2:]
     owners = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths + (lengths > 0))
-    return join_fields(middle, np.where(middle == BOUNDARY, BOUNDARY, before), last), owners
+    return join_fields(middle, np.where(middle == BOUNDARY, BOUNDARY, before)), last, owners
+
 
+def join_fields(high: np.ndarray, low: np.ndarray | int) -> np.ndarray:
+    """Pairs of ids as single numbers."""
+    return high.astype(np.int64) << ID_BITS | low
 
-def join_fields(middle: np.ndarray, before: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """N-grams from their words."""
-    return (middle.astype(np.int64) << ID_BITS | before) << ID_BITS | last
 
+def split_fields(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids that :func:`join_fields` joined."""
+    return pairs >> ID_BITS, pairs & ANY
 
-def split_fields(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The middle, first and last words of n-grams."""
-    return ngrams >> 2 * ID_BITS, ngrams >> ID_BITS & ANY, ngrams & ANY
 
+def count_ngrams(contexts: np.ndarray, words: np.ndarray, counts: np.ndarray) -> Ngrams:
+    """Add up the counts of equal n-grams. Three ids do not fit one number, so a context's rank stands in for it."""
+    distinct, ranks = np.unique_inverse(contexts)
+    keys = join_fields(ranks, words)
+    order = np.argsort(keys)
+    keys, counts = sum_by(keys[order], counts[order])
+    ranks, words = split_fields(keys)
+    return Ngrams(distinct[ranks], words, counts)
 
-def as_bigrams(ngrams: np.ndarray) -> np.ndarray:
-    """Trigrams without their first words."""
-    return ngrams | ANY << ID_BITS
+
+def bigrams_of(known: Ngrams) -> Ngrams:
+    """The bigrams that trigrams end in, each with the number of words that it follows."""
+    pairs, preceded = np.unique_counts(join_fields(known.contexts >> ID_BITS, known.words))
+    return Ngrams(pairs | ANY, pairs & ANY, preceded)
 
 
 def compress(*columns: np.ndarray) -> bytes:
@@ -61,10 +81,11 @@ def sum_by(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return keys[firsts], np.add.reduceat(values, firsts, dtype=np.int64)
 
 
-def context_tallies(ngrams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The contexts of sorted n-grams. Each has its total count, and its n-grams that count 1, 2 and more."""
-    contexts, totals = sum_by(ngrams >> ID_BITS, counts)
-    classes = (sum_by(ngrams >> ID_BITS, is_in)[1] for is_in in (counts == 1, counts == 2, counts > 2))
+def context_tallies(ngrams: Ngrams) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts of n-grams. Each has its total count, and its n-grams that count 1, 2 and more."""
+    counts = ngrams.counts
+    contexts, totals = sum_by(ngrams.contexts, counts)
+    classes = (sum_by(ngrams.contexts, is_in)[1] for is_in in (counts == 1, counts == 2, counts > 2))
     return contexts, np.column_stack([totals, *classes])
 
 
@@ -82,42 +103,57 @@ def discounts(of_counts: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], taken]) if (taken > 0).all() else _FALLBACK_DISCOUNTS
 
 
-def unigram_probabilities(counts: np.ndarray) -> np.ndarray:
-    """Each word's probability from the number of words that it follows, interpolated with the uniform distribution."""
-    if not counts.any():
-        return np.full(len(counts), 1 / len(counts))
-    taken = discounts(counts_of_counts(counts))[counts.clip(max=3)]
-    return (counts - taken + taken.mean()) / counts.sum()
+class Unigrams:
+    """The lowest order of a vocabulary of ``size`` ids. A word's count is the number of words that it follows.
+
+    ``seen`` words have a count. Their counts add up to ``total``, and ``of_counts`` is their :func:`counts_of_counts`.
+    """
+
+    def __init__(self, size: int, seen: int, total: int, of_counts: np.ndarray) -> None:
+        once, twice = of_counts[:2]
+        self._taken, self._total = discounts(of_counts), total or 1
+        self._even_share = (self._taken[1:] @ [once, twice, seen - once - twice] if total else 1) / size
+
+    def probabilities(self, counts: np.ndarray) -> np.ndarray:
+        """The probabilities of words with these counts, interpolated with the uniform distribution."""
+        return (counts - self._taken[counts.clip(max=3)] + self._even_share) / self._total
 
 
 class Shard:
-    """Sorted trigrams with their counts. ``spread`` has the tallies of contexts that other shards have a part of."""
+    """Trigrams with their counts. ``spread`` has the tallies of contexts that other shards have a part of."""
 
-    def __init__(self, known: np.ndarray, counts: np.ndarray, spread: np.ndarray, *by_order: np.ndarray) -> None:
+    def __init__(self, known: Ngrams, spread: np.ndarray, *by_order: np.ndarray) -> None:
         bigram_discounts, trigram_discounts = by_order
-        self._bigrams = _Order(*np.unique_counts(as_bigrams(known)), spread, bigram_discounts)
-        self._trigrams = _Order(known, counts, spread, trigram_discounts)
+        self._bigrams = _Order(bigrams_of(known), spread, bigram_discounts)
+        self._trigrams = _Order(known, spread, trigram_discounts)
 
-    def probabilities(self, asked: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
-        """The probability of each trigram's last word after its first two."""
-        return self._trigrams.interpolate(asked, self._bigrams.interpolate(as_bigrams(asked), unigrams[asked & ANY]))
+    def probabilities(self, contexts: np.ndarray, words: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
+        """The probability of each word after its context, given its probability as a unigram."""
+        # Searching in sorted order stays in the processor's cache.
+        order, found = np.argsort(contexts), np.empty(len(words))
+        contexts, words = contexts[order], words[order]
+        lower = self._bigrams.interpolate(contexts | ANY, words, unigrams[order])
+        found[order] = self._trigrams.interpolate(contexts, words, lower)
+        return found
 
 
 class _Order:
-    def __init__(self, ngrams: np.ndarray, counts: np.ndarray, spread: np.ndarray, taken: np.ndarray) -> None:
-        contexts, tallies = context_tallies(ngrams, counts)
+    def __init__(self, known: Ngrams, spread: np.ndarray, taken: np.ndarray) -> None:
+        contexts, tallies = context_tallies(known)
         # The whole tallies come first, so they prevail. The last entry answers for everything that is absent.
         contexts, chosen = np.unique(np.concatenate([spread[:, 0], contexts]), return_index=True)
         tallies = np.concatenate([spread[:, 1:], tallies])[chosen]
+        ngrams, counts = join_fields(np.searchsorted(contexts, known.contexts), known.words), known.counts
         beyond = np.iinfo(np.int64).max
         self._ngrams, self._kept = np.append(ngrams, beyond), np.append(counts - taken[counts.clip(max=3)], 0)
         self._contexts, self._totals = np.append(contexts, beyond), np.append(tallies[:, 0], 1)
         self._freed = np.append(tallies[:, 1:] @ taken[1:], 1)
 
-    def interpolate(self, ngrams: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each n-gram's last word, given its probability under the order below."""
-        context = _find(self._contexts, ngrams >> ID_BITS)
-        return (self._kept[_find(self._ngrams, ngrams)] + self._freed[context] * lower) / self._totals[context]
+    def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
+        """The probability of each word after its context, given its probability under the order below."""
+        context = _find(self._contexts, contexts)
+        kept = self._kept[_find(self._ngrams, join_fields(context, words))]
+        return (kept + self._freed[context] * lower) / self._totals[context]
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

@@ -2,7 +2,8 @@
 
 A trigram's shard follows from its middle word, so one shard answers for it at both higher orders. A word that is too
 frequent for one shard is spread over several by the word after it, and the totals of its contexts are added up across
-them. The only things that every task gets are the vocabulary, of bounded size, and a few numbers for each of its words.
+them. The only things that every task gets are a bounded list of the most frequent words, and a few numbers for each.
+The rest of the vocabulary stays a table, to which each block of texts joins its other tokens, once each.
 
 To be scored, a block of texts sends each shard one compressed question, of under five bytes a trigram. The shard sends
 back one compressed answer, with a sum for each of the block's texts that it had trigrams of.
@@ -13,23 +14,22 @@ Tokens are runs of letters and digits or of punctuation, in lower case and with
 import math
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
-from itertools import chain
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from kronefolio.llm import kneser_ney as kn
 from kronefolio.llm.rows import valid_text
-from kronefolio.llm.texts import each_text, in_slices, one_by_one, packed, translate_words, unpacked
+from kronefolio.llm.texts import each_text, in_slices, translate_words, unpacked
 from kronefolio.session import settings
-from kronefolio.sinks.scratch import materialize
+from kronefolio.sinks.scratch import materialize, scratch_folder, scratch_scope
 
-VOCABULARY_WORDS = 250_000
+SHIPPED_WORDS = 250_000
 SHARD_TOKENS = 1_000_000
 PASSES = 3
 
@@ -37,72 +37,119 @@ _BLOCK_BYTES = 1 << 23
 # Costs are added as whole numbers of this many nats, so that their sum does not depend on the order.
 _COST_UNIT = 1e-7
 _TALLIES = ("total", "once", "twice", "more")
-_QUESTIONS = pa.schema({"block": "int64", "shard": "int64", "question": "binary", "hashes": pa.list_(pa.int64())})
+_HASHES = pa.list_(pa.int64())
+_BLOCKS = pa.schema({"codes": "binary", "lengths": "binary", "hashes": _HASHES, "others": pa.list_(pa.string())})
+_QUESTIONS = pa.schema(
+    {"task": "int32", "block": "int64", "shard": "int64", "question": "binary", "followed": "binary", "hashes": _HASHES}
+)
+# Spark's increasing ids count the rows of a partition in this many low bits.
+_ROW_BITS = 33
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The known words in the order of their ids, and for each id the run of shards that it is the middle word in."""
+    """The ``size`` ids of a model, and for each the run of shards that it is the middle word in.
+
+    ``words`` are the shipped words in the order of their ids. All later ids share the last entry of both arrays.
+    """
 
     words: pa.Array
+    size: int
     rare_words: int
     shards: int
     first_shard: np.ndarray
     spread: np.ndarray
 
-    def dealer(self) -> Callable[[pa.Array], Iterator[tuple[int, np.ndarray, np.ndarray]]]:
-        """Build a function from texts to each (shard, its trigrams, the position of the text that each is from)."""
-        known, unknown = enumerate(self.words.to_pylist(), kn.FIRST_WORD), packed([kn.UNKNOWN])
-        ids = {"": b""} | {word: packed([number]) for number, word in known}
-        token_ids = one_by_one(lambda token: ids.get(token, unknown))
-
-        def deal(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-            words = pc.ascii_split_whitespace(texts)
-            encoded = translate_words(words, lambda distinct: translate_words(_tokens(distinct), token_ids))
-            trigrams, owners = kn.trigrams(*unpacked(encoded))
-            middle = trigrams >> 2 * kn.ID_BITS
-            shards = (self.first_shard[middle] + (trigrams & kn.ANY) % self.spread[middle]) % self.shards
-            order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
-            for shard, places in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
-                if len(places):
-                    yield shard, trigrams[places], owners[places]
-
-        return deal
+    @property
+    def shipped(self) -> int:
+        """The first id that takes a join to find."""
+        return kn.FIRST_WORD + len(self.words)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+        """A code for each token, the number of tokens in each text, and the distinct tokens that are not shipped.
+
+        A shipped word's code is its id. The other tokens are numbered on from there.
+        """
+        others = []
+
+        def token_codes(tokens: pa.Array) -> pa.Array:
+            codes = pc.index_in(tokens, value_set=self.words).fill_null(-1).to_numpy() + kn.FIRST_WORD
+            is_word = pc.binary_length(tokens).to_numpy() > 0
+            is_other = is_word & (codes < kn.FIRST_WORD)
+            codes[is_other] = self.shipped + np.arange(is_other.sum())
+            others.append(tokens.filter(is_other))
+            buffers = 4 * np.cumulative_sum(is_word, dtype=np.int64, include_initial=True), codes[is_word].astype("<u4")
+            return pa.Array.from_buffers(pa.large_binary(), len(tokens), [None, *map(pa.py_buffer, buffers)])
+
+        words = pc.ascii_split_whitespace(texts)
+        codes, bounds = unpacked(translate_words(words, lambda some: translate_words(_tokens(some), token_codes)))
+        return codes, np.diff(bounds), pa.concat_arrays(others)
+
+    def routes(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first shard of each context, and the number of shards that it is spread over."""
+        middle = contexts >> kn.ID_BITS
+        entry = middle.clip(max=self.shipped)
+        return (self.first_shard[entry] + middle - entry) % self.shards, self.spread[entry]
+
+    def deal(self, block: pa.StructScalar) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+        """Each shard with its part of the :func:`kneser_ney.trigrams` of a block whose tokens have been looked up."""
+        [codes], [lengths] = (kn.expand(block[name].as_py(), 1) for name in ("codes", "lengths"))
+        ids = np.arange(codes.max(initial=0) + 1, dtype=np.int32)
+        ids[self.shipped :] = kn.UNKNOWN
+        ids[self.shipped + _looked_up(block, "place")] = _looked_up(block, "word")
+        contexts, words, owners = kn.trigrams(ids[codes], lengths.astype(np.int64))
+        first, spread = self.routes(contexts)
+        shards = (first + words % spread) % self.shards
+        order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
+        for shard, places in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
+            if len(places):
+                yield shard, contexts[places], words[places], owners[places]
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has, for each ``shard``, a row of packed ``counts`` and at most one of ``spread`` contexts."""
+    """``shards`` has, for each ``shard``, a row of packed ``counts`` and at most one of ``spread`` contexts.
+
+    ``followed`` is the number of words that each shipped id follows. ``other_words`` has the rest of the vocabulary:
+    each ``token``, its id as ``word``, and its own ``followed``.
+    """
 
     vocabulary: Vocabulary
+    other_words: DataFrame
     shards: DataFrame
-    unigrams: np.ndarray
+    followed: np.ndarray
+    unigrams: kn.Unigrams
     discounts: list[np.ndarray]
 
 
 def train_language_model(
-    trusted: DataFrame, vocabulary_words: int = VOCABULARY_WORDS, shard_tokens: int = SHARD_TOKENS
+    trusted: DataFrame, shipped_words: int = SHIPPED_WORDS, shard_tokens: int = SHARD_TOKENS
 ) -> LanguageModel:
     """Count every trigram of every ``text``, in as many shards of about ``shard_tokens`` as that takes.
 
-    The vocabulary is the ``vocabulary_words`` most frequent tokens of those seen twice. All others are one unknown
-    word, whose probability they share evenly. Without any text the model is uniform.
+    The vocabulary is every token seen twice. The ``shipped_words`` most frequent go to every task and the rest are
+    joined, which changes no probability. Tokens seen once or never are one unknown word, whose probability they share
+    evenly. Without any text the model is uniform. More words than 31 bits can number are an error.
     """
-    if vocabulary_words > kn.ANY - kn.FIRST_WORD:
-        raise ValueError(f"a vocabulary has at most {kn.ANY - kn.FIRST_WORD} words")
-    texts = trusted.select(valid_text().alias("text"))
-    with settings(texts.sparkSession, _FREE_SHUFFLES):
-        vocabulary = _vocabulary(texts, vocabulary_words, shard_tokens)
-        counted = materialize(_count_trigrams(texts, vocabulary), "trigram-counts")
+    spark, texts = trusted.sparkSession, _texts(trusted)
+    with settings(spark, _FREE_SHUFFLES):
+        vocabulary, others = _vocabulary(texts.select("text"), shipped_words, shard_tokens)
+        counted = _store_result(spark, partial(_count_trigrams, texts, vocabulary, others), "trigram-counts")
         spread = materialize(_spread_contexts(counted, vocabulary.shards), "spread-contexts")
-    by_word = counted.select(F.inline("followers")).groupBy("word").sum("count").toArrow()
-    followed = np.zeros(len(vocabulary.spread), np.int64)
-    followed[by_word[0].to_numpy()] = by_word[1].to_numpy()
+        followers = counted.select(F.inline("followers")).groupBy("word")
+        by_word = materialize(followers.agg(F.sum("count").alias("followed")), "continuation-counts")
+        others = materialize(others.join(by_word, "word"), "other-words")
+    of_shipped = by_word.where(F.col("word") < vocabulary.shipped).toArrow()
+    followed = np.zeros(vocabulary.shipped, np.int64)
+    followed[of_shipped["word"].to_numpy()] = of_shipped["followed"].to_numpy()
+    classes = (F.count_if(F.col("followed") == count) for count in range(1, 5))
+    seen, total, *of_counts = by_word.agg(F.count("*"), F.zeroifnull(F.sum("followed")), *classes).first()
+    unigrams = kn.Unigrams(vocabulary.size, seen, total, np.array(of_counts))
     sums = counted.agg(*(F.zeroifnull(F.sum(F.col("counts_of_counts")[place])) for place in range(8))).first()
     shards = counted.select("shard", "counts").unionByName(spread, allowMissingColumns=True)
     by_order = [kn.discounts(of_order) for of_order in np.split(np.array(sums), 2)]
-    return LanguageModel(vocabulary, shards, kn.unigram_probabilities(followed), by_order)
+    return LanguageModel(vocabulary, others, shards, followed, unigrams, by_order)
 
 
 def cross_entropies(docs: DataFrame, model: LanguageModel, passes: int = PASSES) -> DataFrame:
@@ -110,10 +157,24 @@ def cross_entropies(docs: DataFrame, model: LanguageModel, passes: int = PASSES)
 
     The documents are joined to the model in ``passes`` equal parts, so that only one at a time takes shuffle space.
     """
-    texts = docs.select(valid_text().alias("text"), F.xxhash64("text").alias("text_hash"))
-    with settings(texts.sparkSession, _FREE_SHUFFLES):
+    spark, texts = docs.sparkSession, _texts(docs)
+    with settings(spark, _FREE_SHUFFLES):
         parts = (texts.where(F.pmod("text_hash", F.lit(passes)) == number) for number in range(passes))
-        return reduce(DataFrame.unionByName, [materialize(_score(part, model), "cross-entropies") for part in parts])
+        scored = [_store_result(spark, partial(_score, part, model), "cross-entropies") for part in parts]
+    return reduce(DataFrame.unionByName, scored)
+
+
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(valid_text().alias("text"), F.xxhash64("text").alias("text_hash"))
+
+
+def _store_result(spark: SparkSession, step: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what a step returns, and free the scratch tables that it made on the way."""
+    path = f"{scratch_folder(spark, label)}/rows"
+    with scratch_scope():
+        result = step()
+        result.write.parquet(path)
+    return spark.read.schema(result.schema).parquet(path)
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Array]:
@@ -126,7 +187,9 @@ def _tokens(words: pa.Array) -> pa.ListArray:
     return pc.utf8_split_whitespace(pc.replace_substring_regex(folded, r"[^\pL\pM\pN]+", r" \0 "))
 
 
-def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> Vocabulary:
+def _vocabulary(texts: DataFrame, shipped_words: int, shard_tokens: int) -> tuple[Vocabulary, DataFrame]:
+    """What every task gets of the vocabulary, and each other ``token`` of it with its id as ``word``."""
+
     def count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The empty token counts the texts, which is about how often their boundary occurs."""
         for some in _slices(batches):
@@ -142,38 +205,90 @@ def _vocabulary(texts: DataFrame, size: int, shard_tokens: int) -> Vocabulary:
     is_word = F.col("token") != ""
     sums = (F.zeroifnull(F.sum(F.when(kind, F.col("count")))) for kind in (is_word, ~is_word))
     distinct, total, boundaries = tokens.agg(F.count_if(is_word), *sums).first()
-    known = tokens.where(is_word & (F.col("count") > 1)).orderBy(F.desc("count"), "token").limit(size).toArrow()
-    counts = known["count"].to_numpy()
-    counts = np.concatenate([[total - counts.sum(), boundaries], counts])
-    shards = max(math.ceil(counts.sum() / shard_tokens), 1)
+    repeated = tokens.where(is_word & (F.col("count") > 1))
+    known = repeated.orderBy(F.desc("count"), "token").limit(shipped_words).toArrow()
+    rest = repeated
+    if len(known):
+        token, count = (column[-1].as_py() for column in known.columns)
+        rest = repeated.where((F.col("count") < count) | (F.col("count") == count) & (F.col("token") > token))
+    others, size = _number_words(rest.select("token"), kn.FIRST_WORD + len(known))
+    rare_words = distinct - (size - kn.FIRST_WORD)
+    most_of_rest = rest.agg(F.zeroifnull(F.max("count"))).first()[0]
+    counts = np.concatenate([[rare_words, boundaries], known["count"].to_numpy(), [most_of_rest]])
+    shards = max(math.ceil((total + boundaries) / shard_tokens), 1)
     spread = np.ceil(4 * counts / shard_tokens).clip(1, shards).astype(np.int32)
     # Dealing the words out by falling frequency keeps the shards even.
     first_shard = ((np.cumsum(spread) - spread) % shards).astype(np.int32)
-    return Vocabulary(known["token"].combine_chunks(), distinct - len(known), shards, first_shard, spread)
+    return Vocabulary(known["token"].combine_chunks(), size, rare_words, shards, first_shard, spread), others
 
 
-def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+def _number_words(tokens: DataFrame, first: int) -> tuple[DataFrame, int]:
+    """Give the tokens consecutive ids from ``first``, each partition its own run. Also return the next free id."""
+    marked = materialize(tokens.withColumn("mark", F.monotonically_increasing_id()), "numbered-words")
+    partition, row = F.shiftright("mark", _ROW_BITS).cast("int"), F.col("mark") % (1 << _ROW_BITS)
+    sizes = dict(marked.groupBy(partition).count().collect())
+    starts = np.cumsum([first, *(sizes.get(number, 0) for number in range(max(sizes, default=0) + 1))])
+    if starts[-1] > kn.ANY:
+        raise ValueError(f"a vocabulary has at most {kn.ANY - kn.FIRST_WORD} words")
+    return marked.select("token", (F.get(F.lit(starts), partition) + row).alias("word")), int(starts[-1])
+
+
+def _blocks(texts: DataFrame, vocabulary: Vocabulary, other_words: DataFrame) -> DataFrame:
+    """A stored row for each ``block`` of texts, so that a task that runs again finds the same blocks.
+
+    It has the packed ``codes`` and ``lengths`` of :meth:`Vocabulary.encode` and the ``hashes`` of the texts. ``found``
+    lists by id those of ``other_words`` that occur in it, each with its ``place`` among the tokens not shipped.
+    """
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            waiting = batch["text_hash"].to_numpy()
+            for some in in_slices(batch["text"], _BLOCK_BYTES):
+                hashes, waiting = waiting[: len(some)], waiting[len(some) :]
+                codes, lengths, others = vocabulary.encode(some)
+                listed = pa.ListArray.from_arrays([0, len(others)], others.cast(pa.string()))
+                yield pa.record_batch([[kn.compress(codes)], [kn.compress(lengths)], [hashes], listed], schema=_BLOCKS)
+
+    def look_up() -> DataFrame:
+        names = {"task": F.spark_partition_id(), "block": F.monotonically_increasing_id()}
+        blocks = materialize(texts.mapInArrow(encode, from_arrow_schema(_BLOCKS)).withColumns(names), "coded-blocks")
+        known = blocks.select("block", F.posexplode("others").alias("place", "token")).join(other_words, "token")
+        entry = F.struct("word", *known.drop("word", "block", "token").columns)
+        found = known.groupBy("block").agg(F.sort_array(F.collect_list(entry)).alias("found"))
+        return blocks.drop("others").join(found, "block", "left").withColumn("found", F.coalesce("found", F.array()))
+
+    return _store_result(texts.sparkSession, look_up, "text-blocks")
+
+
+def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    return (block for batch in batches for block in batch.to_struct_array())
+
+
+def _looked_up(block: pa.StructScalar, field: str) -> np.ndarray:
+    return block["found"].values.field(field).to_numpy()
+
+
+def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, other_words: DataFrame) -> DataFrame:
     """For each shard its packed counts, and its part of everything that has to be added up across shards."""
 
     def count_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for shard, trigrams, _ in chain.from_iterable(map(vocabulary.dealer(), _slices(batches))):
-            yield pa.record_batch({"shard": [shard], "counts": [_pack_counts(*np.unique_counts(trigrams))]})
+        for block in _each_block(batches):
+            for shard, contexts, words, _ in vocabulary.deal(block):
+                trigrams = kn.count_ngrams(contexts, words, np.ones_like(words))
+                yield pa.record_batch({"shard": [shard], "counts": [_pack_counts(trigrams)]})
 
     def merge(key: tuple, blocks: pa.Table) -> pa.Table:
-        trigrams, counts = map(np.concatenate, zip(*map(_unpack_counts, blocks["counts"].to_pylist())))
-        order = np.argsort(trigrams, kind="stable")
-        trigrams, counts = kn.sum_by(trigrams[order], counts[order])
-        bigrams, preceded = np.unique_counts(kn.as_bigrams(trigrams))
-        both_orders = kn.context_tallies(bigrams, preceded), kn.context_tallies(trigrams, counts)
-        contexts, tallies = map(np.concatenate, zip(*both_orders))
-        middle = contexts >> kn.ID_BITS
-        routes = {"context": contexts, "first": vocabulary.first_shard[middle], "shards": vocabulary.spread[middle]}
-        parts = pa.table(routes | dict(zip(_TALLIES, tallies.T))).filter(vocabulary.spread[middle] > 1)
+        trigrams = kn.count_ngrams(*map(np.concatenate, zip(*map(_unpack_counts, blocks["counts"].to_pylist()))))
+        bigrams = kn.bigrams_of(trigrams)
+        contexts, tallies = map(np.concatenate, zip(kn.context_tallies(bigrams), kn.context_tallies(trigrams)))
+        first, spread = vocabulary.routes(contexts)
+        routes = {"context": contexts, "first": first.astype(np.int32), "shards": spread}
+        parts = pa.table(routes | dict(zip(_TALLIES, tallies.T))).filter(spread > 1)
         row = {
             "shard": [key[0]],
-            "counts": [_pack_counts(trigrams, counts)],
-            "counts_of_counts": [np.concatenate([kn.counts_of_counts(preceded), kn.counts_of_counts(counts)])],
-            "followers": _as_one_list(pa.table(list(np.unique_counts(bigrams & kn.ANY)), ["word", "count"])),
+            "counts": [_pack_counts(trigrams)],
+            "counts_of_counts": [np.concatenate([kn.counts_of_counts(order.counts) for order in (bigrams, trigrams)])],
+            "followers": _as_one_list(pa.table(list(np.unique_counts(bigrams.words)), ["word", "count"])),
             "parts": _as_one_list(parts),
         }
         return pa.table(row)
@@ -182,7 +297,7 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         "shard long, counts binary, counts_of_counts array<long>, followers array<struct<word: long, count: long>>, "
         "parts array<struct<context: long, first: int, shards: int, total: long, once: long, twice: long, more: long>>"
     )
-    blocks = texts.mapInArrow(count_blocks, "shard long, counts binary")
+    blocks = _blocks(texts, vocabulary, other_words).mapInArrow(count_blocks, "shard long, counts binary")
     return blocks.repartition(vocabulary.shards, "shard").groupBy("shard").applyInArrow(merge, schema)
 
 
@@ -206,52 +321,56 @@ def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
         scored = pa.table({"text_hash": hashes, "cross_entropy": costs * _COST_UNIT / tokens.clip(min=1)})
         return scored.filter(tokens > 0)
 
-    by_block = _answers(_questions(texts, model.vocabulary), model).groupBy("task", "block")
+    blocks = _blocks(texts, model.vocabulary, model.other_words)
+    by_block = _answers(_questions(blocks, model.vocabulary), model).groupBy("task", "block")
     return by_block.applyInArrow(add_up, "text_hash long, cross_entropy double").dropDuplicates(["text_hash"])
 
 
-def _questions(texts: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """A row for each block of texts and shard. One row of each block carries the ``hashes`` of its texts."""
+def _questions(blocks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """A row for each block of texts and shard. One row of each block carries the ``hashes`` of its texts.
+
+    ``followed`` has the unigram counts of those last words of a question that are not shipped.
+    """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        deal, block = vocabulary.dealer(), 0
-        for batch in batches:
-            waiting = batch["text_hash"].to_numpy()
-            for some in in_slices(batch["text"], _BLOCK_BYTES):
-                hashes, waiting, block = waiting[: len(some)], waiting[len(some) :], block + 1
-                for shard, trigrams, owners in deal(some):
-                    question = kn.compress(*kn.split_fields(trigrams), np.diff(owners, prepend=0))
-                    yield pa.record_batch([[block], [shard], [question], [hashes]], schema=_QUESTIONS)
-                    hashes = None
+        for block in _each_block(batches):
+            task, number, hashes = block["task"].as_py(), block["block"].as_py(), block["hashes"].values.to_numpy()
+            others, counts = _looked_up(block, "word"), _looked_up(block, "followed")
+            for shard, contexts, words, owners in vocabulary.deal(block):
+                question = kn.compress(*kn.split_fields(contexts), words, np.diff(owners, prepend=0))
+                followed = kn.compress(counts[np.searchsorted(others, words[words >= vocabulary.shipped])])
+                yield pa.record_batch([[task], [number], [shard], [question], [followed], [hashes]], schema=_QUESTIONS)
+                hashes = None
 
-    # A fixed order gives a task that runs again the same blocks.
-    asked = texts.sortWithinPartitions("text_hash").mapInArrow(ask, from_arrow_schema(_QUESTIONS))
-    return asked.withColumn("task", F.spark_partition_id())
+    return blocks.mapInArrow(ask, from_arrow_schema(_QUESTIONS))
 
 
 def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Join questions to their shards. A task holds one shard, whose own rows come first, and questions stream past."""
     unigrams, discounts, shards = model.unigrams, model.discounts, model.vocabulary.shards
-    unknown_cost = math.log(model.vocabulary.rare_words + 1)
-
-    def answer_one(shard: kn.Shard, question: bytes) -> bytes:
-        *fields, steps = kn.expand(question, 4)
-        asked, places = np.unique_inverse(kn.join_fields(*fields))
-        nats = unknown_cost * (asked & kn.ANY == kn.UNKNOWN) - np.log(shard.probabilities(asked, unigrams))
+    of_shipped, unknown_cost = model.followed, math.log(model.vocabulary.rare_words + 1)
+
+    def answer_one(shard: kn.Shard, question: bytes, of_others: bytes) -> bytes:
+        middle, before, words, steps = kn.expand(question, 4)
+        followed = of_shipped.take(words, mode="clip")
+        followed[words >= len(of_shipped)] = kn.expand(of_others, 1)[0]
+        chances = shard.probabilities(kn.join_fields(middle, before), words, unigrams.probabilities(followed))
+        nats = unknown_cost * (words == kn.UNKNOWN) - np.log(chances)
         owners = steps.cumsum(dtype=np.int64)
-        texts, costs = kn.sum_by(owners, np.rint(nats / _COST_UNIT).astype(np.int64)[places])
+        texts, costs = kn.sum_by(owners, np.rint(nats / _COST_UNIT).astype(np.int64))
         return kn.compress(np.diff(texts, prepend=0), np.bincount(owners)[texts], *np.divmod(costs, 1 << 32))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts, spread, shard = np.zeros((2, 0), np.int64), np.zeros((0, 5), np.int64), None
+        counts, spread, shard = kn.Ngrams(*np.zeros((3, 0), np.int64)), np.zeros((0, 5), np.int64), None
         for batch in batches:
             for stored in batch["counts"].drop_null():
                 counts = _unpack_counts(stored.as_py())
             for stored in batch["spread"].drop_null():
                 spread = stored.values.to_numpy().reshape(-1, 5)
             if asking := batch.filter(batch["question"].is_valid()):
-                shard = shard or kn.Shard(*counts, spread, *discounts)
-                answers = pa.array(answer_one(shard, question) for question in each_text(asking["question"]))
+                shard = shard or kn.Shard(counts, spread, *discounts)
+                asked = zip(each_text(asking["question"]), each_text(asking["followed"]))
+                answers = pa.array(answer_one(shard, *question) for question in asked)
                 yield asking.select(["task", "block", "hashes"]).append_column("answer", answers)
 
     # A model with fewer shards than the cluster has cores is copied, so that all of them can answer.
@@ -264,13 +383,13 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
     return model_first.mapInArrow(answer, "task int, block long, hashes array<long>, answer binary")
 
 
-def _pack_counts(trigrams: np.ndarray, counts: np.ndarray) -> bytes:
-    return kn.compress(*kn.split_fields(trigrams), *np.divmod(counts, 1 << 32))
+def _pack_counts(trigrams: kn.Ngrams) -> bytes:
+    return kn.compress(*kn.split_fields(trigrams.contexts), trigrams.words, *np.divmod(trigrams.counts, 1 << 32))
 
 
-def _unpack_counts(block: bytes) -> tuple[np.ndarray, np.ndarray]:
-    *fields, high, low = kn.expand(block, 5)
-    return kn.join_fields(*fields), high.astype(np.int64) << 32 | low
+def _unpack_counts(block: bytes) -> kn.Ngrams:
+    middle, before, words, high, low = kn.expand(block, 5)
+    return kn.Ngrams(kn.join_fields(middle, before), words, high.astype(np.int64) << 32 | low)
 
 
 def _as_one_list(table: pa.Table) -> pa.ListArray:

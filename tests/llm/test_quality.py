@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kronefolio.llm import kneser_ney as kn
 from kronefolio.llm.language_model import cross_entropies, train_language_model
 from kronefolio.llm.quality import classify_quality, trusted_documents
 from kronefolio.llm.queries import document_quality
@@ -22,9 +24,9 @@ def tokens(text):
 class TextbookModel:
     """Interpolated modified Kneser-Ney, written as the recursion that defines it."""
 
-    def __init__(self, texts, size):
+    def __init__(self, texts):
         seen = Counter(token for text in texts for token in tokens(text))
-        self.words = set(sorted((word for word in seen if seen[word] > 1), key=lambda word: (-seen[word], word))[:size])
+        self.words = {word for word in seen if seen[word] > 1}
         self.rare = len(seen) - len(self.words)
         counts = Counter(trigram for text in texts for trigram in self.trigrams(text))
         self.after, self.discounts = defaultdict(Counter), {}
@@ -69,7 +71,7 @@ def test_any_sharding_gives_the_textbook_model(spark, shard_tokens, passes):
     chance = random.Random(15)
     texts = sentences(chance, 230)
     trusted, scored = [*texts[:200], "", None], [*texts[190:], texts[0], texts[0], "never seen!!", "the " * 500]
-    textbook = TextbookModel(trusted, 100)
+    textbook = TextbookModel(trusted)
     for context in (("<s>", "<s>"), ("of", "the"), ("unheard", "of")):
         chances = (textbook.probability(context, word) for word in (*textbook.words, "<s>", "<unk>"))
         assert sum(chances) == pytest.approx(1)
@@ -79,6 +81,30 @@ def test_any_sharding_gives_the_textbook_model(spark, shard_tokens, passes):
     assert dict(tuples(found, "text", "cross_entropy")) == pytest.approx({t: textbook.cross_entropy(t) for t in scored})
 
 
+def test_the_number_of_shipped_words_changes_no_perplexity(spark, no_broadcast):
+    texts = sentences(random.Random(20), 120)
+    trusted, scored = texts[:100], [*texts[90:], "never seen!!"]
+    docs = documents(spark, enumerate(scored)).withColumn("text_hash", F.xxhash64("text"))
+    models = (train_language_model(documents(spark, enumerate(trusted)), size, 1000) for size in (0, 30, 10_000))
+    none, some, every = (
+        dict(tuples(docs.join(cross_entropies(docs, model, 1), "text_hash"), "text", "cross_entropy"))
+        for model in models
+    )
+    textbook = TextbookModel(trusted)
+    assert none == some == every == pytest.approx({text: textbook.cross_entropy(text) for text in scored})
+
+
+def test_the_greatest_ids_score_like_small_ones():
+    def probabilities(ids):
+        contexts, words, _ = kn.trigrams(ids, np.array([len(ids)]))
+        known = kn.count_ngrams(contexts[:400], words[:400], np.ones(400, np.int64))
+        shard = kn.Shard(known, np.zeros((0, 5), np.int64), *[kn.discounts(np.zeros(4))] * 2)
+        return shard.probabilities(contexts, words, np.full(len(words), 0.1)).tolist()
+
+    ids = np.random.default_rng(21).integers(0, 10, 600)
+    assert probabilities(kn.ANY - 1 - (ids << 24)) == probabilities(kn.FIRST_WORD + ids)
+
+
 def test_each_language_has_its_own_quantile_and_odd_rows_a_verdict(spark, no_broadcast):
     chance = random.Random(16)
     texts = sentences(chance, 140)
