@@ -6,8 +6,12 @@ that lines up with such an item is then compared with it exactly: by the Jaccard
 each weighted by its length and by how often it occurs. Case, punctuation and spacing are ignored.
 
 To keep the sizes few, an item's length is rounded down to three significant bits, which takes off less than a fifth.
-It is then indexed by its first and its last window of that size. A literal copy is always found. A reworded one is
-missed if more than ``radius`` bits differ. Lookups cost more with every item, and about a third with two bits less.
+It is then indexed by its first and its last window of that size. A literal copy is always found. One with several edits
+is missed if more than ``radius`` bits differ. Lookups cost more with every item, and about a third with two bits less.
+
+One edit can spoil five shingles and move a short item's fingerprint far, so such copies have an exact search of their
+own. The edit leaves the first or the last half of the item whole. A window at each end, of at most that half, is looked
+up by equal fingerprints, and the text from there is compared with the item word by word.
 
 The documents are never shuffled. The benchmark goes to the tasks in shards of bounded size, with one scan for each.
 """
@@ -33,6 +37,8 @@ from kronefolio.operators.joins import skewed_join
 MIN_SIMILARITY = 0.8
 RADIUS = 11
 SHARD_BYTES = 1 << 21
+# From this length on, an item keeps a whole shingle whichever word is edited.
+EDITABLE_WORDS = 2 * SHINGLE_WORDS
 
 _SIZE_BITS = 3
 _CHUNK_WORDS = 1 << 16
@@ -48,6 +54,10 @@ def find_benchmark_items(
 ) -> DataFrame:
     """Return ``doc_id``, ``item_id``, ``similarity`` and ``word_start`` for each item that a document contains.
 
+    A document contains an item if a stretch of it reaches ``min_similarity``. Unless that is 1, it also contains an
+    item of at least ``EDITABLE_WORDS`` words that it has with one word replaced, inserted or deleted, however low
+    the similarity is then.
+
     Of several places, the most similar is given, and of those the first. Repeated rows give one result. A null or
     wordless text matches nothing, on either side. An item shorter than a shingle could be any common phrase, so it
     matches only a document with no other words.
@@ -106,53 +116,84 @@ def _items_in(text: Column, items: pa.Table, min_similarity: float, radius: int)
     return search(text)
 
 
-def _fingerprints(words: list[bytes], sizes: Sequence[int]) -> list[np.ndarray]:
+def _fingerprints(words: list[bytes], sizes: set[int]) -> dict[int, np.ndarray]:
     weights = np.fromiter(map(len, words), np.int64).clip(max=MAX_WEIGHT)
-    return window_fingerprints(word_hashes(words), weights, sizes)
+    return dict(zip(sizes, window_fingerprints(word_hashes(words), weights, list(sizes))))
+
+
+def _opens_within_one_edit(words: list[bytes], item: list[bytes]) -> bool:
+    """Whether the words begin with the item, but for at most one that is replaced, inserted or deleted."""
+    same = next((at for at, (one, other) in enumerate(zip(words, item)) if one != other), min(len(words), len(item)))
+    rests = ((same + 1, item[same + 1 :]), (same + 1, item[same:]), (same, item[same + 1 :]))
+    return any(words[at : at + len(rest)] == rest for at, rest in rests)
 
 
 class _ItemIndex:
-    """One shard of the benchmark, with a Hamming index for each window size."""
+    """One shard of the benchmark, with a Hamming index for each window size, and an exact one for each size of ends."""
 
     def __init__(self, items: pa.Table, min_similarity: float, radius: int) -> None:
         self._min_similarity = min_similarity
         self._words = dict(zip(items["item_hash"].to_pylist(), map(bytes.split, plain_texts(items["text"]))))
         self._short, self._windows, prints = defaultdict(list), defaultdict(list), defaultdict(list)
+        self._ends, end_prints = defaultdict(list), defaultdict(list)
         for item, words in self._words.items():
             if len(words) >= SHINGLE_WORDS:
                 spare = len(words) % (1 << max(len(words).bit_length() - _SIZE_BITS, 0))
                 size = len(words) - spare
-                [of_item] = _fingerprints(words, [size])
+                of_item = _fingerprints(words, {size})[size]
                 for offset in {0, spare}:
                     self._windows[size].append((item, offset))
                     prints[size].append(of_item[offset])
             elif words:
                 self._short[tuple(words)].append((item, 1.0, 0))
+            if len(words) >= EDITABLE_WORDS and min_similarity < 1:
+                size = max(1 << len(words).bit_length() - 2, SHINGLE_WORDS)
+                of_item = _fingerprints(words, {size})[size]
+                for offset in (0, len(words) - size):
+                    self._ends[size].append((item, offset))
+                    end_prints[size].append(of_item[offset])
         self._indexes = {size: HammingIndex(np.array(of_size), radius) for size, of_size in prints.items()}
+        self._end_indexes = {size: HammingIndex(np.array(of_size), 0) for size, of_size in end_prints.items()}
 
     def matches(self, texts: list[list[bytes]]) -> list[list[tuple[int, float, int]]]:
         """For each text, given as words, its (item, similarity, first word)."""
         found = [list(self._short.get(tuple(words[:SHINGLE_WORDS]), ())) for words in texts]
-        for (number, item), starts in self._candidates(texts).items():
+        if not self._indexes:
+            return found
+        bounds = list(accumulate(map(len, texts), initial=0))
+        probes = _fingerprints(list(chain.from_iterable(texts)), {*self._indexes, *self._end_indexes})
+        candidates, edited = self._candidates(self._indexes, self._windows, probes, bounds), set()
+        for (number, item), starts in self._candidates(self._end_indexes, self._ends, probes, bounds).items():
+            for start in dict.fromkeys(starts):
+                if self._is_within_one_edit(texts[number], self._words[item], start):
+                    edited.add((number, item))
+                    # After an edit near an end, the most similar stretch may lie up to a shingle aside.
+                    candidates[number, item] += range(max(start - SHINGLE_WORDS, 0), start + SHINGLE_WORDS + 1)
+        for (number, item), starts in candidates.items():
             similarity, start = self._best_place(texts[number], self._words[item], starts)
-            if similarity >= self._min_similarity:
+            if similarity >= self._min_similarity or (number, item) in edited:
                 found[number].append((item, similarity, start))
         return found
 
-    def _candidates(self, texts: list[list[bytes]]) -> dict[tuple[int, int], list[int]]:
+    @staticmethod
+    def _candidates(indexes: dict, windows: dict, probes: dict, bounds: list[int]) -> dict[tuple[int, int], list[int]]:
         """For each (text, item), the words at which the item may start, those with the nearest fingerprints first."""
-        if not self._indexes:
-            return {}
-        bounds = list(accumulate(map(len, texts), initial=0))
         candidates = defaultdict(list)
-        for size, probes in zip(self._indexes, _fingerprints(list(chain.from_iterable(texts)), list(self._indexes))):
-            for _, position, window in sorted(self._indexes[size].search(probes)):
+        for size, index in indexes.items():
+            for _, position, window in sorted(index.search(probes[size])):
                 number = bisect_right(bounds, position) - 1
                 if position + size <= bounds[number + 1]:
-                    item, offset = self._windows[size][window]
+                    item, offset = windows[size][window]
                     candidates[number, item].append(position - bounds[number] - offset)
         return candidates
 
+    @staticmethod
+    def _is_within_one_edit(words: list[bytes], item: list[bytes], start: int) -> bool:
+        """Whether such a copy of the item begins at ``start``, or ends where a literal one from there would."""
+        end = start + len(item)
+        forwards, backwards = words[max(start, 0) : end + 1], words[max(start - 1, 0) : end][::-1]
+        return _opens_within_one_edit(forwards, item) or _opens_within_one_edit(backwards, item[::-1])
+
     @staticmethod
     def _best_place(words: list[bytes], item: list[bytes], starts: list[int]) -> tuple[float, int]:
         wanted, places = shingle_weights(item), []

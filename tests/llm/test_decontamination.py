@@ -50,10 +50,28 @@ def test_reworded_items_are_found_as_by_comparing_every_window(spark):
     best = [max(similarity(item, text[at : at + len(item)]) for at in range(19)) for item, text in zip(items, texts)]
     docs, known = documents(spark, enumerate(map(" ".join, texts))), benchmark(spark, enumerate(map(" ".join, items)))
     found = tuples(find_benchmark_items(docs, known), "doc_id", "item_id", "similarity")
-    assert found == [(number, number, pytest.approx(value)) for number, value in enumerate(best) if value >= 0.8]
+    edited_once = {number for number, item in enumerate(items) if len(item) % 3 == 1 and len(item) >= 10}
+    leaks = [number for number, value in enumerate(best) if value >= 0.8 or number in edited_once]
+    assert found == [(number, number, pytest.approx(best[number])) for number in leaks]
     assert tuples(find_benchmark_items(docs, known, shard_bytes=30_000), "doc_id", "item_id", "similarity") == found
 
 
+def test_every_copy_with_one_edited_word_is_found(spark):
+    # The items and their corrupted copies are made up for the test.
+    chance = random.Random(22)
+    items, copies = [prose(chance, size) for size in (10, 11, 15, 16, 20, 31, 32, 48, 70)], []
+    for number, item in enumerate(items):
+        for at in range(len(item)):
+            for middle in (["other"], ["other", item[at]], []):
+                copy = item[:at] + middle + item[at + 1 :]
+                copies += [(number, copy), (number, prose(chance, 7) + copy + prose(chance, 7))]
+    edited_twice = [item[:-4] + ["other", item[-3], "other", item[-1]] for item in items[:4]]
+    halves = [item[: len(item) // 2] + prose(chance, 40) for item in items]
+    docs = documents(spark, enumerate(map(" ".join, [copy for _, copy in copies] + edited_twice + halves)))
+    found = find_benchmark_items(docs, benchmark(spark, enumerate(map(" ".join, items))))
+    assert tuples(found, "doc_id", "item_id") == [(doc_id, number) for doc_id, (number, _) in enumerate(copies)]
+
+
 def test_odd_rows_on_both_sides(spark, no_broadcast):
     item = "Which of these four fjords is the deepest, and by how many metres?"
     items = [(1, item), (1, item), (None, item), (2, None), (3, "…"), (4, "Forty two")]
