@@ -14,6 +14,8 @@ RUN_UP_BYTES = 48
 
 # Random letters and foreign scripts fall into phrases of one to three bytes, and seldom reach this length.
 LONG_PHRASE_BYTES = 5
+# About a sentence: short enough to be in one language, and too long for another to cover it by chance.
+STRETCH_BYTES = 128
 
 
 def suffix_automaton(text: bytes) -> np.ndarray:
@@ -45,6 +47,11 @@ def suffix_automaton(text: bytes) -> np.ndarray:
     return np.array([(state, *edge) for state, out in enumerate(edges) for edge in out.items()], np.int32)
 
 
+def stretch_bounds(texts: Sequence[bytes]) -> np.ndarray:
+    """The bounds between texts, counted in stretches. Each text has at least one, and its last is a short one."""
+    return np.cumsum([0, *(len(text) // STRETCH_BYTES + 1 for text in texts)])
+
+
 class CrossParser:
     """Parses texts against one automaton. Neither may hold a zero byte, which separates texts."""
 
@@ -66,13 +73,24 @@ class CrossParser:
 
         A byte that the known text lacks is a phrase of its own.
         """
+        phrases, covered = self.parse_stretches(texts)
+        return np.array([phrases, np.add.reduceat(covered, stretch_bounds(texts)[:-1])])
+
+    def parse_stretches(self, texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Like :meth:`parse`, but with the bytes in long phrases counted for every ``STRETCH_BYTES`` of each text."""
         joined = b"\0".join(texts)
         joined += bytes(LANE_BYTES - len(joined) % LANE_BYTES)
         lanes = np.frombuffer(joined.translate(self._symbols), np.uint8).reshape(-1, LANE_BYTES)
         starts = list(accumulate((len(text) + 1 for text in texts), initial=0))
         openings = np.flatnonzero(self._phrase_openings(lanes).ravel()[: starts[-1]])
         lengths, firsts = np.diff(openings, append=starts[-1]), np.searchsorted(openings, starts)
-        return np.array([np.diff(firsts) - 1, np.add.reduceat(lengths * (lengths >= LONG_PHRASE_BYTES), firsts[:-1])])
+        bounds = stretch_bounds(texts)
+        cuts = np.repeat(starts[:-1] - bounds[:-1] * STRETCH_BYTES, np.diff(bounds))
+        cuts += np.arange(bounds[-1]) * STRETCH_BYTES
+        is_long, cut_phrases = lengths >= LONG_PHRASE_BYTES, np.searchsorted(openings, cuts, "right") - 1
+        running = np.cumulative_sum(lengths * is_long, include_initial=True)
+        before_cuts = running[cut_phrases] + (cuts - openings[cut_phrases]) * is_long[cut_phrases]
+        return np.diff(firsts) - 1, np.diff(before_cuts, append=running[-1])
 
     def _phrase_openings(self, lanes: np.ndarray) -> np.ndarray:
         """Mark the symbols that open a phrase.

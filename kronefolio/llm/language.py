@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kronefolio.llm.cross_parsing import CrossParser, suffix_automaton
+from kronefolio.llm.cross_parsing import CrossParser, stretch_bounds, suffix_automaton
 from kronefolio.llm.rows import document_key, store_findings, valid_text, with_findings
 from kronefolio.llm.texts import in_chunks, in_slices, plain_texts
 
@@ -26,6 +26,8 @@ UNDETERMINED = "und"
 SAMPLE_DOCUMENTS = 500
 KNOWN_BYTES = 65_536
 MAX_LANGUAGES = 200
+# Learned languages cover about a quarter of a text in another language of their script, and nine tenths of their own.
+MIN_COVERAGE = 0.5
 
 _PASSAGE_WORDS = 24
 _CHUNK_BYTES = 1 << 20
@@ -68,49 +70,54 @@ def learn_languages(
 
 
 def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
-    """Return ``doc_id`` and the fields of :func:`language_of` for every row, repeated or not."""
-    return docs.select("doc_id", language_of(valid_text(), languages).alias("found")).select("doc_id", "found.*")
+    """Give every row, repeated or not, the ``lang_pred``, ``score`` and ``coverage`` of :func:`language_of`."""
+    judged = docs.select("doc_id", language_of(valid_text(), languages).alias("found"))
+    return judged.select("doc_id", "found.lang_pred", "found.score", "found.coverage")
 
 
-def keep_known_languages(docs: DataFrame, languages: list[Language], min_coverage: float = 0.2) -> DataFrame:
-    """Drop the documents without a letter, and those of which the best language explains less than ``min_coverage``.
+def keep_known_languages(docs: DataFrame, languages: list[Language], min_coverage: float = MIN_COVERAGE) -> DataFrame:
+    """Drop the documents without a letter, and those of which the languages together explain under ``min_coverage``.
 
-    A document in two learned languages stays. Without any learned language, every document with a letter stays.
+    A document in several learned languages stays. Without any learned language, every document with a letter stays.
     """
     if not languages:
         return docs.where(valid_text().rlike(r"\p{L}"))
-    coverage = F.coalesce(language_of(valid_text(), languages)["coverage"], F.lit(-1))
+    coverage = F.coalesce(language_of(valid_text(), languages)["joint_coverage"], F.lit(-1))
     rejected = store_findings(docs.where(coverage < min_coverage).select(*document_key()), "rejected-documents")
     return with_findings(docs, rejected, "anti").select("document.*")
 
 
 def language_of(text: Column, languages: list[Language]) -> Column:
-    """Judge a whole text that is not null: a struct of ``lang_pred``, ``score`` and ``coverage``.
+    """Judge a whole text that is not null: a struct of ``lang_pred``, ``score``, ``coverage`` and ``joint_coverage``.
 
     ``score`` is the winner's probability among the learned languages, and ``coverage`` the share of the text that is in
-    long phrases of it. A tie goes to the first name. A text without a letter, or any text if no language was learned,
-    is ``und`` with score 0 and no coverage.
+    long phrases of it. For ``joint_coverage``, each stretch of the text counts in the language that covers most of it.
+    A tie goes to the first name. A text without a letter, or any text if no language was learned, is ``und`` with
+    score 0 and neither coverage.
     """
     names = np.array([language.name for language in languages] + [UNDETERMINED], object)
     bits_per_phrase = np.array([[math.log2(language.known_bytes)] for language in languages])
 
-    @F.arrow_udf("lang_pred string, score double, coverage double")
+    @F.arrow_udf("lang_pred string, score double, coverage double, joint_coverage double")
     def judge(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         parser = lru_cache(_PARSERS_IN_MEMORY)(lambda number: CrossParser(languages[number].automaton))
         for texts in chain.from_iterable(map(in_slices, batches)):
-            winner, score, coverage = np.full(len(texts), -1), np.zeros(len(texts)), np.zeros(len(texts))
+            winner, (score, coverage, joint) = np.full(len(texts), -1), np.zeros((3, len(texts)))
             judged = pc.match_substring_regex(texts, r"\pL").to_numpy(zero_copy_only=False)
             if languages and judged.any():
                 chunks = list(in_chunks(map(_spaced, _letter_runs(texts.filter(judged))), _CHUNK_BYTES))
-                parses = (map(parser(number).parse, chunks) for number in range(len(languages)))
-                phrases, covered = np.stack([np.hstack(list(by_chunk)) for by_chunk in parses], axis=1)
+                parses = (zip(*map(parser(number).parse_stretches, chunks)) for number in range(len(languages)))
+                phrases, covered = map(np.stack, zip(*(map(np.concatenate, by_chunk) for by_chunk in parses)))
                 bits = phrases * bits_per_phrase
                 winner[judged] = best = bits.argmin(axis=0)
                 score[judged] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
-                sizes = [len(letters) for chunk in chunks for letters in chunk]
-                coverage[judged] = covered[best, np.arange(len(best))] / sizes
-            fields = [pa.array(names[winner], pa.string()), pa.array(score), pa.array(coverage, mask=winner < 0)]
-            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "coverage"])
+                letters = list(chain.from_iterable(chunks))
+                sizes, firsts = list(map(len, letters)), stretch_bounds(letters)[:-1]
+                coverage[judged] = np.add.reduceat(covered, firsts, axis=1)[best, np.arange(len(best))] / sizes
+                joint[judged] = np.add.reduceat(covered.max(axis=0), firsts) / sizes
+            shares = (pa.array(share, mask=winner < 0) for share in (coverage, joint))
+            fields = [pa.array(names[winner], pa.string()), pa.array(score), *shares]
+            yield pa.StructArray.from_arrays(fields, ["lang_pred", "score", "coverage", "joint_coverage"])
 
     return judge(text)
 

@@ -79,6 +79,27 @@ def test_the_filter_drops_what_no_language_explains(spark, languages):
     assert keep_known_languages(docs, []).count() == 4
 
 
+@pytest.mark.parametrize("unlearned", ["en", "es"])
+def test_the_filter_drops_an_unlearned_language_in_a_learned_script(spark, data_root, unlearned):
+    # Sample documents may mix languages, so these texts are made up from the words found under one label each.
+    chance, sample, rows = random.Random(24), read_rows(f"{data_root}/sf0.01", "documents"), []
+    for lang in ("de", "en", "es", "fr"):
+        words = [word for doc in sample if doc["lang"] == lang for word in doc["text"].split()]
+        for _ in range(60):
+            rows.append((len(rows), " ".join(chance.choices(words, k=300)), None if lang == unlearned else lang))
+    docs = documents(spark, rows)
+    kept = keep_known_languages(docs, learn_languages(docs))
+    assert tuples(kept, "doc_id") == in_order((doc_id,) for doc_id, _, lang in rows if lang)
+
+
+def test_the_filter_keeps_a_mix_of_many_learned_languages(spark):
+    chance = random.Random(23)
+    alphabets = ["ab c", "de f", "gh i", "jk l", "mn o", "pq r", "st u", "vw x"]
+    learned = learn_languages(documents(spark, [(0, " ".join(prose(chance, 900, own)), own) for own in alphabets]))
+    mixed = " ".join(word for own in alphabets for word in prose(chance, 60, own))
+    assert keep_known_languages(documents(spark, [(1, mixed)]), learned).count() == 1
+
+
 def test_without_labels_nothing_is_determined(spark):
     nothing = learn_languages(documents(spark, []))
     assert tuples(identify_languages(documents(spark, [(1, "words")]), nothing)) == [(1, "und", 0.0, None)]
