@@ -129,12 +129,23 @@ class Shard:
 
     def probabilities(self, contexts: np.ndarray, words: np.ndarray, unigrams: np.ndarray) -> np.ndarray:
         """The probability of each word after its context, given its probability as a unigram."""
+        return np.multiply(*self.factors(contexts, words, unigrams))
+
+    def factors(self, contexts: np.ndarray, words: np.ndarray, unigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each of the :meth:`probabilities` as the weight of its context, and the rest.
+
+        The rest is right even without the tallies of a context, if this shard has none of its trigrams.
+        """
         # Searching in sorted order stays in the processor's cache.
-        order, found = np.argsort(contexts), np.empty(len(words))
+        order, (weights, rest) = np.argsort(contexts), np.empty((2, len(words)))
         contexts, words = contexts[order], words[order]
-        lower = self._bigrams.interpolate(contexts | ANY, words, unigrams[order])
-        found[order] = self._trigrams.interpolate(contexts, words, lower)
-        return found
+        lower = np.multiply(*self._bigrams.factors(contexts | ANY, words, unigrams[order]))
+        weights[order], rest[order] = self._trigrams.factors(contexts, words, lower)
+        return weights, rest
+
+    def weights(self, contexts: np.ndarray) -> np.ndarray:
+        """The share of its probability that each context leaves to the bigrams; all of it if it is unknown."""
+        return self._trigrams.weights(contexts)
 
 
 class _Order:
@@ -146,14 +157,17 @@ class _Order:
         ngrams, counts = join_fields(np.searchsorted(contexts, known.contexts), known.words), known.counts
         beyond = np.iinfo(np.int64).max
         self._ngrams, self._kept = np.append(ngrams, beyond), np.append(counts - taken[counts.clip(max=3)], 0)
-        self._contexts, self._totals = np.append(contexts, beyond), np.append(tallies[:, 0], 1)
-        self._freed = np.append(tallies[:, 1:] @ taken[1:], 1)
+        self._contexts, self._freed = np.append(contexts, beyond), np.append(tallies[:, 1:] @ taken[1:], 1)
+        self._weights = self._freed / np.append(tallies[:, 0], 1)
+
+    def weights(self, contexts: np.ndarray) -> np.ndarray:
+        return self._weights[_find(self._contexts, contexts)]
 
-    def interpolate(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> np.ndarray:
-        """The probability of each word after its context, given its probability under the order below."""
+    def factors(self, contexts: np.ndarray, words: np.ndarray, lower: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Both factors of each word's probability after its context, given its probability under the order below."""
         context = _find(self._contexts, contexts)
         kept = self._kept[_find(self._ngrams, join_fields(context, words))]
-        return (kept + self._freed[context] * lower) / self._totals[context]
+        return self._weights[context], lower + kept / self._freed[context]
 
 
 def _find(keys: np.ndarray, wanted: np.ndarray) -> np.ndarray:

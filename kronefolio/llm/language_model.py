@@ -5,6 +5,10 @@ frequent for one shard is spread over several by the word after it, and the tota
 them. The only things that every task gets are a bounded list of the most frequent words, and a few numbers for each.
 The rest of the vocabulary stays a table, to which each block of texts joins its other tokens, once each.
 
+A frequent word has many contexts and many shards, so the totals of a context go back only to the shards that have some
+of its trigrams. The others lack nothing but its weight. That is charged one token earlier, by the single shard that
+answers for the context's two words as the end of a trigram. So no shard grows with the contexts of a whole word.
+
 To be scored, a block of texts sends each shard one compressed question, of under five bytes a trigram. The shard sends
 back one compressed answer, with a sum for each of the block's texts that it had trigrams of.
 
@@ -92,6 +96,22 @@ class Vocabulary:
         entry = middle.clip(max=self.shipped)
         return (self.first_shard[entry] + middle - entry) % self.shards, self.spread[entry]
 
+    def shard_of(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """The shard of each trigram. Its first word has no say."""
+        first, spread = self.routes(contexts)
+        return (first + words % spread) % self.shards
+
+    def is_prepaid(self, words: np.ndarray) -> np.ndarray:
+        """Whether the weight of a context that ends in each word is charged with that word, not with the next."""
+        return (self.spread.take(words, mode="clip") > 1) & (words != kn.BOUNDARY)
+
+    def readers(self, contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The run of shards that need a spread context even without any of its n-grams, as in :meth:`routes`."""
+        (first, spread), (middle, before) = self.routes(contexts), kn.split_fields(contexts)
+        is_prepaid = self.is_prepaid(middle) & (before != kn.ANY)
+        payer = self.shard_of(kn.join_fields(before, kn.ANY), middle)
+        return np.where(is_prepaid, payer, first), np.where(is_prepaid, 1, spread)
+
     def deal(self, block: pa.StructScalar) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
         """Each shard with its part of the :func:`kneser_ney.trigrams` of a block whose tokens have been looked up."""
         [codes], [lengths] = (kn.expand(block[name].as_py(), 1) for name in ("codes", "lengths"))
@@ -99,8 +119,7 @@ class Vocabulary:
         ids[self.shipped :] = kn.UNKNOWN
         ids[self.shipped + _looked_up(block, "place")] = _looked_up(block, "word")
         contexts, words, owners = kn.trigrams(ids[codes], lengths.astype(np.int64))
-        first, spread = self.routes(contexts)
-        shards = (first + words % spread) % self.shards
+        shards = self.shard_of(contexts, words)
         order = np.argsort(shards.astype(np.min_scalar_type(self.shards)), kind="stable")
         for shard, places in enumerate(np.split(order, np.cumsum(np.bincount(shards)))):
             if len(places):
@@ -109,7 +128,7 @@ class Vocabulary:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``shards`` has, for each ``shard``, a row of packed ``counts`` and at most one of ``spread`` contexts.
+    """``shards`` has, for each ``shard``, a row of packed ``counts`` and at most one of packed ``spread`` contexts.
 
     ``followed`` is the number of words that each shipped id follows. ``other_words`` has the rest of the vocabulary:
     each ``token``, its id as ``word``, and its own ``followed``.
@@ -281,9 +300,10 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, other_words: DataF
         trigrams = kn.count_ngrams(*map(np.concatenate, zip(*map(_unpack_counts, blocks["counts"].to_pylist()))))
         bigrams = kn.bigrams_of(trigrams)
         contexts, tallies = map(np.concatenate, zip(kn.context_tallies(bigrams), kn.context_tallies(trigrams)))
-        first, spread = vocabulary.routes(contexts)
-        routes = {"context": contexts, "first": first.astype(np.int32), "shards": spread}
-        parts = pa.table(routes | dict(zip(_TALLIES, tallies.T))).filter(spread > 1)
+        is_spread = vocabulary.routes(contexts)[1] > 1
+        first, readers = vocabulary.readers(contexts[is_spread])
+        routes = {"context": contexts[is_spread], "first": first.astype(np.int32), "shards": readers}
+        parts = pa.table(routes | dict(zip(_TALLIES, tallies[is_spread].T)))
         row = {
             "shard": [key[0]],
             "counts": [_pack_counts(trigrams)],
@@ -302,12 +322,17 @@ def _count_trigrams(texts: DataFrame, vocabulary: Vocabulary, other_words: DataF
 
 
 def _spread_contexts(counted: DataFrame, shards: int) -> DataFrame:
-    """Add up the tallies of the contexts that are spread, and hand them to each of their shards."""
-    parts = counted.select(F.inline("parts")).groupBy("context", "first", "shards")
-    whole = parts.agg(F.array("context", *map(F.sum, _TALLIES)).alias("tallies"))
-    routed = whole.selectExpr("tallies", "explode(sequence(bigint(first), first + shards - 1)) AS turn")
-    by_shard = routed.groupBy((F.col("turn") % shards).alias("shard"))
-    return by_shard.agg(F.flatten(F.collect_list("tallies")).alias("spread"))
+    """Add up the tallies of the contexts that are spread, for the shards that have a part of them and their readers."""
+
+    def pack(key: tuple, rows: pa.Table) -> pa.Table:
+        contexts, *tallies = (column.to_numpy() for column in rows.drop_columns("shard").sort_by("context").columns)
+        return pa.table({"shard": [key[0]], "spread": [_pack_tallies(contexts, tallies)]})
+
+    parts = counted.select("shard", F.inline("parts")).groupBy("context", "first", "shards")
+    whole = parts.agg(F.collect_list("shard").alias("holders"), *(F.sum(name).alias(name) for name in _TALLIES))
+    readers = f"transform(sequence(bigint(first), first + shards - 1), turn -> turn % {shards})"
+    routed = whole.selectExpr("context", *_TALLIES, f"explode(array_union(holders, {readers})) AS shard")
+    return routed.groupBy("shard").applyInArrow(pack, "shard long, spread binary")
 
 
 def _score(texts: DataFrame, model: LanguageModel) -> DataFrame:
@@ -349,15 +374,19 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
     """Join questions to their shards. A task holds one shard, whose own rows come first, and questions stream past."""
     unigrams, discounts, shards = model.unigrams, model.discounts, model.vocabulary.shards
     of_shipped, unknown_cost = model.followed, math.log(model.vocabulary.rare_words + 1)
+    is_prepaid = model.vocabulary.is_prepaid(np.arange(model.vocabulary.shipped + 1))
 
     def answer_one(shard: kn.Shard, question: bytes, of_others: bytes) -> bytes:
         middle, before, words, steps = kn.expand(question, 4)
         followed = of_shipped.take(words, mode="clip")
         followed[words >= len(of_shipped)] = kn.expand(of_others, 1)[0]
-        chances = shard.probabilities(kn.join_fields(middle, before), words, unigrams.probabilities(followed))
-        nats = unknown_cost * (words == kn.UNKNOWN) - np.log(chances)
+        weights, rest = shard.factors(kn.join_fields(middle, before), words, unigrams.probabilities(followed))
+        weights[is_prepaid.take(middle, mode="clip")] = 1
+        costs = _in_units(unknown_cost * (words == kn.UNKNOWN) - np.log(rest)) - _in_units(np.log(weights))
+        paying = np.flatnonzero(is_prepaid.take(words, mode="clip"))
+        costs[paying] -= _in_units(np.log(shard.weights(kn.join_fields(words[paying], middle[paying]))))
         owners = steps.cumsum(dtype=np.int64)
-        texts, costs = kn.sum_by(owners, np.rint(nats / _COST_UNIT).astype(np.int64))
+        texts, costs = kn.sum_by(owners, costs)
         return kn.compress(np.diff(texts, prepend=0), np.bincount(owners)[texts], *np.divmod(costs, 1 << 32))
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -366,7 +395,7 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
             for stored in batch["counts"].drop_null():
                 counts = _unpack_counts(stored.as_py())
             for stored in batch["spread"].drop_null():
-                spread = stored.values.to_numpy().reshape(-1, 5)
+                spread = _unpack_tallies(stored.as_py())
             if asking := batch.filter(batch["question"].is_valid()):
                 shard = shard or kn.Shard(counts, spread, *discounts)
                 asked = zip(each_text(asking["question"]), each_text(asking["followed"]))
@@ -383,13 +412,33 @@ def _answers(questions: DataFrame, model: LanguageModel) -> DataFrame:
     return model_first.mapInArrow(answer, "task int, block long, hashes array<long>, answer binary")
 
 
+def _in_units(nats: np.ndarray) -> np.ndarray:
+    return np.rint(nats / _COST_UNIT).astype(np.int64)
+
+
+def _gaps(contexts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted contexts as the fields of their differences, which are small and so pack well."""
+    return kn.split_fields(np.diff(contexts, prepend=0))
+
+
 def _pack_counts(trigrams: kn.Ngrams) -> bytes:
-    return kn.compress(*kn.split_fields(trigrams.contexts), trigrams.words, *np.divmod(trigrams.counts, 1 << 32))
+    return kn.compress(*_gaps(trigrams.contexts), trigrams.words, *np.divmod(trigrams.counts, 1 << 32))
 
 
 def _unpack_counts(block: bytes) -> kn.Ngrams:
     middle, before, words, high, low = kn.expand(block, 5)
-    return kn.Ngrams(kn.join_fields(middle, before), words, high.astype(np.int64) << 32 | low)
+    return kn.Ngrams(kn.join_fields(middle, before).cumsum(), words, high.astype(np.int64) << 32 | low)
+
+
+def _pack_tallies(contexts: np.ndarray, tallies: list[np.ndarray]) -> bytes:
+    return kn.compress(*_gaps(contexts), *np.concatenate(np.divmod(tallies, 1 << 32)))
+
+
+def _unpack_tallies(block: bytes) -> np.ndarray:
+    """A row for each context: itself and its tallies."""
+    fields = kn.expand(block, 2 + 2 * len(_TALLIES))
+    high, low = np.split(fields[2:].astype(np.int64), 2)
+    return np.column_stack([kn.join_fields(*fields[:2]).cumsum(), *(high << 32 | low)])
 
 
 def _as_one_list(table: pa.Table) -> pa.ListArray:

@@ -94,6 +94,25 @@ def test_the_number_of_shipped_words_changes_no_perplexity(spark, no_broadcast):
     assert none == some == every == pytest.approx({text: textbook.cross_entropy(text) for text in scored})
 
 
+def test_the_contexts_of_a_frequent_word_are_not_copied_to_all_its_shards(spark):
+    chance = random.Random(22)
+    words = ["".join(chance.choices("abcdefgh", k=8)) for _ in range(1500)]
+
+    def chained(some):
+        return [" the ".join(some[start : start + 50]) for start in range(0, len(some), 50)]
+
+    trusted = chained(chance.sample(words * 2, 3000))
+    model = train_language_model(documents(spark, enumerate(trusted)), shard_tokens=300)
+    shards = model.shards.toArrow()
+    assert model.vocabulary.spread.max() == 20
+    assert shards["spread"].nbytes < shards["counts"].nbytes
+
+    scored, textbook = [*trusted[:3], *chained(words[:150]), "the the", "the"], TextbookModel(trusted)
+    docs = documents(spark, enumerate(scored)).withColumn("text_hash", F.xxhash64("text"))
+    found = docs.join(cross_entropies(docs, model, 1), "text_hash")
+    assert dict(tuples(found, "text", "cross_entropy")) == pytest.approx({t: textbook.cross_entropy(t) for t in scored})
+
+
 def test_the_greatest_ids_score_like_small_ones():
     def probabilities(ids):
         contexts, words, _ = kn.trigrams(ids, np.array([len(ids)]))
