@@ -7,6 +7,9 @@ Three profiles are learned from quartiles and counts, which a few errors do not
 * the currencies in which each asset is traded.
 
 A trade's scores are its distances from these, scaled so that 1 is the edge of the plausible.
+
+A profile also notes the bands of values that its trades fall in. No trade scores higher than both edges of its band, so
+only the trades of the few doubtful bands have to be shuffled to their profiles.
 """
 
 from collections.abc import Sequence
@@ -18,6 +21,8 @@ from kronefolio.functions.money import LUMP, market_value, to_base_currency
 from kronefolio.models.portfolio import Portfolio
 from kronefolio.models.staging import join_trade_date_rate
 from kronefolio.operators.joins import skewed_join
+from kronefolio.operators.merge import union_all
+from kronefolio.operators.screen import screen
 from kronefolio.schemas import TRADES
 from kronefolio.sinks.scratch import materialize, measured
 
@@ -43,6 +48,9 @@ _TINY = 1e-6
 _PRICE_KEY = ("asset_name", "currency", "month")
 _UNITS_KEY = ("asset_name", "strategy_name", "is_sale")
 
+# Powers of two, so that the edges of a band are exact. The widths change no result.
+_BAND_WIDTHS = {"log_price": 0.125, "log_units": 0.5}
+
 
 def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataFrame:
     """The trades that score at least ``threshold``, by ``rank``; equal scores share one.
@@ -51,8 +59,7 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     trade's value as entered. Trades with nothing to be compared with, such as those without a name, come last, with
     no rank or score and with ``unjudged`` as the suspect.
     """
-    is_listed = F.isnull("score") | (F.col("score") >= threshold)
-    suspects = materialize(score_trades(portfolio).where(is_listed), "suspect-trades")
+    suspects = materialize(score_trades(portfolio, threshold), "suspect-trades")
     # Scores are logarithms with two decimals, so there are few distinct ones to rank however many the trades.
     higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
@@ -61,8 +68,11 @@ def score_trade_anomalies(portfolio: Portfolio, threshold: float = 1.0) -> DataF
     return ranked.select("rank", *suspects.columns).orderBy(F.asc_nulls_last("rank"), *TRADES.names)
 
 
-def score_trades(portfolio: Portfolio) -> DataFrame:
-    """Every trade with its scores. A score is null where nothing is known to compare with, as for lump-sum prices."""
+def score_trades(portfolio: Portfolio, threshold: float | None = None) -> DataFrame:
+    """Every trade with its scores, except those that score less than a ``threshold``.
+
+    A score is null where nothing is known to compare with, as for lump-sum prices.
+    """
     is_counted = F.col("amounts") != LUMP
     trades = portfolio.trades.withColumns(
         {
@@ -74,16 +84,15 @@ def score_trades(portfolio: Portfolio) -> DataFrame:
     )
     prices = materialize(_price_profiles(trades, portfolio.current_assets), "price-profiles")
     units = materialize(_unit_profiles(trades), "unit-profiles")
-    profiled = skewed_join(skewed_join(trades, prices, _PRICE_KEY), units, _UNITS_KEY, keys_from=trades)
+    if threshold is not None:
+        trades = materialize(_doubtful_trades(trades, prices, units, threshold), "doubtful-trades")
+    priced = skewed_join(trades, prices.drop("bands"), _PRICE_KEY)
+    profiled = skewed_join(priced, units.drop("bands"), _UNITS_KEY, keys_from=trades)
     compared = join_trade_date_rate(profiled, portfolio.stg_fx)
-    scores = {
-        "price_score": F.expr("abs(log_price - usual_log_price) / price_room"),
-        "amounts_score": F.expr("abs(log_units - usual_log_units) / units_room"),
-        "currency_score": F.log(_CURRENCY_ODDS, "currency_odds"),
-    }
+    scores = _scores()
     fields = ", ".join(f"struct({name} AS score, '{name.removesuffix('_score')}' AS suspect)" for name in scores)
-    return (
-        compared.withColumns({name: F.rint(score * 100) / 100 for name, score in scores.items()})
+    scored = (
+        compared.withColumns(scores)
         .withColumns({"worst": F.expr(f"greatest({fields})"), "value_nok": market_value("amounts", to_base_currency())})
         .selectExpr(
             "worst.score",
@@ -96,6 +105,36 @@ def score_trades(portfolio: Portfolio) -> DataFrame:
             *scores,
         )
     )
+    return scored if threshold is None else scored.where(F.isnull("score") | (F.col("score") >= threshold))
+
+
+def _scores() -> dict[str, Column]:
+    distances = {
+        "price_score": F.expr("abs(log_price - usual_log_price) / price_room"),
+        "amounts_score": F.expr("abs(log_units - usual_log_units) / units_room"),
+        "currency_score": F.log(_CURRENCY_ODDS, "currency_odds"),
+    }
+    return {name: F.rint(distance * 100) / 100 for name, distance in distances.items()}
+
+
+def _doubtful_trades(trades: DataFrame, prices: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """All trades that reach the threshold or have no score, and a few more, picked without shuffling the ledger."""
+
+    def pick(rows: DataFrame, profiles: DataFrame, key: Sequence[str], measure: str, score: Column) -> list[DataFrame]:
+        bands = profiles.withColumn("band", F.explode("bands")).withColumn("side", F.explode(F.lit([0, 1])))
+        edges = bands.withColumn(measure, (F.col("band") + F.col("side")) * _BAND_WIDTHS[measure])
+        parts = screen(rows.withColumn("band", _band(measure)), edges.where(score >= threshold), [*key, "band"])
+        return [part.drop("band") for part in parts]
+
+    scores = _scores()
+    # A trade with a price profile has a currency score at least. A price that is not finite has no band.
+    is_regular = F.expr(" AND ".join(f"{name} IS NOT NULL" for name in _PRICE_KEY)) & F.expr(
+        "log_price IS NULL OR log_price < double('inf')"
+    )
+    price_or_currency = F.greatest(scores["price_score"], scores["currency_score"])
+    by_price, others = pick(trades.where(is_regular), prices, _PRICE_KEY, "log_price", price_or_currency)
+    by_units, _ = pick(others, units, _UNITS_KEY, "log_units", scores["amounts_score"])
+    return union_all([by_price, by_units, trades.where(~is_regular)])
 
 
 def _price_profiles(trades: DataFrame, current_assets: DataFrame) -> DataFrame:
@@ -123,6 +162,7 @@ def _price_profiles(trades: DataFrame, current_assets: DataFrame) -> DataFrame:
         .withColumn("leader", F.max(F.struct("votes", "currency")).over(asset))
         .selectExpr(
             *_PRICE_KEY,
+            "bands",
             "usual_log_price",
             "price_room",
             "leader.currency AS usual_currency",
@@ -146,18 +186,26 @@ def _unit_profiles(trades: DataFrame) -> DataFrame:
 
     is_covered = F.col("is_sale") & (F.sum("units").over(Window.partitionBy("asset_name", "strategy_name")) >= 0)
     room = _UNITS_FLOOR + own_or_borrowed("range") * _UNITS_RANGES + F.when(is_covered, _SELL_OUT_SLACK).otherwise(0)
-    return holdings.select(*_UNITS_KEY, own_or_borrowed("median").alias("usual_log_units"), room.alias("units_room"))
+    usual = own_or_borrowed("median")
+    return holdings.select(*_UNITS_KEY, "bands", usual.alias("usual_log_units"), room.alias("units_room"))
 
 
 def _quartiles(trades: DataFrame, key: Sequence[str], measure: str) -> DataFrame:
+    """Each group's size, median and interquartile range, and its ``bands``, where null stands for no measure."""
+    counts = F.expr("count(*) AS trades"), F.count(measure).alias("known"), F.expr("sum(amounts) AS units")
     quartiles = F.percentile_approx(measure, [0.25, 0.5, 0.75], 200).alias("q")
+    bands = "IF(known < trades, array_append(bands, NULL), bands) AS bands"
     return (
         trades.where("asset_name IS NOT NULL")
         .groupBy(*key)
-        .agg(F.expr("count(*) AS trades"), F.count(measure).alias("known"), F.expr("sum(amounts) AS units"), quartiles)
-        .selectExpr(*key, "trades", "known", "units", "q[1] AS median", "q[2] - q[0] AS range")
+        .agg(*counts, quartiles, F.collect_set(_band(measure)).alias("bands"))
+        .selectExpr(*key, "trades", "known", "units", "q[1] AS median", "q[2] - q[0] AS range", bands)
     )
 
 
+def _band(measure: str) -> Column:
+    return F.floor(F.col(measure) / _BAND_WIDTHS[measure]).try_cast("short")
+
+
 def _log(value: Column) -> Column:
     return F.log(F.greatest(value, F.lit(_TINY)))

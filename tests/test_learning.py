@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from kronefolio import Portfolio
 from kronefolio.learning import queries
+from kronefolio.learning.anomalies import score_trade_anomalies, score_trades
 from kronefolio.learning.asset_groups import predict_asset_group
 from kronefolio.learning.clusters import cluster_symbols, risk_classes
 from kronefolio.learning.factors import return_factor_model
@@ -20,7 +21,9 @@ from kronefolio.sinks.scratch import materialize
 from kronefolio.sources.tables import read_source
 from tests.brute_force import grouped
 from tests.compare import assert_same
+from tests.golden import nok_trade, portfolio
 from tests.tables import read_rows, rows_of, stated, write_tables
+from tests.work import measure
 
 
 @pytest.fixture(scope="module")
@@ -187,3 +190,25 @@ def test_anomalies_are_ranked_by_score_and_unnamed_trades_are_marked_unjudged(sp
     assert ranked and [row["rank"] for row in ranked] == sorted(row["rank"] for row in ranked)
     for score, rank in grouped(ranked, "score", "rank"):
         assert score >= 1 and rank == 1 + sum(row["score"] > score for row in ranked)
+
+
+def test_ordinary_trades_are_not_shuffled_to_their_profiles(spark, no_broadcast):
+    trades = [nok_trade("Fund", 1500 + number / 1000, 10) for number in range(5000)]
+    ledger = portfolio(spark, trades=[*trades, nok_trade("Fund", 15.0, 10), nok_trade("Fund", 1500.0, 10_000)])
+    with measure(spark) as work:
+        assert_same(score_trade_anomalies(ledger).select("suspect"), [("price",), ("amounts",)])
+    assert work.shuffled_rows < len(trades) / 10
+
+
+def test_a_threshold_loses_no_trade_that_reaches_it(spark):
+    chance = random.Random(4)
+    trades = [nok_trade("Fund", 1500 * chance.paretovariate(2), int(chance.paretovariate(0.7))) for _ in range(150)]
+    trades += [nok_trade("Gone", 70.0, 1)] * 20 + [nok_trade(None, 1.0, 1), nok_trade("Unlisted", 1.0, 0)]
+    trades += [nok_trade("Gone", price, 1) for price in (math.nan, math.inf, 0.0, -1.0)]
+    lump = nok_trade("Gone", 500.0, 999999)
+    ledger = portfolio(spark, trades=[*trades, *((*lump[:4], code, *lump[5:]) for code in ("NOK", "USD", None))])
+    every = materialize(score_trades(ledger), "scores")
+    for threshold in (0.3, 1.0):
+        both = score_trades(ledger, threshold), every.where(f"score IS NULL OR score >= {threshold}")
+        # As text, NaN equals NaN.
+        assert_same(*(scored.selectExpr("to_json(struct(*)) AS trade") for scored in both))
