@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kronefolio.operators.columns import require_filled
+from kronefolio.session import settings
 from kronefolio.sinks import catalog
 from kronefolio.sinks.files import Folder
 
@@ -26,6 +27,9 @@ Marks = Mapping[str, Any]
 
 _WHOLE = ""
 
+# A task keeps a file open for each of this many parts, and sorts its rows only if it meets more.
+_OPEN_PARTS = {"spark.sql.maxConcurrentOutputFileWriters": "40"}
+
 
 class StaleWriteError(RuntimeError):
     """Another job changed the table after this one had read it."""
@@ -139,15 +143,19 @@ class StoredTable:
         parts: Collection[str] | None = None,
         marks: Marks | None = None,
         based_on: int | None = None,
+        verify: Callable[[DataFrame], None] | None = None,
     ) -> DataFrame:
         """Replace the table's contents, or only the given parts, and return the rows as written.
 
-        Columns beyond the schema stay in that result, but are not part of the table.
+        Columns beyond the schema stay in that result, but are not part of the table. The rows are not shuffled.
+        ``verify`` gets them once they are written; if it raises, the table stays as it was.
         """
         current = self._unchanged(based_on) if parts is None else self._own_copy(based_on)
-        written = self._write(rows, current)
+        written = self._write(rows, current, gather=False)
         if parts is not None and (strays := set(written) - set(parts)):
             raise ValueError(f"rows fall outside the parts being replaced: {sorted(strays)}")
+        if verify:
+            verify(self._scan(self._paths([written.values()]), rows.schema))
         return self._scan(self._commit(current, current.other_parts(parts), [written], marks), rows.schema)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> DataFrame:
@@ -255,7 +263,8 @@ class StoredTable:
             # Each part goes into few files. The salt spreads a large one, which rebalancing splits further by size.
             salted = placed.withColumn("_salt", F.expr("spark_partition_id() DIV 2 % 64"))
             placed = salted.hint("rebalance", "part", "_salt").drop("_salt")
-        placed.write.partitionBy("part").parquet(target)
+        with settings(rows.sparkSession, _OPEN_PARTS):
+            placed.write.partitionBy("part").parquet(target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 

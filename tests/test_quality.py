@@ -11,8 +11,9 @@ from kronefolio.quality.report import passed, quality_report
 from kronefolio.schemas import TRADE_KEY
 from tests.brute_force import edit_distance, grouped
 from tests.compare import assert_same
-from tests.golden import RATES, TRADES, nok_asset, nok_trade, portfolio
-from tests.tables import june, read_rows, stated
+from tests.golden import RATES, TABLES, TRADES, nok_asset, nok_trade, portfolio
+from tests.tables import june, read_rows, stated, write_tables
+from tests.work import measure
 
 
 def test_the_clean_portfolio_passes_all_sixteen_tests(spark):
@@ -79,6 +80,16 @@ def test_the_repair_matches_a_loop_over_the_trades(spark, data_dir):
     assert_same(queries.repair_ledger(spark, data_dir), rows)
 
 
+def test_a_repair_writes_each_trade_once_and_shuffles_only_hashes(spark, no_broadcast, tmp_path):
+    trades = [nok_trade("Fund", float(number), 1) for number in range(5000)]
+    data_dir = write_tables(tmp_path, **TABLES | {"trades": [*trades, trades[1], nok_trade("Fnd", -0.0, 1)]})
+    with measure(spark) as work:
+        repaired = queries.repair_ledger(spark, data_dir)
+    assert_same(repaired.groupBy("status").count(), [("accepted", 5000), ("repeated_key", 2)])
+    # Keys are counted twice: to find the repeats, and to test the accepted rows.
+    assert work.written_rows < 1.1 * len(trades) and work.shuffled_rows < 2.2 * len(trades)
+
+
 def test_long_names_are_compared_to_their_last_character(spark):
     stem = "Evergreen Feeder Units, " * 400
     names = portfolio(

@@ -141,3 +141,14 @@ def test_a_scope_removes_its_own_scratch_folders_and_no_others(spark):
     with scratch_scope():
         inside = written_file()
     assert [path.exists() for path in (before, inside, written_file())] == [True, False, True]
+
+
+def test_rows_that_fail_verification_replace_nothing(spark, tmp_path):
+    def refuse(written):
+        raise ValueError(f"{written.count()} refused")
+
+    ledger = ledger_table(spark, str(tmp_path))
+    ledger.overwrite(frame(spark, "trades", TRADES))
+    with pytest.raises(ValueError, match="1 refused"):
+        ledger.overwrite(frame(spark, "trades", [IN_MAY]), verify=refuse)
+    assert_same(ledger.read(), TRADES)
