@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 from kronefolio.functions.text import strip
 from kronefolio.ingest.outcome import LoadOutcome
 from kronefolio.ingest.trade_sheets import invalid_exports, latest_exports, stored_typed_cells, valid_exports
-from kronefolio.operators.joins import keys_among, skewed_join
+from kronefolio.operators.joins import keys_among, skewed_join, sparse_join
 from kronefolio.operators.merge import newest_per_key, replace_matches, union_all
 from kronefolio.operators.screen import screen
 from kronefolio.schemas import EXPORT_KEY, POSITION_KEY, TRADE_KEY, TRADE_SHEET, TRADES
@@ -137,7 +137,7 @@ def _all_at_once(incoming: DataFrame, stored: DataFrame) -> Changes:
 def _day_by_day(incoming: DataFrame, stored: DataFrame) -> Changes:
     """Most rows repeat the ledger in every export. A key that is never news cannot change, and skips the loop."""
     news = materialize(_news(incoming, stored).select(*CHANGE_KEY), "changing-keys")
-    changing = materialize(keys_among(change_key(incoming), news, CHANGE_KEY), "changing-rows")
+    changing = materialize(sparse_join(change_key(incoming), news, CHANGE_KEY, "semi", null_safe=True), "changing-rows")
     days = [day for (day,) in sorted(changing.select("exported_on").distinct().collect())]
     if len(days) < 2:
         return _all_at_once(changing, stored)

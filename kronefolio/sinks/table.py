@@ -173,12 +173,12 @@ class StoredTable:
     ) -> DataFrame:
         """In one step, pass the parts that hold ``outdated`` rows through ``change``, and append the ``added`` rows.
 
-        Rows that already lie in their part are not shuffled to be written again. The result is the whole table, with
-        the extra columns of ``added`` wherever rows were written.
+        Stored rows, those of the seed included, are not shuffled to be written again. The result is the whole table,
+        with the extra columns of ``added`` wherever rows were written.
         """
         current, parts = self._unchanged(based_on), self.parts_of(outdated)
         if parts is None:
-            written = [self._write(change(self.read()).unionByName(added), current)]
+            written = [self._write(change(self.read()).unionByName(added), current, gather=False)]
         else:
             written = [self._write(change(self.read(parts)), current, gather=False)] if parts else []
             written.append(self._write(added, current))

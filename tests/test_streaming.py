@@ -62,6 +62,16 @@ def test_a_version_that_is_put_back_on_a_later_day_is_a_change_again(spark, tmp_
     assert_same(ledger, [("A", "put back", None), ("A", "put back", None), ("B", "corrected", 1)])
 
 
+def test_the_first_batch_does_not_shuffle_the_ledger_that_it_starts_from(spark, no_broadcast, tmp_path):
+    trades = [nok_trade("A", float(number), 1) for number in range(5000)]
+    sheets = [(1, june(10), ord(name), "2025/6/5", name, "", "1", "NOK", "1", "core", "", "2") for name in "AB"]
+    data_dir = write_tables(tmp_path, trades=trades, trade_sheet=sheets)
+    with measure(spark) as work:
+        ledger = queries.stream_transactions(spark, data_dir)
+    assert_same(ledger.groupBy("asset_name", "version").count(), [("A", None, 4999), ("A", 2, 1), ("B", 2, 1)])
+    assert work.shuffled_rows < len(trades) / 10
+
+
 def test_no_day_is_skipped_or_applied_twice(spark, awkward_dir, tmp_path):
     by_day = brute_force.grouped(read_rows(awkward_dir, "trade_sheet"), "exported_on")
     days = [by_day[day] for day in sorted(by_day)]
