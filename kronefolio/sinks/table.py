@@ -298,7 +298,7 @@ class AccumulatingTable(StoredTable):
         return super().read(parts)
 
     def add(self, rows: DataFrame, marks: Marks | None = None, based_on: int | None = None) -> None:
-        """Take in more rows in one step."""
+        """Take in more rows in one step. They are gathered into few files when they are combined with earlier ones."""
         current, span = self._unchanged(based_on), 1
         while (current.number + 1) % (span * self._FAN_IN) == 0:
             span *= self._FAN_IN
@@ -306,4 +306,4 @@ class AccumulatingTable(StoredTable):
         kept = {part: [each for each in folders if each < since] for part, folders in current.folders.items()}
         recent = self._paths([each for each in folders if each >= since] for folders in current.folders.values())
         combined = self._combine(self._scan(recent, self.schema).unionByName(rows))
-        self._commit(current, kept, [self._write(combined, current)], marks)
+        self._commit(current, kept, [self._write(combined, current, gather=bool(recent))], marks)

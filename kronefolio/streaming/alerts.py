@@ -6,6 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from kronefolio.operators.merge import matching_rows, union_all
+from kronefolio.operators.repeats import split_repeats
+from kronefolio.operators.screen import screen
 from kronefolio.operators.totals import sum_measures
 from kronefolio.quality.links import LINK_FAULTS, with_failed_links
 from kronefolio.schemas import TRADE_KEY, TRADES
@@ -34,7 +36,8 @@ def stream_trade_alerts(
     """Keep the number of ``offences`` per trade key and ``alert``.
 
     A key may repeat after any time, so every key is noted in a second table beside the alerts, split by trade month. A
-    batch looks its own keys up in its own months, and writes only its new keys and its new offences.
+    batch looks its own keys up in its own months, and writes only its new keys and its new offences. A key that occurs
+    once is shuffled only as a hash.
     """
     seen = AccumulatingTable(alerts.spark, f"{alerts.path}/keys", _KEYS, lambda keys: keys, by_month("date"))
     offends = [f"IF(array_contains(failed_links, '{link}'), 1L, 0L) AS {name}" for name, link in LINK_FAULTS.items()]
@@ -42,9 +45,14 @@ def stream_trade_alerts(
     def apply(batch: DataFrame, progress: Progress) -> None:
         batch = materialize(batch, "arrived-trades")
         arrived = with_failed_links(batch, assets, strategies).selectExpr(*TRADE_KEY, "1L AS rows", *offends)
-        known = matching_rows(seen.read_around(batch), batch, TRADE_KEY)
-        counted = union_all([arrived, known.withColumns({"rows": F.lit(1), "earlier": F.lit(1)})])
-        tallies = materialize(sum_measures(counted, TRADE_KEY, ["rows", "earlier", *LINK_FAULTS]), "tallies")
+        stored = seen.read_around(batch)
+        earlier, _ = screen(stored, batch, TRADE_KEY)
+        crowded, alone = split_repeats(arrived, TRADE_KEY, among=union_all([batch, earlier]))
+        crowded = materialize(crowded, "repeated-trades")
+        known = matching_rows(stored, crowded, TRADE_KEY)
+        counted = union_all([crowded, known.withColumns({"rows": F.lit(1), "earlier": F.lit(1)})])
+        summed = materialize(sum_measures(counted, TRADE_KEY, ["rows", "earlier", *LINK_FAULTS]), "tallies")
+        tallies = union_all([summed, alone])
         # The keys come last, so that a batch which is replayed does not meet its own.
         add_batch(_alerts(tallies), alerts, progress)
         add_batch(tallies.where("earlier IS NULL").select(*TRADE_KEY), seen, progress)

@@ -181,3 +181,13 @@ def test_a_small_batch_costs_in_proportion_to_itself(spark, data_root, no_broadc
     with measure(spark) as work:
         start(str(tmp_path / "at")).awaitTermination()
     assert table.version == 2 and work.written_rows < 1000 and work.shuffled_rows < len(rows) / 10
+
+
+def test_a_large_batch_shuffles_one_row_for_a_key_that_occurs_once(spark, no_broadcast, tmp_path):
+    rows, lists = [nok_trade("Fund", float(number), 1) for number in range(5000)], portfolio(spark)
+    trades = inbox(spark, tmp_path, "trades", [[*rows, rows[1], nok_trade("Unlisted", 1.0, 1)]])
+    table = alerts.alert_table(spark, str(tmp_path / "live"))
+    with measure(spark) as work:
+        alerts.stream_trade_alerts(trades, lists.assets, lists.strategies, table, f"{tmp_path}/at").awaitTermination()
+    assert_same(table.read().select("alert", "offences"), [("repeated_key", 1), ("unknown_asset_name", 1)])
+    assert work.shuffled_rows < 1.1 * len(rows) and work.written_rows < 2.1 * len(rows)
