@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kronefolio.operators.joins import sparse_join
 from kronefolio.operators.merge import union_all
+from kronefolio.operators.screen import screen
 from kronefolio.operators.sizing import use_all_cores
 from kronefolio.sinks.scratch import materialize
 
@@ -38,14 +39,17 @@ def nearest_texts(sought: DataFrame, candidates: DataFrame) -> DataFrame:
 
 def candidate_pairs(sought: DataFrame, candidates: DataFrame) -> DataFrame:
     """The pairs of a sought ``text`` and a candidate's ``rank`` whose distance has to be measured."""
-    sides = [sought.select("text").distinct(), candidates.groupBy("text").agg(F.min("rank").alias("rank"))]
-    texts = materialize(union_all(sides).withColumn("id", F.monotonically_increasing_id()), "texts")
+    sides = union_all([sought.selectExpr("text", "true AS is_asked"), candidates.select("text", "rank")])
+    texts = sides.groupBy("text").agg(F.min("rank").alias("rank"), F.bool_or("is_asked").alias("is_asked"))
+    texts = materialize(texts.withColumn("id", F.monotonically_increasing_id()), "texts")
+    # Nothing is nearer than an equal text, so only those without a rank of their own are searched for.
+    equal = texts.where("is_asked AND rank IS NOT NULL").select("text", "rank")
     remainders = _remainders(use_all_cores(materialize(texts.join(_forks(texts), "id", "left"), "forks"), "id"))
-    # One shuffle serves both the grouping and the join. Spark's estimate ignores exploded rows, hence the hint.
-    gathered = remainders.where("rank IS NOT NULL").repartition("remainder")
-    first = gathered.groupBy("remainder", "i", "j").agg(F.min("rank").alias("rank"))
     asked = remainders.where("rank IS NULL").select("text", "remainder")
-    return asked.join(first.hint("merge"), "remainder").select("text", "rank").distinct()
+    offered, _ = screen(remainders.where("rank IS NOT NULL"), asked, ["remainder"])
+    # One shuffle serves both the grouping and the join. Spark's estimate ignores exploded rows, hence the hint.
+    first = offered.repartition("remainder").groupBy("remainder", "i", "j").agg(F.min("rank").alias("rank"))
+    return asked.join(first.hint("merge"), "remainder").select("text", "rank").distinct().union(equal)
 
 
 def _forks(texts: DataFrame) -> DataFrame:

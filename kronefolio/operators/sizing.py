@@ -34,3 +34,12 @@ def use_all_cores(df: DataFrame, *columns: str) -> DataFrame:
     if _estimated_bytes(df) >= cores / 4 * _settings(df).filesMaxPartitionBytes():
         return df
     return df.repartition(cores, *columns)
+
+
+def one_task_per_core(df: DataFrame) -> DataFrame:
+    """Let each core read its whole share of ``df`` in one task, ahead of grouping by a key that many rows share.
+
+    Every task shuffles each key that it meets. With a task for each file split, that is splits times keys, and both
+    grow with the table. This way a key is shuffled at most once for each core. No row is moved for it.
+    """
+    return df.coalesce(df.sparkSession.sparkContext.defaultParallelism)

@@ -10,6 +10,7 @@ from kronefolio.operators.fuzzy import nearest_texts
 from kronefolio.operators.graph import connected_components
 from kronefolio.operators.joins import skewed_join
 from kronefolio.operators.shipping import ship_with_tasks
+from kronefolio.operators.sizing import one_task_per_core
 from kronefolio.sinks.scratch import materialize
 
 ship_with_tasks(__name__)
@@ -21,7 +22,7 @@ def suggest_asset_names(trades: DataFrame, assets: DataFrame) -> DataFrame:
     Case, spacing and Unicode composition are no edits. Among equally near names the least wins.
     """
     names = (
-        trades.selectExpr("asset_name", "false AS listed")
+        one_task_per_core(trades.selectExpr("asset_name", "false AS listed"))
         .unionByName(assets.selectExpr("asset_name", "true AS listed"))
         .where("asset_name IS NOT NULL")
         .groupBy("asset_name")

@@ -5,8 +5,10 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kronefolio.operators.joins import lookup, sparse_join
-from kronefolio.operators.sizing import fits_broadcast
+from kronefolio.operators.joins import lookup, skewed_join, sparse_join
+from kronefolio.operators.merge import union_all
+from kronefolio.operators.screen import screen
+from kronefolio.operators.sizing import fits_broadcast, one_task_per_core
 from kronefolio.quality.checks import parent_keys
 from kronefolio.sinks.scratch import materialize
 
@@ -33,17 +35,39 @@ def links(assets: DataFrame, strategies: DataFrame) -> list[Link]:
     ]
 
 
+def link_values(trades: DataFrame) -> DataFrame:
+    """Each trade's link columns, once for every ``link`` that has a ``value``, in few tasks so as to be grouped."""
+    combinations = one_task_per_core(trades.select(*LINK_COLUMNS))
+    return combinations.unpivot(LINK_COLUMNS, LINK_COLUMNS, "link", "value").where("value IS NOT NULL")
+
+
 def with_failed_links(trades: DataFrame, assets: DataFrame, strategies: DataFrame) -> DataFrame:
     """Add ``failed_links``: the columns whose value has no parent, or null if there is none.
 
-    When the lists are too large to broadcast, three joins would shuffle the ledger three times. Then its
-    distinct combinations of link values are checked instead, and only the broken ones are joined back.
+    When the lists are too large to broadcast, three joins would shuffle the ledger three times. Then only its
+    :func:`broken_links` are joined back.
     """
     if fits_broadcast(assets) and fits_broadcast(strategies):
         return _check_each_row(trades, assets, strategies)
-    combinations = _check_each_row(trades.select(*LINK_COLUMNS).distinct(), assets, strategies)
-    broken = materialize(combinations.where("failed_links IS NOT NULL"), "broken-links")
-    return sparse_join(trades, broken, LINK_COLUMNS, null_safe=True)
+    return sparse_join(trades, broken_links(trades, assets, strategies), LINK_COLUMNS, null_safe=True)
+
+
+def broken_links(trades: DataFrame, assets: DataFrame, strategies: DataFrame) -> DataFrame:
+    """The distinct combinations of link values in which one has no parent, each with its ``failed_links``.
+
+    A ledger has far fewer values than combinations of them. So each value is looked up by itself, and a combination is
+    shuffled only if it may hold an unknown one.
+    """
+    used, key = link_values(trades), ["link", "value"]
+    known = union_all(parent.select(F.lit(name), field).toDF(*key) for name, parent, field in links(assets, strategies))
+    seen = union_all([used.select(*key), known.withColumn("parent", F.lit(True))])
+    parents = seen.groupBy(*key).agg(F.count("parent").alias("parents"))
+    unknown = materialize(parents.where("parents = 0").select(*key), "unknown-values")
+
+    suspects = materialize(screen(used, unknown, key)[0].distinct(), "suspect-links")
+    failures = skewed_join(suspects, unknown, key, "inner")
+    failed = F.array_intersect(F.lit(list(LINK_COLUMNS)), F.collect_list("link"))
+    return materialize(failures.groupBy(*LINK_COLUMNS).agg(failed.alias("failed_links")), "broken-links")
 
 
 def orphan_trades(trades: DataFrame, assets: DataFrame, strategies: DataFrame) -> DataFrame:

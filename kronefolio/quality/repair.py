@@ -5,18 +5,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from kronefolio.models.portfolio import Portfolio
-from kronefolio.operators.joins import lookup, skewed_join, sparse_join
+from kronefolio.operators.joins import lookup, skewed_join
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.repeats import split_repeats
+from kronefolio.operators.screen import screen
 from kronefolio.quality.asset_names import suggest_asset_names
-from kronefolio.quality.checks import check_unique_combination, parent_keys
-from kronefolio.quality.links import LINK_COLUMNS, LINK_FAULTS, orphan_trades, with_failed_links
+from kronefolio.quality.checks import check_unique_combination
+from kronefolio.quality.links import LINK_COLUMNS, LINK_FAULTS, broken_links, orphan_trades
 from kronefolio.schemas import TRADE_KEY, TRADES
 from kronefolio.sinks.scratch import materialize
 from kronefolio.sinks.table import StoredTable
 
 ACCEPTED = "accepted"
 
+_MENDABLE = ("asset_name", "asset_id")
+
 # The ``old_`` columns hold what the source ledger has.
 REPAIRED_TRADES = (
     StructType([*TRADES])
@@ -26,10 +29,23 @@ REPAIRED_TRADES = (
     .add("old_asset_id", "string")
 )
 
+# Parquet's usual dictionary is full after some 45,000 names, and every further trade then spells its own out.
+_ENCODING = {"compression": "zstd", "parquet.dictionary.page.size": str(8 << 20)}
+
+
+class _RepairedTable(StoredTable):
+    """Keeps the ``old_`` values in its files only for mended trades. Those of the others equal their own."""
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"old_{name}": F.expr(f"IF(mended, old_{name}, NULL)") for name in _MENDABLE})
+
+    def _unpacked(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns({f"old_{name}": F.expr(f"IF(mended, old_{name}, {name})") for name in _MENDABLE})
+
 
 def repaired_table(spark: SparkSession, path: str) -> StoredTable:
     """The table that :func:`repair_ledger` fills. Its part ``accepted`` is a ledger, and the rest the quarantine."""
-    return StoredTable(spark, path, REPAIRED_TRADES, split_by=F.col("status"))
+    return _RepairedTable(spark, path, REPAIRED_TRADES, split_by=F.col("status"), write_options=_ENCODING)
 
 
 def repair_ledger(portfolio: Portfolio, repaired: StoredTable) -> DataFrame:
@@ -47,10 +63,12 @@ def repair_ledger(portfolio: Portfolio, repaired: StoredTable) -> DataFrame:
         if not (orphans.isEmpty() and repeats.isEmpty()):
             raise ValueError("the accepted trades fail the ledger's tests")
 
-    fixed = sparse_join(portfolio.trades, materialize(_fixes(portfolio), "fixes"), LINK_COLUMNS, null_safe=True)
-    mended = fixed.withColumns(
-        {f"old_{name}": F.col(name) for name in ("asset_name", "asset_id")}
-        | {name: F.expr(f"IF(fix IS NULL, {name}, fix.{name})") for name in ("asset_name", "asset_id")}
+    fixes = materialize(_fixes(portfolio), "fixes")
+    suspects, sound = screen(portfolio.trades, fixes, LINK_COLUMNS)
+    fixed = skewed_join(materialize(suspects, "suspect-trades"), fixes, LINK_COLUMNS, null_safe=True)
+    mended = union_all([materialize(fixed, "fixed-trades"), sound]).withColumns(
+        {f"old_{name}": F.col(name) for name in _MENDABLE}
+        | {name: F.expr(f"IF(fix IS NULL, {name}, fix.{name})") for name in _MENDABLE}
         | {"mended": F.expr("fix.mended <=> true"), "fault": F.col("fix.fault")}
     )
     crowded, alone = split_repeats(mended.drop("fix"), TRADE_KEY)
@@ -71,18 +89,21 @@ def _outranked(trades: DataFrame) -> DataFrame:
 def _fixes(portfolio: Portfolio) -> DataFrame:
     """The combinations of link values that are mended or still fail, each with a ``fix`` that says how."""
     suggestions = suggest_asset_names(portfolio.trades, portfolio.assets).select("asset_name", "suggested_name")
-    known_ids = parent_keys(portfolio.assets, "asset_id", "asset_id").withColumn("is_known", F.lit(True))
     listings = portfolio.current_assets.select("asset_name", F.struct("asset_id").alias("listed"))
 
-    combinations = portfolio.trades.select(*LINK_COLUMNS).distinct().withColumn("old", F.struct(*LINK_COLUMNS))
-    named = lookup(combinations, materialize(suggestions, "suggestions"), ["asset_name"])
-    named = named.withColumn("asset_name", F.coalesce("suggested_name", "asset_name"))
-    symbol = F.expr("IF(asset_id IS NULL OR is_known OR listed IS NULL, asset_id, listed.asset_id)")
-    identified = lookup(lookup(named, known_ids, ["asset_id"]), listings, ["asset_name"]).withColumn("asset_id", symbol)
-    identified = materialize(identified.select("old", *LINK_COLUMNS), "mended-links")
-
-    faults = (F.when(F.get("failed_links", 0) == column, fault) for fault, column in LINK_FAULTS.items())
-    is_mended = F.expr("NOT (asset_name <=> old.asset_name AND asset_id <=> old.asset_id) AS mended")
-    fix = F.struct("asset_name", "asset_id", is_mended, F.coalesce(*faults).alias("fault"))
-    checked = with_failed_links(identified, portfolio.assets, portfolio.strategies)
-    return checked.select("old.*", fix.alias("fix")).where("fix.mended OR fix.fault IS NOT NULL")
+    broken = broken_links(portfolio.trades, portfolio.assets, portfolio.strategies)
+    named = skewed_join(broken, materialize(suggestions, "suggestions"), ["asset_name"])
+    named = named.withColumns({"old": F.struct(*LINK_COLUMNS), "asset_name": F.nvl("suggested_name", "asset_name")})
+
+    # New values come from the asset list, so a link still fails only if it failed before and got none.
+    failed = {column: F.array_contains("failed_links", column) for column in LINK_COLUMNS}
+    kept = {"asset_name": F.isnull("suggested_name"), "asset_id": F.isnull("listed"), "strategy_name": F.lit(True)}
+    faults = (F.when(failed[column] & kept[column], fault) for fault, column in LINK_FAULTS.items())
+    has_new_symbol = failed["asset_id"] & ~kept["asset_id"]
+    fix = F.struct(
+        "asset_name",
+        F.when(has_new_symbol, F.col("listed.asset_id")).otherwise(F.col("asset_id")).alias("asset_id"),
+        (has_new_symbol | ~kept["asset_name"]).alias("mended"),
+        F.coalesce(*faults).alias("fault"),
+    )
+    return lookup(named, listings, ["asset_name"]).select("old.*", fix.alias("fix"))

@@ -10,7 +10,7 @@ from kronefolio.models.portfolio import Portfolio
 from kronefolio.operators.merge import union_all
 from kronefolio.operators.totals import sum_measures
 from kronefolio.quality import checks
-from kronefolio.quality.links import LINK_COLUMNS, links
+from kronefolio.quality.links import link_values, links
 from kronefolio.schemas import FX_RATES, TRADE_KEY
 from kronefolio.sinks.scratch import materialize
 
@@ -47,9 +47,10 @@ def portfolio_checks(portfolio: Portfolio) -> list[Check]:
         found += [Check("not_null", relation, name, checks.check_not_null(rates, name)) for name in FX_RATES.names]
         found.append(Check("unique", relation, "date", checks.check_unique(rates, "date")))
     found.append(Check("unique", "strategies", "name", checks.check_unique(portfolio.strategies, "name")))
-    linked = materialize(portfolio.trades.groupBy(*LINK_COLUMNS).count(), "link-values")
+    linked = materialize(link_values(portfolio.trades).groupBy("link", "value").count(), "link-values")
     for link in links(portfolio.assets, portfolio.strategies):
-        orphans = checks.check_relationship(linked, *link)
+        values = linked.where(F.col("link") == link.column).withColumnRenamed("value", link.column)
+        orphans = checks.check_relationship(values.drop("link"), *link)
         found.append(Check("relationship", "trades", link.column, orphans, weight="count"))
     repeats = checks.check_unique_combination(portfolio.trades, TRADE_KEY)
     found.append(Check("unique_combination", "trades", "trade_key", repeats))

@@ -1,5 +1,6 @@
 """A Spark session with the settings that suit these jobs."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -19,6 +20,10 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# For each session and changed setting: its first value, and then that of each open block.
+_changes: dict[tuple[str, str], dict[object, str]] = {}
+_lock = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. Master, memory and shuffle width come from ``settings`` or spark-submit."""
@@ -27,12 +32,23 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
 
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
+    """Change session settings for the length of a block.
+
+    Blocks of several threads may overlap. A setting gets its first value back only when the last of them ends.
+    """
+    block, session = object(), spark._jsparkSession.sessionUUID()
+    with _lock:
+        for key, value in values.items():
+            before = spark.conf.get(key)
+            spark.conf.set(key, value)
+            _changes.setdefault((session, key), {None: before})[block] = value
     try:
         yield
     finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+        with _lock:
+            for key in values:
+                held = _changes[session, key]
+                del held[block]
+                if len(held) == 1:
+                    del _changes[session, key]
+                spark.conf.set(key, next(reversed(held.values())))

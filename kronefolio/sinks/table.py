@@ -65,6 +65,7 @@ class StoredTable:
 
     ``split_by`` gives each row's part, a date or a plain word; a part can be read or replaced without
     touching the others. ``seed`` is an existing Parquet table that supplies the rows until the first write.
+    ``write_options`` go to Spark's Parquet writer.
 
     A write that depends on what the table held takes ``based_on``, the ``version`` from before that was read.
     """
@@ -76,12 +77,14 @@ class StoredTable:
         schema: StructType,
         split_by: Column | None = None,
         seed: str | None = None,
+        write_options: Mapping[str, str] | None = None,
     ) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
         self._part = split_by
         self._seed = seed
+        self._write_options = write_options or {}
         self._last_seen = _Version()
 
     @property
@@ -233,7 +236,14 @@ class StoredTable:
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
             return self.spark.range(0).select(*(F.lit(None).cast(each.dataType).alias(each.name) for each in schema))
-        return self.spark.read.schema(schema).parquet(*folders)
+        return self._unpacked(self.spark.read.schema(schema).parquet(*folders))
+
+    def _packed(self, rows: DataFrame) -> DataFrame:
+        """The rows as the files hold them. A subclass may blank the values that :meth:`_unpacked` restores."""
+        return rows
+
+    def _unpacked(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _commit(
         self, current: _Version, kept: Mapping[str, list[str]], writes: Sequence[dict[str, str]], marks: Marks | None
@@ -252,11 +262,11 @@ class StoredTable:
         types = {each.name: each.dataType for each in rows.schema}
         if wrong := [each.simpleString() for each in self.schema if types.get(each.name) != each.dataType]:
             raise ValueError(f"rows for {self.path} lack the columns {wrong}")
-        rows = require_filled(rows, self.schema)
+        rows = self._packed(require_filled(rows, self.schema))
         folder = _data_folder(current.number + 1) + uuid.uuid4().hex
         target = f"{self.path}/{folder}"
         if self._part is None:
-            rows.write.parquet(target)
+            rows.write.options(**self._write_options).parquet(target)
             return {_WHOLE: folder}
         placed = rows.withColumn("part", self._part)
         if gather:
@@ -264,7 +274,7 @@ class StoredTable:
             salted = placed.withColumn("_salt", F.expr("spark_partition_id() DIV 2 % 64"))
             placed = salted.hint("rebalance", "part", "_salt").drop("_salt")
         with settings(rows.sparkSession, _OPEN_PARTS):
-            placed.write.partitionBy("part").parquet(target)
+            placed.write.options(**self._write_options).partitionBy("part").parquet(target)
         return {name.removeprefix("part="): f"{folder}/{name}" for name in Folder(self.spark, target).names()}
 
 

@@ -157,3 +157,8 @@ def test_the_nearest_text_is_that_of_a_search_of_all_pairs(spark, is_crowded):
 def test_long_texts_with_a_shared_stem_meet_few_candidates_each(spark, no_broadcast, names):
     listed = spark.range(names).selectExpr("id AS rank", "concat(repeat('stem ', 150), md5(string(id))) AS text")
     assert names <= candidate_pairs(listed.selectExpr("concat(text, '!') AS text"), listed).count() <= 2 * names
+
+
+def test_a_text_that_equals_a_candidate_meets_no_other(spark):
+    listed = spark.range(100).selectExpr("id AS rank", "concat('fund ', id) AS text")
+    assert_same(candidate_pairs(listed.select("text"), listed), listed.select("text", "rank"))

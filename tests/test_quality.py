@@ -3,11 +3,15 @@
 import unicodedata
 from collections import Counter
 
+import pyarrow.parquet as pq
+import pytest
+
 from kronefolio.quality import queries
 from kronefolio.quality.asset_names import suggest_asset_names
 from kronefolio.quality.ledger_audits import unconverted_trades
-from kronefolio.quality.links import LINK_FAULTS
-from kronefolio.quality.report import passed, quality_report
+from kronefolio.quality.links import LINK_FAULTS, orphan_trades
+from kronefolio.quality.repair import repair_ledger, repaired_table
+from kronefolio.quality.report import passed, portfolio_checks, quality_report
 from kronefolio.schemas import TRADE_KEY
 from tests.brute_force import edit_distance, grouped
 from tests.compare import assert_same
@@ -90,6 +94,57 @@ def test_a_repair_writes_each_trade_once_and_shuffles_only_hashes(spark, no_broa
     assert work.written_rows < 1.1 * len(trades) and work.shuffled_rows < 2.2 * len(trades)
 
 
+@pytest.fixture
+def widely_traded(spark):
+    """A ledger with sixteen splits for each core. Every split trades each of 500 assets once, and one is unlisted."""
+    splits = 16 * spark.sparkContext.defaultParallelism
+    held = portfolio(spark, assets=[nok_asset(chr(0xAC00 + number), 1.0) for number in range(1, 500)])
+    trades = [nok_trade(chr(0xAC00 + number % 500), float(number), 1) for number in range(500 * splits)]
+    rows = spark.sparkContext.parallelize(trades, splits)
+    held.trades = spark.createDataFrame(rows, held.trades.schema).localCheckpoint()
+    return held
+
+
+def test_a_repair_does_not_shuffle_every_asset_from_every_split(spark, no_broadcast, widely_traded, tmp_path):
+    with measure(spark) as work:
+        repaired = repair_ledger(widely_traded, repaired_table(spark, str(tmp_path)))
+    trades = widely_traded.trades.count()
+    expected = [("accepted", True, trades // 500), ("accepted", False, trades - trades // 500)]
+    assert_same(repaired.groupBy("status", "mended").count(), expected)
+    # Two key hashes for each trade, and a fixed number of rows for each name in the search and the lookups.
+    assert work.shuffled_rows < 2.25 * trades + 30 * 500
+
+
+def test_link_tests_do_not_shuffle_every_asset_from_every_split(spark, no_broadcast, widely_traded):
+    trades = widely_traded.trades.count()
+    widely_traded.fct_status = portfolio(spark).fct_status.localCheckpoint()
+    with measure(spark) as listing:
+        orphans = orphan_trades(widely_traded.trades, widely_traded.assets, widely_traded.strategies)
+        assert orphans.count() == trades // 500
+    with measure(spark) as counting:
+        (names,) = (check for check in portfolio_checks(widely_traded) if check.column == "asset_name")
+        assert_same(names.offenders.select("asset_name", "count"), [("가", trades // 500)])
+    assert max(listing.shuffled_rows, counting.shuffled_rows) < trades / 8 + 4 * 500
+
+
+def test_a_repaired_file_spells_out_each_of_many_names_once(spark, tmp_path):
+    table = repaired_table(spark, str(tmp_path))
+    names = spark.range(0, 400_000, numPartitions=1).selectExpr("md5(string(id DIV 2 % 50000)) AS asset_name")
+    rest = portfolio(spark, trades=TRADES[:1]).trades.drop("asset_name").hint("broadcast")
+    marks = ("false AS mended", "'accepted' AS status", "asset_name AS old_asset_name", "asset_id AS old_asset_id")
+    table.overwrite(names.crossJoin(rest).selectExpr("*", *marks))
+    (path,) = tmp_path.rglob("*.parquet")
+    assert pq.read_metadata(path).row_group(0).column(0).total_uncompressed_size < 50_000 * 36 + 400_000 * 3
+
+
+def test_old_names_are_stored_only_where_mended_but_read_for_every_trade(spark, tmp_path):
+    trades = [nok_trade("Fund", 1.0, 1), nok_trade("Fnd", 2.0, 1)]
+    table = repaired_table(spark, str(tmp_path))
+    for rows in (repair_ledger(portfolio(spark, trades=trades), table), table.read()):
+        assert_same(rows.select("old_asset_name", "asset_name"), [("Fund", "Fund"), ("Fnd", "Fund")])
+    assert_same(spark.read.parquet(*table.folders()).select("old_asset_name"), [(None,), ("Fnd",)])
+
+
 def test_long_names_are_compared_to_their_last_character(spark):
     stem = "Evergreen Feeder Units, " * 400
     names = portfolio(
